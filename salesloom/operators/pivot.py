@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.errors import ReportError
-from salesloom.functions.names import all_present, column, quoted
+from salesloom.functions.names import all_present, column
 from salesloom.operators.joins import match, stack
 from salesloom.operators.measures import finish, group_stats, total
 from salesloom.workspace import stage
@@ -85,42 +86,59 @@ def spread_cells(cells: DataFrame, row: str, across: str, labels: Sequence[str],
     return wide.selectExpr("row_key", *(f"coalesce(`{place}`, 0) AS c{place}" for place in places[1:]), "`0` AS c0")
 
 
-def pivot_table(
-    cells: DataFrame, row: str, across: str, labels: Sequence[str] | None = None, margins: bool = True
-) -> DataFrame:
-    """The pivot as it is exported: both axes ascending, and `All` last on both.
+@dataclass(frozen=True)
+class Pivot:
+    """A pivot table. `wide` has `row_label` and then `c1` to `cN`, which stand for the `labels`."""
+
+    wide: DataFrame
+    row: str
+    labels: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, cells: DataFrame, row: str, across: str, labels: Sequence[str] | None = None, margins: bool = True
+    ) -> Pivot:
+        """Pivot cells with both axes ascending, and `All` last on both.
+
+        Without `labels` they are looked up in `cells`, which should then be staged.
+        """
+        labels = pivot_labels(cells, row, across, margins) if labels is None else labels
+        wide = spread_cells(cells, row, across, labels, margins).orderBy(F.col("row_key").asc_nulls_last())
+        if not margins:
+            return cls(wide.withColumnRenamed("row_key", "row_label").drop("c0"), row, labels)
+        totals = {
+            "row_label": F.coalesce(F.col("row_key").cast("string"), F.lit(ALL)),
+            f"c{len(labels) + 1}": F.expr("if(row_key IS NULL, coalesce(c0, 0), c0)"),
+        }
+        return cls(wide.withColumns(totals).drop("row_key", "c0"), row, [*labels, ALL])
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> Pivot:
+        """The pivot that `table` shows, for instance when read back from an export."""
+        row, *labels = table.columns
+        return cls(table.toDF("row_label", *_places(labels)), row, labels)
+
+    def table(self) -> DataFrame:
+        """The pivot as it is exported, under its real column names."""
+        return self.wide.select("row_label", *_places(self.labels)).toDF(self.row, *self.labels)
+
+    def cells(self, *kept: str) -> DataFrame:
+        """One row per cell: `row_label`, `column_label`, `sum`, any `kept` columns of `wide`, and `col_no`."""
+        amounts = f"posexplode(array({', '.join(_places(self.labels))})) AS (place, sum)"
+        label = F.get(F.lit(list(self.labels)), "place").alias("column_label")
+        return self.wide.selectExpr("row_label", amounts, *kept).select(
+            "row_label", label, "sum", *kept, (F.col("place") + 1).alias("col_no")
+        )
 
-    Without `labels` they are looked up in `cells`, which should then be staged.
-    """
-    labels = pivot_labels(cells, row, across, margins) if labels is None else labels
-    wide = spread_cells(cells, row, across, labels, margins).orderBy(F.col("row_key").asc_nulls_last())
-    amounts = [f"c{place}" for place in range(1, len(labels) + 1)]
-    if not margins:
-        return wide.select("row_key", *amounts).toDF(row, *labels)
-    row_label = f"coalesce(CAST(row_key AS STRING), '{ALL}') AS row_label"
-    return wide.selectExpr(row_label, *amounts, "if(row_key IS NULL, coalesce(c0, 0), c0) AS c0").toDF(row, *labels, ALL)
+
+def _places(labels: Sequence[str]) -> list[str]:
+    return [f"c{place}" for place in range(1, len(labels) + 1)]
 
 
 def pivot_sum(frame: DataFrame, row: str, across: str, value: str, margins: bool = False) -> DataFrame:
     """Sum `value` with a row per value of `row` and a column per value of `across`."""
     cells = stage(group_stats(frame, list(dict.fromkeys([row, across])), value))
-    return pivot_table(cells, row, across, margins=margins)
-
-
-def unpivot(wide: DataFrame, keep_last: int = 0) -> DataFrame:
-    """A pivot table cell by cell: `row_label`, `column_label`, `sum` and `col_no`, counted from 1.
-
-    The last `keep_last` columns are not amounts, and are repeated on each of the row's cells.
-    """
-    names = wide.columns
-    labels, kept = names[1 : len(names) - keep_last], names[len(names) - keep_last :]
-    amounts = [f"c{place}" for place in range(len(labels))]
-    return (
-        wide.toDF("row_label", *amounts, *kept)
-        .selectExpr("row_label", f"posexplode(array({', '.join(amounts)})) AS (place, sum)", *map(quoted, kept))
-        .withColumns({"column_label": F.get(F.lit(labels), "place"), "col_no": F.col("place") + 1})
-        .select("row_label", "column_label", "sum", "col_no", *map(column, kept))
-    )
+    return Pivot.of(cells, row, across, margins=margins).table()
 
 
 def pivot_grids(cells: DataFrame, by: Sequence[str], row: str, across: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.names import column, require_columns
 from salesloom.operators.derive import MONTH
 from salesloom.operators.measures import roll_up
-from salesloom.operators.pivot import pivot_table
+from salesloom.operators.pivot import Pivot
 
 MONTHLY_REPORT = "Monthly_Report"
 SELLERS_REPORT = "Sellers_Report"
@@ -70,7 +70,7 @@ def monthly_report(cells: DataFrame, category: str, periods: Sequence[str] = (MO
 
 def sellers_report(cells: DataFrame, seller: str, category: str, categories: Sequence[str] | None = None) -> DataFrame:
     """Sums with a row per seller and a column per category, and totals labelled `All`."""
-    return pivot_table(cells, seller, category, categories)
+    return Pivot.of(cells, seller, category, categories).table()
 
 
 def detailed_sellers_report(cells: DataFrame, seller: str, category: str) -> DataFrame:

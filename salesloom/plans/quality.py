@@ -102,9 +102,8 @@ def sales_missing_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     cause = "CASE " + " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in LOSS_CAUSES.items()) + " END"
     return (
-        parts.withColumn("cause", F.expr(cause))
-        .where("cause IS NOT NULL")
-        .groupBy("cause", "product_id")
+        parts.where("(has_category AND has_name) IS NOT TRUE")
+        .groupBy(F.expr(cause).alias("cause"), "product_id")
         .agg(F.sum("line_count").alias("line_count"), F.expr(cents("sum(lost)")).alias("lost_sum"))
     )
 

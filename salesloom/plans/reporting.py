@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from salesloom.functions.text import folded
 from salesloom.operators import reports
 from salesloom.operators.measures import LINE_COUNT, PRICE_STATS, STATS, Measure, finish, merging, row_count, summarize
 from salesloom.operators.ordering import number_rows
-from salesloom.operators.pivot import ALL, spread_cells, unpivot
+from salesloom.operators.pivot import ALL, Pivot, spread_cells
 from salesloom.plans.inputs import Inputs
 from salesloom.sources.formats import CSV, export_report
 from salesloom.sources.workbooks import read_workbook_export, write_workbooks
@@ -43,17 +45,10 @@ def monthly_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def sellers_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, output_format: str = CSV) -> DataFrame:
     """Summed unit prices, seller by category, with totals. Exported wide, and returned cell by cell."""
     cells = pin(Inputs(spark, data_dir).merged().totals(["seller_name", "category"], PRICE_STATS))
-    report = number_rows(reports.sellers_report(cells, "seller_name", "category"))
-    export_report(_without_last_column(report), output_folder(spark, out_dir), reports.SELLERS_REPORT, output_format)
-    return unpivot(report, keep_last=1).selectExpr(
-        "row_label AS seller_name", "column_label AS category", "sum", "row_no", "col_no"
-    )
-
-
-def _without_last_column(frame: DataFrame) -> DataFrame:
-    """Drop a column by position, since a pivot's labels may repeat any name."""
-    places = [f"c{place}" for place in range(len(frame.columns))]
-    return frame.toDF(*places).drop(places[-1]).toDF(*frame.columns[:-1])
+    pivot = Pivot.of(cells, "seller_name", "category")
+    pivot = replace(pivot, wide=number_rows(pivot.wide))
+    export_report(pivot.table(), output_folder(spark, out_dir), reports.SELLERS_REPORT, output_format)
+    return pivot.cells("row_no").withColumnsRenamed({"row_label": "seller_name", "column_label": "category"})
 
 
 def detailed_sellers_report(

@@ -32,12 +32,12 @@ Cells = list[str | None]
 
 
 class Decoded(NamedTuple):
-    """One file. Each row is its cells and, for a workbook, a letter per cell that gives its kind."""
+    """One file: its status and, if that is `ok`, its table."""
 
     status: str
     columns: list[str] | None = None
     row_count: int | None = None
-    rows: Iterable[tuple[Cells, str | None]] = ()
+    rows: Iterable[xlsx.Row] = ()
 
 
 class OpenQuote(Exception):

@@ -29,19 +29,18 @@ MANIFEST_SCHEMA = "file string, row_count bigint"
 
 
 class TableFile(NamedTuple):
-    """A file to write. Its ending picks the format; `kinds` has a workbook's cell kind for each column."""
+    """A file to write. Its ending picks the format."""
 
     name: str
     header: Sequence[str]
-    kinds: str | None
-    rows: Iterable[Sequence[str | None]]
+    rows: Iterable[xlsx.Row]
 
 
-def _write_csv(target: IO[bytes], header: Sequence[str], rows: Iterable[Sequence[str | None]]) -> int:
+def _write_csv(target: IO[bytes], header: Sequence[str], rows: Iterable[xlsx.Row]) -> int:
     text = io.TextIOWrapper(target, encoding="utf-8", newline="")
     writer, count = csv.writer(text), 0
     writer.writerow(header)
-    for count, cells in enumerate(rows, start=1):
+    for count, (cells, _) in enumerate(rows, start=1):
         writer.writerow(cells)
     text.detach()
     return count
@@ -62,7 +61,7 @@ def put_file(folder: str, file: TableFile, work_folder: str = storage.IN_PROGRES
         system.create_dir(posixpath.dirname(path))
     with system.open_output_stream(draft, buffer_size=1 << 16) as target:
         if file.name.lower().endswith(".xlsx"):
-            count = xlsx.write_sheet(target, file.header, file.kinds, file.rows)
+            count = xlsx.write_sheet(target, file.header, file.rows)
         else:
             count = _write_csv(target, file.header, file.rows)
     system.move(draft, final)
@@ -89,18 +88,17 @@ def write_files(frame: DataFrame, folder: str, lay_out: Callable[[Iterator[tuple
 def write_table_files(rows: DataFrame, folder: str, order: Sequence[Column | str]) -> None:
     """Write one file for each value of `file`, its rows of `cells` sorted by `order`.
 
-    Each file needs one row that has the column names in `header` and, for a workbook, the `kinds`.
+    Each file needs one row that has the column names in `header`. A workbook's rows need their `kinds`.
     """
 
     def lay_out(records: Iterator[tuple]) -> Iterator[TableFile]:
         for name, group in groupby(records, itemgetter(0)):
-            _, header, kinds, _ = next(group)
-            yield TableFile(name, header, kinds, map(itemgetter(3), group))
+            yield TableFile(name, header=next(group)[1], rows=map(itemgetter(2, 3), group))
 
     if "kinds" not in rows.columns:
         rows = rows.withColumn("kinds", F.lit(None).cast("string"))
     grouped = rows.repartition("file").sortWithinPartitions("file", F.col("header").isNull(), *order)
-    write_files(grouped.select("file", "header", "kinds", "cells"), folder, lay_out)
+    write_files(grouped.select("file", "header", "cells", "kinds"), folder, lay_out)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

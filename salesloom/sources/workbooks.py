@@ -86,12 +86,12 @@ def write_workbooks(frame: DataFrame, folder: str, split_by: str | None = None,
     def lay_out(records: Iterator[tuple]) -> Iterator[TableFile]:
         partition = TaskContext.get().partitionId()
         for prefix, group in groupby(records, itemgetter(0)):
-            rows = (record[1:] for record in group)
+            rows = ((record[1:], kinds) for record in group)
             for number, first in enumerate(rows):
                 name = f"{prefix}part-{partition:06d}-{number:04d}.xlsx"
-                yield TableFile(name, header, kinds, chain([first], islice(rows, max_rows - 1)))
+                yield TableFile(name, header, chain([first], islice(rows, max_rows - 1)))
 
     texts = frame.selectExpr(f"{subfolder} AS subfolder", *(f"CAST({place} AS STRING) AS {place}" for place in places))
     if write_files(texts, folder, lay_out) == 0:
-        header_only = TableFile("part-000000-0000.xlsx", header, kinds, ())
+        header_only = TableFile("part-000000-0000.xlsx", header, ())
         put_file(storage.qualified(frame.sparkSession, folder), header_only, work_folder="")

@@ -12,6 +12,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from typing import IO
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
@@ -36,6 +37,9 @@ _ESCAPED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
 _CELL_REFERENCE = re.compile("([A-Z]{1,3})[0-9]*")
 
+Row = tuple[Sequence[str | None], str | None]
+"""A row's cell texts and, in a workbook, a letter per cell that gives its kind."""
+
 Elements = Callable[[str, str], Iterator[ElementTree.Element]]
 """Yields the elements with a given tag from a named part of a workbook."""
 
@@ -200,23 +204,24 @@ def _column_letters(number: int) -> str:
 
 def _cell_xml(reference: str, text: str, kind: str) -> str:
     """Values that a sheet has no number for, such as infinity or days before 1900, are written as text."""
-    if kind == NUMBER and text[-1] in "0123456789.":
+    if kind == NUMBER and text.rstrip(".")[-1:].isdigit():
         return f'<c r="{reference}"><v>{text}</v></c>'
     if kind == BOOLEAN:
         return f'<c r="{reference}" t="b"><v>{int(text.lower() == "true")}</v></c>'
     if kind == DATE and text >= "1900-03-01":
-        serial = (datetime.date.fromisoformat(text) - datetime.date(1899, 12, 30)).days
-        return f'<c r="{reference}" s="1"><v>{serial}</v></c>'
+        with suppress(ValueError):
+            serial = (datetime.date.fromisoformat(text) - datetime.date(1899, 12, 30)).days
+            return f'<c r="{reference}" s="1"><v>{serial}</v></c>'
     safe = _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(text))
     return f'<c r="{reference}" t="inlineStr"><is><t xml:space="preserve">{safe}</t></is></c>'
 
 
-def write_sheet(target: IO[bytes], header: Sequence[str], kinds: str, rows: Iterable[Sequence[str | None]]) -> int:
+def write_sheet(target: IO[bytes], header: Sequence[str], rows: Iterable[Row]) -> int:
     """Stream a one-sheet workbook and return its number of data rows. Null is an absent cell."""
     letters = [_column_letters(number) for number in range(1, len(header) + 1)]
 
-    def row_xml(number: int, cells: Sequence[str | None], row_kinds: str) -> bytes:
-        written = [_cell_xml(f"{at}{number}", c, kind) for at, c, kind in zip(letters, cells, row_kinds) if c is not None]
+    def row_xml(number: int, cells: Sequence[str | None], kinds: str) -> bytes:
+        written = [_cell_xml(f"{at}{number}", c, kind) for at, c, kind in zip(letters, cells, kinds) if c is not None]
         # A sheet ends at its last cell, so an all-null row holds an empty string to keep its place.
         content = "".join(written) or _cell_xml(f"A{number}", "", TEXT)
         return f'<row r="{number}">{content}</row>'.encode()
@@ -228,7 +233,7 @@ def write_sheet(target: IO[bytes], header: Sequence[str], kinds: str, rows: Iter
         with archive.open(_SHEET, "w", force_zip64=True) as sheet:
             sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
             sheet.write(row_xml(1, header, TEXT * len(header)))
-            for count, cells in enumerate(rows, start=1):
+            for count, (cells, kinds) in enumerate(rows, start=1):
                 sheet.write(row_xml(count + 1, cells, kinds))
             sheet.write(b"</sheetData></worksheet>")
     return count

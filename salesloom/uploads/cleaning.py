@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from salesloom.functions import text, values
 from salesloom.operators.joins import match, stack
-from salesloom.sources import xlsx
 from salesloom.sources.file_sink import write_table_files
 
 # File systems allow 255 bytes per name, and a character takes up to four.
@@ -26,7 +25,7 @@ def column_types(rows: DataFrame) -> DataFrame:
 
 
 def clean_rows(rows: DataFrame) -> DataFrame:
-    """Clean each file's rows: `file_id`, `row_no`, `cells` and how many `copies` of the row there were.
+    """Clean each file's rows: `file_id`, `row_no`, `cells`, `kinds` and how many `copies` of the row there were.
 
     The steps are those for a table. A column of only numbers or only booleans is compared by value,
     and of equal rows the first stays. Rows are shuffled by their content, so a large file is cleaned
@@ -34,7 +33,7 @@ def clean_rows(rows: DataFrame) -> DataFrame:
     """
     by_value = column_types(rows).where("raw_type IN ('integer', 'float', 'boolean')")
     typed = by_value.groupBy("file_id").agg(F.expr("map_from_entries(collect_list(struct(place, raw_type)))").alias("types"))
-    normalized = rows.selectExpr("file_id", "row_no", f"transform(cells, c -> {text.normalized('c')}) AS cells")
+    normalized = rows.withColumn("cells", F.expr(f"transform(cells, c -> {text.normalized('c')})"))
     compared = f"""transform(cells, (c, place) -> CASE
         WHEN c IS NULL OR try_element_at(types, place) IS NULL THEN c
         WHEN try_element_at(types, place) = 'boolean' THEN CAST({values.as_boolean('c')} AS STRING)
@@ -42,8 +41,9 @@ def clean_rows(rows: DataFrame) -> DataFrame:
     return (
         match(normalized.where("exists(cells, c -> c IS NOT NULL)"), typed, ["file_id"], "left")
         .groupBy("file_id", F.expr(compared).alias("compared"))
-        .agg(F.min(F.struct("row_no", "cells")).alias("first"), F.count("*").alias("copies"))
-        .selectExpr("file_id", "first.row_no", f"transform(first.cells, c -> {text.unmarked('c')}) AS cells", "copies")
+        .agg(F.min(F.struct("row_no", "cells", "kinds")).alias("first"), F.count("*").alias("copies"))
+        .select("file_id", "first.*", "copies")
+        .withColumn("cells", F.expr(f"transform(cells, c -> {text.unmarked('c')})"))
     )
 
 
@@ -72,15 +72,10 @@ def with_clean_names(files: DataFrame) -> DataFrame:
 def save_clean_copies(files: DataFrame, cleaned: DataFrame, folder: str) -> None:
     """Write each file's cleaned rows, in its own format and row order, to `<file_id>/<clean_name>`.
 
-    In a workbook, columns of numbers or booleans are written as such.
+    A workbook's numbers, booleans and dates keep their kind.
     """
-    kind = f"""CASE WHEN clean_type IN ('integer', 'float') THEN '{xlsx.NUMBER}'
-        WHEN clean_type = 'boolean' THEN '{xlsx.BOOLEAN}' ELSE '{xlsx.TEXT}' END"""
-    in_order = f"array_sort(collect_list(struct(place, {kind} AS kind)))"
-    kinds = column_types(cleaned).groupBy("file_id").agg(F.expr(f"array_join({in_order}.kind, '')").alias("kinds"))
-
     portable = r"regexp_replace(clean_name, r'[\x00-\x1f\\:]', '_')"
     fitting = f"if(octet_length(clean_name) > 255, concat('clean_', right({portable}, {_LONGEST_NAME})), {portable})"
     named = with_clean_names(files).selectExpr("file_id", f"concat(file_id, '/', {fitting}) AS file", "columns AS header")
-    rows = stack([named.join(kinds, "file_id", "left"), match(cleaned, named.drop("header"), ["file_id"])])
+    rows = stack([named, match(cleaned, named.drop("header"), ["file_id"])])
     write_table_files(rows, folder, order=["row_no"])
