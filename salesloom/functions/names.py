@@ -27,6 +27,11 @@ def all_present(names: Iterable[str]) -> str:
     return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true"
 
 
+def any_present(names: Iterable[str]) -> str:
+    """SQL that is true where at least one of the columns is not null."""
+    return " OR ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "false"
+
+
 def text_columns(frame: DataFrame) -> list[str]:
     """Names of the string columns, in table order."""
     return [field.name for field in frame.schema if isinstance(field.dataType, StringType)]

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.functions.text import tidied_cells
 from salesloom.functions.values import as_number
 from salesloom.models.token_votes import ANY
+from salesloom.operators.cleaning import tidy
+from salesloom.operators.filters import complete_rows
 from salesloom.operators.joins import match, stack
 from salesloom.workspace import stage
 
@@ -18,7 +19,7 @@ _LOOKS = 0.05
 def name_evidence(products: DataFrame, name: str) -> DataFrame:
     """Each row once for every distinct word of its whole `name`, in lower case. The name itself is dropped."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-    return products.withColumn("token", F.explode(F.array_append(words, ANY))).withColumn("weight", F.lit(1.0)).drop(name)
+    return products.withColumns({"token": F.explode(F.array_append(words, ANY)), "weight": F.lit(1.0)}).drop(name)
 
 
 def column_evidence(columns: DataFrame, rows: DataFrame) -> DataFrame:
@@ -29,11 +30,12 @@ def column_evidence(columns: DataFrame, rows: DataFrame) -> DataFrame:
     whether its values vary.
     """
     key = ["file_id", "place"]
-    cells = rows.selectExpr("file_id", f"posexplode({tidied_cells('cells')}) AS (place, cell)").where("cell IS NOT NULL")
+    cells = complete_rows(tidy(rows.select("file_id", F.posexplode("cells").alias("place", "cell"))), ["cell"])
     shape = F.col("cell")
     for run, symbol in ((r"\p{Lu}+", "A"), (r"[\p{L}\p{M}&&[^A]]+", "a"), ("[0-9]+", "9")):
         shape = F.regexp_replace(shape, run, symbol)
-    values = stage(cells.groupBy(*key, "cell").count().withColumns({"shape": shape, "number": F.expr(as_number("cell"))}))
+    counted = cells.groupBy(*key, "cell").count()
+    values = stage(counted.withColumns({"shape": shape, "number": F.expr(as_number("cell"))}))
 
     shapes = values.groupBy(*key, "shape").agg(
         F.count("*").alias("spellings"),
@@ -43,7 +45,8 @@ def column_evidence(columns: DataFrame, rows: DataFrame) -> DataFrame:
     variety = "CASE sum(spellings) WHEN sum(cells) THEN 'unique' WHEN 1 THEN 'constant' ELSE 'repeating' END"
     usual = "max(struct(cells, concat_ws(' ', shape, round(magnitude)) AS look)).look"
     outlines = shapes.groupBy(*key).agg(
-        F.sum("spellings").alias("all_spellings"), F.expr(f"concat_ws(' ', 'outline', {usual}, {variety})").alias("token")
+        F.sum("spellings").alias("all_spellings"),
+        F.expr(f"concat_ws(' ', 'outline', {usual}, {variety})").alias("token"),
     )
     parts = stack(
         [

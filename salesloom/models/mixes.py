@@ -41,7 +41,7 @@ def cluster_mixes(mixes: DataFrame, segments: int) -> tuple[DataFrame, Centres]:
         centres, moved = _means(mixes, assignment, earlier, segments)
 
     own = F.try_element_at(_literal(centres, "map<string, map<string, double>>"), F.col("segment").cast("string"))
-    gaps = F.map_zip_with("mix", own, lambda _, share, mean: F.coalesce(share, F.lit(0.0)) - F.coalesce(mean, F.lit(0.0)))
+    gaps = F.map_zip_with("mix", own, lambda _, share, mean: F.zeroifnull(share) - F.zeroifnull(mean))
     distance = F.sqrt(F.aggregate(F.map_values(gaps), F.lit(0.0), lambda squares, gap: squares + gap * gap))
     return mixes.withColumn("segment", assignment).withColumn("distance", distance), centres
 
@@ -65,7 +65,8 @@ def _nearest(centres: Centres) -> Column:
         squared = F.aggregate(F.map_entries("mix"), centre["norm"], add)
         return F.struct(squared.alias("squared"), centre["segment"].alias("segment"))
 
-    return F.array_min(F.transform(_literal(listed, "array<struct<segment: int, mean: map<string, double>, norm: double>>"), measured))
+    all_centres = _literal(listed, "array<struct<segment: int, mean: map<string, double>, norm: double>>")
+    return F.array_min(F.transform(all_centres, measured))
 
 
 def _means(mixes: DataFrame, assignment: Column, earlier: Column, segments: int) -> tuple[Centres, float]:
@@ -95,7 +96,8 @@ def _fill_empty_segments(mixes: DataFrame, centres: Centres, segments: int) -> C
     filled = dict(centres)
     for segment in range(1, segments + 1):
         if filled and segment not in filled:
-            worst = mixes.select(_nearest(filled)["squared"].alias("squared"), "mix").orderBy(F.desc("squared"), F.to_json("mix")).first()
+            served = mixes.select(_nearest(filled)["squared"].alias("squared"), "mix")
+            worst = served.orderBy(F.desc("squared"), F.to_json("mix")).first()
             if worst.squared < 1e-14:
                 break
             filled[segment] = worst.mix

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.workspace import stage
@@ -26,14 +26,18 @@ def forecast_counts(counts: DataFrame, held_out: int, ahead: int) -> DataFrame:
     """
     latest = counts.agg(F.max("month_no")).scalar()
     series = counts.groupBy("series").agg(
-        F.min("month_no").alias("first"), F.map_from_entries(F.collect_list(F.struct("month_no", "events"))).alias("by_month")
+        F.min("month_no").alias("first"),
+        F.map_from_entries(F.collect_list(F.struct("month_no", "events"))).alias("by_month"),
     )
+    calendar = f"sequence(greatest(first, cutoff + 1 - {_MEMORY_MONTHS}), cutoff + {held_out + ahead})"
     months = (
         series.withColumn("cutoff", latest - held_out)
         .where("first <= cutoff")
-        .selectExpr("*", f"explode(sequence(greatest(first, cutoff + 1 - {_MEMORY_MONTHS}), cutoff + {held_out + ahead})) AS month_no")
+        .selectExpr("*", f"explode({calendar}) AS month_no")
         .selectExpr(
-            *("series", "month_no", "month_no % 12 AS month"),
+            "series",
+            "month_no",
+            "month_no % 12 AS month",
             f"if(month_no <= cutoff + {held_out}, coalesce(try_element_at(by_month, month_no), 0), NULL) AS actual",
             "if(month_no <= cutoff, coalesce(try_element_at(by_month, month_no), 0), NULL) AS known",
             "day(last_day(make_date(CAST(month_no DIV 12 AS INT), month_no % 12 + 1, 1))) AS days",
@@ -52,7 +56,8 @@ def _with_trend(months: DataFrame) -> DataFrame:
     own_gain, own_base = (F.coalesce(F.sum(name).over(series), F.lit(0.0)) for name in ("gain", "base"))
     growth = (own_gain + F.col("common") * _TREND_CREDIBILITY) / (own_base + _TREND_CREDIBILITY)
     from_middle = F.col("month_no") - F.avg(F.when(known.isNotNull(), F.col("month_no"))).over(series)
-    return months.withColumn("common", common).withColumn("exposure", F.col("days") * F.greatest(1 + growth * from_middle, F.lit(0.05)))
+    exposure = F.col("days") * F.greatest(1 + growth * from_middle, F.lit(0.05))
+    return months.withColumn("common", common).withColumn("exposure", exposure)
 
 
 def _with_season(months: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def _with_season(months: DataFrame) -> DataFrame:
     )
     rate = F.try_divide("month_events", "month_exposure")
 
-    def mean_rate(factor):
+    def mean_rate(factor: Column | float) -> Column:
         return F.sum(F.col("share") * rate * factor).over(series) / F.sum("share").over(series)
 
     events = F.sum("known").over(series)

@@ -27,7 +27,8 @@ def _sightings(evidence: DataFrame, *keys: str) -> DataFrame:
     """For each token, how often it was `seen`, and its `labels` with their counts, the commonest first."""
     counts = evidence.where("label IS NOT NULL").groupBy(*keys, "token", "label").agg(F.count("*").alias("times"))
     return counts.groupBy(*keys, "token").agg(
-        F.sum("times").alias("seen"), F.sort_array(F.collect_list(F.struct("times", "label")), asc=False).alias("labels")
+        F.sum("times").alias("seen"),
+        F.sort_array(F.collect_list(F.struct("times", "label")), asc=False).alias("labels"),
     )
 
 
@@ -49,9 +50,12 @@ def predict_held_out(evidence: DataFrame, model: DataFrame, example: Sequence[st
     )
     # Subtracting n labels can promote only the next one, so the first n + 1 hold the winner.
     contenders = "slice(labels, 1, coalesce(array_size(map_keys(own)), 0) + 1)"
-    remaining = f"transform({contenders}, l -> struct(l.times - coalesce(try_element_at(own, l.label), 0) AS times, l.label))"
+    subtracted = "struct(l.times - coalesce(try_element_at(own, l.label), 0) AS times, l.label)"
     rules = match(match(evidence, own, [group, "token"], "left"), model, ["token"], "left").withColumns(
-        {"rule": F.expr(f"array_max(filter({remaining}, l -> l.times > 0))"), "seen": F.expr("seen - coalesce(own_seen, 0)")}
+        {
+            "rule": F.expr(f"array_max(filter(transform({contenders}, l -> {subtracted}), l -> l.times > 0))"),
+            "seen": F.expr("seen - coalesce(own_seen, 0)"),
+        }
     )
     return _elect(rules, example)
 

@@ -28,10 +28,9 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = 2
     # With a filter on the rank, Spark keeps only each task's best rows before it shuffles.
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
     largest = sized.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") <= spare)
-    set_aside = stage(
-        largest.groupBy("item").agg(F.collect_list("basket").alias("aside"), F.min(F.struct("size", "basket")).alias("cut"))
-    )
-    kept = match(sized, set_aside.drop("aside"), ["item"]).where(F.struct("size", "basket") < F.col("cut"))
+    rank = F.struct("size", "basket")
+    set_aside = stage(largest.groupBy("item").agg(F.collect_list("basket").alias("aside"), F.min(rank).alias("cut")))
+    kept = match(sized, set_aside.drop("aside"), ["item"]).where(rank < F.col("cut"))
 
     # The item with the lower cut set aside every shared basket that was not counted yet.
     candidates = _count_pairs(kept, block_size)
@@ -39,7 +38,9 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = 2
         own = set_aside.selectExpr(f"item AS item_{side}", f"aside AS aside_{side}", f"cut AS cut_{side}")
         candidates = match(candidates, own, [f"item_{side}"])
     candidates = candidates.selectExpr(
-        *("item_a", "item_b", "baskets"),
+        "item_a",
+        "item_b",
+        "baskets",
         "if(cut_a <= cut_b, aside_a, aside_b) AS aside",
         "if(cut_a <= cut_b, item_b, item_a) AS item",
     )
@@ -62,7 +63,7 @@ def _count_pairs(memberships: DataFrame, block_size: int) -> DataFrame:
         .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block"))
         .agg(F.collect_list("item").alias("items"))
     )
-    meetings = blocks.where("blocks > 1").selectExpr("basket", "block", "items", "explode(sequence(0, blocks - 1)) AS other")
+    meetings = blocks.where("blocks > 1").withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
     visitors = meetings.selectExpr("basket", "other AS block", "block AS other", "items AS partners")
     facing = stack(
         [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from salesloom.functions import text
-from salesloom.functions.names import quoted, require_distinct, rewrite, text_columns
+from salesloom.functions.names import any_present, column, quoted, require_distinct, rewrite, text_columns
 
 
 def _float_columns(frame: DataFrame) -> list[str]:
@@ -22,10 +22,6 @@ def _cell_rules(frame: DataFrame, text_rule: Callable[[str], str]) -> dict[str,
     return rules | {name: f"if(isnan({quoted(name)}), NULL, {quoted(name)})" for name in _float_columns(frame)}
 
 
-def _has_value(cells) -> str:
-    return " OR ".join(f"{cell} IS NOT NULL" for cell in cells)
-
-
 def strip_headers(frame: DataFrame) -> DataFrame:
     """Strip white space from the column names, refusing names that then collide."""
     names = [name.strip(text.WHITE_SPACE) for name in frame.columns]
@@ -45,7 +41,7 @@ def strip_text(frame: DataFrame) -> DataFrame:
 
 def drop_blank_rows(frame: DataFrame) -> DataFrame:
     """Drop the rows that are null in every column. Empty text is not null."""
-    return frame.where(_has_value(map(quoted, frame.columns)))
+    return frame.where(any_present(frame.columns))
 
 
 def drop_duplicate_rows(frame: DataFrame) -> DataFrame:
@@ -64,7 +60,9 @@ def tidy(frame: DataFrame) -> DataFrame:
 def normalize(frame: DataFrame) -> DataFrame:
     """The part of cleaning that needs no shuffle: null exact marks, strip text, drop blank rows."""
     frame = strip_headers(frame)
-    return drop_blank_rows(rewrite(frame, _cell_rules(frame, text.normalized)))
+    unmarked = {name: quoted(name) for name in frame.columns} | _cell_rules(frame, text.unmarked)
+    filled = frame.where(" OR ".join(f"{cell} IS NOT NULL" for cell in unmarked.values()))
+    return rewrite(filled, _cell_rules(frame, text.normalized))
 
 
 def deduplicate(normalized: DataFrame) -> DataFrame:
@@ -88,6 +86,16 @@ def clean(frame: DataFrame, blank_as_null: bool = False) -> DataFrame:
     return deduplicate(normalize(frame))
 
 
+def count_copies(frame: DataFrame) -> DataFrame:
+    """The cleaned rows, each with the number of raw `copies` that it stands for.
+
+    The blank rows are counted too, in one more row: the only one on which `is_kept` is false.
+    """
+    normalized = rewrite(frame, _cell_rules(frame, text.normalized))
+    counted = normalized.groupBy(*map(column, frame.columns)).agg(F.count("*").alias("copies"))
+    return null_missing(counted.withColumn("is_kept", F.expr(any_present(frame.columns))))
+
+
 def audit_cleaning(frame: DataFrame) -> DataFrame:
     """One row that counts the cells `clean` changes and the rows it drops, from a single scan."""
     texts = [quoted(name) for name in text_columns(frame)]
@@ -107,7 +115,7 @@ def audit_cleaning(frame: DataFrame) -> DataFrame:
     distinct = rows.groupBy(*cells).agg(
         F.count("*").alias("copies"), F.sum("marked").alias("marked"), F.sum("padded").alias("padded")
     )
-    kept = _has_value(cells)
+    kept = any_present(cells)
     return distinct.selectExpr(
         "coalesce(sum(copies), 0) AS rows_read",
         "coalesce(sum(marked), 0) AS marked_cells",

@@ -19,16 +19,17 @@ def follow_chains(links: DataFrame) -> DataFrame:
     reach doubles. A finite chain that is still open always has a node that the next pass finishes,
     so a pass that finishes none proves that only loops are left.
     """
-    reach, open_before = stage_counting(links.selectExpr("node", "successor", "1L AS hops", "false AS done"), F.lit(True))
+    is_open = ~F.col("done")
+    reach, open_before = stage_counting(links.selectExpr("node", "successor", "1L AS hops", "false AS done"), is_open)
     while open_before:
-        onward = reach.selectExpr("node AS successor", "successor AS beyond", "hops AS more_hops", "done AS beyond_done")
-        jumped = match(reach.where("NOT done"), onward, ["successor"], "left").selectExpr(
+        onward = reach.toDF("successor", "beyond", "more_hops", "beyond_done")
+        jumped = match(reach.where(is_open), onward, ["successor"], "left").selectExpr(
             "node",
             "coalesce(beyond, successor) AS successor",
             "hops + coalesce(more_hops, 0) AS hops",
             "coalesce(beyond_done, true) AS done",
         )
-        reach, still_open = stage_counting(stack([reach.where("done"), jumped]).hint("rebalance"), ~F.col("done"))
+        reach, still_open = stage_counting(stack([reach.where("done"), jumped]).hint("rebalance"), is_open)
         open_before = still_open if still_open < open_before else 0
     return reach.selectExpr("node", "if(done, successor, NULL) AS last", "if(done, hops, NULL) AS hops")
 
@@ -63,4 +64,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node that points down does so once and is not pointed at."""
     ends = edges.selectExpr("posexplode(array(low, high)) AS (points_down, node)")
-    return ends.groupBy("node").agg(F.expr("max(points_down) = 1 AND count(*) > 1").alias("midway")).where("midway").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("max(points_down) = 1 AND count(*) > 1").alias("midway"))
+    return nodes.where("midway").isEmpty()

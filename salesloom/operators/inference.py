@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -31,15 +32,19 @@ _COUNTED_KINDS = {
 }
 
 
-def column_types(frame: DataFrame) -> dict[str, str]:
-    """The type of each text column, judged from all its cells in one scan."""
-    names = text_columns(frame)
-    if not names:
-        return {}
-    kinds = frame.selectExpr(
-        *(f"coalesce(bit_or({values.cell_kind(quoted(name))}), 0) AS kinds_{i}" for i, name in enumerate(names))
-    )
-    return dict(zip(names, kinds.selectExpr(*map(values.column_type, kinds.columns)).first()))
+class ColumnTypes(NamedTuple):
+    """The type name of each text column as it is, and once its cells are stripped."""
+
+    raw: dict[str, str]
+    stripped: dict[str, str]
+
+
+def column_types(frame: DataFrame) -> ColumnTypes:
+    """The types of the text columns, judged from all their cells in one scan."""
+    if not text_columns(frame):
+        return ColumnTypes({}, {})
+    judged = type_profile(frame).select("column_name", "raw_type", "clean_type").collect()
+    return ColumnTypes({name: raw for name, raw, _ in judged}, {name: stripped for name, _, stripped in judged})
 
 
 def convert(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -49,7 +54,7 @@ def convert(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
 def infer_types(frame: DataFrame) -> DataFrame:
     """Narrow each text column to integer, float or boolean if all its cells allow it. Dates stay text."""
-    return convert(frame, column_types(frame))
+    return convert(frame, column_types(frame).raw)
 
 
 def type_profile(frame: DataFrame) -> DataFrame:
@@ -123,8 +128,11 @@ def enforce_schema(frame: DataFrame, schema: StructType, date_format: str = date
     conversions = _declared_values(frame, schema, date_format)
     frame = rewrite(frame, {name: text.stripped(quoted(name)) for name in conversions})
 
-    def converted(name: str):
-        complaint = F.raise_error(F.concat(F.lit(f"column {name!r} cannot hold the value "), column(name)))
-        return F.coalesce(F.expr(conversions[name]), F.when(~F.expr(text.is_mark(quoted(name))), complaint))
+    def converted(name: str) -> Column:
+        cell = column(name)
+        # Spark writes an infinite double as a word, and its own exports must load.
+        infinite = F.when(cell.isin("Infinity", "-Infinity"), cell.try_cast(schema[name].dataType))
+        complaint = F.raise_error(F.concat(F.lit(f"column {name!r} cannot hold the value "), cell))
+        return F.coalesce(F.expr(conversions[name]), infinite, F.when(~F.expr(text.is_mark(quoted(name))), complaint))
 
-    return frame.select(*((converted(name) if name in conversions else column(name)).alias(name) for name in frame.columns))
+    return frame.withColumns({name: converted(name) for name in conversions})

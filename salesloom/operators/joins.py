@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DatetimeType, NumericType
 
 from salesloom.errors import MergeError
-from salesloom.functions.names import all_present, quoted, require_columns, require_distinct
+from salesloom.functions.names import column, quoted, require_columns, require_distinct
+from salesloom.operators.filters import complete_rows
 from salesloom.operators.measures import Measure, combine, finish, summarize
+from salesloom.workspace import estimated_bytes
 
 LEFT_SUFFIX, RIGHT_SUFFIX = "_x", "_y"
 
+# From this size on, a lookup is expected to be joined by a shuffle.
+LARGE_LOOKUP_BYTES = 32 << 20
+
 
 def _renamed(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
     wanted = [names.get(name, name) for name in frame.columns]
@@ -110,6 +115,11 @@ class MergeChain:
         """The first table, all of whose rows are kept."""
         return self.tables[0]
 
+    @property
+    def lookups(self) -> tuple[DataFrame, ...]:
+        """The other tables, in merge order."""
+        return self.tables[1:]
+
     @property
     def columns(self) -> list[str]:
         """The merged table's names: the facts' columns, then each lookup's without its key."""
@@ -117,7 +127,7 @@ class MergeChain:
 
     def with_facts(self, facts: DataFrame) -> MergeChain:
         """The same lookups behind other facts."""
-        return replace(self, tables=(facts, *self.tables[1:]))
+        return replace(self, tables=(facts, *self.lookups))
 
     def join(self, lookup: DataFrame, key: str, name: str = "the lookup") -> MergeChain:
         """The chain with one more lookup at its end."""
@@ -147,11 +157,25 @@ class MergeChain:
             raise MergeError(f"key {key!r} is {right} in {name} but {left} in the tables before it")
 
     def rows(self) -> DataFrame:
-        """The merged table."""
-        merged = self.facts
-        for lookup, key in zip(self.tables[1:], self.keys):
-            merged = match(merged, lookup, [key], "left", self.match_nulls)
-        return merged
+        """The merged table.
+
+        Each large lookup would shuffle all facts once more, and wider each time. If there are several
+        and all hang on one key of the facts, only that key's distinct values go through the chain,
+        and the facts are joined once, to the outcome.
+        """
+        own_keys = [key for key in dict.fromkeys(self.keys) if key in self.facts.columns]
+        if len(own_keys) != 1 or not self._has_several_large_lookups():
+            return self._look_up(self.facts)
+        details = self._look_up(self.facts.select(column(own_keys[0])).distinct())
+        return match(self.facts, details, own_keys, "left")
+
+    def _has_several_large_lookups(self) -> bool:
+        return len(self.lookups) > 1 and sum(estimated_bytes(each) >= LARGE_LOOKUP_BYTES for each in self.lookups) > 1
+
+    def _look_up(self, frame: DataFrame) -> DataFrame:
+        for lookup, key in zip(self.lookups, self.keys):
+            frame = match(frame, lookup, [key], "left", self.match_nulls)
+        return frame
 
     def parts(self, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
         """The merged table aggregated by any of its columns, null groups included, without building it.
@@ -166,7 +190,7 @@ class MergeChain:
             return [name for name in dict.fromkeys([*by, *self.keys[done:]]) if name in frame.columns]
 
         parts = summarize(self.facts, needed(self.facts, 0), measures)
-        for done, (lookup, key) in enumerate(zip(self.tables[1:], self.keys)):
+        for done, (lookup, key) in enumerate(zip(self.lookups, self.keys)):
             narrow = lookup.selectExpr(*map(quoted, needed(lookup, done)))
             joined = match(parts, narrow, [key], "left", self.match_nulls)
             parts = combine(joined, needed(joined, done + 1), measures)
@@ -174,7 +198,7 @@ class MergeChain:
 
     def totals(self, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
         """A finished report over the merged table. Rows that lack one of its keys are left out."""
-        return finish(self.parts(by, measures).where(all_present(by)), measures)
+        return finish(complete_rows(self.parts(by, measures), by), measures)
 
 
 def left_join(left: DataFrame, right: DataFrame, key: str | None = None, match_nulls: bool = True) -> DataFrame:

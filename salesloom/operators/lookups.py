@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.names import column, quoted
+from salesloom.operators.filters import complete_rows
 from salesloom.operators.joins import MergeChain, match, stack
 from salesloom.workspace import stage
 
@@ -17,26 +18,22 @@ def best_row_per_key(lookup: DataFrame, key: str) -> DataFrame:
     others = [quoted(name) for name in lookup.columns if name != key]
     gaps = " + ".join(f"if({cell} IS NULL, 1, 0)" for cell in others) or "0"
     ranking = [f"{gaps} AS _gaps", *(f"{cell} IS NULL AS _null_{place}, {cell}" for place, cell in enumerate(others))]
-    best = (
-        lookup.where(column(key).isNotNull())
-        .groupBy(column(key))
-        .agg(F.expr(f"min(struct({', '.join(ranking)}))").alias("_best"))
-    )
+    best = complete_rows(lookup, [key]).groupBy(column(key)).agg(F.expr(f"min(struct({', '.join(ranking)})) AS _best"))
     return best.selectExpr(*(quoted(name) if name == key else f"_best.{quoted(name)}" for name in lookup.columns))
 
 
 def repeated_keys(lookup: DataFrame, key: str) -> DataFrame:
     """Each non-null `key_value` held by several rows: its `row_count` and its `differing_columns`."""
 
-    def differs(name: str):
+    def differs(name: str) -> Column:
         cell = quoted(name)
         return F.when(F.expr(f"min({cell}) != max({cell}) OR count({cell}) NOT IN (0, count(*))"), name)
 
-    differing = F.array_compact(F.array(*(differs(name) for name in lookup.columns if name != key)).cast("array<string>"))
+    verdicts = F.array(*(differs(name) for name in lookup.columns if name != key)).cast("array<string>")
     return (
-        lookup.where(column(key).isNotNull())
+        complete_rows(lookup, [key])
         .groupBy(column(key).alias("key_value"))
-        .agg(F.count("*").alias("row_count"), differing.alias("differing_columns"))
+        .agg(F.count("*").alias("row_count"), F.array_compact(verdicts).alias("differing_columns"))
         .where("row_count > 1")
     )
 

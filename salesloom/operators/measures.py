@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from salesloom.functions.amounts import settled
-from salesloom.functions.names import all_present, column, quoted, require_columns, require_numeric, rewrite
+from salesloom.functions.names import column, quoted, require_columns, require_numeric, rewrite
+from salesloom.operators.filters import complete_rows
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def finish(totals: DataFrame, measures: Sequence[Measure]) -> DataFrame:
 
 def roll_up(parts: DataFrame, keys: Sequence[str], measures: Sequence[Measure] = PRICE_STATS) -> DataFrame:
     """A finished report from finer parts. Parts that lack one of its keys are left out."""
-    return finish(combine(parts.where(all_present(keys)), keys, measures), measures)
+    return finish(complete_rows(combine(parts, keys, measures), keys), measures)
 
 
 def group_stats(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -87,4 +88,4 @@ def group_stats(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     require_columns(frame.columns, keys)
     require_numeric(frame, [value])
     measures = stats(f"if(isnan({quoted(value)}), NULL, {quoted(value)})")
-    return finish(summarize(frame.where(all_present(keys)), keys, measures), measures)
+    return finish(complete_rows(summarize(frame, keys, measures), keys), measures)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.errors import ReportError
-from salesloom.functions.names import all_present, column
+from salesloom.functions.names import column
+from salesloom.operators.filters import complete_rows
 from salesloom.operators.joins import match, stack
 from salesloom.operators.measures import finish, group_stats, total
 from salesloom.workspace import stage
@@ -27,7 +28,7 @@ def pivot_labels(cells: DataFrame, row: str, across: str, margins: bool = True)
     """
     most = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     found = (
-        cells.where(all_present([row, across]))
+        complete_rows(cells, [row, across])
         .groupBy(column(across).alias("value"))
         .agg(F.bool_or(column(row).cast("string") == ALL).alias("row_named_all"))
         .orderBy("value")
@@ -49,7 +50,7 @@ def pivot_margins(cells: DataFrame, row: str, across: str, by: Sequence[str] = (
     The result has `by`, `row_key`, `column_key`, `sum` and `count`; a null key stands for the total
     over that axis. The totals come from the cells, so the sales are not read again.
     """
-    keyed = cells.where(all_present([row, across])).select(
+    keyed = complete_rows(cells, [row, across]).select(
         *by, column(row).alias("row_key"), column(across).alias("column_key"), "sum", "count"
     )
     levels = [[*by, *axes] for axes in (["row_key", "column_key"], ["row_key"], ["column_key"], [])]
@@ -70,7 +71,8 @@ def spread_cells(cells: DataFrame, row: str, across: str, labels: Sequence[str],
         long = stack([long, cells.sparkSession.range(1, numPartitions=1).selectExpr("id AS count")])
     else:
         long = long.where("row_key IS NOT NULL")
-    label_place = F.nullif(F.array_position(F.lit(list(labels)).cast("array<string>"), F.col("column_key").cast("string")), F.lit(0))
+    listed = F.lit(list(labels)).cast("array<string>")
+    label_place = F.nullif(F.array_position(listed, F.col("column_key").cast("string")), F.lit(0))
     places = range(len(labels) + 1)
     wide = (
         long.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions.names import column, text_columns
@@ -14,14 +14,20 @@ from salesloom.operators.joins import stack
 _SKETCH_BITS = 14
 
 
-def _cells(name: str, table: DataFrame, columns: list[str]) -> DataFrame:
-    """A row per cell with a `weight` of 1, and one of weight 0 per column, so that empty tables appear too."""
-    values = F.array(*(column(each).cast("string") for each in columns))
-    cells = table.select(F.posexplode(values).alias("place", "value"), F.lit(1).alias("weight"))
-    seeds = table.sparkSession.range(len(columns), numPartitions=1).selectExpr("CAST(id AS INT) AS place", "0 AS weight")
-    return stack([cells, seeds]).select(
-        F.lit(name).alias("table_name"), F.get(F.lit(columns), "place").alias("column_name"), "value", "weight"
-    )
+def _cells(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, Column]:
+    """The cells of all tables as `column_no` and text `value`, and what a `column_no` stands for.
+
+    A cell has a `weight` of 1. Each column also gets a row of weight 0, so that empty tables appear too.
+    """
+    cells, legend = [], []
+    for name, table in tables.items():
+        values = F.posexplode(F.array(*(column(each).cast("string") for each in table.columns)))
+        cells.append(table.select(values).selectExpr(f"pos + {len(legend)} AS column_no", "col AS value", "1 AS weight"))
+        legend += [(name, each, each in text_columns(table)) for each in table.columns]
+    seeds = cells[0].sparkSession.range(len(legend), numPartitions=1)
+    entries = F.array(*(F.struct(*map(F.lit, entry)) for entry in legend))
+    meaning = F.get(entries.cast("array<struct<table_name: string, column_name: string, is_text: boolean>>"), "column_no")
+    return stack([*cells, seeds.selectExpr("CAST(id AS INT) AS column_no", "0 AS weight")]), meaning
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -29,15 +35,11 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     All columns of all tables share one shuffle, keyed by value.
     """
-    cells = stack(
-        _cells(name, table, table.columns).withColumn("is_text", F.col("column_name").isin(text_columns(table)))
-        for name, table in tables.items()
-    )
-    keys = ["table_name", "column_name", "is_text"]
+    cells, meaning = _cells(tables)
     return (
-        cells.groupBy(*keys, "value")
+        cells.groupBy("column_no", "value")
         .agg(F.sum("weight").alias("uses"))
-        .groupBy(*keys)
+        .groupBy("column_no")
         .agg(
             F.sum("uses").alias("row_count"),
             F.expr("sum(if(value IS NULL, uses, 0))").alias("null_count"),
@@ -45,11 +47,16 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("min(if(value IS NULL, NULL, struct(-uses AS rarity, value)))").alias("top"),
             F.max(F.length("value")).alias("longest"),
         )
+        .withColumn("meaning", meaning)
         .selectExpr(
-            *("table_name", "column_name", "row_count", "null_count", "distinct_count"),
+            "meaning.table_name",
+            "meaning.column_name",
+            "row_count",
+            "null_count",
+            "distinct_count",
             "coalesce(-top.rarity, 0) AS top_count",
-            "if(is_text, top.value, NULL) AS top_value",
-            "if(is_text, longest, NULL) AS max_length",
+            "if(meaning.is_text, top.value, NULL) AS top_value",
+            "if(meaning.is_text, longest, NULL) AS max_length",
             "coalesce(-top.rarity, 0) <= 1 AS is_unique",
         )
     )
@@ -61,11 +68,12 @@ def estimate_overlaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     Each table is scanned once into a fixed-size sketch per column. Only the sketches meet, so the
     pairing depends on the schemas and not on the number of rows.
     """
+    cells, meaning = _cells({name: table.select(*map(column, text_columns(table))) for name, table in tables.items()})
     sketches = (
-        stack(_cells(name, table, text_columns(table)) for name, table in tables.items())
-        .groupBy("table_name", "column_name")
+        cells.groupBy("column_no")
         .agg(F.theta_sketch_agg("value", _SKETCH_BITS).alias("sketch"))
-        .agg(F.collect_list(F.struct("table_name", "column_name", "sketch")).alias("columns"))
+        .withColumn("meaning", meaning)
+        .agg(F.collect_list(F.struct("meaning.table_name", "meaning.column_name", "sketch")).alias("columns"))
     )
     pairs = sketches.selectExpr("explode(columns) AS l", "columns").selectExpr(
         "l", "explode(filter(columns, c -> c.table_name > l.table_name)) AS r"

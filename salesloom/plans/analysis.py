@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import cents
-from salesloom.functions.names import all_present, rewrite
+from salesloom.functions.names import rewrite
 from salesloom.operators.baskets import frequent_pairs
+from salesloom.operators.filters import complete_rows, keep_rows
 from salesloom.operators.joins import match
 from salesloom.operators.measures import LINE_COUNT, REVENUE, UNITS, Measure, row_count, summarize
 from salesloom.operators.ordering import OrderedGroups
@@ -75,9 +76,9 @@ def seller_ranking_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
     regions = sellers.rows.groupBy(*group).agg(F.expr(cents("sum(revenue)")).alias("region_revenue"))
     ranked = sellers.rank("rank_no").rows
     year_before = ranked.selectExpr("region_name", "year + 1 AS year", "seller_id", "rank_no AS previous_rank")
-    return match(match(ranked, regions, group), year_before, [*group, "seller_id"], "left").selectExpr(
-        *group, "seller_id", "revenue", "rank_no", "if(region_revenue > 0, revenue / region_revenue, NULL) AS share", "previous_rank"
-    )
+    compared = match(match(ranked, regions, group), year_before, [*group, "seller_id"], "left")
+    share = "if(region_revenue > 0, revenue / region_revenue, NULL) AS share"
+    return compared.selectExpr(*group, "seller_id", "revenue", "rank_no", share, "previous_rank")
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +88,15 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     on a boundary always lands in the same class.
     """
     totals = summarize(Inputs(spark, data_dir).clean("order_lines"), ["product_id"], [REVENUE])
-    products = _by_revenue(totals.where(f"product_id IS NOT NULL AND {cents('revenue')} > 0"), [], "product_id")
+    products = _by_revenue(keep_rows(totals, f"product_id IS NOT NULL AND {cents('revenue')} > 0"), [], "product_id")
     own = F.rint(F.col("revenue") * 100)
     ranked = products.rank("rank_no").running_sum("through", own).rows
     ranked = ranked.withColumns({"ahead": F.col("through") - own, "whole": products.rows.agg(F.sum(own)).scalar()})
     return ranked.selectExpr(
-        *("product_id", "revenue", "rank_no", "through / whole AS cumulative_share"),
+        "product_id",
+        "revenue",
+        "rank_no",
+        "through / whole AS cumulative_share",
         "CASE WHEN ahead * 100 < whole * 80 THEN 'A' WHEN ahead * 100 < whole * 95 THEN 'B' ELSE 'C' END AS abc_class",
     )
 
@@ -107,7 +111,7 @@ def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         Measure("revenue", cents(REVENUE.over_rows)),
         row_count("incomplete_lines", "price IS NULL OR quantity IS NULL"),
     ]
-    return summarize(Inputs(spark, data_dir).lines().where("order_id IS NOT NULL"), ["order_id"], measures)
+    return summarize(complete_rows(Inputs(spark, data_dir).lines(), ["order_id"]), ["order_id"], measures)
 
 
 def rolling_seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +132,8 @@ def rolling_seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
             }
         )
         .selectExpr(
-            *("seller_id", "day AS sale_date"),
+            "seller_id",
+            "day AS sale_date",
             *(f"{cents(name)} AS {name}" for name in ("revenue", "revenue_7d", "revenue_28d")),
             "active_days_28d",
         )
@@ -141,7 +146,7 @@ def dormant_products(spark: SparkSession, data_dir: str, idle_days: int = 90) ->
     measures = [Measure("last_sale_date", "max(day)"), row_count("line_count", "day IS NOT NULL")]
     sold = stage(summarize(inputs.lines(), ["product_id"], measures))
     today = sold.agg(F.max("last_sale_date")).scalar()
-    listed = inputs.tidy("products").select("product_id").where("product_id IS NOT NULL").distinct()
+    listed = complete_rows(inputs.tidy("products").select("product_id").distinct(), ["product_id"])
     return (
         listed.join(sold, "product_id", "left")
         .withColumn("idle_days", F.datediff(today, "last_sale_date"))
@@ -153,10 +158,11 @@ def dormant_products(spark: SparkSession, data_dir: str, idle_days: int = 90) ->
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least `min_orders` orders, and their lift over chance."""
     lines = Inputs(spark, data_dir).tidy("order_lines").selectExpr("order_id AS basket", "product_id AS item")
-    held = stage(lines.distinct().where(all_present(lines.columns)))
+    held = stage(complete_rows(lines, lines.columns).distinct())
     orders_of = held.groupBy("item").count()
     pairs = frequent_pairs(held, min_orders).toDF("product_a", "product_b", "orders_both")
     for side in "ab":
         pairs = match(pairs, orders_of.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
     all_orders = held.agg(F.count_distinct("basket").cast("double")).scalar()
-    return pairs.withColumn("lift", F.col("orders_both") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b")))
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return pairs.withColumn("lift", F.col("orders_both") * all_orders / by_chance)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.plans.inputs import Inputs
@@ -11,12 +9,7 @@ from salesloom.streaming.catalog import CatalogChanges
 from salesloom.streaming.inbox import UploadInbox
 from salesloom.streaming.running import StreamJob, replay
 from salesloom.streaming.sales import CleanFeed, DailyRegionClose, LiveMonthlyReport, OrderSessions, SellerTotals
-from salesloom.workspace import output_folder, run_together, stage
-
-
-def _lookups(inputs: Inputs, *names: str) -> list[DataFrame]:
-    """Lookups that are cleaned once, not in every batch."""
-    return run_together(inputs.spark, [partial(stage, inputs.clean(name)) for name in names])
+from salesloom.workspace import output_folder
 
 
 def _replay_feed(job: StreamJob, inputs: Inputs) -> DataFrame:
@@ -31,13 +24,13 @@ def stream_clean_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_monthly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly report of the live feed, published after every batch."""
     inputs = Inputs(spark, data_dir)
-    return _replay_feed(LiveMonthlyReport(spark, output_folder(spark, out_dir), *_lookups(inputs, "products")), inputs)
+    return _replay_feed(LiveMonthlyReport(spark, output_folder(spark, out_dir), *inputs.clean_once("products")), inputs)
 
 
 def stream_seller_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The detailed sellers report of the order lines, with the live feed folded in."""
     inputs = Inputs(spark, data_dir)
-    job = SellerTotals(spark, output_folder(spark, out_dir), *_lookups(inputs, "products", "sellers"))
+    job = SellerTotals(spark, output_folder(spark, out_dir), *inputs.clean_once("products", "sellers"))
     job.load_past(inputs.clean("order_lines"))
     return _replay_feed(job, inputs)
 
@@ -45,7 +38,7 @@ def stream_seller_totals(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_daily_region_close(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each region's daily lines and revenue, apart for sales that arrived after the day had closed."""
     inputs = Inputs(spark, data_dir)
-    job = DailyRegionClose(spark, output_folder(spark, out_dir), *_lookups(inputs, "products", "sellers"))
+    job = DailyRegionClose(spark, output_folder(spark, out_dir), *inputs.clean_once("products", "sellers"))
     return _replay_feed(job, inputs)
 
 

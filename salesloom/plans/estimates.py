@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.names import all_present
 from salesloom.operators.cleaning import deduplicate, normalize
+from salesloom.operators.filters import complete_rows, keep_rows
 from salesloom.operators.measures import LINE_COUNT, row_count, total
 from salesloom.operators.pivot import ALL
 from salesloom.operators.profiling import estimate_overlaps
@@ -26,7 +26,7 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Each cell is sketched once. The margins merge those sketches, so they count a shared order once
     without another pass over the sales.
     """
-    sales = Inputs(spark, data_dir).merged("products").rows().where(all_present(["category", "day"]))
+    sales = complete_rows(Inputs(spark, data_dir).merged("products").rows(), ["category", "day"])
     cells = sales.groupBy("category", "period").agg(
         F.count("*").alias("line_count"),
         F.hll_sketch_agg("order_id", _SKETCH_BITS).alias("orders"),
@@ -43,7 +43,7 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles and the 99th percentile of unit price by category and year, from mergeable summaries."""
-    sales = Inputs(spark, data_dir).merged("products").rows().where(all_present(["category", "year", "price"]))
+    sales = complete_rows(Inputs(spark, data_dir).merged("products").rows(), ["category", "year", "price"])
     summaries = sales.groupBy("category", "year").agg(
         F.count("*").alias("price_count"),
         F.percentile_approx("price", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("found"),
@@ -83,7 +83,7 @@ def preview_monthly_report(spark: SparkSession, data_dir: str, one_in: int = 10)
     """
     inputs = Inputs(spark, data_dir)
     lines = normalize(inputs.raw("order_lines"))
-    sample = deduplicate(lines.where(F.pmod(F.xxhash64(*lines.columns), F.lit(one_in)) == 0))
+    sample = deduplicate(keep_rows(lines, F.pmod(F.xxhash64(*lines.columns), F.lit(one_in)) == 0))
     chain = inputs.merged("products", facts=with_calendar(sample.where("price IS NOT NULL")))
     sampled = chain.totals(["category", "month"], [row_count("sample_rows"), total("sample_sum", "price")])
     estimates = {"count_estimate": F.col("sample_rows") * one_in, "sum_estimate": F.col("sample_sum") * one_in}

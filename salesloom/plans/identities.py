@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.names import all_present
 from salesloom.functions.text import folded
+from salesloom.operators.filters import complete_rows
 from salesloom.operators.graphs import connected_components, follow_chains
 from salesloom.operators.joins import match, stack
 from salesloom.operators.measures import PRICE_STATS, merging, summarize, total
@@ -20,7 +20,7 @@ def resolve_product_renames(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An id that was renamed twice follows its latest rename. A chain that never ends is `in_loop`.
     """
-    renames = Inputs(spark, data_dir).tidy("product_renames").where(all_present(["old_product_id", "new_product_id"]))
+    renames = complete_rows(Inputs(spark, data_dir).tidy("product_renames"), ["old_product_id", "new_product_id"])
     latest = "min(struct(renamed_on IS NULL, -unix_date(renamed_on), new_product_id)).new_product_id"
     links = renames.groupBy(F.col("old_product_id").alias("node")).agg(F.expr(latest).alias("successor"))
     return follow_chains(links).selectExpr(
@@ -50,12 +50,13 @@ def group_seller_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     Each id is linked only to the lowest id of each of its names, so a common name adds one link per
     id and not one per pair.
     """
-    sellers = Inputs(spark, data_dir).tidy("sellers").where("seller_id IS NOT NULL")
+    sellers = complete_rows(Inputs(spark, data_dir).tidy("sellers"), ["seller_id"])
     names = stage(sellers.select("seller_id", folded("seller_name").alias("name")).distinct())
     lowest = names.where("name IS NOT NULL").groupBy("name").agg(F.min("seller_id").alias("b"))
     links = match(names, lowest, ["name"]).selectExpr("seller_id AS a", "b")
     components = connected_components(links).toDF("seller_id", "group_id")
-    members = match(names, components, ["seller_id"], "left").withColumn("group_id", F.coalesce("group_id", "seller_id"))
+    members = match(names, components, ["seller_id"], "left")
+    members = members.withColumn("group_id", F.coalesce("group_id", "seller_id"))
     sizes = members.groupBy("group_id").agg(
         F.count_distinct("seller_id").alias("id_count"), F.count_distinct("name").alias("name_count")
     )
@@ -69,8 +70,8 @@ def match_seller_names(spark: SparkSession, data_dir: str, max_distance: int = 2
     the ids that were equally near. Only names without an exact twin enter the search for near ones.
     """
     inputs = Inputs(spark, data_dir)
-    typed = inputs.tidy("shop_exports").selectExpr("seller_name AS shop_name").distinct().where("shop_name IS NOT NULL")
-    listed = inputs.tidy("sellers").select("seller_id", "seller_name").where(all_present(["seller_id", "seller_name"]))
+    typed = complete_rows(inputs.tidy("shop_exports").selectExpr("seller_name AS shop_name").distinct(), ["shop_name"])
+    listed = complete_rows(inputs.tidy("sellers").drop("region_name"), ["seller_id", "seller_name"])
     typed, listed = run_together(
         spark,
         [
@@ -83,7 +84,9 @@ def match_seller_names(spark: SparkSession, data_dir: str, max_distance: int = 2
     exact = probes.join(targets, is_twin).withColumn("distance", F.lit(0))
     near = near_matches(probes.join(targets, is_twin, "left_anti"), targets, max_distance)
     nearest = match(near, near.groupBy("probe").agg(F.min("distance").alias("distance")), ["probe", "distance"])
-    best = match(listed, stack([exact, nearest]), ["target"]).groupBy("probe").agg(
-        F.min(F.struct("seller_id", "seller_name", "distance")).alias("best"), F.count_distinct("seller_id").alias("tied")
+    candidates = match(listed, stack([exact, nearest]), ["target"])
+    best = candidates.groupBy("probe").agg(
+        F.min(F.struct("seller_id", "seller_name", "distance")).alias("best"),
+        F.count_distinct("seller_id").alias("tied"),
     )
     return match(typed, best, ["probe"], "left").selectExpr("shop_name", "best.*", "coalesce(tied, 0) AS tied_sellers")

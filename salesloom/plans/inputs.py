@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesloom.functions.dates import as_day, period
+from salesloom.functions.dates import MONTH_FIRST, as_day, period
 from salesloom.functions.names import rewrite
+from salesloom.functions.values import as_integer, as_number
 from salesloom.operators.cleaning import clean, tidy
 from salesloom.operators.joins import MergeChain
 from salesloom.sources.tables import read_table
+from salesloom.workspace import run_together, stage
 
 # The lookups behind the order lines, in merge order, and the key of each.
 LOOKUP_KEYS = {"products": "product_id", "sellers": "seller_id", "sales_regions": "region_name"}
@@ -42,10 +45,19 @@ class Inputs:
         """A table without marks, padding, blank rows and repeats."""
         return clean(self.raw(name))
 
+    def clean_once(self, *names: str) -> list[DataFrame]:
+        """Cleaned tables on shared storage, for jobs that use them in several steps."""
+        return run_together(self.spark, [partial(stage, self.clean(name)) for name in names])
+
     def lines(self) -> DataFrame:
         """The cleaned order lines with their calendar columns."""
         return with_calendar(self.clean("order_lines"))
 
+    def shop_lines(self) -> DataFrame:
+        """The shop's cleaned lines with quantity, price and `day` typed, each null if unreadable."""
+        amounts = {"quantity": as_integer("quantity"), "price": as_number("price")}
+        return rewrite(self.clean("shop_exports"), {**amounts, "day": as_day("sale_date", MONTH_FIRST)})
+
     def merged(self, through: str = "sales_regions", facts: DataFrame | None = None) -> MergeChain:
         """The order lines, or other `facts`, left-joined to the cleaned lookups up to `through`."""
         names = SALES_TABLES[: SALES_TABLES.index(through) + 1]

@@ -11,9 +11,9 @@ from salesloom.operators.cleaning import clean, strip_text
 from salesloom.operators.derive import parse_dates, with_month_year, with_total
 from salesloom.operators.inference import BAD_COLUMNS, apply_schema, convert, flag_bad_cells, type_profile
 from salesloom.plans.inputs import Inputs
-from salesloom.sources.formats import CSV, save
+from salesloom.sources.formats import CSV, save, save_tables
 from salesloom.sources.tables import read_parquet, table_path
-from salesloom.workspace import output_folder, pin, run_together, stage
+from salesloom.workspace import output_folder, pin, stage
 
 SHOP_SCHEMA = (
     "order_id string, product_id string, category string, seller_name string, quantity bigint, price double, "
@@ -36,8 +36,10 @@ def derive_total_month_year(spark: SparkSession, data_dir: str, strict: bool = F
     `bad_date` marks an unreadable date; with `strict` such a date fails the job.
     """
     lines = with_total(Inputs(spark, data_dir).clean("order_lines"), "price", "quantity", "total")
-    dated = with_month_year(parse_dates(lines, "sale_date", ISO, strict, flag="bad_date"), "sale_date", "month", "year")
-    return dated.select("order_id", "product_id", "quantity", "price", "total", "sale_date", "month", "year", "bad_date")
+    dated = parse_dates(lines, "sale_date", ISO, strict, flag="bad_date")
+    return with_month_year(dated, "sale_date", "month", "year").select(
+        "order_id", "product_id", "quantity", "price", "total", "sale_date", "month", "year", "bad_date"
+    )
 
 
 def infer_column_types(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,8 +65,7 @@ def load_shop_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     flagged = stage(flag_bad_cells(texts, schema, MONTH_FIRST))
     typed = apply_schema(flagged, schema, MONTH_FIRST).select(*schema.names, BAD_COLUMNS)
     rejected = flagged.where(F.size(BAD_COLUMNS) > 0)
-    saved, _ = run_together(spark, [lambda: save(typed, f"{folder}/shop_sales"), lambda: save(rejected, f"{folder}/rejects")])
-    return saved.read(spark)
+    return save_tables(folder, shop_sales=typed, rejects=rejected)["shop_sales"].read(spark)
 
 
 def write_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

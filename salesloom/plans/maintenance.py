@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.names import all_present
 from salesloom.operators.changes import IS_DELETE, dated_versions, latest_per_key
-from salesloom.operators.cleaning import tidy
-from salesloom.operators.joins import match, stack
-from salesloom.operators.measures import PRICE_STATS, STATS, Measure, combine, finish, roll_up, row_count, summarize, total
-from salesloom.plans.inputs import Inputs, with_calendar
+from salesloom.operators.cleaning import deduplicate, normalize, tidy
+from salesloom.operators.filters import complete_rows, keep_rows
+from salesloom.operators.joins import chained_join, match, stack
+from salesloom.operators.measures import PRICE_STATS, STATS, Measure, combine, finish, roll_up, summarize, total
+from salesloom.plans.inputs import LOOKUP_KEYS, Inputs, with_calendar
 from salesloom.sources.formats import save
 from salesloom.sources.keyed_table import KeyedTable
 from salesloom.sources.period_store import PeriodStore
@@ -19,10 +20,11 @@ from salesloom.workspace import output_folder, run_together, stage
 
 LINE_KEY = ("order_id", "product_id")
 MONTH_KEY = ("category", "year", "month")
+UPDATE_ORDER = ("changed_at", "update_id")
 
 
 def _winning_corrections(corrections: DataFrame) -> DataFrame:
-    return latest_per_key(corrections.where(all_present(LINE_KEY)), LINE_KEY, ["corrected_at", "correction_id"])
+    return latest_per_key(complete_rows(corrections, LINE_KEY), LINE_KEY, ["corrected_at", "correction_id"])
 
 
 def apply_order_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,7 +42,8 @@ def apply_order_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
             sales.replace(0, inputs.clean("order_lines").withColumn("correction_id", F.lit(None).cast("bigint")))
         sales.upsert(sales.next_version(), _winning_corrections(corrections), deleted=IS_DELETE)
 
-    run_together(spark, [merge, lambda: save(corrections.where(f"NOT ({all_present(LINE_KEY)})"), f"{folder}/rejects")])
+    rejects = keep_rows(corrections, f"NOT ({all_present(LINE_KEY)})")
+    run_together(spark, [merge, lambda: save(rejects, f"{folder}/rejects")])
     return sales.read()
 
 
@@ -56,7 +59,7 @@ def upsert_product_catalog(spark: SparkSession, data_dir: str, out_dir: str | No
         catalog.replace(0, inputs.clean("products").withColumn("update_id", F.lit(None).cast("bigint")))
 
     updates = inputs.tidy("product_updates")
-    winners = latest_per_key(updates.where("product_id IS NOT NULL"), ["product_id"], ["changed_at", "update_id"])
+    winners = latest_per_key(complete_rows(updates, ["product_id"]), ["product_id"], UPDATE_ORDER)
     listed = catalog.read().select("product_id", F.lit(True).alias("listed")).distinct()
     counts = winners.join(listed, "product_id", "left").selectExpr(
         f"count_if(listed IS NULL AND NOT ({IS_DELETE})) AS added",
@@ -68,7 +71,7 @@ def upsert_product_catalog(spark: SparkSession, data_dir: str, out_dir: str | No
         [
             lambda: catalog.upsert(catalog.next_version(), winners, deleted=IS_DELETE),
             lambda: save(counts, f"{folder}/merge_counts"),
-            lambda: save(updates.where("product_id IS NULL"), f"{folder}/rejects"),
+            lambda: save(keep_rows(updates, "product_id IS NULL"), f"{folder}/rejects"),
         ],
     )
     return catalog.read()
@@ -76,8 +79,8 @@ def upsert_product_catalog(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def product_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The change log as dated versions of each product, saved as `product_history`."""
-    updates = Inputs(spark, data_dir).tidy("product_updates").where("product_id IS NOT NULL")
-    history = dated_versions(updates, "product_id", "changed_at", "update_id", CATALOG_VALUES)
+    updates = complete_rows(Inputs(spark, data_dir).tidy("product_updates"), ["product_id"])
+    history = dated_versions(updates, "product_id", *UPDATE_ORDER, CATALOG_VALUES)
     return save(history, f"{output_folder(spark, out_dir)}/product_history").read(spark)
 
 
@@ -87,14 +90,16 @@ def report_as_of_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
     A sale from before its product's first update takes the catalog's category. Sales and updates are
     both reduced to a row per product and day, so even the busiest product's timeline is short.
     """
-    inputs = Inputs(spark, data_dir)
-    daily = summarize(inputs.lines(), ["product_id", "day"], PRICE_STATS).where(all_present(["product_id", "day"]))
-    updates = inputs.tidy("product_updates").where("product_id IS NOT NULL").selectExpr(
-        *("product_id", "changed_at", "update_id"),
+    inputs, product_day = Inputs(spark, data_dir), ["product_id", "day"]
+    daily = summarize(complete_rows(inputs.lines(), product_day), product_day, PRICE_STATS)
+    # An update takes effect with the first day that starts at or after it.
+    updates = complete_rows(inputs.tidy("product_updates"), ["product_id"]).selectExpr(
+        "product_id",
+        *UPDATE_ORDER,
         "CAST(changed_at + INTERVAL '23:59:59.999999' HOUR TO SECOND AS DATE) AS day",
         f"struct(if({IS_DELETE}, NULL, category) AS category) AS listing",
     )
-    in_force = latest_per_key(updates, ["product_id", "day"], ["changed_at", "update_id"]).select("product_id", "day", "listing")
+    in_force = latest_per_key(updates, product_day, UPDATE_ORDER).drop(*UPDATE_ORDER)
 
     updates_first = Window.partitionBy("product_id").orderBy("day", F.col("listing").isNull())
     so_far = updates_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -148,10 +153,20 @@ def monthly_sales_store(spark: SparkSession, data_dir: str, out_dir: str | None
     days = with_calendar(tidy(inputs.raw("order_lines").select("sale_date").distinct())).where("day IS NOT NULL")
     latest = [row.period for row in days.select("period").distinct().orderBy(F.desc("period")).take(2)]
 
-    chain = inputs.merged(facts=inputs.lines().drop("day", "year", "month"))
-    for load_no, wanted in enumerate([~F.col("period").isin(latest[:1]), F.col("period").isin(latest)], start=1):
-        store.load(chain.with_facts(chain.facts.where(wanted)).rows(), load_no)
+    lines, lookups = normalize(inputs.raw("order_lines")), inputs.clean_once(*LOOKUP_KEYS)
+
+    def load(load_no: int, wanted: Column) -> None:
+        # Copies of a line share its period, so only the wanted periods go through the shuffles.
+        chosen = keep_rows(with_calendar(lines), wanted).select(*lines.columns, "period")
+        store.load(chained_join([deduplicate(chosen), *lookups]), load_no)
+
+    load(1, ~F.col("period").isin(latest[:1]))
+    load(2, F.col("period").isin(latest))
 
-    measures = [Measure("load_no", "max(load_no)", "max"), row_count("row_count")]
-    measures += [row_count("priced_rows", "price IS NOT NULL"), total("price_sum", "price")]
+    measures = [
+        Measure("load_no", "max(load_no)", "max"),
+        Measure("row_count", "count(*)"),
+        Measure("priced_rows", "count(price)"),
+        total("price_sum", "price"),
+    ]
     return finish(summarize(store.read(), ["period"], measures), measures)

@@ -7,10 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions import dates
 from salesloom.functions.amounts import cents
-from salesloom.functions.names import all_present, rewrite
-from salesloom.functions.values import as_integer, as_number
+from salesloom.functions.dates import period
+from salesloom.operators.filters import complete_rows
 from salesloom.operators.joins import chained_join, match, stack
 from salesloom.operators.lookups import best_row_per_key
 from salesloom.plans.inputs import LOOKUP_KEYS, Inputs
@@ -32,8 +31,16 @@ def join_on_chosen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = map(Inputs(spark, data_dir).clean, ["shop_exports", "products", "sellers"])
     return chained_join(list(tables), ["product_id", "seller_id"]).select(
-        *("order_id", "product_id", "category_x", "seller_name_x", "price"),
-        *("product_name", "category_y", "seller_id", "seller_name_y", "region_name"),
+        "order_id",
+        "product_id",
+        "category_x",
+        "seller_name_x",
+        "price",
+        "product_name",
+        "category_y",
+        "seller_id",
+        "seller_name_y",
+        "region_name",
     )
 
 
@@ -55,16 +62,6 @@ def merge_without_fan_out(spark: SparkSession, data_dir: str, out_dir: str | Non
     return chained_join([inputs.clean("order_lines"), *lookups], match_nulls=False)
 
 
-def shop_lines(inputs: Inputs) -> DataFrame:
-    """The shop's cleaned lines with quantity, price and `day` typed, each null if unreadable."""
-    typed = {
-        "quantity": as_integer("quantity"),
-        "price": as_number("price"),
-        "day": dates.as_day("sale_date", dates.MONTH_FIRST),
-    }
-    return rewrite(inputs.clean("shop_exports"), typed)
-
-
 def consolidate_sales_channels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines, units and revenue by month for the order book, the shop and the live feed.
 
@@ -76,16 +73,16 @@ def consolidate_sales_channels(spark: SparkSession, data_dir: str, out_dir: str
     def channel(name: str, lines: DataFrame) -> DataFrame:
         return lines.selectExpr(f"'{name}' AS channel", *pair, "quantity", "price", "day AS sale_date")
 
-    feed = distinct_sales(inputs.raw("sale_feed"))
-    others = stack([channel("shop", shop_lines(inputs)), channel("feed", feed.withColumn("day", F.to_date("sold_at")))])
-    booked = inputs.tidy("order_lines").select(*pair).where(all_present(pair))
+    feed = distinct_sales(inputs.raw("sale_feed")).withColumn("day", F.to_date("sold_at"))
+    others = stage(stack([channel("shop", inputs.shop_lines()), channel("feed", feed)]))
     # The other channels are far smaller than the book, so only the pairs they hold are made distinct.
-    overlaps = booked.join(others, pair, "left_semi").distinct().withColumn("is_overlap", F.lit(True))
+    booked = match(inputs.tidy("order_lines").select(*pair), complete_rows(others, pair), pair, "left_semi")
+    overlaps = booked.distinct().withColumn("is_overlap", F.lit(True))
     combined = stack([channel("orders", inputs.lines()), match(others, overlaps, pair, "left")])
     saved = save(combined.fillna(False, "is_overlap"), f"{output_folder(spark, out_dir)}/channel_lines")
     return (
         saved.read(spark)
-        .groupBy("channel", F.expr(dates.period("sale_date")).alias("period"))
+        .groupBy("channel", F.expr(period("sale_date")).alias("period"))
         .agg(
             F.expr("count_if(NOT is_overlap)").alias("line_count"),
             F.expr("count_if(is_overlap)").alias("overlap_lines"),

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom.functions.names import all_present
 from salesloom.models import token_votes
 from salesloom.models.features import column_evidence, name_evidence
 from salesloom.models.mixes import cluster_mixes
 from salesloom.models.seasonality import forecast_counts
+from salesloom.operators.filters import complete_rows
 from salesloom.operators.joins import match
 from salesloom.operators.measures import LINE_COUNT, Measure, row_count, summarize
 from salesloom.plans.inputs import Inputs
@@ -36,16 +36,16 @@ def predict_product_category(spark: SparkSession, data_dir: str, out_dir: str |
     `category_accuracy`, the share of labelled rows that were predicted right.
     """
     folder, shown = output_folder(spark, out_dir), ["product_id", "product_name", "category"]
-    listed = Inputs(spark, data_dir).tidy("products").select(*shown).where(all_present(shown[:2])).distinct()
-    products = stage(listed.withColumn("example", F.monotonically_increasing_id()))
+    named = complete_rows(Inputs(spark, data_dir).tidy("products"), ["product_id", "product_name"])
+    products = stage(named.select(*shown).distinct().withColumn("example", F.monotonically_increasing_id()))
     evidence = stage(name_evidence(products.withColumnRenamed("category", "label"), "product_name"))
     model = save(token_votes.train(evidence), f"{folder}/category_model").read(spark)
 
     predictions = token_votes.predict_held_out(evidence, model, ["example"], group="product_id")
-    result = stage(products.join(predictions, "example").selectExpr(*shown, "prediction AS predicted_category", "confidence"))
-    accuracy = result.selectExpr("count(category) AS labels", "try_divide(count_if(category = predicted_category), count(category)) AS accuracy")
-    save(accuracy, f"{folder}/category_accuracy")
-    return result
+    judged = stage(products.join(predictions, "example").select(*shown, "prediction", "confidence"))
+    accuracy = "try_divide(count_if(category = prediction), count(category)) AS accuracy"
+    save(judged.selectExpr("count(category) AS labels", accuracy), f"{folder}/category_accuracy")
+    return judged.withColumnRenamed("prediction", "predicted_category")
 
 
 def guess_column_roles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,7 +60,10 @@ def guess_column_roles(spark: SparkSession, data_dir: str, out_dir: str | None =
     evidence = stage(column_evidence(columns.drop("column_name"), uploads.rows))
     model = save(token_votes.train(evidence), f"{output_folder(spark, out_dir)}/role_model").read(spark)
     return columns.join(token_votes.predict_held_out(evidence, model, example, group="set_id"), example).selectExpr(
-        *("file_id", "place + 1 AS col_no", "column_name", "label AS header_role"),
+        "file_id",
+        "place + 1 AS col_no",
+        "column_name",
+        "label AS header_role",
         f"coalesce(prediction, '{OTHER_ROLE}') AS predicted_role",
     )
 
@@ -79,7 +82,8 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         row_count("priced_lines", "price > 0"),
         Measure("in_year", f"{middles}[0] / 2 + {middles}[1] / 2"),
     ]
-    yearly = stage(summarize(inputs.lines(), ["product_id", "year"], measures)).where(all_present(["product_id", "year"]))
+    keys = ["product_id", "year"]
+    yearly = stage(summarize(complete_rows(inputs.lines(), keys), keys, measures))
     categories = inputs.tidy("products").groupBy("product_id").agg(F.min("category").alias("category"))
     typical = yearly.groupBy("product_id").agg(F.percentile_approx("in_year", 0.5).alias("of_product"))
     products = stage(typical.join(categories, "product_id", "left"))
@@ -89,7 +93,7 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = match(yearly.where("missing_lines > 0").join(products, "product_id"), by_category, ["category"], "left")
     estimate = F.coalesce("in_year", "of_product", "of_category", products.agg(middle).scalar())
     return gaps.withColumn("price_estimate", estimate).selectExpr(
-        "product_id", "year", "missing_lines", "priced_lines", "price_estimate", "price_estimate * missing_lines AS missing_sum"
+        *keys, "missing_lines", "priced_lines", "price_estimate", "price_estimate * missing_lines AS missing_sum"
     )
 
 
@@ -106,10 +110,12 @@ def segment_sellers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Cluster the sellers by their shares of sales in each category. Saves the means as `segment_mixes`."""
     sold = Inputs(spark, data_dir).merged("products").totals(["seller_id", "category"], [LINE_COUNT])
     sellers = sold.groupBy("seller_id").agg(
-        F.sum("line_count").alias("line_count"), F.expr("array_sort(collect_list(struct(category, line_count)))").alias("lines")
+        F.sum("line_count").alias("line_count"),
+        F.expr("map_from_entries(array_sort(collect_list(struct(category, line_count))))").alias("lines"),
     )
-    mixes = sellers.selectExpr("seller_id", "line_count", "transform_values(map_from_entries(lines), (_, n) -> n / line_count) AS mix")
+    mixes = sellers.selectExpr("seller_id", "line_count", "transform_values(lines, (_, n) -> n / line_count) AS mix")
     segmented, centres = cluster_mixes(stage(mixes), segments)
-    means = [(segment, category, share) for segment, mean in centres.items() for category, share in mean.items()]
-    save(spark.createDataFrame(means, "segment int, category string, share double").coalesce(1), f"{output_folder(spark, out_dir)}/segment_mixes")
+    shares = [(segment, category, share) for segment, mean in centres.items() for category, share in mean.items()]
+    means = spark.createDataFrame(shares, "segment int, category string, share double")
+    save(means, f"{output_folder(spark, out_dir)}/segment_mixes")
     return segmented.drop("mix")

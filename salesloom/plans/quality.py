@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import cents
-from salesloom.functions.dates import as_day
-from salesloom.functions.names import all_present, rewrite
-from salesloom.operators.cleaning import audit_cleaning, deduplicate, normalize
+from salesloom.functions.dates import UNDATED, as_day
+from salesloom.functions.names import rewrite
+from salesloom.operators.cleaning import audit_cleaning, count_copies, deduplicate, normalize
+from salesloom.operators.filters import complete_rows, keep_rows
 from salesloom.operators.joins import MergeChain, match, stack
 from salesloom.operators.lookups import audit_chain, repeated_keys
 from salesloom.operators.measures import LINE_COUNT, row_count, summarize, total
 from salesloom.operators.ordering import exact_medians
 from salesloom.operators.profiling import profile_columns
 from salesloom.plans.inputs import LOOKUP_KEYS, SALES_TABLES, Inputs, with_calendar
-from salesloom.plans.merging import shop_lines
-from salesloom.sources.formats import save
-from salesloom.workspace import output_folder, run_together, stage
+from salesloom.sources.formats import save_tables
+from salesloom.workspace import output_folder, stage
 
 # Why a cleaned order line is unfit for reporting, in the order in which reasons are listed.
 LINE_CHECKS = {
@@ -63,12 +63,11 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     lines = inputs.clean("order_lines")
     listed = inputs.tidy("products").select("product_id").distinct().withColumn("listed", F.lit(True))
     failed = ", ".join(f"if({condition}, '{reason}', NULL)" for reason, condition in LINE_CHECKS.items())
-    checked = match(lines, listed, ["product_id"], "left").selectExpr(*lines.columns, f"concat_ws(',', {failed}) AS reasons")
-    checked = stage(checked)
+    looked_up = match(lines, listed, ["product_id"], "left")
+    checked = stage(looked_up.selectExpr(*lines.columns, f"concat_ws(',', {failed}) AS reasons"))
     accepted = checked.where("reasons = ''").drop("reasons")
     rejected = checked.where("reasons != ''").withColumn("reasons", F.split("reasons", ","))
-    writes = [lambda: save(accepted, f"{folder}/accepted_lines"), lambda: save(rejected, f"{folder}/quarantined_lines")]
-    return run_together(spark, writes)[1].read(spark)
+    return save_tables(folder, accepted_lines=accepted, quarantined_lines=rejected)["quarantined_lines"].read(spark)
 
 
 def audit_merge_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,29 +108,38 @@ def sales_missing_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and summed prices by month at each stage: raw, cleaned, merged, and in each kind of report."""
+    """Rows and summed prices by month at each stage: raw, cleaned, merged, and in each kind of report.
+
+    The sales are scanned once: each cleaned line knows how many raw ones it stands for.
+    """
     inputs = Inputs(spark, data_dir)
-    raw = summarize(with_calendar(inputs.tidy("order_lines")), ["period"], [row_count("raw_rows"), total("raw_sum", "price")])
-    cleaned = summarize(inputs.lines(), ["period", "product_id"], [row_count("clean_rows"), total("clean_sum", "price")])
-    merged = inputs.merged(facts=cleaned).parts(
+    measures = [
+        total("raw_rows", "copies"),
+        total("raw_sum", "price * copies"),
+        row_count("clean_rows", "is_kept"),
+        total("clean_sum", "price"),
+    ]
+    lines = with_calendar(count_copies(inputs.raw("order_lines")))
+    unmerged = stage(summarize(lines, ["period", "product_id"], measures))
+    merged = inputs.merged(facts=unmerged).parts(
         ["period", "category", "seller_name"], [total("merged_rows", "clean_rows"), total("merged_sum", "clean_sum")]
     )
     reported = {
-        "monthly_sum": "if(category IS NOT NULL AND period != 'undated', merged_sum, NULL)",
+        "monthly_sum": f"if(category IS NOT NULL AND period != '{UNDATED}', merged_sum, NULL)",
         "sellers_sum": "if(category IS NOT NULL AND seller_name IS NOT NULL, merged_sum, NULL)",
     }
     rows = [F.expr(f"coalesce(sum({name}), 0)").alias(name) for name in ("raw_rows", "clean_rows", "merged_rows")]
     sums = [F.expr(cents(f"sum({name})")).alias(name) for name in ("raw_sum", "clean_sum", "merged_sum", *reported)]
-    return stack([raw, cleaned, rewrite(merged, reported)]).groupBy("period").agg(*rows, *sums)
+    return stack([unmerged, rewrite(merged, reported)]).groupBy("period").agg(*rows, *sums)
 
 
 def reconcile_shop_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per product, side by side, for the orders that both the book and the shop hold."""
     inputs, pair = Inputs(spark, data_dir), ["order_id", "product_id"]
-    shop = stage(shop_lines(inputs).where(all_present(pair)).select(*pair, "quantity", "price"))
+    shop = stage(complete_rows(inputs.shop_lines(), pair).select(*pair, "quantity", "price"))
     # Few of the book's orders are in the shop, so the others go before the shuffle that drops repeats.
     shared = normalize(inputs.raw("order_lines")).join(shop, "order_id", "left_semi")
-    book = stage(deduplicate(shared).where(all_present(pair)))
+    book = stage(complete_rows(deduplicate(shared), pair))
 
     def side(name: str, lines: DataFrame) -> DataFrame:
         units, revenue = f"coalesce(quantity, 0) AS {name}_units", f"coalesce(price * quantity, 0) AS {name}_revenue"
@@ -160,7 +168,7 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: float = 5, min_li
     Products with fewer than `min_lines` positive prices are not judged.
     """
     lines = normalize(Inputs(spark, data_dir).raw("order_lines"))
-    priced = deduplicate(lines).where("product_id IS NOT NULL AND price > 0")
+    priced = keep_rows(deduplicate(lines), "product_id IS NOT NULL AND price > 0")
     usual = exact_medians(priced, ["product_id"], "price").where(F.col("value_count") >= min_lines)
     usual = usual.selectExpr("product_id", "median AS median_price", "value_count AS priced_lines")
     price, median = F.col("price"), F.col("median_price")

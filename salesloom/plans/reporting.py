@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import cents
-from salesloom.functions.names import all_present
 from salesloom.functions.text import folded
 from salesloom.operators import reports
+from salesloom.operators.filters import complete_rows
 from salesloom.operators.measures import LINE_COUNT, PRICE_STATS, STATS, Measure, finish, merging, row_count, summarize
 from salesloom.operators.ordering import number_rows
 from salesloom.operators.pivot import ALL, Pivot, spread_cells
@@ -23,7 +23,9 @@ from salesloom.workspace import output_folder, pin, run_together
 _SUMMED_STATS = merging(PRICE_STATS)
 
 
-def monthly_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, output_format: str = CSV) -> DataFrame:
+def monthly_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, output_format: str = CSV
+) -> DataFrame:
     """Sum, count and highest of unit prices by category and calendar month, numbered in report order.
 
     Exports `Monthly_Report`, and beside it `Monthly_Report_Losses`: how many merged rows with a
@@ -42,7 +44,9 @@ def monthly_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return run_together(spark, [export, lambda: export_report(losses, folder, f"{reports.MONTHLY_REPORT}_Losses")])[0]
 
 
-def sellers_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, output_format: str = CSV) -> DataFrame:
+def sellers_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, output_format: str = CSV
+) -> DataFrame:
     """Summed unit prices, seller by category, with totals. Exported wide, and returned cell by cell."""
     cells = pin(Inputs(spark, data_dir).merged().totals(["seller_name", "category"], PRICE_STATS))
     pivot = Pivot.of(cells, "seller_name", "category")
@@ -98,7 +102,7 @@ def region_seller_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     and order, which spreads even the grand total over all tasks.
     """
     keys = ["manager", "region_name", "seller_name"]
-    sales = Inputs(spark, data_dir).merged().rows().where(all_present(keys))
+    sales = complete_rows(Inputs(spark, data_dir).merged().rows(), keys)
     levels = sales.rollup(*keys).agg(
         (len(keys) - F.bit_count(F.grouping_id())).alias("depth"),
         F.count("*").alias("line_count"),
@@ -118,5 +122,5 @@ def export_region_workbooks(
     sales = Inputs(spark, data_dir).merged("sellers").totals(["region_name", "seller_name", "product_id"], PRICE_STATS)
     write_workbooks(sales, folder, split_by="region_name", max_rows=max_rows)
     written = read_workbook_export(spark, folder, sales.schema, file_column="workbook")
-    workbooks = Measure("workbooks", "CAST(count(DISTINCT workbook) AS INT)")
-    return finish(summarize(written, ["region_name"], [row_count("row_count"), *_SUMMED_STATS, workbooks]), _SUMMED_STATS)
+    measures = [row_count("row_count"), *_SUMMED_STATS, Measure("workbooks", "CAST(count(DISTINCT workbook) AS INT)")]
+    return finish(summarize(written, ["region_name"], measures), _SUMMED_STATS)

@@ -83,5 +83,6 @@ def statement(job: str) -> str:
     body = (folder / f"{job}.sql").read_text(encoding="utf-8")
     gather(body)
     if used:
-        body = "WITH " + ",\n".join(f"{name} AS (\n{sql})" for name, sql in used.items()) + f"\nSELECT * FROM (\n{body})"
+        definitions = ",\n".join(f"{name} AS (\n{sql})" for name, sql in used.items())
+        body = f"WITH {definitions}\nSELECT * FROM (\n{body})"
     return re.sub(r"@(\w+)\(([^()]*)\)", lambda call: _RULES[call[1]].replace("$", call[2]), body)

@@ -12,7 +12,6 @@ from salesloom.operators import cleaning, derive, inference, joins, measures, pi
 from salesloom.operators.measures import PRICE_STATS
 from salesloom.operators.ordering import number_rows
 from salesloom.plans.inputs import Inputs
-from salesloom.plans.merging import shop_lines
 from salesloom.plans.report_runs import SALES_ROLES, table_sources
 from salesloom.sources import formats
 from salesloom.sources.formats import CSV, PARQUET, XLSX
@@ -27,7 +26,8 @@ def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw catalog from CSV, joined to the sellers from workbooks and the regions from Parquet."""
     sources = table_sources(spark, data_dir, {"products": CSV, "sellers": XLSX, "sales_regions": PARQUET})
-    return joins.chained_join([cleaning.tidy(table) for table in formats.load_tables(spark, sources)], match_nulls=False)
+    tables = [cleaning.tidy(table) for table in formats.load_tables(spark, sources)]
+    return joins.chained_join(tables, match_nulls=False)
 
 
 def write_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,15 +43,20 @@ def write_xlsx(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def _shop_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = derive.with_month_year(shop_lines(Inputs(spark, data_dir)), "day", "month", "year")
+    sales = derive.with_month_year(Inputs(spark, data_dir).shop_lines(), "day", "month", "year")
     return measures.summarize(sales, ["seller_name", "category", "year", "month"], PRICE_STATS)
 
 
 def export_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the shop's monthly report in both formats, and return what each export holds."""
-    folder, report = output_folder(spark, out_dir), reports.monthly_report(stage(_shop_cells(spark, data_dir)), "category", ["month"])
-    exports = [partial(formats.export_report, report, folder, reports.MONTHLY_REPORT, each) for each in formats.REPORT_FORMATS]
-    return joins.stack(saved.read(spark).select(F.lit(saved.format).alias("format"), "*") for saved in run_together(spark, exports))
+    folder = output_folder(spark, out_dir)
+    report = reports.monthly_report(stage(_shop_cells(spark, data_dir)), "category", ["month"])
+
+    def exported(output_format: str) -> DataFrame:
+        saved = formats.export_report(report, folder, reports.MONTHLY_REPORT, output_format)
+        return saved.read(spark).select(F.lit(output_format).alias("format"), "*")
+
+    return joins.stack(run_together(spark, [partial(exported, each) for each in formats.REPORT_FORMATS]))
 
 
 def clean_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -116,7 +121,8 @@ def with_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's tidied lines with their month-first dates parsed, and `bad_date` where that failed."""
-    return derive.parse_dates(Inputs(spark, data_dir).tidy("shop_exports"), "sale_date", MONTH_FIRST, strict=False, flag="bad_date")
+    lines = Inputs(spark, data_dir).tidy("shop_exports")
+    return derive.parse_dates(lines, "sale_date", MONTH_FIRST, strict=False, flag="bad_date")
 
 
 def with_month_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +143,9 @@ def pivot_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summed unit prices by manager and category, with the totals over either and both labelled `All`."""
-    cells = Inputs(spark, data_dir).merged().parts(["manager", "category"], PRICE_STATS)
-    return pivot.pivot_margins(cells, "manager", "category").fillna(pivot.ALL).toDF("manager", "category", "sum", "count")
+    axes = ["manager", "category"]
+    cells = Inputs(spark, data_dir).merged().parts(axes, PRICE_STATS)
+    return pivot.pivot_margins(cells, *axes).fillna(pivot.ALL).toDF(*axes, "sum", "count")
 
 
 def sort_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

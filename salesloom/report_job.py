@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from salesloom import storage
-from salesloom.errors import ColumnError, ReportError
-from salesloom.functions.names import quoted, require_numeric, rewrite, text_columns
+from salesloom.errors import ColumnError, ReportError, SourceError
+from salesloom.functions.names import quoted, require_distinct, require_numeric, rewrite, text_columns
 from salesloom.functions.values import as_number
 from salesloom.operators import reports
 from salesloom.operators.derive import MONTH, TOTAL, YEAR, date_value, with_month_year, with_total
-from salesloom.operators.joins import MergeChain, stack
-from salesloom.operators.measures import row_count, stats
+from salesloom.operators.filters import keep_rows
+from salesloom.operators.joins import MergeChain
+from salesloom.operators.measures import STATS, row_count, stats
 from salesloom.operators.pivot import pivot_labels
 from salesloom.operators.reports import DETAILED_REPORT, MONTHLY_REPORT, REPORTS, SELLERS_REPORT, ReportColumns
-from salesloom.sources.formats import CSV, Saved, Source, format_of, require_report_format, save
+from salesloom.sources.formats import CSV, Saved, Source, format_of, require_report_format
+from salesloom.sources.receipts import Outputs, run_fingerprint
 from salesloom.workspace import run_together, stage_counting
 
 logger = logging.getLogger(__name__)
@@ -33,15 +32,20 @@ REJECTS = "rejects"
 MEASURES = ("price", "total")
 
 _UNREADABLE = "_unreadable"
-_RECEIPT = "_RECEIPT"
 
 
 @dataclass(frozen=True)
 class ReportRun:
-    """What a run left on storage, by output name. `reused` names the outputs of an earlier run."""
+    """What a run left on storage, by output name. `reused` names the outputs of an earlier run.
+
+    `merged` is the wide table behind the reports, with `Total`, `Month` and `Year`. The reports do
+    not need it row by row, so it is computed only if it is used.
+    """
 
     cleaned: dict[str, Saved]
     reports: dict[str, Saved]
+    rejects: Saved
+    merged: DataFrame
     reused: frozenset[str]
 
 
@@ -81,22 +85,17 @@ class ReportJob:
         """
         sources = [Source.of(source) for source in self.sources]
         self._check(spark, sources, only)
-        outputs = _Outputs(spark, self.out_dir, self._fingerprint(spark, sources) if resume else None)
-
-        names = _copy_names(sources)
-        if self.save_cleaned:
-            writes = [
-                partial(outputs.write, name, format_of(source.path), partial(source.load_clean, spark))
-                for name, source in zip(names, sources)
-            ]
-            cleaned = dict(zip(names, run_together(spark, writes)))
-            tables = [copy.read(spark) for copy in cleaned.values()]
-        else:
-            cleaned, tables = {}, run_together(spark, [partial(source.load_clean, spark) for source in sources])
+        arguments, paths = repr(replace(self, sources=sources)), [source.path for source in sources]
+        outputs = Outputs(spark, self.out_dir, run_fingerprint(spark, arguments, paths) if resume else None)
 
+        cleaned, tables = self._clean(outputs, sources)
         chain = MergeChain.of(tables, self.keys, [source.name for source in sources], self.match_nulls)
-        exported = self._export(outputs, chain, only)
-        return ReportRun(cleaned, exported, frozenset(outputs.reused))
+        periods = self._periods(self.columns.bind(chain.columns))
+        sales, unreadable = self._derive(chain)
+        wanted = [name for name in REPORTS if name in only and (periods or name != MONTHLY_REPORT)]
+        *exported, rejects = self._export(outputs, sales, unreadable, periods, wanted)
+        merged = sales.rows().drop(_UNREADABLE)
+        return ReportRun(cleaned, dict(zip(wanted, exported)), rejects, merged, frozenset(outputs.reused))
 
     def _check(self, spark: SparkSession, sources: list[Source], only: Sequence[str]) -> None:
         require_report_format(self.output_format)
@@ -106,58 +105,55 @@ class ReportJob:
             raise ReportError(f"the reports are {REPORTS}, not {tuple(only)}")
         if self.by_year and self.columns.date is None:
             raise ColumnError("keeping years apart needs a date column")
+        require_distinct(spark, [*{self.columns.seller, self.columns.category}, *STATS])
+
+        folder = storage.qualified(spark, self.out_dir)
+        names = [*_copy_names(sources), *map(self._file_name, only), REJECTS]
+        replaced = tuple(f"{folder}/{name}/" for name in names)
         for source in sources:
             source.check(spark)
-
-    def _fingerprint(self, spark: SparkSession, sources: list[Source]) -> str:
-        """A digest of the arguments and of every input file's path, size and time. No content is read."""
-        listings = stack(
-            spark.read.option("recursiveFileLookup", True).load(source.path, "binaryFile") for source in sources
-        )
-        files = listings.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)"))).first()
-        return hashlib.sha256(repr((replace(self, sources=sources), files[0])).encode()).hexdigest()
-
-    def _export(self, outputs: _Outputs, chain: MergeChain, only: Sequence[str]) -> dict[str, Saved]:
-        seller, category = self.columns.seller, self.columns.category
-        periods = self._periods(self.columns.bind(chain.columns))
-        wanted = [name for name in REPORTS if name in only and (periods or name != MONTHLY_REPORT)]
-        files = {name: f"{name}.{self.output_format}" for name in wanted}
-        done = {name: outputs.complete(file, self.output_format) for name, file in files.items()}
-        if all(done.values()):
-            return done
-
-        cells = self._cells(chain, list(dict.fromkeys([seller, category, *periods])))
-        categories = pivot_labels(cells, seller, category) if SELLERS_REPORT in wanted else None
-        builders = {
-            MONTHLY_REPORT: partial(reports.monthly_report, cells, category, periods),
-            SELLERS_REPORT: partial(reports.sellers_report, cells, seller, category, categories),
-            DETAILED_REPORT: partial(reports.detailed_sellers_report, cells, seller, category),
-        }
-        writes = [partial(outputs.write, files[name], self.output_format, builders[name]) for name in wanted]
-        return dict(zip(wanted, run_together(outputs.spark, writes)))
+            if f"{storage.qualified(spark, source.path)}/".startswith(replaced):
+                raise SourceError(f"{source.path} would be replaced by an output; choose another folder")
+
+    def _file_name(self, report: str) -> str:
+        return f"{report}.{self.output_format}"
+
+    def _clean(self, outputs: Outputs, sources: list[Source]) -> tuple[dict[str, Saved], list[DataFrame]]:
+        """The saved copies by name, and the cleaned tables, read from those copies if there are any."""
+        spark = outputs.spark
+        loads = [partial(source.load_clean, spark) for source in sources]
+        if not self.save_cleaned:
+            return {}, run_together(spark, loads)
+        names, formats = _copy_names(sources), [format_of(source.path) for source in sources]
+        copies = run_together(spark, [partial(outputs.write, *output) for output in zip(names, formats, loads)])
+        return dict(zip(names, copies)), [copy.read(spark) for copy in copies]
 
     def _periods(self, roles: Sequence[str]) -> list[str]:
         if self.columns.date is None:
             return [MONTH] if MONTH in roles else []
         return [YEAR, MONTH] if self.by_year else [MONTH]
 
-    def _cells(self, chain: MergeChain, keys: Sequence[str]) -> DataFrame:
-        """Aggregate the merged sales once, finely enough for all three reports, and save the rejects."""
+    def _measured_columns(self) -> list[str]:
         roles = self.columns
-        amounts = [name for name in dict.fromkeys([roles.price, roles.quantity, roles.total]) if name]
-        read = {*amounts, roles.date} - {None}
-        rewritten = read | {TOTAL, MONTH, YEAR}
-        if any(rewritten & set(lookup.columns) for lookup in chain.tables[1:]):
+        if self.measure == "price":
+            return [roles.price]
+        return [roles.total] if roles.total else [roles.price, roles.quantity]
+
+    def _derive(self, chain: MergeChain) -> tuple[MergeChain, DataFrame]:
+        """The chain with amounts and dates read and `Total`, `Month` and `Year` added, and its unreadable rows."""
+        roles, measured = self.columns, self._measured_columns()
+        amounts = {roles.price, roles.quantity, roles.total}
+        if any({*amounts, roles.date, TOTAL, MONTH, YEAR}.intersection(lookup.columns) for lookup in chain.lookups):
             # An amount or date comes from a lookup, so the sales cannot be aggregated before the joins.
             chain = MergeChain((chain.rows(),))
 
         facts = chain.facts
-        parsed = {name: as_number(quoted(name)) for name in amounts if self.text_amounts and name in text_columns(facts)}
+        texts = [name for name in text_columns(facts) if name in amounts] if self.text_amounts else []
+        parsed = {name: as_number(quoted(name)) for name in texts}
         if roles.date:
             parsed[roles.date] = date_value(facts, roles.date, self.date_format)
-        measured = [roles.price] if self.measure == "price" else [roles.total] if roles.total else amounts
-        failures = [f"{quoted(n)} IS NOT NULL AND {sql} IS NULL" for n, sql in parsed.items() if n in [*measured, roles.date]]
-        unreadable = " OR ".join(failures) or "false"
+        checked = [name for name in parsed if name in (*measured, roles.date)]
+        unreadable = " OR ".join(f"{quoted(name)} IS NOT NULL AND {parsed[name]} IS NULL" for name in checked) or "false"
 
         sales = rewrite(facts, {**parsed, _UNREADABLE: unreadable})
         require_numeric(sales, measured)
@@ -165,16 +161,36 @@ class ReportJob:
             sales = with_total(sales, roles.price, roles.quantity)
         if roles.date:
             sales = with_month_year(sales, roles.date)
+        return chain.with_facts(sales), keep_rows(facts, unreadable)
+
+    def _export(
+        self, outputs: Outputs, sales: MergeChain, unreadable: DataFrame, periods: list[str], wanted: list[str]
+    ) -> list[Saved]:
+        """Write the `wanted` reports, and last the rejects. The sales are aggregated once for all of them."""
+        files = [*((self._file_name(name), self.output_format) for name in wanted), (REJECTS, CSV)]
+        finished = [outputs.finished(*file) for file in files]
+        if all(finished):
+            return finished
 
-        value = roles.price if self.measure == "price" else roles.total or TOTAL
-        parts = chain.with_facts(sales).parts(keys, [*stats(quoted(value)), row_count(_UNREADABLE, _UNREADABLE)])
+        seller, category = self.columns.seller, self.columns.category
+        value = self.columns.price if self.measure == "price" else self.columns.total or TOTAL
+        parts = sales.parts([seller, category, *periods], [*stats(quoted(value)), row_count(_UNREADABLE, _UNREADABLE)])
         cells, spoiled = stage_counting(parts, F.col(_UNREADABLE) > 0)
-        rejects = save(facts.where(unreadable if spoiled else "false"), f"{self.out_dir}/{REJECTS}", CSV)
         if spoiled and self.strict:
+            rejects = outputs.write(REJECTS, CSV, lambda: unreadable)
             raise ReportError(f"some prices or dates are unreadable; their rows are in {rejects.path}")
         if spoiled:
-            logger.info("rows with unreadable prices or dates were copied to %s", rejects.path)
-        return cells
+            logger.info("rows with unreadable prices or dates are copied to %s/%s", self.out_dir, REJECTS)
+
+        categories = pivot_labels(cells, seller, category) if SELLERS_REPORT in wanted else None
+        builders = {
+            MONTHLY_REPORT: partial(reports.monthly_report, cells, category, periods),
+            SELLERS_REPORT: partial(reports.sellers_report, cells, seller, category, categories),
+            DETAILED_REPORT: partial(reports.detailed_sellers_report, cells, seller, category),
+            REJECTS: lambda: unreadable if spoiled else unreadable.limit(0),
+        }
+        writes = [partial(outputs.write, *file, builders[name]) for name, file in zip([*wanted, REJECTS], files)]
+        return run_together(outputs.spark, writes)
 
 
 def _copy_names(sources: Sequence[Source]) -> list[str]:
@@ -184,35 +200,3 @@ def _copy_names(sources: Sequence[Source]) -> list[str]:
         f"clean_{source.name}" if uses[source.name.lower()] == 1 else f"clean_{place}_{source.name}"
         for place, source in enumerate(sources, start=1)
     ]
-
-
-class _Outputs:
-    """The outputs of one run, and the receipts that let a later run reuse them.
-
-    A receipt is written last and lies inside its output, so starting to replace an output also
-    withdraws its receipt.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, fingerprint: str | None):
-        self.spark, self.folder, self.fingerprint = spark, folder, fingerprint
-        self.reused: set[str] = set()
-
-    def complete(self, name: str, file_format: str) -> Saved | None:
-        """The output, if a run with the same fingerprint finished it."""
-        path = f"{self.folder}/{name}"
-        if self.fingerprint is None or not storage.is_complete(self.spark, path):
-            return None
-        schema, _, fingerprint = (storage.read_text(self.spark, f"{path}/{_RECEIPT}") or "").rpartition("\n")
-        if fingerprint != self.fingerprint:
-            return None
-        self.reused.add(name)
-        return Saved(path, file_format, StructType.fromJson(json.loads(schema)))
-
-    def write(self, name: str, file_format: str, build: Callable[[], DataFrame]) -> Saved:
-        """Build and write the output, unless it is complete already."""
-        if earlier := self.complete(name, file_format):
-            return earlier
-        saved = save(build(), f"{self.folder}/{name}", file_format)
-        if self.fingerprint:
-            storage.write_text(self.spark, f"{saved.path}/{_RECEIPT}", f"{saved.schema.json()}\n{self.fingerprint}")
-        return saved

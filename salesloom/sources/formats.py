@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from salesloom import storage
 from salesloom.errors import SourceError
-from salesloom.operators.cleaning import clean, null_missing, strip_headers, strip_text
+from salesloom.operators.cleaning import clean, null_missing, strip_headers
 from salesloom.operators.inference import column_types, convert, enforce_schema, infer_types
 from salesloom.sources.delimited import read_csv, read_csv_export, write_csv
 from salesloom.sources.tables import read_parquet
@@ -66,24 +66,38 @@ class Source:
 
     def load(self, spark: SparkSession) -> DataFrame:
         """The source as a typed table, not yet cleaned."""
+        stored = self._read(spark)
+        if self._is_untyped:
+            return infer_types(stored)
+        if format_of(self.path) == PARQUET:
+            return stored
+        return enforce_schema(stored, StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema)
+
+    def load_clean(self, spark: SparkSession) -> DataFrame:
+        """The source cleaned.
+
+        Inferred types apply before repeats are dropped, so `1.0` repeats `1.00`. A column that only
+        stripping reveals as numbers or booleans is converted afterwards.
+        """
+        if not self.clean:
+            return null_missing(strip_headers(self.load(spark)))
+        if not self._is_untyped:
+            return clean(self.load(spark), self.blank_as_null)
+        texts = self._read(spark)
+        types = column_types(texts)
+        revealed = {name: kind for name, kind in types.stripped.items() if kind != types.raw[name]}
+        return convert(clean(convert(texts, types.raw), self.blank_as_null), revealed)
+
+    @property
+    def _is_untyped(self) -> bool:
+        return self.schema is None and format_of(self.path) != PARQUET
+
+    def _read(self, spark: SparkSession) -> DataFrame:
         self.check(spark)
         kind = format_of(self.path)
         if kind == PARQUET:
             return read_parquet(spark, self.path, self.schema)
-        texts = read_csv(spark, self.path, self.multiline) if kind == CSV else read_workbooks(spark, self.path)
-        if self.schema is None:
-            return infer_types(texts)
-        return enforce_schema(texts, StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema)
-
-    def load_clean(self, spark: SparkSession) -> DataFrame:
-        """The source cleaned. Inferred types are judged again, since stripping can reveal numbers."""
-        loaded = self.load(spark)
-        if not self.clean:
-            return null_missing(strip_headers(loaded))
-        cleaned = clean(loaded, self.blank_as_null)
-        if self.schema is not None or format_of(self.path) == PARQUET:
-            return cleaned
-        return convert(cleaned, column_types(strip_text(loaded)))
+        return read_csv(spark, self.path, self.multiline) if kind == CSV else read_workbooks(spark, self.path)
 
 
 def load_tables(spark: SparkSession, sources: Sequence[Source | str]) -> list[DataFrame]:
@@ -125,6 +139,12 @@ def save(frame: DataFrame, path: str, file_format: str = PARQUET) -> Saved:
     return Saved(path, file_format, frame.schema)
 
 
+def save_tables(folder: str, **tables: DataFrame) -> dict[str, Saved]:
+    """Write several tables side by side, each as Parquet under its name in `folder`."""
+    writes = [partial(save, table, f"{folder}/{name}") for name, table in tables.items()]
+    return dict(zip(tables, run_together(next(iter(tables.values())).sparkSession, writes)))
+
+
 def clean_file(spark: SparkSession, source: Source | str, out_dir: str) -> Saved:
     """Clean one source and save it in its own format as `clean_<name>` under `out_dir`."""
     source = Source.of(source)

@@ -20,7 +20,7 @@ class KeyedTable:
 
     An upsert writes only the keys it touches and never alters an earlier folder. A folder counts
     once Spark has marked it complete, so a stopped write leaves the earlier table readable, and
-    writing the same version again, as a replayed stream batch does, changes nothing. Every
+    writing a complete version again, as a replayed stream batch does, touches no file. Every
     `compact_after` changes the whole table is written anew, which keeps reads cheap; older folders
     can then be expired by the storage's retention rules.
     """
@@ -28,7 +28,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 20):
         self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
         self.compact_after = compact_after
-        self._empty = spark.read.schema(schema).parquet().limit(0)
+        self._empty = spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
     def next_version(self) -> int:
         """The first version after all complete ones; 0 for a table that was never written."""
@@ -52,7 +52,7 @@ class KeyedTable:
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Store `rows` as the whole table."""
-        rows.select(*self._empty.columns).write.mode("overwrite").parquet(self._folder(version, _FULL))
+        self._write_once(rows.select(*self._empty.columns), self._folder(version, _FULL))
 
     def upsert(self, version: int, rows: DataFrame, deleted: str = "false") -> None:
         """Put `rows` in place of all stored rows with their keys.
@@ -62,10 +62,14 @@ class KeyedTable:
         marked = rows.select(
             *self._empty.columns, F.lit(version).cast("bigint").alias("_version"), F.expr(deleted).alias("_deleted")
         )
-        marked.write.mode("overwrite").parquet(self._folder(version, _CHANGE))
+        self._write_once(marked, self._folder(version, _CHANGE))
         if len(self._current_folders(before=version + 1)) > self.compact_after:
             self.replace(version, self.read(before=version + 1))
 
+    def _write_once(self, rows: DataFrame, folder: str) -> None:
+        if not storage.is_complete(self.spark, folder):
+            rows.write.mode("overwrite").parquet(folder)
+
     def _folder(self, version: int, kind: str) -> str:
         return f"{self.path}/{version:010d}-{kind}"
 

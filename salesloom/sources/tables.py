@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesloom.workspace import estimated_bytes
+
 SCHEMAS = {
     "order_lines": "order_id string, product_id string, quantity bigint, price double, sale_date string",
     "products": "product_id string, product_name string, category string, seller_id string",
@@ -59,7 +61,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> D
     table is dealt out by row position. A table large enough to occupy half the cores is not touched.
     """
     frame = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    size = int(str(frame._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    size = estimated_bytes(frame)
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
     if tasks < 2 or size >= tasks * _SMALLEST_SPLIT // 2:
         return frame

@@ -45,10 +45,13 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     return decoded.where("row_no > 0").selectExpr(*(f"cells[{place}]" for place in range(len(names)))).toDF(*names)
 
 
-def read_workbook_export(spark: SparkSession, path: str, schema: StructType, file_column: str | None = None) -> DataFrame:
+def read_workbook_export(
+    spark: SparkSession, path: str, schema: StructType, file_column: str | None = None
+) -> DataFrame:
     """Read back what `write_workbooks` wrote. `file_column` adds a number that identifies the workbook."""
     intact = f"if(status != '{OK}', raise_error(concat(file_name, ' is not a readable workbook')), row_no > 0)"
-    values = [f"CAST(nullif(cells[{place}], '') AS {field.dataType.simpleString()})" for place, field in enumerate(schema)]
+    types = [field.dataType.simpleString() for field in schema]
+    values = [f"CAST(nullif(cells[{place}], '') AS {kind})" for place, kind in enumerate(types)]
     rows = _decoded(spark, path).where(intact)
     if file_column:
         return rows.selectExpr(*values, "file_id").toDF(*schema.names, file_column)
@@ -66,7 +69,9 @@ def _folder_name(value: str) -> str:
     return f"concat({readable}, '-', md5(to_json(array({value}))), '/')"
 
 
-def write_workbooks(frame: DataFrame, folder: str, split_by: str | None = None, max_rows: int = xlsx.MAX_DATA_ROWS) -> None:
+def write_workbooks(
+    frame: DataFrame, folder: str, split_by: str | None = None, max_rows: int = xlsx.MAX_DATA_ROWS
+) -> None:
     """Write one-sheet workbooks and their manifest, in place of an earlier export.
 
     Each partition writes its own workbooks and starts a new one after `max_rows` rows; those of a

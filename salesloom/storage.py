@@ -21,6 +21,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether `path` is `folder` or anything under it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether `path` names a file or folder, or is a glob that matches one."""
     system, location = _locate(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesloom.operators.changes import IS_DELETE, latest_per_key
 from salesloom.operators.cleaning import tidy
+from salesloom.operators.filters import complete_rows
 from salesloom.sources.keyed_table import KeyedTable
 from salesloom.sources.tables import CATALOG_VALUES, SCHEMAS
 from salesloom.streaming.running import StreamJob
@@ -20,16 +21,18 @@ class CatalogChanges(StreamJob):
     """
 
     def _catalog(self) -> KeyedTable:
-        schema = f"{SCHEMAS['products']}, deleted boolean, update_id bigint, changed_at timestamp_ntz, update_count bigint"
-        return KeyedTable(self.spark, f"{self.folder}/catalog", schema, ["product_id"])
+        history = "deleted boolean, update_id bigint, changed_at timestamp_ntz, update_count bigint"
+        return KeyedTable(self.spark, f"{self.folder}/catalog", f"{SCHEMAS['products']}, {history}", ["product_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        updates = tidy(stream).where("product_id IS NOT NULL")
-        winners = latest_per_key(updates, ["product_id"], ["changed_at", "update_id"], F.count("*").alias("update_count"))
-        states = winners.selectExpr(
+        updates, count = complete_rows(tidy(stream), ["product_id"]), F.count("*").alias("update_count")
+        states = latest_per_key(updates, ["product_id"], ["changed_at", "update_id"], count).selectExpr(
             "product_id",
             *(f"if({IS_DELETE}, NULL, {name}) AS {name}" for name in CATALOG_VALUES),
-            *(f"{IS_DELETE} AS deleted", "update_id", "changed_at", "update_count"),
+            f"{IS_DELETE} AS deleted",
+            "update_id",
+            "changed_at",
+            "update_count",
         )
         return states.writeStream.outputMode("update").foreachBatch(self.add_batch)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -38,11 +40,12 @@ class UploadInbox(StreamJob):
             return save(rows, f"{self.folder}/{table}/batch_no={batch_no}").read(self.spark)
 
         uploads = Uploads.open(arrived)
-        writes = [lambda: store("cleaned_rows", clean_rows(uploads.rows)), lambda: store("quarantine", uploads.rejected)]
-        cleaned, _ = run_together(self.spark, writes)
+        tables = {"cleaned_rows": clean_rows(uploads.rows), "quarantine": uploads.rejected}
+        cleaned, _ = run_together(self.spark, [partial(store, *table) for table in tables.items()])
         new_files = store("files", cleaning_counts(uploads.files, cleaned))
 
-        known = self.spark.read.schema(new_files.schema).parquet(f"{self.folder}/files").where(F.col("batch_no") <= batch_no)
+        all_files = self.spark.read.schema(new_files.schema).parquet(f"{self.folder}/files")
+        known = all_files.where(F.col("batch_no") <= batch_no)
         touched = match(known, new_files.select("set_id").distinct(), ["set_id"], "left_semi")
         linked = "previous_file_id IS NULL OR coalesce(array_size(shared_columns), 0) > 0"
         status = link_files(touched).groupBy("set_id").agg(

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesloom.functions.amounts import cents
-from salesloom.functions.names import all_present, rewrite
+from salesloom.functions.names import any_present, rewrite
 from salesloom.operators.cleaning import tidy
+from salesloom.operators.filters import complete_rows, keep_rows
 from salesloom.operators.joins import MergeChain, match, stack
 from salesloom.operators.measures import PRICE_STATS, Measure, roll_up, row_count, summarize, total
 from salesloom.operators.reports import MONTHLY_REPORT, sort_monthly
@@ -28,7 +29,8 @@ _STATS_SCHEMA = "sum double, count bigint, max double"
 
 
 def _events(feed: DataFrame) -> DataFrame:
-    return tidy(feed).dropna(how="all", subset=list(SALE_COLUMNS))
+    # A stream's state compares bytes, so it would tell -0.0 from 0.0; adding zero makes them one.
+    return keep_rows(tidy(feed), any_present(SALE_COLUMNS)).withColumn("price", F.col("price") + 0.0)
 
 
 def distinct_sales(feed: DataFrame) -> DataFrame:
@@ -132,24 +134,20 @@ class DailyRegionClose(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         close = f"CAST(CAST(sold_at AS DATE) AS TIMESTAMP_NTZ) + INTERVAL {24 + self.closing_hour} HOURS"
-        # In a stream the current time is that of the batch, also when the batch is replayed.
-        events = _events(stream).where("sold_at IS NOT NULL").withColumn("batch", F.current_timestamp())
-        seen = events.groupBy(*SALE_COLUMNS).agg(
-            F.max("batch").alias("this_batch"),
-            F.min("batch").alias("first_seen"),
-            F.expr(f"min(if(received_at < {close}, batch, NULL))").alias("first_on_time"),
-        )
-        now_on_time, is_new = "CAST(first_on_time <=> this_batch AS INT)", "CAST(first_seen = this_batch AS INT)"
-        changes = seen.selectExpr(*SALE_COLUMNS, f"{now_on_time} AS on_time", f"{is_new} - {now_on_time} AS late")
-        return changes.where("on_time != 0 OR late != 0").writeStream.outputMode("update").foreachBatch(self.add_batch)
-
-    def add_batch(self, changes: DataFrame, batch_no: int) -> None:
-        """Apply one batch of sales, each adding 1, 0 or -1 to the `on_time` and the `late` figures."""
-        days, changes = self._days(), self.settle(changes, batch_no)
+        # Every copy says that its sale exists, and a punctual copy also that it was on time. Each fact passes once.
+        facts = f"explode(if(received_at < {close}, array(false, true), array(false))) AS says_on_time"
+        news = complete_rows(_events(stream), ["sold_at"]).selectExpr(*SALE_COLUMNS, facts).dropDuplicates()
+        return news.writeStream.foreachBatch(self.add_batch)
+
+    def add_batch(self, news: DataFrame, batch_no: int) -> None:
+        """Apply one batch: a new sale counts as late, and the news that it was on time moves it over."""
+        moves = [row_count("on_time", "says_on_time"), total("late", "if(says_on_time, -1, 1)")]
+        days, changes = self._days(), self.settle(summarize(news, SALE_COLUMNS, moves), batch_no)
         measures = [
-            measure
-            for kind in ("on_time", "late")
-            for measure in (total(f"{kind}_lines", kind), total(f"{kind}_revenue", f"nullif({kind}, 0) * price * quantity"))
+            total("on_time_lines", "on_time"),
+            total("on_time_revenue", "nullif(on_time, 0) * price * quantity"),
+            total("late_lines", "late"),
+            total("late_revenue", "nullif(late, 0) * price * quantity"),
         ]
         chain = MergeChain.of([changes.withColumn("sale_date", F.to_date("sold_at")), self.products, self.sellers])
         _fold(days, batch_no, chain.totals(days.keys, measures), measures)
@@ -170,7 +168,7 @@ class OrderSessions(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/sessions", schema, ["order_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return distinct_sales(stream).where(all_present(["order_id", "sold_at"])).writeStream.foreachBatch(self.add_batch)
+        return complete_rows(distinct_sales(stream), ["order_id", "sold_at"]).writeStream.foreachBatch(self.add_batch)
 
     def add_batch(self, new_sales: DataFrame, batch_no: int) -> None:
         """Merge new sales with their orders' stored sessions, which a late sale can join into one.
@@ -183,15 +181,20 @@ class OrderSessions(StreamJob):
         measures = [*span, total("line_count", "line_count"), total("revenue", "revenue")]
         minute = "unix_date(CAST(sold_at AS DATE)) * 1440L + hour(sold_at) * 60 + minute(sold_at)"
         sales = self.settle(new_sales, batch_no).selectExpr(
-            *("order_id", "sold_at AS started_at", "sold_at AS ended_at", "1 AS line_count"),
-            *("price * quantity AS revenue", f"floor(({minute}) / {gap}) AS slot"),
+            "order_id",
+            "sold_at AS started_at",
+            "sold_at AS ended_at",
+            "1 AS line_count",
+            "price * quantity AS revenue",
+            f"floor(({minute}) / {gap}) AS slot",
         )
         slots = summarize(sales, ["order_id", "slot"], measures).drop("slot")
         earlier = match(table.read(before=batch_no), sales.select("order_id").distinct(), ["order_id"], "left_semi")
 
         in_order = Window.partitionBy("order_id").orderBy("started_at", "ended_at")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        pieces = stack([earlier, slots]).withColumn("opens", F.col("started_at") > reached + F.expr(f"INTERVAL {gap} MINUTES"))
+        opens = F.col("started_at") > reached + F.expr(f"INTERVAL {gap} MINUTES")
+        pieces = stack([earlier, slots]).withColumn("opens", opens)
         numbered = pieces.withColumn("session_no", F.count_if("opens").over(in_order))
         table.upsert(batch_no, summarize(numbered, ["order_id", "session_no"], measures))
 

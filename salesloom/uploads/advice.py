@@ -81,10 +81,14 @@ def merge_order(files: DataFrame) -> DataFrame:
         firsts.groupBy("set_id")
         .agg(F.array_sort(F.collect_list(F.struct("first", "layout"))).alias("layouts"))
         .withColumn("placements", F.udf(_place_layouts, _PLACEMENT, useArrow=True)("layouts.layout"))
-        .selectExpr("set_id", "zip_with(layouts, placements, (l, p) -> struct(l.first, l.layout, p.turn, p.partner)) AS walk")
+        .withColumn("walk", F.arrays_zip("layouts.first", "layouts.layout", "placements.turn", "placements.partner"))
     )
     layouts = walked.selectExpr("set_id", "walk", "inline(walk)").selectExpr(
-        *("set_id", "layout", "first", "turn", "size(walk) AS after_all"),
+        "set_id",
+        "layout",
+        "first",
+        "turn",
+        "size(walk) AS after_all",
         "get(walk, partner).first.file_id AS joins_file_id",
         "array_intersect(layout, get(walk, partner).layout) AS join_columns",
         "transform(filter(walk, w -> w.turn > turn), w -> struct(w.first, w.turn)) AS later",
@@ -96,7 +100,9 @@ def merge_order(files: DataFrame) -> DataFrame:
     )
     numbered = OrderedGroups.of(slotted, ["set_id"], ["stranded", "slot", "opens", *FILE_ORDER]).rank("place").rows
     return numbered.selectExpr(
-        *("file_id", "set_id", "if(stranded, NULL, CAST(place AS INT)) AS merge_no"),
+        "file_id",
+        "set_id",
+        "if(stranded, NULL, CAST(place AS INT)) AS merge_no",
         *(f"if(place = 1, NULL, {name}) AS {name}" for name in ("joins_file_id", "join_columns")),
     )
 
@@ -115,11 +121,9 @@ def duplicate_files(uploads: DataFrame) -> DataFrame:
         .distinct()
     )
     pieces = [f"sum(CAST(conv(substr(digest, {start}, 15), 16, 10) AS DECIMAL(28, 0)))" for start in (1, 16, 31)]
-    contents = digests.groupBy("file_id").agg(F.expr(f"concat_ws(' ', {', '.join(pieces)})").alias("content"))
-    files = opened.readable.select("file_id", "digest", "columns").join(contents, "file_id", "left").fillna("", "content")
-    files = stage(files.select("file_id", "digest", F.sha2(F.to_json(F.struct("columns", "content")), 256).alias("content")))
-    by_bytes, by_rows = (
-        files.groupBy(likeness).agg(F.min("file_id").alias(name))
-        for likeness, name in (("digest", "same_bytes_as"), ("content", "same_rows_as"))
-    )
-    return match(match(files, by_bytes, ["digest"]), by_rows, ["content"]).select("file_id", "same_bytes_as", "same_rows_as")
+    sums = digests.groupBy("file_id").agg(F.expr(f"concat_ws(' ', {', '.join(pieces)})").alias("rows"))
+    summed = opened.readable.join(sums, "file_id", "left").fillna("", "rows")
+    files = stage(summed.selectExpr("file_id", "digest", "sha2(to_json(struct(columns, rows)), 256) AS content"))
+    by_bytes = files.groupBy("digest").agg(F.min("file_id").alias("same_bytes_as"))
+    by_rows = files.groupBy("content").agg(F.min("file_id").alias("same_rows_as"))
+    return match(match(files, by_bytes, ["digest"]), by_rows, ["content"]).drop("digest", "content")

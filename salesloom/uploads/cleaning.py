@@ -32,7 +32,7 @@ def clean_rows(rows: DataFrame) -> DataFrame:
     by many tasks.
     """
     by_value = column_types(rows).where("raw_type IN ('integer', 'float', 'boolean')")
-    typed = by_value.groupBy("file_id").agg(F.expr("map_from_entries(collect_list(struct(place, raw_type)))").alias("types"))
+    typed = by_value.groupBy("file_id").agg(F.expr("map_from_entries(collect_list(struct(place, raw_type))) AS types"))
     normalized = rows.withColumn("cells", F.expr(f"transform(cells, c -> {text.normalized('c')})"))
     compared = f"""transform(cells, (c, place) -> CASE
         WHEN c IS NULL OR try_element_at(types, place) IS NULL THEN c
@@ -76,6 +76,6 @@ def save_clean_copies(files: DataFrame, cleaned: DataFrame, folder: str) -> None
     """
     portable = r"regexp_replace(clean_name, r'[\x00-\x1f\\:]', '_')"
     fitting = f"if(octet_length(clean_name) > 255, concat('clean_', right({portable}, {_LONGEST_NAME})), {portable})"
-    named = with_clean_names(files).selectExpr("file_id", f"concat(file_id, '/', {fitting}) AS file", "columns AS header")
+    named = with_clean_names(files).selectExpr("file_id", f"file_id || '/' || {fitting} AS file", "columns AS header")
     rows = stack([named, match(cleaned, named.drop("header"), ["file_id"])])
     write_table_files(rows, folder, order=["row_no"])

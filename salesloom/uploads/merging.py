@@ -22,6 +22,7 @@ _LINK_STATUS = """CASE
     WHEN merge_key IS NOT NULL THEN 'wrong_key'
     WHEN size(shared_columns) = 1 THEN 'detected'
     ELSE 'ambiguous' END"""
+_CHOSEN_KEY = "CASE link_status WHEN 'chosen' THEN merge_key WHEN 'detected' THEN shared_columns[0] END"
 
 # Folds a set's lookups into its first file: the names so far, and where each key stands among them.
 # The result is null from the first join whose key is gone or whose names clash.
@@ -56,7 +57,7 @@ def link_files(files: DataFrame) -> DataFrame:
             "array_intersect(previous.columns, columns) AS shared_columns",
         )
         .withColumn("link_status", F.expr(_LINK_STATUS))
-        .withColumn("chosen_key", F.expr("CASE link_status WHEN 'chosen' THEN merge_key WHEN 'detected' THEN shared_columns[0] END"))
+        .withColumn("chosen_key", F.expr(_CHOSEN_KEY))
     )
 
 
@@ -77,7 +78,7 @@ def merged_headers(files: DataFrame) -> DataFrame:
         .agg(F.array_sort(F.collect_list(F.struct(*FILE_ORDER, "columns", "chosen_key"))).alias("files"))
         .withColumn("header", F.expr(_MERGED_HEADER))
     )
-    status = f"CASE WHEN NOT readable THEN '{UNREADABLE_FILE}' WHEN header IS NULL THEN '{NOT_MERGED}' ELSE '{MERGED}' END"
+    status = f"if(readable, if(header IS NULL, '{NOT_MERGED}', '{MERGED}'), '{UNREADABLE_FILE}')"
     return verdicts.join(headers, "set_id", "left").selectExpr(
         "set_id", f"{status} AS merge_status", "header.names AS columns", "header.key_places", "files"
     )
@@ -91,13 +92,16 @@ def merge_sets(headers: DataFrame, cleaned: DataFrame) -> DataFrame:
     """
     mergeable = headers.where(f"merge_status = '{MERGED}'")
     roles = mergeable.selectExpr("set_id", "key_places", "files", "posexplode(files) AS (place, file)").selectExpr(
-        *("set_id", "file.file_id", "place = 0 AS is_first"),
+        "set_id",
+        "file.file_id",
+        "place = 0 AS is_first",
         "size(files) - greatest(place, 1) AS joins_left",
         "CAST(array_position(file.columns, file.chosen_key) AS INT) AS key_place",
         "if(place = 0, key_places, NULL) AS key_places",
         "if(place = 0, transform(files, f -> size(f.columns) - 1), NULL) AS widths",
     )
-    rows = stage(match(cleaned.select("file_id", "cells"), roles, ["file_id"]), partition_by=["is_first", "joins_left"])
+    placed = match(cleaned.select("file_id", "cells"), roles, ["file_id"])
+    rows = stage(placed, partition_by=["is_first", "joins_left"])
     most_joins = mergeable.agg(F.max(F.size("key_places"))).first()[0] or 0
 
     def entering(joins_left: int) -> DataFrame:
@@ -106,7 +110,9 @@ def merge_sets(headers: DataFrame, cleaned: DataFrame) -> DataFrame:
     merged = entering(most_joins)
     for joins_left in range(most_joins, 0, -1):
         lookups = rows.where(f"NOT is_first AND joins_left = {joins_left}").selectExpr(
-            "set_id", "element_at(cells, key_place) AS key", "filter(cells, (c, place) -> place + 1 != key_place) AS found"
+            "set_id",
+            "element_at(cells, key_place) AS key",
+            "filter(cells, (c, place) -> place + 1 != key_place) AS found",
         )
         keyed = merged.withColumn("key", F.expr(f"element_at(cells, element_at(key_places, -{joins_left}))"))
         unmatched = f"array_repeat(CAST(NULL AS STRING), element_at(widths, -{joins_left}))"
@@ -127,6 +133,6 @@ def save_merged_sets(sets: DataFrame, merged: DataFrame, folder: str, rows_per_f
         "set_id", "merged_columns AS header", f"greatest(ceil(merged_rows / {rows_per_file}), 1) AS parts"
     )
     headers = parts.selectExpr("set_id", "header", "explode(sequence(0, parts - 1)) AS part")
-    rows = match(merged, parts.drop("header"), ["set_id"]).selectExpr("set_id", "cells", "pmod(xxhash64(cells), parts) AS part")
+    rows = match(merged, parts.drop("header"), ["set_id"]).withColumn("part", F.expr("pmod(xxhash64(cells), parts)"))
     named = stack([headers, rows]).withColumn("file", F.format_string("set_%d/part-%05d.csv", "set_id", "part"))
     write_table_files(named, folder, order=[])

@@ -20,8 +20,8 @@ from salesloom.workspace import stage
 READY, MISSING_ROLE = "ok", "missing_role"
 
 # The columns that a merged set must have, and those that date its sales if it has them.
-REQUIRED_ROLES = ("Category", "SellerName", "Price", "Quantity")
-_ROLES = dict(zip(("category", "seller", "price", "quantity", "date", "month"), (*REQUIRED_ROLES, "SaleDate", "Month")))
+_REQUIRED_ROLES = {"category": "Category", "seller": "SellerName", "price": "Price", "quantity": "Quantity"}
+_ROLES = {**_REQUIRED_ROLES, "date": "SaleDate", "month": "Month"}
 
 # Cell values that keep a set from being reported.
 _FLAWS = {
@@ -44,9 +44,9 @@ def bind_roles(headers: DataFrame) -> DataFrame:
         return f"CAST(coalesce({found}) AS INT)"
 
     placed = headers.selectExpr("*", *(f"{place(name)} AS {role}_place" for role, name in _ROLES.items()))
-    absent = ", ".join(f"if({role}_place IS NULL, '{name}', NULL)" for role, name in _ROLES.items() if name in REQUIRED_ROLES)
-    status = f"CASE WHEN merge_status != '{MERGED}' THEN merge_status WHEN size(missing_roles) > 0 THEN '{MISSING_ROLE}' ELSE '{READY}' END"
+    absent = ", ".join(f"if({role}_place IS NULL, '{name}', NULL)" for role, name in _REQUIRED_ROLES.items())
     missing = f"if(columns IS NULL, NULL, array_compact(array({absent})))"
+    status = f"if(merge_status = '{MERGED}', if(size(missing_roles) > 0, '{MISSING_ROLE}', '{READY}'), merge_status)"
     return placed.withColumn("missing_roles", F.expr(missing)).withColumn("status", F.expr(status))
 
 
@@ -70,15 +70,19 @@ class SetReports:
         )
         flaw = "CASE " + " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _FLAWS.items()) + " END"
         sales = texts.selectExpr(
-            *("set_id", "seller", "category", f"{flaw} AS flaw", f"{as_number('price')} AS price"),
+            "set_id",
+            "seller",
+            "category",
+            f"{flaw} AS flaw",
+            f"{as_number('price')} AS price",
             f"if(date_place IS NULL, {as_integer('month')}, month({as_day('date')})) AS month",
         )
         parts = stage(summarize(sales, ["set_id", "seller", "category", "month", "flaw"], PRICE_STATS))
 
         flawed = parts.where("flaw IS NOT NULL").groupBy("set_id").agg(F.min("flaw").alias("reason"))
-        cells = match(parts, flawed, ["set_id"], "left_anti")
+        cells, sound = match(parts, flawed, ["set_id"], "left_anti"), ready.join(flawed, "set_id", "left_anti")
         return cls(
-            reported=ready.join(flawed, "set_id", "left_anti").selectExpr("set_id", "coalesce(date_place, month_place) IS NOT NULL AS dated"),
+            reported=sound.selectExpr("set_id", "coalesce(date_place, month_place) IS NOT NULL AS dated"),
             monthly=roll_up(cells, ["set_id", "category", "month"]),
             sellers=stage(pivot_grids(cells, ["set_id"], "seller", "category")),
             detailed=roll_up(cells, ["set_id", "seller", "category"]),
@@ -88,12 +92,12 @@ class SetReports:
     def figures(self) -> DataFrame:
         """All reports in one table, with a row per set, report and pair of keys."""
         month = "CAST(month AS STRING) AS key2"
-        grid = ["set_id", "'sellers' AS report", f"coalesce(row_key, '{ALL}') AS key1", "inline(arrays_zip(labels, sums)) AS (key2, sum)"]
+        grid = [f"coalesce(row_key, '{ALL}') AS key1", "inline(arrays_zip(labels, sums)) AS (key2, sum)"]
         return stack(
             [
                 self.monthly.selectExpr("set_id", "'monthly' AS report", "category AS key1", month, *STATS),
                 self.detailed.selectExpr("set_id", "'detailed' AS report", "seller AS key1", "category AS key2", *STATS),
-                self.sellers.selectExpr(*grid),
+                self.sellers.selectExpr("set_id", "'sellers' AS report", *grid),
             ]
         )
 
@@ -112,15 +116,17 @@ class SetReports:
         totals = self.reported.join(self.sellers.where("row_key IS NULL"), "set_id", "left")
         grid_header = f"array_prepend(coalesce(labels, array('{ALL}')), 'SellerName') AS header"
         grid_cells = f"array_prepend(CAST(sums AS ARRAY<STRING>), coalesce(row_key, '{ALL}')) AS cells"
+        rising, falling = "round(sum, 2) AS amount", "-round(sum, 2) AS amount"
         rows = stack(
             [
                 lines(self.reported.where("dated"), MONTHLY_REPORT, header("Category", "Month")),
-                lines(self.monthly, MONTHLY_REPORT, cells("category", "month"), "month", "round(sum, 2) AS amount", "category"),
+                lines(self.monthly, MONTHLY_REPORT, cells("category", "month"), "month", rising, "category"),
                 lines(totals, SELLERS_REPORT, grid_header),
                 lines(self.sellers, SELLERS_REPORT, grid_cells, "row_key"),
                 lines(self.reported, DETAILED_REPORT, header("SellerName", "Category")),
-                lines(self.detailed, DETAILED_REPORT, cells("seller", "category"), "seller", "-round(sum, 2) AS amount", "category"),
+                lines(self.detailed, DETAILED_REPORT, cells("seller", "category"), "seller", falling, "category"),
             ]
         )
         # Each report fills only its own sort keys, so one order serves all three.
-        write_table_files(rows, folder, [F.col("row_key").asc_nulls_last(), F.desc("seller"), "month", "amount", "category"])
+        order = [F.col("row_key").asc_nulls_last(), F.desc("seller"), "month", "amount", "category"]
+        write_table_files(rows, folder, order)

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from salesloom import storage
 from salesloom.errors import SourceError
 
 T = TypeVar("T")
@@ -28,10 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave that setting out. It then gets a temporary folder that lasts
     as long as the process.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or _local_folder(context.master))
+        current = context.getCheckpointDir()
+        if current is None or (configured and not storage.lies_within(spark, current, configured)):
+            context.setCheckpointDir(configured or _local_folder(context.master))
         return context.getCheckpointDir()
 
 
@@ -78,6 +80,11 @@ def stage_counting(frame: DataFrame, condition: Column) -> tuple[DataFrame, int]
     return staged, counted.get["rows"]
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own guess at the size of `frame`, from the sizes of its files. No job runs."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
