@@ -19,7 +19,8 @@ AUTOMATIC_KEY = "-"
 
 
 def _sources(args: argparse.Namespace) -> list[Source]:
-    return [Source(path, blank_as_null=args.blank_as_null, multiline=not args.single_line) for path in args.sources]
+    multiline = False if args.single_line else None
+    return [Source(path, blank_as_null=args.blank_as_null, multiline=multiline) for path in args.sources]
 
 
 def _report(args: argparse.Namespace) -> None:
@@ -76,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("sources", nargs="+", help=".csv, .xlsx or .parquet files, folders or globs, the sales first")
     reading.add_argument("--blank-as-null", action="store_true", help="treat a cell of spaces as null from the start")
-    reading.add_argument("--single-line", action="store_true", help="no CSV field spans lines, so files can be split")
+    reading.add_argument("--single-line", action="store_true", help="no CSV field spans lines; saves checking for that")
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--out", required=True, help="folder for the outputs")
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from salesloom.functions import text
 from salesloom.functions.names import any_present, column, quoted, require_distinct, rewrite, text_columns
+from salesloom.operators.filters import keep_rows
 
 
 def _float_columns(frame: DataFrame) -> list[str]:
@@ -41,15 +43,21 @@ def strip_text(frame: DataFrame) -> DataFrame:
 
 def drop_blank_rows(frame: DataFrame) -> DataFrame:
     """Drop the rows that are null in every column. Empty text is not null."""
-    return frame.where(any_present(frame.columns))
+    return keep_rows(frame, any_present(frame.columns))
 
 
 def drop_duplicate_rows(frame: DataFrame) -> DataFrame:
     """Keep one of the rows that are equal in every column, null equal to null.
 
-    Copies collapse before the shuffle, so a much repeated row costs each task one record.
+    Copies collapse before the shuffle, so those of a much repeated row do not all meet in one task.
+    Spark sees to that for a table. In a stream it does not, so each Arrow batch is thinned first.
     """
-    return frame.distinct()
+    return (frame.mapInArrow(_distinct_batches, frame.schema) if frame.isStreaming else frame).distinct()
+
+
+def _distinct_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
 
 def tidy(frame: DataFrame) -> DataFrame:
@@ -60,9 +68,7 @@ def tidy(frame: DataFrame) -> DataFrame:
 def normalize(frame: DataFrame) -> DataFrame:
     """The part of cleaning that needs no shuffle: null exact marks, strip text, drop blank rows."""
     frame = strip_headers(frame)
-    unmarked = {name: quoted(name) for name in frame.columns} | _cell_rules(frame, text.unmarked)
-    filled = frame.where(" OR ".join(f"{cell} IS NOT NULL" for cell in unmarked.values()))
-    return rewrite(filled, _cell_rules(frame, text.normalized))
+    return drop_blank_rows(rewrite(frame, _cell_rules(frame, text.normalized)))
 
 
 def deduplicate(normalized: DataFrame) -> DataFrame:

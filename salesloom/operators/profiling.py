@@ -13,6 +13,8 @@ from salesloom.operators.joins import stack
 # A theta sketch keeps about 2**14 hashes: exact up to that many values, within about 1% beyond.
 _SKETCH_BITS = 14
 
+_MEANING = "struct<table_name: string, column_name: string, is_text: boolean>"
+
 
 def _cells(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, Column]:
     """The cells of all tables as `column_no` and text `value`, and what a `column_no` stands for.
@@ -21,12 +23,11 @@ def _cells(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, Column]:
     """
     cells, legend = [], []
     for name, table in tables.items():
-        values = F.posexplode(F.array(*(column(each).cast("string") for each in table.columns)))
-        cells.append(table.select(values).selectExpr(f"pos + {len(legend)} AS column_no", "col AS value", "1 AS weight"))
+        values = table.select(F.posexplode(F.array(*(column(each).cast("string") for each in table.columns))))
+        cells.append(values.selectExpr(f"pos + {len(legend)} AS column_no", "col AS value", "1 AS weight"))
         legend += [(name, each, each in text_columns(table)) for each in table.columns]
     seeds = cells[0].sparkSession.range(len(legend), numPartitions=1)
-    entries = F.array(*(F.struct(*map(F.lit, entry)) for entry in legend))
-    meaning = F.get(entries.cast("array<struct<table_name: string, column_name: string, is_text: boolean>>"), "column_no")
+    meaning = F.get(F.array(*(F.struct(*map(F.lit, entry)) for entry in legend)), "column_no").cast(_MEANING)
     return stack([*cells, seeds.selectExpr("CAST(id AS INT) AS column_no", "0 AS weight")]), meaning
 
 

@@ -49,7 +49,7 @@ def stream_order_sessions(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def stream_upload_inbox(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The status of every uploaded set, with each file cleaned once as it arrives."""
-    return replay(UploadInbox(spark, output_folder(spark, out_dir)), Inputs(spark, data_dir).raw("uploads"), "file_id")
+    return replay(UploadInbox(spark, output_folder(spark, out_dir)), Inputs(spark, data_dir).uploads(), "file_id")
 
 
 def stream_catalog_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

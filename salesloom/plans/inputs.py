@@ -13,7 +13,7 @@ from salesloom.functions.values import as_integer, as_number
 from salesloom.operators.cleaning import clean, tidy
 from salesloom.operators.joins import MergeChain
 from salesloom.sources.tables import read_table
-from salesloom.workspace import run_together, stage
+from salesloom.workspace import run_together, spread, stage
 
 # The lookups behind the order lines, in merge order, and the key of each.
 LOOKUP_KEYS = {"products": "product_id", "sellers": "seller_id", "sales_regions": "region_name"}
@@ -37,6 +37,11 @@ class Inputs:
         """A table as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
+    def uploads(self, ending: str | None = None) -> DataFrame:
+        """The uploaded files, or those whose name has the `ending` in any case, ready to be decoded on all cores."""
+        files = self.raw("uploads")
+        return spread(files.where(rf"file_name RLIKE r'(?i)\.{ending}\z'") if ending else files)
+
     def tidy(self, name: str) -> DataFrame:
         """A table with its text stripped and its marks null, all rows kept."""
         return tidy(self.raw(name))

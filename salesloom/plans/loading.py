@@ -12,7 +12,7 @@ from salesloom.operators.derive import parse_dates, with_month_year, with_total
 from salesloom.operators.inference import BAD_COLUMNS, apply_schema, convert, flag_bad_cells, type_profile
 from salesloom.plans.inputs import Inputs
 from salesloom.sources.formats import CSV, save, save_tables
-from salesloom.sources.tables import read_parquet, table_path
+from salesloom.sources.tables import table_path
 from salesloom.workspace import output_folder, pin, stage
 
 SHOP_SCHEMA = (
@@ -26,7 +26,7 @@ def clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The columns are taken from the files, so padded names are stripped too.
     """
-    cleaned = clean(read_parquet(spark, table_path(data_dir, "order_lines")))
+    cleaned = clean(spark.read.parquet(table_path(data_dir, "order_lines")))
     return save(cleaned, f"{output_folder(spark, out_dir)}/clean_order_lines").read(spark)
 
 
@@ -61,7 +61,7 @@ def load_shop_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     as text, to `rejects`.
     """
     folder, schema = output_folder(spark, out_dir), StructType.fromDDL(SHOP_SCHEMA)
-    texts = clean(read_parquet(spark, table_path(data_dir, "shop_exports")))
+    texts = clean(spark.read.parquet(table_path(data_dir, "shop_exports")))
     flagged = stage(flag_bad_cells(texts, schema, MONTH_FIRST))
     typed = apply_schema(flagged, schema, MONTH_FIRST).select(*schema.names, BAD_COLUMNS)
     rejected = flagged.where(F.size(BAD_COLUMNS) > 0)

@@ -107,8 +107,8 @@ def report_as_of_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = timeline.where("count IS NOT NULL").selectExpr("*", "year(day) AS year", "month(day) AS month")
     monthly = combine(sales, ["product_id", "listing", "year", "month"], PRICE_STATS)
 
-    catalog = inputs.clean("products").selectExpr("product_id", "true AS not_updated", "category AS listed_as")
-    placed = match(monthly.withColumn("not_updated", F.isnull("listing")), catalog, ["product_id", "not_updated"], "left")
+    catalog = inputs.clean("products").selectExpr("product_id AS listed_id", "category AS listed_as")
+    placed = monthly.join(catalog, F.expr("product_id <=> listed_id AND listing IS NULL"), "left")
     return roll_up(placed.withColumn("category", F.coalesce("listing.category", "listed_as")), MONTH_KEY)
 
 
@@ -150,7 +150,7 @@ def monthly_sales_store(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     inputs = Inputs(spark, data_dir)
     store = PeriodStore(spark, f"{output_folder(spark, out_dir)}/sales_store")
-    days = with_calendar(tidy(inputs.raw("order_lines").select("sale_date").distinct())).where("day IS NOT NULL")
+    days = complete_rows(with_calendar(tidy(inputs.raw("order_lines").select("sale_date").distinct())), ["day"])
     latest = [row.period for row in days.select("period").distinct().orderBy(F.desc("period")).take(2)]
 
     lines, lookups = normalize(inputs.raw("order_lines")), inputs.clean_once(*LOOKUP_KEYS)

@@ -74,10 +74,11 @@ def consolidate_sales_channels(spark: SparkSession, data_dir: str, out_dir: str
         return lines.selectExpr(f"'{name}' AS channel", *pair, "quantity", "price", "day AS sale_date")
 
     feed = distinct_sales(inputs.raw("sale_feed")).withColumn("day", F.to_date("sold_at"))
-    others = stage(stack([channel("shop", inputs.shop_lines()), channel("feed", feed)]))
-    # The other channels are far smaller than the book, so only the pairs they hold are made distinct.
-    booked = match(inputs.tidy("order_lines").select(*pair), complete_rows(others, pair), pair, "left_semi")
-    overlaps = booked.distinct().withColumn("is_overlap", F.lit(True))
+    others = stack([channel("shop", inputs.shop_lines()), channel("feed", feed)])
+    # One aggregate finds the pairs that both sides hold, so the book itself enters no join.
+    booked = inputs.tidy("order_lines").selectExpr(*pair, "true AS in_book")
+    sides = complete_rows(stack([booked, others.selectExpr(*pair, "false AS in_book")]), pair)
+    overlaps = sides.groupBy(*pair).agg(F.expr("min(in_book) != max(in_book) AS is_overlap")).where("is_overlap")
     combined = stack([channel("orders", inputs.lines()), match(others, overlaps, pair, "left")])
     saved = save(combined.fillna(False, "is_overlap"), f"{output_folder(spark, out_dir)}/channel_lines")
     return (

@@ -53,7 +53,7 @@ def guess_column_roles(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Saves `role_model`, with which `token_votes.predict` labels the `column_evidence` of new files.
     """
-    uploads, example = Uploads.open(Inputs(spark, data_dir).raw("uploads")), ["file_id", "place"]
+    uploads, example = Uploads.open(Inputs(spark, data_dir).uploads()), ["file_id", "place"]
     roles = " ".join(f"WHEN '{header}' THEN '{role}'" for header, role in HEADER_ROLES.items())
     columns = uploads.readable.selectExpr("set_id", "file_id", "posexplode(columns) AS (place, column_name)")
     columns = columns.withColumn("label", F.expr(f"CASE column_name {roles} ELSE '{OTHER_ROLE}' END"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from salesloom.functions.amounts import cents
 from salesloom.functions.dates import UNDATED, as_day
 from salesloom.functions.names import rewrite
-from salesloom.operators.cleaning import audit_cleaning, count_copies, deduplicate, normalize
-from salesloom.operators.filters import complete_rows, keep_rows
+from salesloom.operators.cleaning import audit_cleaning, count_copies
+from salesloom.operators.filters import complete_rows
 from salesloom.operators.joins import MergeChain, match, stack
 from salesloom.operators.lookups import audit_chain, repeated_keys
 from salesloom.operators.measures import LINE_COUNT, row_count, summarize, total
@@ -137,16 +137,16 @@ def reconcile_shop_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per product, side by side, for the orders that both the book and the shop hold."""
     inputs, pair = Inputs(spark, data_dir), ["order_id", "product_id"]
     shop = stage(complete_rows(inputs.shop_lines(), pair).select(*pair, "quantity", "price"))
-    # Few of the book's orders are in the shop, so the others go before the shuffle that drops repeats.
-    shared = normalize(inputs.raw("order_lines")).join(shop, "order_id", "left_semi")
-    book = stage(complete_rows(deduplicate(shared), pair))
+    shared = match(inputs.clean("order_lines"), shop.select("order_id").distinct(), ["order_id"], "left_semi")
+    book = stage(complete_rows(shared, pair))
+    shop = match(shop, book.select("order_id").distinct(), ["order_id"], "left_semi")
 
     def side(name: str, lines: DataFrame) -> DataFrame:
         units, revenue = f"coalesce(quantity, 0) AS {name}_units", f"coalesce(price * quantity, 0) AS {name}_revenue"
         return lines.selectExpr(*pair, units, revenue)
 
     compared = (
-        stack([side("book", book), side("shop", shop.join(book, "order_id", "left_semi"))])
+        stack([side("book", book), side("shop", shop)])
         .groupBy(*pair)
         .agg(
             *(F.sum(name).alias(name) for name in ("book_units", "shop_units")),
@@ -167,9 +167,8 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: float = 5, min_li
 
     Products with fewer than `min_lines` positive prices are not judged.
     """
-    lines = normalize(Inputs(spark, data_dir).raw("order_lines"))
-    priced = keep_rows(deduplicate(lines), "product_id IS NOT NULL AND price > 0")
-    usual = exact_medians(priced, ["product_id"], "price").where(F.col("value_count") >= min_lines)
-    usual = usual.selectExpr("product_id", "median AS median_price", "value_count AS priced_lines")
+    lines = stage(complete_rows(Inputs(spark, data_dir).clean("order_lines"), ["product_id", "price"]))
+    medians = exact_medians(lines.where("price > 0"), ["product_id"], "price").where(F.col("value_count") >= min_lines)
+    usual = medians.selectExpr("product_id", "median AS median_price", "value_count AS priced_lines")
     price, median = F.col("price"), F.col("median_price")
-    return deduplicate(match(lines, usual, ["product_id"]).where((price > median * factor) | (price < median / factor)))
+    return match(lines, usual, ["product_id"]).where((price > median * factor) | (price < median / factor))

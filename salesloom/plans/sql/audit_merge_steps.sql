@@ -14,7 +14,8 @@ WITH steps (step_no, lookup_name) AS (
         SELECT count(*) FROM right_keys r WHERE r.step_no = l.step_no AND r.key IS NOT DISTINCT FROM l.key
     ) AS matches FROM left_keys l
 ), unused AS (
-    SELECT r.step_no FROM right_keys r ANTI JOIN left_keys l ON r.step_no = l.step_no AND r.key IS NOT DISTINCT FROM l.key
+    SELECT r.step_no
+    FROM right_keys r ANTI JOIN left_keys l ON r.step_no = l.step_no AND r.key IS NOT DISTINCT FROM l.key
 )
 SELECT step_no, lookup_name, count(matches) AS rows_in, count(matches) FILTER (key IS NULL) AS null_key_rows,
        count(*) FILTER (matches = 0) AS unmatched_rows, count(*) FILTER (matches > 1) AS multiplied_rows,

@@ -15,7 +15,7 @@ from salesloom.plans.inputs import Inputs
 from salesloom.plans.report_runs import SALES_ROLES, table_sources
 from salesloom.sources import formats
 from salesloom.sources.formats import CSV, PARQUET, XLSX
-from salesloom.workspace import output_folder, run_together, stage
+from salesloom.workspace import output_folder, run_together, spread, stage
 
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the raw order lines as `order_lines.csv`, and return what the files hold."""
-    lines = Inputs(spark, data_dir).raw("order_lines")
+    lines = spread(Inputs(spark, data_dir).raw("order_lines"))
     return formats.save(lines, f"{output_folder(spark, out_dir)}/order_lines.csv", CSV).read(spark)
 
 

@@ -90,8 +90,9 @@ class ReportJob:
 
         cleaned, tables = self._clean(outputs, sources)
         chain = MergeChain.of(tables, self.keys, [source.name for source in sources], self.match_nulls)
-        periods = self._periods(self.columns.bind(chain.columns))
-        sales, unreadable = self._derive(chain)
+        roles = self.columns.bind(chain.columns)
+        periods = self._periods(roles)
+        sales, unreadable = self._derive(_without_namesakes(chain, roles))
         wanted = [name for name in REPORTS if name in only and (periods or name != MONTHLY_REPORT)]
         *exported, rejects = self._export(outputs, sales, unreadable, periods, wanted)
         merged = sales.rows().drop(_UNREADABLE)
@@ -152,8 +153,8 @@ class ReportJob:
         parsed = {name: as_number(quoted(name)) for name in texts}
         if roles.date:
             parsed[roles.date] = date_value(facts, roles.date, self.date_format)
-        checked = [name for name in parsed if name in (*measured, roles.date)]
-        unreadable = " OR ".join(f"{quoted(name)} IS NOT NULL AND {parsed[name]} IS NULL" for name in checked) or "false"
+        checked = {quoted(name): value for name, value in parsed.items() if name in (*measured, roles.date)}
+        unreadable = " OR ".join(f"{raw} IS NOT NULL AND {value} IS NULL" for raw, value in checked.items()) or "false"
 
         sales = rewrite(facts, {**parsed, _UNREADABLE: unreadable})
         require_numeric(sales, measured)
@@ -193,6 +194,13 @@ class ReportJob:
         return run_together(outputs.spark, writes)
 
 
+def _without_namesakes(chain: MergeChain, roles: Sequence[str]) -> MergeChain:
+    """The chain without unused columns such as `total`, which Spark could not tell from the derived `Total`."""
+    derived = {TOTAL, MONTH, YEAR}
+    namesakes = {name for name in chain.columns if name.title() in derived} - {*derived, *roles, *chain.keys}
+    return replace(chain, tables=tuple(table.drop(*namesakes) for table in chain.tables)) if namesakes else chain
+
+
 def _copy_names(sources: Sequence[Source]) -> list[str]:
     """`clean_<name>` for each source; sources of the same name also get their place in the chain."""
     uses = Counter(source.name.lower() for source in sources)

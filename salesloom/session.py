@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A compressed megabyte can hold over a hundred thousand sales, so it is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Most jobs begin with the same cleaning stages, which can then share their compiled code.

@@ -12,30 +12,42 @@ from salesloom import storage
 from salesloom.errors import SourceError
 from salesloom.functions.names import quoted, require_distinct
 from salesloom.sources.headers import column_names
+from salesloom.workspace import estimated_bytes
 
-_DIALECT = {"header": True, "escape": '"'}
+# A file of this size is worth splitting over several tasks.
+LARGE_FILE_BYTES = 128 << 20
+# An export may have line breaks in its fields and is then read one part per task, so parts are kept small.
+_ROWS_PER_PART = 1_000_000
+
+# Left to itself, Spark's parser takes the character NUL for an escape of the escape, and drops it.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _RAW_LINE = "_raw_line"
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+_CLOSED_FIELD = rf'(?:{_QUOTED_FIELD}|(?!"))[^,]*+'
+_CLOSED_LINE = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _BLANK_LINE = r"\A[ \t]*+\z"
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read a CSV file, folder or glob with every column as text.
 
     Empty fields and those missing from a short row are null. A row with too many fields fails the
-    job, and so does a file whose header differs from the others'. Turn `multiline` off for large
-    files without line breaks in their fields: Spark can then split each file over many tasks.
+    job, and so does a file whose header differs from the others'.
+
+    Spark can split a file over many tasks only if no field spans lines. `multiline` says whether
+    any does; left out, that is found out when there are large files.
     """
-    options = {**_DIALECT, "multiLine": multiline}
-    header = spark.read.options(**options).option("header", False).csv(path).first()
-    if header is None:
+    options = {**_DIALECT, "multiLine": _needs_whole_files(spark, path) if multiline is None else multiline}
+    first_row = spark.read.options(**options).option("header", False).csv(path).first()
+    if first_row is None:
         raise SourceError(f"{path} has no header")
+    header = list(first_row)
     names = column_names(header)
     require_distinct(spark, names)
 
     # Spark compares each file's header with the schema, which can hold neither empty nor repeated names.
     comparable = None not in header and len(set(header)) == len(header)
-    fields = list(header) if comparable else names
+    fields = header if comparable else names
     rows = (
         spark.read.options(**options, enforceSchema=not comparable)
         .options(columnNameOfCorruptRecord=_RAW_LINE, columnPruning=False)
@@ -45,6 +57,14 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     return rows.where(_is_data_row(fields)).drop(_RAW_LINE).toDF(*names)
 
 
+def _needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether all files are small, or a parallel scan of their lines finds one that leaves a quote open."""
+    files = spark.read.load(path, "binaryFile")
+    if estimated_bytes(files) < LARGE_FILE_BYTES or files.where(f"length >= {LARGE_FILE_BYTES}").isEmpty():
+        return True
+    return not spark.read.text(path).where(f"""contains(value, '"') AND value NOT RLIKE r'{_CLOSED_LINE}'""").isEmpty()
+
+
 def _is_data_row(fields: list[str]) -> str:
     """SQL that skips blank lines and fails on long rows. Only rows of the wrong length have a raw line."""
     separators = f"regexp_count(regexp_replace({_RAW_LINE}, r'{_QUOTED_FIELD}', ''), ',')"
@@ -68,7 +88,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
     (
         frame.write.mode("overwrite")
         .options(**_DIALECT, nullValue=nothing, emptyValue=nothing)
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=_ROWS_PER_PART)
         .csv(path)
     )
 

@@ -15,7 +15,6 @@ from salesloom.errors import SourceError
 from salesloom.operators.cleaning import clean, null_missing, strip_headers
 from salesloom.operators.inference import column_types, convert, enforce_schema, infer_types
 from salesloom.sources.delimited import read_csv, read_csv_export, write_csv
-from salesloom.sources.tables import read_parquet
 from salesloom.sources.workbooks import read_workbook_export, read_workbooks, write_workbooks
 from salesloom.workspace import run_together
 
@@ -46,7 +45,7 @@ class Source:
     schema: StructType | str | None = None
     clean: bool = True
     blank_as_null: bool = False
-    multiline: bool = True
+    multiline: bool | None = None
 
     @classmethod
     def of(cls, source: Source | str) -> Source:
@@ -96,7 +95,7 @@ class Source:
         self.check(spark)
         kind = format_of(self.path)
         if kind == PARQUET:
-            return read_parquet(spark, self.path, self.schema)
+            return spark.read.load(self.path, PARQUET, self.schema)
         return read_csv(spark, self.path, self.multiline) if kind == CSV else read_workbooks(spark, self.path)
 
 

@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from salesloom.workspace import estimated_bytes
 
 SCHEMAS = {
     "order_lines": "order_id string, product_id string, quantity bigint, price double, sale_date string",
@@ -39,10 +36,6 @@ SALE_SCHEMA = "order_id string, product_id string, quantity bigint, price double
 # What the catalog says about a product.
 CATALOG_VALUES = ("product_name", "category", "seller_id")
 
-# Compressed bytes that are worth a task of their own, and the least that Spark puts in one split.
-_BYTES_PER_TASK = 256 << 10
-_SMALLEST_SPLIT = 4 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies."""
@@ -51,18 +44,4 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table under its declared schema, which saves the job that would infer one."""
-    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
-
-
-def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read Parquet so that all cores get work.
-
-    A few compressed megabytes can hold a million rows, yet Spark scans them in one task. Such a
-    table is dealt out by row position. A table large enough to occupy half the cores is not touched.
-    """
-    frame = (spark.read.schema(schema) if schema else spark.read).parquet(path)
-    size = estimated_bytes(frame)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-    if tasks < 2 or size >= tasks * _SMALLEST_SPLIT // 2:
-        return frame
-    return frame.repartition(tasks, F.col("_metadata.row_index"))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -38,7 +38,7 @@ class CatalogChanges(StreamJob):
 
     def add_batch(self, states: DataFrame, batch_no: int) -> None:
         """Store the new state of the products that a batch touched."""
-        self._catalog().upsert(batch_no, states)
+        self._catalog().upsert(batch_no, self.settle(states, batch_no))
 
     def result(self) -> DataFrame:
         return self._catalog().read()

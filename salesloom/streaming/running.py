@@ -6,11 +6,11 @@ import threading
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from salesloom.workspace import new_folder
+from salesloom import storage
 
 # A sale may be sent again months later, so state never expires and must not live on the heap.
 _STATE_SETTINGS = {
@@ -58,8 +58,9 @@ class StreamJob(ABC):
     def settle(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Write a batch under `batches` and read it back as an ordinary table.
 
-        The stateful operators then run once, and what follows is planned adaptively, which a stream's
-        own session does not do. That matters for hot join keys.
+        The stateful operators then run exactly once, also in a replay whose results are stored already.
+        What follows is planned adaptively, which a stream's own session does not do. That matters for
+        hot join keys.
         """
         path = f"{self.folder}/batches/{batch_no:010d}"
         batch.write.mode("overwrite").parquet(path)
@@ -67,17 +68,26 @@ class StreamJob(ABC):
 
 
 def replay(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3) -> DataFrame:
-    """Backfill a new job from a stored table, and return its result.
+    """Backfill a job from a stored table, and return its result.
 
-    The rows land in an inbox in `deliveries` slices of similar size, in order of `arrival`. After
-    each the job is started, catches up from its saved progress and stops, as it would on a schedule.
+    The rows are cut into `deliveries` slices of similar size, in order of `arrival`. For each slice
+    the job is started, catches up from its saved progress and stops, as it would on a schedule. The
+    slices stay in the job's `inbox`, so running a stopped backfill again finishes it.
     """
-    spark, moment = job.spark, F.col(arrival)
-    inbox = new_folder(spark, "inbox")
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = table.agg(F.percentile_approx(moment, shares).cast("array<string>")).first()[0] if shares else None
-    passed = [(moment > F.lit(cut).cast(table.schema[arrival].dataType)).cast("int") for cut in cuts or []]
-    for delivery in range(len(passed) + 1):
-        table.where(sum(passed, F.lit(0)) == delivery).write.mode("append").parquet(inbox)
-        job.start(spark.readStream.schema(table.schema).parquet(inbox)).awaitTermination()
+    spark, inbox = job.spark, f"{job.folder}/inbox"
+    if not storage.is_complete(spark, inbox):
+        storage.require_replaceable(spark, inbox)
+        sliced = table.withColumn("delivery", _slice_number(table, arrival, deliveries))
+        sliced.write.mode("overwrite").partitionBy("delivery").parquet(inbox)
+    for count in range(1, deliveries + 1):
+        delivered = ",".join(map(str, range(count)))
+        job.start(spark.readStream.schema(table.schema).parquet(f"{inbox}/delivery={{{delivered}}}")).awaitTermination()
     return job.result()
+
+
+def _slice_number(table: DataFrame, arrival: str, slices: int) -> Column:
+    """From 0 for the earliest rows. The cuts travel as text, which no time zone can shift."""
+    shares = [number / slices for number in range(1, slices + 1)]
+    cuts = table.agg(F.percentile_approx(arrival, shares).cast("array<string>")).first()[0] or []
+    passed = [F.col(arrival) > F.lit(cut).cast(table.schema[arrival].dataType) for cut in cuts[:-1]]
+    return sum((each.cast("int") for each in passed), F.lit(0))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from salesloom.functions.amounts import cents
 from salesloom.functions.names import any_present, rewrite
-from salesloom.operators.cleaning import tidy
+from salesloom.operators.cleaning import drop_duplicate_rows, tidy
 from salesloom.operators.filters import complete_rows, keep_rows
 from salesloom.operators.joins import MergeChain, match, stack
 from salesloom.operators.measures import PRICE_STATS, Measure, roll_up, row_count, summarize, total
@@ -35,7 +35,7 @@ def _events(feed: DataFrame) -> DataFrame:
 
 def distinct_sales(feed: DataFrame) -> DataFrame:
     """Each sale once, whatever its padding and under however many event ids it was sent."""
-    return _events(feed).select(*SALE_COLUMNS).dropDuplicates()
+    return drop_duplicate_rows(_events(feed).select(*SALE_COLUMNS))
 
 
 def _fold(table: KeyedTable, version: int, totals: DataFrame, measures: Sequence[Measure]) -> None:
@@ -136,7 +136,7 @@ class DailyRegionClose(StreamJob):
         close = f"CAST(CAST(sold_at AS DATE) AS TIMESTAMP_NTZ) + INTERVAL {24 + self.closing_hour} HOURS"
         # Every copy says that its sale exists, and a punctual copy also that it was on time. Each fact passes once.
         facts = f"explode(if(received_at < {close}, array(false, true), array(false))) AS says_on_time"
-        news = complete_rows(_events(stream), ["sold_at"]).selectExpr(*SALE_COLUMNS, facts).dropDuplicates()
+        news = drop_duplicate_rows(complete_rows(_events(stream), ["sold_at"]).selectExpr(*SALE_COLUMNS, facts))
         return news.writeStream.foreachBatch(self.add_batch)
 
     def add_batch(self, news: DataFrame, batch_no: int) -> None:

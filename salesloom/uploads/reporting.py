@@ -91,12 +91,12 @@ class SetReports:
 
     def figures(self) -> DataFrame:
         """All reports in one table, with a row per set, report and pair of keys."""
-        month = "CAST(month AS STRING) AS key2"
+        months, pairs = ["category AS key1", "CAST(month AS STRING) AS key2"], ["seller AS key1", "category AS key2"]
         grid = [f"coalesce(row_key, '{ALL}') AS key1", "inline(arrays_zip(labels, sums)) AS (key2, sum)"]
         return stack(
             [
-                self.monthly.selectExpr("set_id", "'monthly' AS report", "category AS key1", month, *STATS),
-                self.detailed.selectExpr("set_id", "'detailed' AS report", "seller AS key1", "category AS key2", *STATS),
+                self.monthly.selectExpr("set_id", "'monthly' AS report", *months, *STATS),
+                self.detailed.selectExpr("set_id", "'detailed' AS report", *pairs, *STATS),
                 self.sellers.selectExpr("set_id", "'sellers' AS report", *grid),
             ]
         )

@@ -20,6 +20,9 @@ from salesloom.errors import SourceError
 
 T = TypeVar("T")
 
+# Compressed bytes that are worth a task of their own where the work per byte is heavy.
+_BYTES_PER_TASK = 128 << 10
+
 _choosing_folder = threading.Lock()
 
 
@@ -85,6 +88,12 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out ahead of heavy work, if Spark would leave most cores idle. Large ones stay as they are."""
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, estimated_bytes(scan) // _BYTES_PER_TASK)
+    return scan.repartition(tasks) if tasks > 2 and tasks > 2 * scan.rdd.getNumPartitions() else scan
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -5,8 +5,15 @@ import random
 
 PADDING = [" ", "\t", "\r\n", "\x1f", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
 GAPS = [None, None, "", " ", "NA", "null", "#N/A N/A", " N/A "]
-CATEGORIES = ["Ropa", "ropa", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "a.b", "x`y", 'say "hi", ok', "row_no", "all", "c1", "\N{WRAPPED PRESENT}", "\N{FULLWIDTH TILDE}"]
-NAMES = ["Ana Paz", "ANA PAZ", "Ána  Paz", "Ana Pas", "Bo", "B", "Iván Río", "Ivan Rio", "Zoe\nLuz", "Wu " * 12 + "Li", "Wu " * 12 + "Lo"]
+CATEGORIES = [
+    "Ropa", "ropa", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "a.b", "x`y", 'say "hi", ok',
+    "row_no", "all", "c1", "\N{WRAPPED PRESENT}", "\N{FULLWIDTH TILDE}",
+]
+NAMES = [
+    "Ana Paz", "ANA PAZ", "Ána  Paz", "Ana Pas", "Bo", "B", "Iván Río", "Ivan Rio", "Zoe\nLuz",
+    "Wu " * 12 + "Li", "Wu " * 12 + "Lo",
+]
+MISTYPED_NAMES = ["Ana Pz", "Anna Pazz", "Nobody Known", "Wu " * 12 + "L"]
 BAD_DATES = ["2023-02-29", "2023-7-4", "0000-01-01", "2023-01-05x", "2023-01-05 10:00", "soon"]
 BAD_NUMBERS = ["12,50", "$5", "7d", "1e", "inf", "0x1F", "1_0"]
 
@@ -34,7 +41,8 @@ def awkward_tables(seed):
         return rarely([None, 0, -2], chance.randint(1, 3))
 
     def day():
-        return datetime.date(2022, 11, 1) + datetime.timedelta(chance.choice([chance.randrange(40), chance.randrange(600)]))
+        days = chance.choice([chance.randrange(40), chance.randrange(600)])
+        return datetime.date(2022, 11, 1) + datetime.timedelta(days)
 
     def moment():
         minutes = chance.choice([0, 0, 30, 60, 61, 85, 120, 1439])
@@ -45,10 +53,19 @@ def awkward_tables(seed):
 
     def shop_line():
         sold, amount = day(), chance.choice(["12.5", "12.50", "+5", "5.1e0", ".5", "7."])
-        date = rarely(["2/30/2023", "1/1/0000", str(sold)], chance.choice([f"{sold:%m/%d/%Y}", f"{sold.month}/{sold.day}/{sold.year}"]))
-        texts = [chance.choice(CATEGORIES), rarely(["Ana Pz", "Anna Pazz", "Nobody Known", "Wu " * 12 + "L"], chance.choice(NAMES))]
-        texts += [rarely(["1.0", "99999999999999999999"], str(chance.randint(-1, 3))), rarely(BAD_NUMBERS, amount), amount, date]
-        texts += [chance.choice(["TRUE", "false"]), f"{chance.randrange(100):05d}", chance.choice(['a "b"\\', "x\r\ny", "#z"])]
+        written = chance.choice([f"{sold:%m/%d/%Y}", f"{sold.month}/{sold.day}/{sold.year}"])
+        date = rarely(["2/30/2023", "1/1/0000", str(sold)], written)
+        texts = [
+            chance.choice(CATEGORIES),
+            rarely(MISTYPED_NAMES, chance.choice(NAMES)),
+            rarely(["1.0", "99999999999999999999"], str(chance.randint(-1, 3))),
+            rarely(BAD_NUMBERS, amount),
+            amount,
+            date,
+            chance.choice(["TRUE", "false"]),
+            f"{chance.randrange(100):05d}",
+            chance.choice(['a "b"\\', "x\r\ny", "#z"]),
+        ]
         return some("O", 60), some("P", 30), *map(dirty, texts)
 
     def product():
@@ -60,17 +77,27 @@ def awkward_tables(seed):
     def repeated(table):
         return table + chance.sample(table, len(table) // 5)
 
-    sales = repeated([(*line()[:4], rarely([None], moment())) for _ in range(200)] + [(None, " ", None, float("nan"), None)])
-    arrivals = [datetime.datetime(2022, 11, 29, 6) + datetime.timedelta(hours=12 * chance.randrange(10)) for _ in sales]
+    def seller(number):
+        return dirty(f"S{number % 12}"), dirty(chance.choice(NAMES)), some("R", 5)
+
+    def rename():
+        return dirty(f"P{chance.randrange(30)}"), some("P", 36), rarely([None], moment().date())
+
+    def arrival():
+        return datetime.datetime(2022, 11, 29, 6) + datetime.timedelta(hours=12 * chance.randrange(10))
+
+    empty_sale = (None, " ", None, float("nan"), None)
+    sales = repeated([(*line()[:4], rarely([None], moment())) for _ in range(200)] + [empty_sale])
+    events = [(number, arrival(), *sale) for number, sale in enumerate(sales)]
     states = [product() for _ in range(3)]
     return {
         "order_lines": repeated([line() for _ in range(500)] + [(None,) * 5, (" ", None, None, None, "NA")]),
         "products": repeated([(dirty(f"P{number % 34}"), *product()) for number in range(45)] + [(None, *product())]),
-        "sellers": repeated([(dirty(f"S{number % 12}"), dirty(chance.choice(NAMES)), some("R", 5)) for number in range(18)] + [(None, "Bo", "R1")]),
-        "sales_regions": [(dirty(f"R{number % 4}"), some("M", 3)) for number in range(6)] + [(None, "M9"), (None, None)],
+        "sellers": repeated([seller(number) for number in range(18)] + [(None, "Bo", "R1")]),
+        "sales_regions": [(dirty(f"R{n % 4}"), some("M", 3)) for n in range(6)] + [(None, "M9"), (None, None)],
         "shop_exports": repeated([shop_line() for _ in range(200)] + [(None,) * 11]),
-        "sale_feed": repeated([(number, arrival, *sale) for number, (arrival, sale) in enumerate(zip(arrivals, sales))]),
+        "sale_feed": repeated(events),
         "order_corrections": [(number, *line()[:2], change(), *line()[2:], moment()) for number in range(60)],
-        "product_updates": [(number, some("P", 40), change(), *chance.choice(states), moment()) for number in range(120)],
-        "product_renames": repeated([(dirty(f"P{chance.randrange(30)}"), some("P", 36), rarely([None], moment().date())) for _ in range(25)]),
+        "product_updates": [(n, some("P", 40), change(), *chance.choice(states), moment()) for n in range(120)],
+        "product_renames": repeated([rename() for _ in range(25)]),
     }

@@ -1,4 +1,4 @@
-"""Uploads made up for the tests: hand-picked hard cases, and random sets whose files are often corrupted on purpose."""
+"""Uploads made up for the tests: hand-picked hard cases, and random sets with files corrupted on purpose."""
 
 import datetime
 import random
@@ -7,13 +7,24 @@ from tests.workbook_samples import raw_workbook, workbook
 
 FLAT = b"SellerName,Category,Price,Quantity"
 
+EQUAL_BY_VALUE = (
+    b"n,f,t,big\n1,true,1,9007199254740993\n1.0,TRUE,1,9007199254740993\n"
+    b" +1e0,True,1,9007199254740992\n-0,,x,\n0.0,NA,x,\n"
+)
+CUT_OFF = workbook([["a"], [1]])[:300]
+
 HAND_PICKED = [
     [("a/b/Sales.CSV", b'\xef\xbb\xbf\r\n \t\r a ,a,,"b\r\nb",a\r1\r,,\r" "\r""\r"x""y"z"w,27",\\,"p\n\n \nq"')],
-    [("numbers.csv", b"n,f,t,big\n1,true,1,9007199254740993\n1.0,TRUE,1,9007199254740993\n +1e0,True,1,9007199254740992\n-0,,x,\n0.0,NA,x,\n")],
+    [("numbers.csv", EQUAL_BY_VALUE)],
     [("spaces.csv", b"a,b\nx,\nx, \n,\n , \nNA,null\nx\xc2\xa0,N/A\n")],
     [("header_only.csv", FLAT), ("more.csv", b"Category,Shelf\n")],
-    [("latin.csv", b'a\n"caf\xe9'), ("open.csv", b'a\n1,2,3\n"x'), ("none.csv", b" \n\t\n"), ("long.csv", b"a,b\n1,2,\n")],
-    [("old.xls", b"a\n1"), ("csv", b"a\n1"), ("cut.xlsx", workbook([["a"], [1]])[:300]), ("bare.xlsx", raw_workbook(""))],
+    [
+        ("latin.csv", b'a\n"caf\xe9'),
+        ("open.csv", b'a\n1,2,3\n"x'),
+        ("none.csv", b" \n\t\n"),
+        ("long.csv", b"a,b\n1,2,\n"),
+    ],
+    [("old.xls", b"a\n1"), ("csv", b"a\n1"), ("cut.xlsx", CUT_OFF), ("bare.xlsx", raw_workbook(""))],
     [("all.csv", FLAT + b"\nAll,Tea,1,1\n")],
     [("price.csv", FLAT + b'\nAna,Tea,"1,5",1\n')],
     [("quantity.csv", FLAT + b"\nAna,Tea,1,1\n,,1,two\n")],
@@ -32,7 +43,7 @@ HAND_PICKED = [
     [("gaps.xlsx", workbook([[None, "b"], [], [None, None, None, 0]]))],
 ]
 
-NAMES = ["OrderID", "ProductID", "productid", "Price", "Quantity", "Category", "SellerName", "Month", "Region", " Region"]
+NAMES = "OrderID,ProductID,productid,Price,Quantity,Category,SellerName,Month,Region, Region".split(",")
 CELLS = ["1", "1.0", " 1", "2", "02", "", " ", "NA", "true", "TRUE", "x", '"x"', '"a,b"']
 
 
@@ -53,7 +64,8 @@ def awkward_uploads(seed):
     sizes = [chance.randint(1, 5) for _ in range(50)] + [100]
     sets = HAND_PICKED + [[_random_file(chance) for _ in range(size)] for size in sizes]
     files = [(set_id, place, *file) for set_id, members in enumerate(sets) for place, file in enumerate(members)]
-    return [
-        (file_id, set_id, place if set_id < len(HAND_PICKED) else chance.randrange(4), name, (key or [None])[0], data)
-        for file_id, (set_id, place, name, data, *key) in enumerate(files)
-    ]
+    uploads = []
+    for file_id, (set_id, place, name, data, *key) in enumerate(files):
+        file_no = place if set_id < len(HAND_PICKED) else chance.randrange(4)
+        uploads.append((file_id, set_id, file_no, name, key[0] if key else None, data))
+    return uploads

@@ -45,6 +45,25 @@ def folded(text):
     return re.sub(r"\s+", " ", bare.lower())
 
 
+def cleaned(table):
+    """The five cleaning steps on rows of Python values."""
+
+    def each_text(rule, row):
+        return tuple(rule(cell) if isinstance(cell, str) else None if cell != cell else cell for cell in row)
+
+    stripped = [each_text(str.strip, each_text(unmarked, row)) for row in table]
+    return [each_text(unmarked, row) for row in dict.fromkeys(stripped) if any(cell is not None for cell in row)]
+
+
+def left_joined(left, key_place, lookup):
+    """Rows left-joined to a lookup whose key comes first. None matches None."""
+    partners = defaultdict(list)
+    for key, *others in lookup:
+        partners[key].append(others)
+    unmatched = [[None] * (len(lookup[0]) - 1)]
+    return [(*row, *partner) for row in left for partner in partners.get(row[key_place], unmatched)]
+
+
 def edit_distance(a, b):
     above = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
@@ -179,7 +198,8 @@ def merge(files):
             partners[row[right]].append(row[:right] + row[right + 1 :])
         added = [name for name in later.columns if name != key]
         rows = [row + partner for row in rows for partner in partners.get(row[left], [[None] * len(added)])]
-        columns = [name + "_x" * (name in added) for name in columns] + [name + "_y" * (name in columns) for name in added]
+        suffixed = [name + "_y" * (name in columns) for name in added]
+        columns = [name + "_x" * (name in added) for name in columns] + suffixed
         if len(set(columns)) < len(columns):
             return None
     return columns, rows

@@ -3,6 +3,12 @@ import os
 import pytest
 
 from salesloom import build_session
+from tests.awkward import awkward_tables
+from tests.awkward_uploads import awkward_uploads
+from tests.support import session_with, write_tables
+
+# The tests run thousands of tiny stages, for which the JVM's optimizing compiler costs more than it saves.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -10,15 +16,33 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "5g",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.excludedPatterns": (
+                "SparkListenerTaskStart,org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
+            ),
         },
     )
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session that plans as for large data: nothing is broadcast unasked, and small partitions stay apart."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_with(spark, settings)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -34,25 +58,11 @@ def large_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    earlier = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=7), uploads=awkward_uploads(seed=3))
 
 
-@pytest.fixture
-def as_if_large(configure):
-    """Plan as for large data: nothing is broadcast unasked, and small partitions stay apart."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))

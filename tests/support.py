@@ -1,6 +1,9 @@
 """Comparing results, and writing small data folders."""
 
+import csv
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -20,6 +23,33 @@ ARROW_TYPES = {
 }
 
 
+def session_with(spark, settings):
+    """A session with its own SQL settings, which leaves those of `spark` alone."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+@contextmanager
+def run_ahead(request, action):
+    """Futures of `action(name)` for the `name` of each selected test in the module.
+
+    A job on small tables keeps one core busy at most, so several run at a time.
+    """
+    tests = [test for test in request.session.items if test.module is request.module and "name" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(action, name) for name in dict.fromkeys(t.callspec.params["name"] for t in tests)}
+        pool.shutdown(cancel_futures=True)
+
+
+def write_file(folder, name, content):
+    path = Path(folder, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(path)
+
+
 def write_tables(folder, **tables):
     """A data folder with the given rows. Tables that are not named are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
@@ -30,8 +60,17 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def arrow_rows(table):
+    return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def saved_rows(path):
+    """The rows of a Parquet file or folder, read without Spark."""
+    return arrow_rows(pq.read_table(path))
+
+
 def stored_rows(folder, name):
-    return [tuple(record.values()) for record in pq.read_table(table_path(folder, name)).to_pylist()]
+    return saved_rows(table_path(folder, name))
 
 
 def run_sql(folder, sql):
@@ -53,7 +92,8 @@ def _sort_key(row):
 
 def _close(found, expected):
     if isinstance(found, float) and isinstance(expected, float):
-        return math.isclose(found, expected, rel_tol=1e-12, abs_tol=1e-9) or (math.isnan(found) and math.isnan(expected))
+        both_nan = math.isnan(found) and math.isnan(expected)
+        return both_nan or math.isclose(found, expected, rel_tol=1e-12, abs_tol=1e-9)
     return found == expected
 
 
@@ -71,7 +111,15 @@ def file_states(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def exported_records(folder):
+    """The records of a CSV export in file order, read without Spark. Every part must start with the same header."""
+    parts = []
+    for path in sorted(Path(folder).glob("part-*.csv")):
+        with path.open(encoding="utf-8", newline="") as text:
+            parts.append(list(csv.reader(text)))
+    assert all(part[0] == parts[0][0] for part in parts)
+    return parts[0][:1] + [record for part in parts for record in part[1:]]
+
+
 def exported_lines(folder):
-    """The lines of a CSV export in file order, with the header once."""
-    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(Path(folder).glob("part-*.csv"))]
-    return parts[0][:1] + [line for part in parts for line in part[1:]]
+    return [",".join(record) for record in exported_records(folder)]

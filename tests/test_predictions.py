@@ -14,7 +14,7 @@ from salesloom.plans.inputs import Inputs
 from tests.awkward import awkward_tables
 from tests.awkward_uploads import awkward_uploads
 from tests.by_hand import File, tidied
-from tests.support import assert_same_rows, rows, stored_rows, write_tables
+from tests.support import assert_same_rows, rows, session_with, stored_rows, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +36,6 @@ def test_categories_of_unseen_products(spark, request, tmp_path, tables, least):
     assert {row[3] for row in found} <= {row[2] for row in found} - {None}
     assert all(0 <= row[4] <= 1 for row in found)
     accuracy = np.mean([row[2] == row[3] for row in found if row[2] is not None])
-    print("accuracy", accuracy)
     assert accuracy >= least
     assert spark.read.parquet(f"{tmp_path}/category_accuracy").first().accuracy == pytest.approx(accuracy)
 
@@ -50,10 +49,10 @@ def test_a_product_never_learns_from_its_own_labels(spark, tmp_path):
     assert found == {("P1", "Garden"), ("P2", "Kitchen")}
 
 
-def test_categories_are_repeatable_and_the_saved_model_labels_new_names(spark, configure, medium_tables, tmp_path):
+def test_categories_are_repeatable_and_the_saved_model_labels_new_names(spark, medium_tables, tmp_path):
     first = rows(predictions.predict_product_category(spark, medium_tables, str(tmp_path)))
-    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
-    assert_same_rows(predictions.predict_product_category(spark, medium_tables), first)
+    other = session_with(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
+    assert_same_rows(predictions.predict_product_category(other, medium_tables), first)
 
     _, name, _, predicted, _ = max(first, key=lambda row: row[4])
     new = name_evidence(spark.createDataFrame([(1, name)], "id int, name string"), "name")
@@ -61,7 +60,10 @@ def test_categories_are_repeatable_and_the_saved_model_labels_new_names(spark, c
     assert labelled.first().prediction == predicted
 
 
-@pytest.mark.parametrize("tables, least, least_named", [("awkward_folder", 0, 0), ("medium_tables", 0.85, 0.75), ("large_tables", 0.85, 0.75)])
+@pytest.mark.parametrize(
+    "tables, least, least_named",
+    [("awkward_folder", 0, 0), ("medium_tables", 0.85, 0.75), ("large_tables", 0.85, 0.75)],
+)
 def test_roles_of_columns_from_unseen_sets(spark, request, tables, least, least_named):
     folder = request.getfixturevalue(tables)
     found = rows(predictions.guess_column_roles(spark, folder))
@@ -69,14 +71,14 @@ def test_roles_of_columns_from_unseen_sets(spark, request, tables, least, least_
     columns = [(file.file_id, number, name) for file in files for number, name in enumerate(file.columns, start=1)]
     assert_same_rows([row[:4] for row in found], [(*c, predictions.HEADER_ROLES.get(c[2], "other")) for c in columns])
     assert {row[4] for row in found} <= {*predictions.HEADER_ROLES.values(), "other"}
-    print("roles", np.mean([row[3] == row[4] for row in found]), np.mean([row[3] == row[4] for row in found if row[3] != "other"]), pd.Series([row[2:] for row in found if row[3]!=row[4]]).value_counts().head(8))
     assert np.mean([row[3] == row[4] for row in found]) >= least
     assert np.mean([row[3] == row[4] for row in found if row[3] != "other"]) >= least_named
 
 
 def test_the_saved_role_model_labels_a_new_file(spark, medium_tables, tmp_path):
     predictions.guess_column_roles(spark, medium_tables, str(tmp_path))
-    cells = spark.createDataFrame([(1, ["2031-01-02", "19.95"]), (1, ["2031-01-03", "24.10"])], "file_id int, cells array<string>")
+    new_rows = [(1, ["2031-01-02", "19.95"]), (1, ["2031-01-03", "24.10"])]
+    cells = spark.createDataFrame(new_rows, "file_id int, cells array<string>")
     evidence = column_evidence(spark.createDataFrame([(1, 0), (1, 1)], "file_id int, place int"), cells)
     found = token_votes.predict(evidence, spark.read.parquet(f"{tmp_path}/role_model"), ["place"])
     assert_same_rows(found.drop("confidence"), [(0, "date"), (1, "price")])
@@ -88,7 +90,7 @@ def test_price_estimates_are_near_the_known_prices(spark, request, tables):
     for product, year, price in rows(Inputs(spark, folder).lines().select("product_id", "year", "price")):
         prices[product, year].append(price)
     found = rows(predictions.estimate_missing_prices(spark, folder))
-    assert sorted(row[:2] for row in found) == sorted(key for key in prices if None not in key and None in prices[key])
+    assert_same_rows([row[:2] for row in found], [key for key in prices if None not in key and None in prices[key]])
     near = []
     for product, year, missing, priced, estimate, missing_sum in found:
         positive = [price for price in prices[product, year] if price and price > 0]
@@ -116,8 +118,10 @@ def test_forecasts_beat_repeating_the_last_month(spark, request, tables):
     sold = sales(spark, folder).dropna(subset=["category", "month"])
     counts = sold.groupby([sold.category, sold.year * 12 + sold.month]).size().to_dict()
     cutoff = int(max(month for _, month in counts)) - 3
-    found = {(row[0], row[1] * 12 + row[2]): row[3:] for row in rows(predictions.forecast_category_sales(spark, folder))}
-    assert set(found) == {(category, cutoff + step) for category, month in counts if month <= cutoff for step in range(1, 7)}
+    forecasts = rows(predictions.forecast_category_sales(spark, folder))
+    found = {(category, year * 12 + month): figures for category, year, month, *figures in forecasts}
+    learned = {category for category, month in counts if month <= cutoff}
+    assert set(found) == {(category, cutoff + step) for category in learned for step in range(1, 7)}
 
     whole = error = naive_error = 0
     for (category, month), (actual, forecast) in found.items():
@@ -127,7 +131,6 @@ def test_forecasts_beat_repeating_the_last_month(spark, request, tables):
             whole += actual
             error += abs(actual - forecast)
             naive_error += abs(actual - counts.get((category, cutoff), 0))
-    print("forecast", whole, error, naive_error)
     assert whole < 500 or error < naive_error
     assert whole < 50_000 or error <= 0.1 * whole
 
@@ -156,7 +159,6 @@ def test_segments_are_tight_and_settled(spark, request, tmp_path, tables):
     distances = np.linalg.norm(mixes.values[:, None, :] - means.values[None, :, :], axis=2)
     own = distances[np.arange(len(found)), found.segment - 1]
     assert np.allclose(found.distance, own)
-    print("segments", np.mean(own <= distances.min(axis=1) + 1e-12), (own**2).sum() / ((mixes - mixes.mean()) ** 2).values.sum())
     assert np.mean(own <= distances.min(axis=1) + 1e-12) >= 0.95
     assert (own**2).sum() <= 0.8 * ((mixes - mixes.mean()) ** 2).values.sum()
     saved = [(*key, share) for key, share in means.stack().items() if share]

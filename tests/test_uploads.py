@@ -8,48 +8,44 @@ import pytest
 
 from salesloom.plans import backfills, upload_runs
 from tests import by_hand
-from tests.awkward_uploads import awkward_uploads
 from tests.by_hand import File, tidied
-from tests.support import assert_same_rows, rows, stored_rows, write_tables
+from tests.support import assert_same_rows, rows, stored_rows
 from tests.workbook_samples import sheet_cells
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def loaded(request, medium_tables, tmp_path_factory):
-    folder = medium_tables
-    if request.param != "sample":
-        made_up = awkward_uploads(seed=3) if request.param == "awkward" else []
-        folder = write_tables(tmp_path_factory.mktemp("uploads"), uploads=made_up)
+@pytest.fixture(scope="module", params=["medium_tables", "awkward_folder", "empty_folder"])
+def case(request):
+    """A data folder with its uploads read by hand. The awkward ones get the plans for large data."""
+    folder = request.getfixturevalue(request.param)
     files = [File(*row) for row in stored_rows(folder, "uploads")]
-    readable = [file for file in files if file.readable]
-    return SimpleNamespace(kind=request.param, folder=folder, files=files, readable=readable, sets=by_hand.sets_of(files))
-
-
-@pytest.fixture
-def case(request, loaded):
-    if loaded.kind == "awkward":
-        request.getfixturevalue("as_if_large")
-    return loaded
+    return SimpleNamespace(
+        spark=request.getfixturevalue("as_if_large" if request.param == "awkward_folder" else "spark"),
+        folder=folder,
+        files=files,
+        readable=[file for file in files if file.readable],
+        sets=by_hand.sets_of(files),
+    )
 
 
 def written(path):
     return File(0, 0, 0, path.name, None, path.read_bytes())
 
 
-def test_validation_and_quarantine(spark, case, tmp_path):
-    expected = [(f.file_id, f.status, *((len(f.columns), len(f.rows)) if f.readable else (None, None))) for f in case.files]
-    assert_same_rows(upload_runs.validate_uploads(spark, case.folder, str(tmp_path)), expected)
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine").select("file_id", "status", "file_bytes")
+def test_validation_and_quarantine(case, tmp_path):
+    sizes = {file.file_id: (len(file.columns), len(file.rows)) for file in case.readable}
+    expected = [(file.file_id, file.status, *sizes.get(file.file_id, (None, None))) for file in case.files]
+    assert_same_rows(upload_runs.validate_uploads(case.spark, case.folder, str(tmp_path)), expected)
+    quarantine = case.spark.read.parquet(f"{tmp_path}/quarantine").select("file_id", "status", "file_bytes")
     assert_same_rows(quarantine, [(f.file_id, f.status, f.data) for f in case.files if not f.readable])
 
 
-def test_csv_rows(spark, case):
+def test_csv_rows(case):
     files = [file for file in case.readable if file.name.lower().endswith(".csv")]
     expected = [(file.file_id, number, row) for file in files for number, row in enumerate(file.rows, start=1)]
-    assert_same_rows(upload_runs.scan_csv(spark, case.folder), expected)
+    assert_same_rows(upload_runs.scan_csv(case.spark, case.folder), expected)
 
 
-def test_workbook_cells(spark, case):
+def test_workbook_cells(case):
     expected = [
         (file.file_id, row - 1, column, file.columns[column - 1], *cell)
         for file in case.readable
@@ -57,31 +53,35 @@ def test_workbook_cells(spark, case):
         for (row, column), cell in sheet_cells(file.data).items()
         if row > 1
     ]
-    assert_same_rows(upload_runs.scan_xlsx(spark, case.folder), expected)
+    assert_same_rows(upload_runs.scan_xlsx(case.spark, case.folder), expected)
+
 
+def test_column_types(case):
+    def types(cells):
+        return by_hand.type_of(cells), by_hand.type_of(map(tidied, cells))
 
-def test_column_types(spark, case):
     expected = [
-        (file.file_id, number, name, by_hand.type_of(file.column(name)), by_hand.type_of(map(tidied, file.column(name))))
+        (file.file_id, number, name, *types(file.column(name)))
         for file in case.readable
         for number, name in enumerate(file.columns, start=1)
     ]
-    assert_same_rows(upload_runs.upload_schemas(spark, case.folder), expected)
+    assert_same_rows(upload_runs.upload_schemas(case.spark, case.folder), expected)
 
 
-def test_cleaning_counts_and_copies(spark, case, tmp_path):
-    found, expected = upload_runs.clean_uploaded_files(spark, case.folder, str(tmp_path)), []
+def test_cleaning_counts_and_copies(case, tmp_path):
+    found, expected = upload_runs.clean_uploaded_files(case.spark, case.folder, str(tmp_path)), []
     for file in case.readable:
-        name, read, filled, kept = "clean_" + file.name.split("/")[-1], len(file.rows), len(file.filled), len(file.cleaned)
+        name = "clean_" + file.name.split("/")[-1]
+        read, filled, kept = len(file.rows), len(file.filled), len(file.cleaned)
         nulls = sum(row.count(None) for row in file.cleaned)
         expected.append((file.file_id, name, read, read - filled, filled - kept, kept, nulls))
         copy = written(tmp_path / "cleaned" / str(file.file_id) / name)
         assert (copy.columns, [[cell or None for cell in row] for row in copy.rows]) == (file.columns, file.cleaned)
     assert_same_rows(found, expected)
-    assert spark.read.parquet(f"{tmp_path}/skipped_files").count() == len(case.files) - len(case.readable)
+    assert case.spark.read.parquet(f"{tmp_path}/skipped_files").count() == len(case.files) - len(case.readable)
 
 
-def test_consolidated_sales(spark, case, tmp_path):
+def test_consolidated_sales(case, tmp_path):
     holders, used = defaultdict(set), 0
     for file in case.readable:
         if {"OrderID", "ProductID", "Quantity", "Price"} <= set(file.columns):
@@ -90,11 +90,11 @@ def test_consolidated_sales(spark, case, tmp_path):
                 amounts = by_hand.integer(row["Quantity"]), by_hand.number(row["Price"])
                 holders[row["OrderID"], row["ProductID"], *amounts, by_hand.day(row.get("SaleDate"))].add(file.file_id)
     expected = [(*line, min(files), len(files)) for line, files in holders.items() if line != (None,) * 5]
-    assert_same_rows(upload_runs.consolidate_uploaded_sales(spark, case.folder, str(tmp_path)), expected)
-    assert spark.read.parquet(f"{tmp_path}/files_left_out").count() == len(case.files) - used
+    assert_same_rows(upload_runs.consolidate_uploaded_sales(case.spark, case.folder, str(tmp_path)), expected)
+    assert case.spark.read.parquet(f"{tmp_path}/files_left_out").count() == len(case.files) - used
 
 
-def test_duplicate_files(spark, case):
+def test_duplicate_files(case):
     def value(cell):
         return Decimal(cell) if cell is not None and by_hand.is_number(cell) else cell
 
@@ -103,10 +103,10 @@ def test_duplicate_files(spark, case):
         content = {tuple(value(tidied(cell)) for cell in row) for row in file.rows} - {(None,) * len(file.columns)}
         likenesses = file.data, (tuple(file.columns), frozenset(content))
         expected.append((file.file_id, *(first.setdefault(likeness, file.file_id) for likeness in likenesses)))
-    assert_same_rows(upload_runs.find_duplicate_uploads(spark, case.folder), expected)
+    assert_same_rows(upload_runs.find_duplicate_uploads(case.spark, case.folder), expected)
 
 
-def test_merge_keys(spark, case):
+def test_merge_keys(case):
     expected = []
     for set_id, files in case.sets.items():
         failed = False
@@ -114,10 +114,10 @@ def test_merge_keys(spark, case):
             shared, status, key = by_hand.link(earlier, later)
             expected.append((later.file_id, set_id, earlier.file_id, shared, status, key, key is None and not failed))
             failed |= key is None
-    assert_same_rows(upload_runs.detect_merge_keys(spark, case.folder), expected)
+    assert_same_rows(upload_runs.detect_merge_keys(case.spark, case.folder), expected)
 
 
-def test_near_miss_headers(spark, case):
+def test_near_miss_headers(case):
     def loose(name):
         return "".join(name.lower().replace("_", "").split())
 
@@ -132,10 +132,10 @@ def test_near_miss_headers(spark, case):
         for other in earlier.columns
         if name != other and loose(name) == loose(other) != ""
     ]
-    assert_same_rows(upload_runs.suggest_header_matches(spark, case.folder), expected)
+    assert_same_rows(upload_runs.suggest_header_matches(case.spark, case.folder), expected)
 
 
-def test_merge_order(spark, case):
+def test_merge_order(case):
     expected = []
     for set_id, (first, *waiting) in by_hand.sets_of(case.readable).items():
         placed = [first]
@@ -144,13 +144,14 @@ def test_merge_order(spark, case):
             file, partner = pair
             waiting.remove(file)
             placed.append(file)
-            expected.append((file.file_id, set_id, len(placed), partner.file_id, sorted({*file.columns} & {*partner.columns})))
+            shared = sorted({*file.columns} & {*partner.columns})
+            expected.append((file.file_id, set_id, len(placed), partner.file_id, shared))
         expected += [(file.file_id, set_id, None, None, None) for file in waiting]
-    assert_same_rows(upload_runs.suggest_merge_order(spark, case.folder), expected)
+    assert_same_rows(upload_runs.suggest_merge_order(case.spark, case.folder), expected)
 
 
-def test_merged_sets(spark, case, tmp_path):
-    found, expected = upload_runs.merge_upload_sets(spark, case.folder, str(tmp_path)), []
+def test_merged_sets(case, tmp_path):
+    found, expected = upload_runs.merge_upload_sets(case.spark, case.folder, str(tmp_path)), []
     for set_id, files in case.sets.items():
         if not all(file.readable for file in files):
             expected.append((set_id, "unreadable_file", None, None, None))
@@ -165,16 +166,16 @@ def test_merged_sets(spark, case, tmp_path):
     assert_same_rows(found, expected)
 
 
-def test_set_reports(spark, case, tmp_path):
+def test_set_reports(case, tmp_path):
     reports = {set_id: by_hand.set_reports(files) for set_id, files in case.sets.items()}
     expected = [(set_id, *figure) for set_id, figures in reports.items() for figure in figures or []]
-    assert_same_rows(upload_runs.upload_set_reports(spark, case.folder, str(tmp_path)), expected)
+    assert_same_rows(upload_runs.upload_set_reports(case.spark, case.folder, str(tmp_path)), expected)
 
-    failures = dict(rows(spark.read.parquet(f"{tmp_path}/failed_sets")))
+    failures = dict(rows(case.spark.read.parquet(f"{tmp_path}/failed_sets")))
     assert set(failures) == {set_id for set_id, figures in reports.items() if figures is None}
     for set_id in set(reports) - set(failures):
         folder, figures = tmp_path / "reports" / f"set_{set_id}", reports[set_id]
-        detailed = sorted((row for row in figures if row[0] == "detailed"), key=lambda row: (-round(row[3], 2), row[2]))
+        detailed = sorted((row for row in figures if row[0] == "detailed"), key=lambda r: (-round(r[3], 2), r[2]))
         in_order = [list(row[1:3]) for row in sorted(detailed, key=lambda row: row[1], reverse=True)]
         assert [row[:2] for row in written(folder / "Detailed_Sellers_Report.csv").rows] == in_order
 
@@ -188,14 +189,14 @@ def test_set_reports(spark, case, tmp_path):
             assert [(int(month), float(amount), category) for category, month, amount, _, _ in saved.rows] == monthly
 
 
-def test_inbox_stream(spark, case, tmp_path):
+def test_inbox_stream(case, tmp_path):
     expected = []
     for set_id, files in case.sets.items():
         rejected = sum(not file.readable for file in files)
         ready = not rejected and all(by_hand.link(*pair)[0] for pair in zip(files, files[1:]))
         sizes = sum(len(file.rows) for file in files), sum(len(file.cleaned) for file in files)
         expected.append((set_id, len(files), rejected, *sizes, ready))
-    assert_same_rows(backfills.stream_upload_inbox(spark, case.folder, str(tmp_path)), expected)
-    stored = spark.read.parquet(f"{tmp_path}/cleaned_rows").select("file_id", "cells")
+    assert_same_rows(backfills.stream_upload_inbox(case.spark, case.folder, str(tmp_path)), expected)
+    stored = case.spark.read.parquet(f"{tmp_path}/cleaned_rows").select("file_id", "cells")
     assert_same_rows(stored, [(file.file_id, row) for file in case.readable for row in file.cleaned])
-    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == len(case.files) - len(case.readable)
+    assert case.spark.read.parquet(f"{tmp_path}/quarantine").count() == len(case.files) - len(case.readable)

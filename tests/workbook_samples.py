@@ -1,4 +1,4 @@
-"""Workbooks written by hand, as spreadsheet programs lay them out, and a reader that shares no code with the library."""
+"""Workbooks laid out by hand as spreadsheet programs do, and a reader that shares no code with the library."""
 
 import datetime
 import io
@@ -24,12 +24,16 @@ def raw_workbook(rows_xml, strings_xml="", settings=""):
     """A workbook whose first tab is stored second, behind a decoy sheet."""
     links = [("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml")]
     links += [("sharedStrings", "sharedStrings.xml"), ("styles", "styles.xml")]
-    listed = "".join(f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
+    listed = "".join(
+        f'<Relationship Id="r{number}" Type="{LINKS}/{kind}" Target="{target}"/>'
+        for number, (kind, target) in enumerate(links)
+    )
+    decoy = "<row><c><v>1</v></c></row>"
     tabs = '<sheet name="Data" sheetId="9" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/>'
     parts = {
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{PACKAGE}">{listed}</Relationships>',
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{decoy}</sheetData></worksheet>',
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{rows_xml}</sheetData></worksheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings_xml}</sst>',
         "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{STYLES}</styleSheet>',
@@ -71,7 +75,8 @@ def sheet_cells(data):
         joined = "".join(child.data for element in node.getElementsByTagName(tag) for child in element.childNodes)
         return re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), joined)
 
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in tags("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = tags("xl/_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     sheet = "xl/" + targets[tags("xl/workbook.xml", "sheet")[0].getAttribute("r:id")].removeprefix("/xl/")
     strings, cells = [text(item, "t") for item in tags("xl/sharedStrings.xml", "si")], {}
     for cell in tags(sheet, "c"):
