@@ -1,4 +1,4 @@
-"""Finishing sums of money that were added up as doubles."""
+"""Finishing and printing sums of money that were added up as doubles."""
 
 from __future__ import annotations
 
@@ -8,6 +8,12 @@ def cents(amount: str) -> str:
     return f"round(coalesce({amount}, 0), 2)"
 
 
+def printed(amount: str) -> str:
+    """SQL: a double as text that reads back exactly. Spark alone would print twelve million as `1.2E7`."""
+    digits = rf"regexp_replace(CAST(try_cast({amount} AS DECIMAL(38, 10)) AS STRING), r'(?<!\.)0+\z', '')"
+    return f"if(abs({amount}) >= 1e7 AND abs({amount}) < 1e15, {digits}, CAST({amount} AS STRING))"
+
+
 def settled(amount: str) -> str:
     """SQL: `amount` without the noise of floating-point addition.
 

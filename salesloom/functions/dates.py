@@ -8,7 +8,11 @@ ISO = "yyyy-MM-dd"
 MONTH_FIRST = "M/d/yyyy"
 
 # Forms that are tried when none is named, in order of preference: 1/2/2024 is 2 January.
-COMMON_FORMATS = ("yyyy-M-d", MONTH_FIRST, "d/M/yyyy", "yyyy/M/d", "M-d-yyyy", "d-M-yyyy", "M.d.yyyy", "d.M.yyyy")
+COMMON_FORMATS = (
+    "yyyy-M-d", "yyyy/M/d", "yyyy.M.d", "yyyyMMdd",
+    MONTH_FIRST, "M-d-yyyy", "M.d.yyyy", "M/d/yy", "MMM d, yyyy", "MMMM d, yyyy",
+    "d/M/yyyy", "d-M-yyyy", "d.M.yyyy", "d/M/yy", "d MMM yyyy", "d MMMM yyyy", "d-MMM-yyyy",
+)
 
 UNDATED = "undated"
 
@@ -20,7 +24,8 @@ _FIELDS = {
     "d": "([0-9]{1,2})",
 }
 _FIELD = "|".join(_FIELDS)
-_OPTIONAL_TIME = r"((?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?)?)"
+_TIME = r"[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?"
+_ZONE = "Z| ?[+-][0-9]{2}:?[0-9]{2}"
 
 
 def is_numeric_day_format(date_format: str) -> bool:
@@ -42,8 +47,15 @@ def as_day(text: str, date_format: str = ISO) -> str:
 
 
 def as_moment(text: str, date_format: str) -> str:
-    """SQL: like `as_day`, but a time of day may follow, and the result is a zone-less timestamp."""
-    pattern = rf"r'\A{_day_pattern(date_format)}{_OPTIONAL_TIME}\z'"
+    """SQL: the zone-less timestamp that `text` names in `date_format`, any Spark pattern, else null.
+
+    After a day in digits a time may follow, and after that an offset. The offset is dropped, so a sale
+    stays on the day on which it was made.
+    """
+    if not is_numeric_day_format(date_format):
+        literal = date_format.replace("\\", "\\\\").replace("'", "\\'")
+        return f"CAST(try_to_timestamp({text}, '{literal}') AS TIMESTAMP_NTZ)"
+    pattern = rf"r'\A{_day_pattern(date_format)}(?:({_TIME})(?:{_ZONE})?)?\z'"
     iso = f"regexp_replace({text}, {pattern}, '{_template(date_format)}$4')"
     return f"if({text} RLIKE {pattern}, try_cast({iso} AS TIMESTAMP_NTZ), NULL)"
 

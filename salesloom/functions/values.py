@@ -50,12 +50,12 @@ def canonical_number(text: str) -> str:
 
 
 def cell_kind(text: str) -> str:
-    """SQL: the kind of one cell."""
+    """SQL: the kind of one cell. Its first character and its length spare most text the patterns."""
     return f"""CASE
         WHEN {text} IS NULL OR {is_mark(text)} THEN {MISSING}
-        WHEN {is_number(text)} THEN if({as_integer(text)} IS NULL, {FLOAT}, {INTEGER})
-        WHEN {as_boolean(text)} IS NULL THEN {TEXT}
-        ELSE {BOOLEAN} END"""
+        WHEN {text} < 'A' AND {is_number(text)} THEN if({as_integer(text)} IS NULL, {FLOAT}, {INTEGER})
+        WHEN octet_length({text}) <= 5 AND {as_boolean(text)} IS NOT NULL THEN {BOOLEAN}
+        ELSE {TEXT} END"""
 
 
 def column_type(kinds: str) -> str:

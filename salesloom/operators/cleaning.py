@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -104,22 +104,18 @@ def count_copies(frame: DataFrame) -> DataFrame:
 
 def audit_cleaning(frame: DataFrame) -> DataFrame:
     """One row that counts the cells `clean` changes and the rows it drops, from a single scan."""
-    texts = [quoted(name) for name in text_columns(frame)]
-    marked = [text.is_mark(cell) for cell in texts] + [f"isnan({quoted(name)})" for name in _float_columns(frame)]
-    padded = [f"{cell} != {text.stripped(cell)}" for cell in texts]
+    cells = [f"cell_{place}" for place in range(len(frame.columns))]
+    frame = frame.toDF(*cells)
     rules = _cell_rules(frame, text.normalized)
-    cells = {f"cell_{place}": rules.get(name, quoted(name)) for place, name in enumerate(frame.columns)}
+    compared = rewrite(frame, rules | {f"raw_{cell}": cell for cell in rules})
 
-    def how_many(conditions: list[str]) -> str:
-        return " + ".join(f"if({condition}, 1, 0)" for condition in conditions) or "0"
+    def cells_where(condition: str) -> Column:
+        return F.sum(F.expr(" + ".join(f"if({condition.format(cell=cell)}, 1, 0)" for cell in rules) or "0"))
 
-    rows = frame.selectExpr(
-        f"{how_many(marked)} AS marked",
-        f"{how_many(padded)} AS padded",
-        *(f"{sql} AS {name}" for name, sql in cells.items()),
-    )
-    distinct = rows.groupBy(*cells).agg(
-        F.count("*").alias("copies"), F.sum("marked").alias("marked"), F.sum("padded").alias("padded")
+    distinct = compared.groupBy(*cells).agg(
+        F.count("*").alias("copies"),
+        cells_where("{cell} IS NULL AND raw_{cell} IS NOT NULL").alias("marked"),
+        cells_where("{cell} != raw_{cell}").alias("padded"),
     )
     kept = any_present(cells)
     return distinct.selectExpr(

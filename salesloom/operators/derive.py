@@ -27,7 +27,8 @@ def with_total(frame: DataFrame, price: str, quantity: str, name: str = TOTAL) -
 
 def detect_date_format(frame: DataFrame, name: str) -> str:
     """The common format that reads the most cells of a text column; month first wins a tie."""
-    spellings = frame.selectExpr(f"{quoted(name)} AS text").groupBy("text").count()
+    # Without their times of day the cells shrink to about a row per day, on which every format can be tried.
+    spellings = frame.selectExpr(f"regexp_replace({quoted(name)}, ':.*', ':00') AS text").groupBy("text").count()
     readable = spellings.selectExpr(
         *(f"coalesce(sum(if({dates.as_moment('text', form)} IS NULL, 0, count)), 0)" for form in dates.COMMON_FORMATS)
     ).first()
@@ -46,12 +47,9 @@ def date_value(frame: DataFrame, name: str, date_format: str | None) -> str:
         return cell
     if not isinstance(data_type, StringType):
         raise ColumnError(f"column {name!r} must hold dates or text, but is {data_type.simpleString()}")
-    if date_format is None:
-        return dates.as_moment(cell, detect_date_format(frame, name))
-    if dates.is_numeric_day_format(date_format):
+    if date_format and dates.is_numeric_day_format(date_format):
         return dates.as_day(cell, date_format)
-    pattern = date_format.replace("\\", "\\\\").replace("'", "\\'")
-    return f"CAST(try_to_timestamp({cell}, '{pattern}') AS TIMESTAMP_NTZ)"
+    return dates.as_moment(cell, date_format or detect_date_format(frame, name))
 
 
 def parse_dates(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,31 +57,30 @@ def infer_types(frame: DataFrame) -> DataFrame:
     return convert(frame, column_types(frame).raw)
 
 
+def judge_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each group of text in `cell`: its `raw_type`, its `clean_type` once stripped, and its cells by kind.
+
+    Each cell counts with its `weight`.
+    """
+    bare = rewrite(cells, {"bare": text.stripped("cell")})
+    judged = rewrite(bare, {"clean_kind": values.cell_kind("bare")})
+    raw_kind = f"if(cell = bare, clean_kind, {values.cell_kind('cell')})"
+    kinds = judged.groupBy(*keys).agg(
+        F.bit_or(F.expr(raw_kind)).alias("raw_type"),
+        F.bit_or("clean_kind").alias("clean_type"),
+        *(F.expr(f"sum(if(clean_kind = {kind}, weight, 0))").alias(name) for name, kind in _COUNTED_KINDS.items()),
+    )
+    return rewrite(kinds, {name: values.column_type(name) for name in ("raw_type", "clean_type")})
+
+
 def type_profile(frame: DataFrame) -> DataFrame:
     """One row per text column: its type before and after stripping, and its stripped cells by kind."""
     names = text_columns(frame)
-    places = range(len(names))
-    cells = frame.selectExpr(
-        *(f"{quoted(name)} AS raw_{i}" for i, name in enumerate(names)),
-        *(f"{text.stripped(quoted(name))} AS clean_{i}" for i, name in enumerate(names)),
-    )
-    pairs = ", ".join(f"named_struct('place', {i}, 'raw', raw_{i}, 'clean', clean_{i})" for i in places)
-    kinds = (
-        cells.selectExpr(f"inline(array({pairs}))")
-        .selectExpr("*", f"{values.cell_kind('clean')} AS clean_kind")
-        .selectExpr("place", f"if(raw = clean, clean_kind, {values.cell_kind('raw')}) AS raw_kind", "clean_kind")
-    )
-    every_column = frame.sparkSession.range(len(names), numPartitions=1).selectExpr("CAST(id AS INT) AS place")
-    return (
-        kinds.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("place")
-        .agg(
-            F.expr(values.column_type("coalesce(bit_or(raw_kind), 0)")).alias("raw_type"),
-            F.expr(values.column_type("coalesce(bit_or(clean_kind), 0)")).alias("clean_type"),
-            *(F.expr(f"count_if(clean_kind = {kind})").alias(name) for name, kind in _COUNTED_KINDS.items()),
-        )
-        .select(F.get(F.lit(names), "place").alias("column_name"), "raw_type", "clean_type", *_COUNTED_KINDS)
-    )
+    cells = frame.select(F.posexplode(F.array(*map(column, names))).alias("place", "cell"), F.lit(1).alias("weight"))
+    # A null of no weight in every column gives an empty table its rows too.
+    seeds = frame.sparkSession.range(len(names), numPartitions=1).selectExpr("CAST(id AS INT) AS place", "0 AS weight")
+    judged = judge_cells(cells.unionByName(seeds, allowMissingColumns=True), ["place"])
+    return judged.select(F.get(F.lit(names), "place").alias("column_name"), "*").drop("place")
 
 
 def _declared_value(cell: str, data_type: DataType, date_format: str) -> str:

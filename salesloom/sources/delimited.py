@@ -6,11 +6,12 @@ That dialect doubles quotes, lets a quoted field span lines and gives backslashe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from salesloom import storage
 from salesloom.errors import SourceError
-from salesloom.functions.names import quoted, require_distinct
+from salesloom.functions.amounts import printed
+from salesloom.functions.names import quoted, require_distinct, rewrite
 from salesloom.sources.headers import column_names
 from salesloom.workspace import estimated_bytes
 
@@ -85,8 +86,12 @@ def write_csv(frame: DataFrame, path: str) -> None:
     storage.require_replaceable(frame.sparkSession, path)
     # A row of one empty field would be an empty line, which readers skip.
     nothing = '""' if len(frame.columns) == 1 else ""
+    by_place = _positional(frame.schema)
+    amounts = {field.name: printed(field.name) for field in by_place if isinstance(field.dataType, DoubleType)}
     (
-        frame.write.mode("overwrite")
+        rewrite(frame.toDF(*by_place.names), amounts)
+        .toDF(*frame.columns)
+        .write.mode("overwrite")
         .options(**_DIALECT, nullValue=nothing, emptyValue=nothing)
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=_ROWS_PER_PART)
         .csv(path)
@@ -95,5 +100,9 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` wrote, by position and under the schema it had."""
-    positional = StructType([StructField(f"c{place}", field.dataType) for place, field in enumerate(schema)])
-    return spark.read.options(**_DIALECT, multiLine=True).schema(positional).csv(path).toDF(*schema.names)
+    return spark.read.options(**_DIALECT, multiLine=True).schema(_positional(schema)).csv(path).toDF(*schema.names)
+
+
+def _positional(schema: StructType) -> StructType:
+    """A pivot's columns may differ only in case, which Spark cannot tell apart by name."""
+    return StructType([StructField(f"c{place}", field.dataType) for place, field in enumerate(schema)])

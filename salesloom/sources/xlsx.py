@@ -35,7 +35,11 @@ _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(5
 _NOT_FORMAT_LETTERS = re.compile(r'"[^"]*"|\[[^]]*]|[\\_*].')
 _ESCAPED = re.compile("_x((?![Dd][89A-Fa-f])[0-9A-Fa-f]{4})_")
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\U0000fffe\U0000ffff]|_(?=x[0-9A-Fa-f]{4})")
-_CELL_REFERENCE = re.compile("([A-Z]{1,3})[0-9]*")
+
+# A part up to this size is parsed whole, which is faster than streaming it.
+_SMALL_PART_BYTES = 4 << 20
+# A sheet up to this size is written without the Zip64 extension, which some spreadsheet programs mistrust.
+_PLAIN_ZIP_BYTES = 256 << 20
 
 Row = tuple[Sequence[str | None], str | None]
 """A row's cell texts and, in a workbook, a letter per cell that gives its kind."""
@@ -44,24 +48,25 @@ Elements = Callable[[str, str], Iterator[ElementTree.Element]]
 """Yields the elements with a given tag from a named part of a workbook."""
 
 
-def _local(name: str) -> str:
-    return name.rpartition("}")[2]
-
-
 def xml_elements(stream: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
     """Stream the elements called `tag`, in any namespace, freeing each after use."""
     for _, element in ElementTree.iterparse(stream):
-        if _local(element.tag) == tag:
+        if element.tag.rpartition("}")[2] == tag:
             yield element
             element.clear()
 
 
 def archive_elements(archive: zipfile.ZipFile) -> Elements:
     """Access to an intact workbook. A part that it lacks has no elements."""
+    sizes = {entry.filename: entry.file_size for entry in archive.infolist()}
 
     def elements(part: str, tag: str) -> Iterator[ElementTree.Element]:
-        if part in archive.NameToInfo:
-            with archive.open(part) as stream:
+        if part not in sizes:
+            return
+        with archive.open(part) as stream:
+            if sizes[part] <= _SMALL_PART_BYTES:
+                yield from ElementTree.parse(stream).iterfind(".//{*}" + tag)
+            else:
                 yield from xml_elements(stream, tag)
 
     return elements
@@ -95,8 +100,8 @@ def _date_styles(elements: Elements, part: str) -> set[str]:
 
 def _string(item: ElementTree.Element) -> str:
     """A string's runs put together, without phonetic hints."""
-    pieces = [piece for child in item for piece in (child if _local(child.tag) == "r" else [child])]
-    text = "".join(piece.text or "" for piece in pieces if _local(piece.tag) == "t")
+    namespace = item.tag[: item.tag.rfind("}") + 1]
+    text = "".join([run.findtext(namespace + "t", "") for run in (item, *item.findall(namespace + "r"))])
     return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
@@ -113,7 +118,7 @@ def _date(serial: str, from_1904: bool, keep_time: bool) -> tuple[str, str]:
 
 def _column_number(reference: str) -> int:
     number = 0
-    for letter in _CELL_REFERENCE.fullmatch(reference)[1]:
+    for letter in reference.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -131,12 +136,11 @@ def first_sheet_cells(elements: Elements, keep_time: bool = False) -> Iterator[t
     date_styles = _date_styles(elements, parts.get("styles", "xl/styles.xml"))
 
     def value(cell: ElementTree.Element) -> tuple[str | None, str] | None:
-        stored_as, content = cell.get("t", "n"), {_local(child.tag): child for child in cell}
-        if "is" in content:
-            return _string(content["is"]), TEXT
-        stored = content["v"].text if "v" in content else None
-        if stored is None:
-            return None
+        namespace, stored_as = cell.tag.removesuffix("c"), cell.get("t", "n")
+        stored = cell.findtext(namespace + "v")
+        if not stored:
+            inline = cell.find(namespace + "is")
+            return None if inline is None else (_string(inline), TEXT)
         if stored_as == "s":
             return strings.get(int(stored)), TEXT
         if stored_as == "b":
@@ -151,8 +155,8 @@ def first_sheet_cells(elements: Elements, keep_time: bool = False) -> Iterator[t
     for row in elements(parts[sheets[0]], "row"):
         row_no, column_no = int(row.get("r", row_no + 1)), 0
         for cell in row:
-            column_no = _column_number(cell.attrib["r"]) if "r" in cell.attrib else column_no + 1
-            if not (0 < row_no <= MAX_DATA_ROWS + 1 and column_no <= MAX_COLUMNS):
+            column_no = _column_number(cell.get("r", "")) or column_no + 1
+            if not (0 < row_no <= MAX_DATA_ROWS + 1 and 0 < column_no <= MAX_COLUMNS):
                 raise ValueError("cell outside the sheet")
             if found := value(cell):
                 yield row_no, column_no, *found
@@ -192,7 +196,8 @@ _FIXED_PARTS = {
         f'<styleSheet xmlns="{_MAIN}"><fonts count="1"><font><sz val="11"/><name val="Calibri"/></font></fonts>'
         '<fills count="1"><fill><patternFill patternType="none"/></fill></fills>'
         '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
-        '<cellXfs count="2"><xf/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>'
+        '<cellXfs count="2"><xf/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs>'
+        '<cellStyles count="1"><cellStyle name="Normal" xfId="0" builtinId="0"/></cellStyles></styleSheet>'
     ),
 }
 
@@ -226,14 +231,20 @@ def write_sheet(target: IO[bytes], header: Sequence[str], rows: Iterable[Row]) -
         content = "".join(written) or _cell_xml(f"A{number}", "", TEXT)
         return f'<row r="{number}">{content}</row>'.encode()
 
-    count = 0
+    start = bytearray(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
+    start += row_xml(1, header, TEXT * len(header))
+    count, numbered = 0, enumerate(rows, start=1)
+    for count, (cells, kinds) in numbered:
+        start += row_xml(count + 1, cells, kinds)
+        if len(start) > _PLAIN_ZIP_BYTES:
+            break
+
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for name, xml in _FIXED_PARTS.items():
             archive.writestr(name, _DECLARATION + xml)
-        with archive.open(_SHEET, "w", force_zip64=True) as sheet:
-            sheet.write(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            sheet.write(row_xml(1, header, TEXT * len(header)))
-            for count, (cells, kinds) in enumerate(rows, start=1):
+        with archive.open(_SHEET, "w", force_zip64=len(start) > _PLAIN_ZIP_BYTES) as sheet:
+            sheet.write(start)
+            for count, (cells, kinds) in numbered:
                 sheet.write(row_xml(count + 1, cells, kinds))
             sheet.write(b"</sheetData></worksheet>")
     return count

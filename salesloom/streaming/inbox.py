@@ -15,7 +15,7 @@ from salesloom.streaming.running import StreamJob
 from salesloom.uploads.cleaning import clean_rows, cleaning_counts
 from salesloom.uploads.merging import link_files
 from salesloom.uploads.opening import IS_READABLE, Uploads
-from salesloom.workspace import run_together
+from salesloom.workspace import run_together, spread
 
 
 class UploadInbox(StreamJob):
@@ -39,7 +39,7 @@ class UploadInbox(StreamJob):
         def store(table: str, rows: DataFrame) -> DataFrame:
             return save(rows, f"{self.folder}/{table}/batch_no={batch_no}").read(self.spark)
 
-        uploads = Uploads.open(arrived)
+        uploads = Uploads.open(spread(arrived))
         tables = {"cleaned_rows": clean_rows(uploads.rows), "quarantine": uploads.rejected}
         cleaned, _ = run_together(self.spark, [partial(store, *table) for table in tables.items()])
         new_files = store("files", cleaning_counts(uploads.files, cleaned))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions import text, values
+from salesloom.operators.inference import judge_cells
 from salesloom.operators.joins import match, stack
 from salesloom.sources.file_sink import write_table_files
 
@@ -15,13 +16,8 @@ _LONGEST_NAME = 60
 
 def column_types(rows: DataFrame) -> DataFrame:
     """`raw_type` and `clean_type` (before and after stripping) for each `file_id` and column `place`."""
-    cells = rows.select("file_id", F.posexplode("cells").alias("place", "cell"))
-    judged = cells.selectExpr("*", f"{text.stripped('cell')} AS bare", f"{values.cell_kind('cell')} AS kind")
-    clean_kind = f"if(cell != bare, {values.cell_kind('bare')}, kind)"
-    return judged.groupBy("file_id", "place").agg(
-        F.expr(values.column_type("bit_or(kind)")).alias("raw_type"),
-        F.expr(values.column_type(f"bit_or({clean_kind})")).alias("clean_type"),
-    )
+    cells = rows.select("file_id", F.posexplode("cells").alias("place", "cell"), F.lit(1).alias("weight"))
+    return judge_cells(cells, ["file_id", "place"])
 
 
 def clean_rows(rows: DataFrame) -> DataFrame:
@@ -34,10 +30,11 @@ def clean_rows(rows: DataFrame) -> DataFrame:
     by_value = column_types(rows).where("raw_type IN ('integer', 'float', 'boolean')")
     typed = by_value.groupBy("file_id").agg(F.expr("map_from_entries(collect_list(struct(place, raw_type))) AS types"))
     normalized = rows.withColumn("cells", F.expr(f"transform(cells, c -> {text.normalized('c')})"))
-    compared = f"""transform(cells, (c, place) -> CASE
-        WHEN c IS NULL OR try_element_at(types, place) IS NULL THEN c
-        WHEN try_element_at(types, place) = 'boolean' THEN CAST({values.as_boolean('c')} AS STRING)
-        ELSE {values.canonical_number('c')} END)"""
+    compared = f"""transform(cells, (c, place) -> CASE try_element_at(types, place)
+        WHEN 'integer' THEN CAST(try_cast(c AS BIGINT) AS STRING)
+        WHEN 'float' THEN {values.canonical_number('c')}
+        WHEN 'boolean' THEN lower(c)
+        ELSE c END)"""
     return (
         match(normalized.where("exists(cells, c -> c IS NOT NULL)"), typed, ["file_id"], "left")
         .groupBy("file_id", F.expr(compared).alias("compared"))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.functions.amounts import printed
 from salesloom.functions.dates import as_day
 from salesloom.functions.values import as_integer, as_number, is_number
 from salesloom.operators.joins import LEFT_SUFFIX, match, stack
@@ -111,11 +112,12 @@ class SetReports:
             return "array(" + ", ".join(f"'{name}'" for name in (*keys, *STATS)) + ") AS header"
 
         def cells(*keys: str) -> str:
-            return "array(" + ", ".join(f"CAST({name} AS STRING)" for name in (*keys, *STATS)) + ") AS cells"
+            texts = [printed(name) if name in ("sum", "max") else f"CAST({name} AS STRING)" for name in (*keys, *STATS)]
+            return f"array({', '.join(texts)}) AS cells"
 
         totals = self.reported.join(self.sellers.where("row_key IS NULL"), "set_id", "left")
         grid_header = f"array_prepend(coalesce(labels, array('{ALL}')), 'SellerName') AS header"
-        grid_cells = f"array_prepend(CAST(sums AS ARRAY<STRING>), coalesce(row_key, '{ALL}')) AS cells"
+        grid_cells = f"array_prepend(transform(sums, s -> {printed('s')}), coalesce(row_key, '{ALL}')) AS cells"
         rising, falling = "round(sum, 2) AS amount", "-round(sum, 2) AS amount"
         rows = stack(
             [

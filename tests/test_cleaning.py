@@ -116,6 +116,9 @@ def test_a_declared_schema_is_enforced(spark):
         (["1/5/2026", "2/3/2026"], [(2026, 1, 5), (2026, 2, 3)]),
         (["1/5/2026", "25/3/2026"], [(2026, 5, 1), (2026, 3, 25)]),
         (["31.12.2025"], [(2025, 12, 31)]),
+        (["2026-01-31T23:30:00-03:00", "2026-02-01T00:10:00Z"], [(2026, 1, 31, 23, 30), (2026, 2, 1, 0, 10)]),
+        (["May 5, 2026", "June 12, 2026"], [(2026, 5, 5), (2026, 6, 12)]),
+        (["13/2/26"], [(2026, 2, 13)]),
     ],
 )
 def test_the_date_format_is_detected(spark, cells, expected):

@@ -2,6 +2,7 @@
 
 import datetime
 import itertools
+import zipfile
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from salesloom import Source, clean_file
 from salesloom.errors import SourceError
 from salesloom.plans import reporting, upload_runs
-from salesloom.sources import delimited
+from salesloom.sources import delimited, xlsx
 from salesloom.sources.decoding import decode_file
 from salesloom.sources.delimited import read_csv
 from salesloom.sources.file_sink import TableFile, put_file, read_manifest
@@ -38,6 +39,22 @@ def test_awkward_text_survives_a_round_trip(spark, tmp_path, file_format):
         assert_same_rows(read_csv(spark, saved.path), [(a or None, b or None) for a, b in table])
 
 
+def test_large_amounts_are_exported_in_plain_digits(spark, tmp_path):
+    amounts = [12345678.5, -2e7, 10000000.123456789, 123456789012345.67, 0.25]
+    saved = save(spark.createDataFrame(zip(amounts), "amount double"), f"{tmp_path}/a.csv", "csv")
+    assert exported_records(saved.path)[1:] == [[repr(amount)] for amount in amounts]
+
+
+@pytest.mark.parametrize("plain_up_to, version", [(1 << 20, 20), (1000, 45)], ids=["plain", "zip64"])
+def test_only_large_sheets_use_zip64(tmp_path, monkeypatch, plain_up_to, version):
+    monkeypatch.setattr(xlsx, "_PLAIN_ZIP_BYTES", plain_up_to)
+    table = [[str(number)] for number in range(100)]
+    assert put_file(tmp_path.as_uri(), TableFile("a.xlsx", ["n"], [(row, "n") for row in table])) == 100
+    assert File(0, 0, 0, "a.xlsx", None, (tmp_path / "a.xlsx").read_bytes()).rows == table
+    with zipfile.ZipFile(tmp_path / "a.xlsx") as archive:
+        assert max(entry.extract_version for entry in archive.infolist()) == version
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_the_csv_dialect(spark, tmp_path, multiline):
     content = BOM + ' a ,a,,b\r\n27","say ""hi"", ok",\\,\r\n\r\n \t\r\n1\r\n"x,y,z,w,v"\r\n,,,\r\n'
@@ -101,7 +118,8 @@ def test_an_export_replaces_an_earlier_one_and_nothing_else(spark, tmp_path, fil
     assert Path(precious).read_text() == "keep me"
 
 
-def test_workbook_cells_of_every_kind():
+@pytest.mark.parametrize("padding", [0, 5 << 20], ids=["parsed whole", "streamed"])
+def test_workbook_cells_of_every_kind(padding):
     strings = '<si><r><t xml:space="preserve">rich </t></r><r><t>text_x000D_</t></r><rPh><t>hint</t></rPh></si>'
     cells = [
         ('<c t="s"><v>0</v></c>', "rich text\r"),
@@ -114,7 +132,8 @@ def test_workbook_cells_of_every_kind():
         ('<c s="1"/>', None),
         ('<c t="e"><v>#N/A</v></c>', "#N/A"),
     ]
-    decoded = decode_file("a.XLSX", raw_workbook(f'<row r="3">{"".join(xml for xml, _ in cells)}</row>', strings))
+    sheet = f'<row r="3">{"".join(xml for xml, _ in cells)}</row>'
+    decoded = decode_file("a.XLSX", raw_workbook(sheet + " " * padding, strings + " " * padding))
     assert (decoded.columns[:2], decoded.row_count) == (["Unnamed: 0", "Unnamed: 1"], 2)
     assert list(decoded.rows) == [([None] * 9, " " * 9), ([cell for _, cell in cells], "ttbddnt t")]
 
