@@ -48,6 +48,11 @@ Elements = Callable[[str, str], Iterator[ElementTree.Element]]
 """Yields the elements with a given tag from a named part of a workbook."""
 
 
+def _namespace(element: ElementTree.Element) -> str:
+    """The prefix of the element's tag. Workbooks come in two dialects that differ in it."""
+    return element.tag[: element.tag.rfind("}") + 1]
+
+
 def xml_elements(stream: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
     """Stream the elements called `tag`, in any namespace, freeing each after use."""
     for _, element in ElementTree.iterparse(stream):
@@ -65,7 +70,8 @@ def archive_elements(archive: zipfile.ZipFile) -> Elements:
             return
         with archive.open(part) as stream:
             if sizes[part] <= _SMALL_PART_BYTES:
-                yield from ElementTree.parse(stream).iterfind(".//{*}" + tag)
+                root = ElementTree.fromstring(stream.read())
+                yield from root.iter(_namespace(root) + tag)
             else:
                 yield from xml_elements(stream, tag)
 
@@ -100,7 +106,7 @@ def _date_styles(elements: Elements, part: str) -> set[str]:
 
 def _string(item: ElementTree.Element) -> str:
     """A string's runs put together, without phonetic hints."""
-    namespace = item.tag[: item.tag.rfind("}") + 1]
+    namespace = _namespace(item)
     text = "".join([run.findtext(namespace + "t", "") for run in (item, *item.findall(namespace + "r"))])
     return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
@@ -136,7 +142,7 @@ def first_sheet_cells(elements: Elements, keep_time: bool = False) -> Iterator[t
     date_styles = _date_styles(elements, parts.get("styles", "xl/styles.xml"))
 
     def value(cell: ElementTree.Element) -> tuple[str | None, str] | None:
-        namespace, stored_as = cell.tag.removesuffix("c"), cell.get("t", "n")
+        namespace, stored_as = _namespace(cell), cell.get("t", "n")
         stored = cell.findtext(namespace + "v")
         if not stored:
             inline = cell.find(namespace + "is")

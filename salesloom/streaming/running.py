@@ -79,6 +79,8 @@ def replay(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3)
         storage.require_replaceable(spark, inbox)
         sliced = table.withColumn("delivery", _slice_number(table, arrival, deliveries))
         sliced.write.mode("overwrite").partitionBy("delivery").parquet(inbox)
+    # An empty table still makes one batch, so that the job's outputs exist.
+    table.limit(0).write.mode("ignore").parquet(f"{inbox}/delivery=0")
     for count in range(1, deliveries + 1):
         delivered = ",".join(map(str, range(count)))
         job.start(spark.readStream.schema(table.schema).parquet(f"{inbox}/delivery={{{delivered}}}")).awaitTermination()
