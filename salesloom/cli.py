@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from salesloom.errors import SalesloomError
 from salesloom.operators.joins import shared_columns
@@ -56,15 +58,23 @@ def _columns(args: argparse.Namespace) -> None:
             print("  possible keys: " + (", ".join(shared_columns(tables[place - 1], table)) or "none"))
 
 
-def _jobs(_: argparse.Namespace) -> None:
+def _job_named(name: str) -> Callable[..., DataFrame]:
+    job = all_jobs().get(name)
+    if job is None:
+        raise SalesloomError(f"there is no job named {name!r}; the command `jobs` lists them")
+    return job
+
+
+def _jobs(args: argparse.Namespace) -> None:
+    if args.job:
+        print(inspect.getdoc(_job_named(args.job)))
+        return
     for name, job in sorted(all_jobs().items()):
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
 
 
 def _run(args: argparse.Namespace) -> None:
-    job = all_jobs().get(args.job)
-    if job is None:
-        raise SalesloomError(f"there is no job named {args.job!r}; the command `jobs` lists them")
+    job = _job_named(args.job)
     options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
     print(save(job(build_session(args.master), args.data_dir, **options), f"{args.out}/{args.job}.parquet").path)
 
@@ -103,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("clean", _clean, "save a cleaned copy of each source", reading, writing)
     command("columns", _columns, "show each source's columns and possible merge keys", reading)
-    command("jobs", _jobs, "list the ready-made jobs")
+    command("jobs", _jobs, "list the ready-made jobs, or describe one").add_argument("job", nargs="?")
     run = command("run", _run, "run a ready-made job and save its result as Parquet", writing)
     run.add_argument("job")
     run.add_argument("data_dir", help="the folder that holds the tables")

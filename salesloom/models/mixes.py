@@ -37,7 +37,8 @@ def cluster_mixes(mixes: DataFrame, segments: int) -> tuple[DataFrame, Centres]:
         filled = _fill_empty_segments(mixes, centres, segments)
         if moved <= _SETTLED_SHARE and len(filled) == len(centres):
             break
-        earlier, assignment = assignment, _nearest(filled)["segment"]
+        earlier = assignment
+        assignment = _nearest(filled)["segment"]
         centres, moved = _means(mixes, assignment, earlier, segments)
 
     own = F.try_element_at(_literal(centres, "map<string, map<string, double>>"), F.col("segment").cast("string"))

@@ -49,7 +49,8 @@ def forecast_counts(counts: DataFrame, held_out: int, ahead: int) -> DataFrame:
 
 def _with_trend(months: DataFrame) -> DataFrame:
     """Add `exposure`: the month's days, scaled by linear growth measured from year to year."""
-    series, known = Window.partitionBy("series"), F.col("known")
+    series = Window.partitionBy("series")
+    known = F.col("known")
     gain = (known - F.lag(known, 12).over(series.orderBy("month_no"))) / 12
     months = stage(months.withColumns({"gain": gain, "base": F.when(gain.isNotNull(), F.avg(known).over(series))}))
     common = months.agg(F.coalesce(F.try_divide(F.sum("gain"), F.sum("base")), F.lit(0.0))).scalar()
@@ -62,7 +63,8 @@ def _with_trend(months: DataFrame) -> DataFrame:
 
 def _with_season(months: DataFrame) -> DataFrame:
     """Add `forecast`: the exposure times the calendar month's rate, drawn toward the yearly wave."""
-    series, same_month = Window.partitionBy("series"), Window.partitionBy("series", "month")
+    series = Window.partitionBy("series")
+    same_month = Window.partitionBy("series", "month")
     learned = F.col("known").isNotNull()
     months = months.repartition("series").withColumns(
         {

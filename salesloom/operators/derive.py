@@ -42,7 +42,8 @@ def date_value(frame: DataFrame, name: str, date_format: str | None) -> str:
     scan of the column, and a time of day may follow the date.
     """
     require_columns(frame.columns, [name])
-    data_type, cell = frame.schema[name].dataType, quoted(name)
+    data_type = frame.schema[name].dataType
+    cell = quoted(name)
     if isinstance(data_type, DatetimeType):
         return cell
     if not isinstance(data_type, StringType):

@@ -48,7 +48,8 @@ def audit_chain(chain: MergeChain, lookup_names: Sequence[str]) -> DataFrame:
         held = [column(key) for key in dict.fromkeys(keys) if key in frame.columns]
         return frame.groupBy(*held).agg(F.expr(rows).alias(name))
 
-    left, audits = stage(counted(chain.facts, chain.keys, "count(*)", "_rows")), []
+    left = stage(counted(chain.facts, chain.keys, "count(*)", "_rows"))
+    audits = []
     for step, (lookup, key, name) in enumerate(zip(chain.tables[1:], chain.keys, lookup_names), start=1):
         right = counted(lookup, chain.keys[step - 1 :], "count(*)", "_matches")
         sides = [left.select(column(key).alias("key"), "_rows"), right.select(column(key).alias("key"), "_matches")]

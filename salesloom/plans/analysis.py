@@ -70,7 +70,10 @@ def _by_revenue(totals: DataFrame, groups: Sequence[str], *ties: str) -> Ordered
 
 
 def seller_ranking_in_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller's rank and share of revenue in their region and year, and their rank the year before."""
+    """Every seller's rank and share of revenue in their region and year, and their rank the year before.
+
+    Equal revenues share a rank. A region whose revenue is not positive has no shares.
+    """
     group = ["region_name", "year"]
     sellers = _by_revenue(Inputs(spark, data_dir).merged("sellers").totals([*group, "seller_id"], [REVENUE]), group)
     regions = sellers.rows.groupBy(*group).agg(F.expr(cents("sum(revenue)")).alias("region_revenue"))
@@ -102,7 +105,10 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per order with its date, size and value."""
+    """One row per order with its date, size and value.
+
+    Returns count negatively. `incomplete_lines` lack a price or a quantity and so add no revenue.
+    """
     measures = [
         Measure("order_date", "min(day)"),
         LINE_COUNT,
@@ -121,7 +127,8 @@ def rolling_seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     daily = Inputs(spark, data_dir).merged("products").totals(["seller_id", "day"], [REVENUE])
     by_day = Window.partitionBy("seller_id").orderBy("day_no")
-    week, four_weeks = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-27, 0)
+    week = by_day.rangeBetween(-6, 0)
+    four_weeks = by_day.rangeBetween(-27, 0)
     return (
         daily.withColumn("day_no", F.unix_date("day"))
         .withColumns(
@@ -141,7 +148,10 @@ def rolling_seller_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dormant_products(spark: SparkSession, data_dir: str, idle_days: int = 90) -> DataFrame:
-    """Listed products that never sold, or not within `idle_days` of the latest sale of any product."""
+    """Listed products that never sold, or not within `idle_days` of the latest sale of any product.
+
+    A merge that starts from the sales cannot show them. Only lines with a readable date count as sales.
+    """
     inputs = Inputs(spark, data_dir)
     measures = [Measure("last_sale_date", "max(day)"), row_count("line_count", "day IS NOT NULL")]
     sold = stage(summarize(inputs.lines(), ["product_id"], measures))
@@ -156,7 +166,10 @@ def dormant_products(spark: SparkSession, data_dir: str, idle_days: int = 90) ->
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
-    """Pairs of products that share at least `min_orders` orders, and their lift over chance."""
+    """Pairs of products that share at least `min_orders` orders, and their lift over chance.
+
+    A lift of 1 means that the two meet as often as unrelated products would. Orders of any size count.
+    """
     lines = Inputs(spark, data_dir).tidy("order_lines").selectExpr("order_id AS basket", "product_id AS item")
     held = stage(complete_rows(lines, lines.columns).distinct())
     orders_of = held.groupBy("item").count()

@@ -17,7 +17,10 @@ def _replay_feed(job: StreamJob, inputs: Inputs) -> DataFrame:
 
 
 def stream_clean_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each sale of the live feed exactly once."""
+    """Each sale of the live feed exactly once.
+
+    A sale is known by its values, so one that is sent again under a new event id is a copy too.
+    """
     return _replay_feed(CleanFeed(spark, output_folder(spark, out_dir)), Inputs(spark, data_dir))
 
 

@@ -42,7 +42,10 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles and the 99th percentile of unit price by category and year, from mergeable summaries."""
+    """Quartiles and the 99th percentile of unit price by category and year, from mergeable summaries.
+
+    They are steadier than the reports' maximum, which one mistyped price decides.
+    """
     sales = complete_rows(Inputs(spark, data_dir).merged("products").rows(), ["category", "year", "price"])
     summaries = sales.groupBy("category", "year").agg(
         F.count("*").alias("price_count"),
@@ -70,7 +73,10 @@ def hot_merge_keys(spark: SparkSession, data_dir: str, percent: float = 1) -> Da
 
 
 def estimate_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many values the text columns of different tables share, to suggest keys by content."""
+    """About how many values the text columns of different tables share, to suggest keys by content.
+
+    Two columns that share most of their values can be joined, whatever they are called.
+    """
     inputs = Inputs(spark, data_dir)
     return estimate_overlaps({name: inputs.tidy(name) for name in [*SALES_TABLES, "shop_exports"]})
 

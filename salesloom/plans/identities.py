@@ -79,7 +79,8 @@ def match_seller_names(spark: SparkSession, data_dir: str, max_distance: int = 2
             lambda: stage(listed.withColumn("target", folded("seller_name"))),
         ],
     )
-    probes, targets = typed.select("probe").distinct(), listed.select("target").distinct()
+    probes = typed.select("probe").distinct()
+    targets = listed.select("target").distinct()
     is_twin = F.col("probe") == F.col("target")
     exact = probes.join(targets, is_twin).withColumn("distance", F.lit(0))
     near = near_matches(probes.join(targets, is_twin, "left_anti"), targets, max_distance)

@@ -60,7 +60,8 @@ def load_shop_export(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Cells that do not fit become null and are named in `bad_columns`. Their rows are copied, still
     as text, to `rejects`.
     """
-    folder, schema = output_folder(spark, out_dir), StructType.fromDDL(SHOP_SCHEMA)
+    folder = output_folder(spark, out_dir)
+    schema = StructType.fromDDL(SHOP_SCHEMA)
     texts = clean(spark.read.parquet(table_path(data_dir, "shop_exports")))
     flagged = stage(flag_bad_cells(texts, schema, MONTH_FIRST))
     typed = apply_schema(flagged, schema, MONTH_FIRST).select(*schema.names, BAD_COLUMNS)

@@ -33,7 +33,8 @@ def apply_order_corrections(spark: SparkSession, data_dir: str, out_dir: str | N
     The latest correction of an order and product replaces or deletes all lines of that pair. Only
     the corrections are written, never the untouched lines. Those without an id go to `rejects`.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, out_dir)
     sales = KeyedTable(spark, f"{folder}/sales", f"{SCHEMAS['order_lines']}, correction_id bigint", LINE_KEY)
     corrections = inputs.tidy("order_corrections")
 
@@ -53,7 +54,8 @@ def upsert_product_catalog(spark: SparkSession, data_dir: str, out_dir: str | No
     Updates without an id go to `rejects`, and `merge_counts` says how many ids were added, replaced
     and deleted.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, out_dir)
     catalog = KeyedTable(spark, f"{folder}/catalog", f"{SCHEMAS['products']}, update_id bigint", ["product_id"])
     if catalog.next_version() == 0:
         catalog.replace(0, inputs.clean("products").withColumn("update_id", F.lit(None).cast("bigint")))
@@ -78,7 +80,11 @@ def upsert_product_catalog(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def product_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The change log as dated versions of each product, saved as `product_history`."""
+    """The change log as dated versions of each product, saved as `product_history`.
+
+    A version lasts from `valid_from` until `valid_to`, which is null while it is current. Edits that
+    change nothing start no version.
+    """
     updates = complete_rows(Inputs(spark, data_dir).tidy("product_updates"), ["product_id"])
     history = dated_versions(updates, "product_id", *UPDATE_ORDER, CATALOG_VALUES)
     return save(history, f"{output_folder(spark, out_dir)}/product_history").read(spark)
@@ -90,7 +96,8 @@ def report_as_of_sale_date(spark: SparkSession, data_dir: str) -> DataFrame:
     A sale from before its product's first update takes the catalog's category. Sales and updates are
     both reduced to a row per product and day, so even the busiest product's timeline is short.
     """
-    inputs, product_day = Inputs(spark, data_dir), ["product_id", "day"]
+    inputs = Inputs(spark, data_dir)
+    product_day = ["product_id", "day"]
     daily = summarize(complete_rows(inputs.lines(), product_day), product_day, PRICE_STATS)
     # An update takes effect with the first day that starts at or after it.
     updates = complete_rows(inputs.tidy("product_updates"), ["product_id"]).selectExpr(
@@ -153,7 +160,8 @@ def monthly_sales_store(spark: SparkSession, data_dir: str, out_dir: str | None
     days = complete_rows(with_calendar(tidy(inputs.raw("order_lines").select("sale_date").distinct())), ["day"])
     latest = [row.period for row in days.select("period").distinct().orderBy(F.desc("period")).take(2)]
 
-    lines, lookups = normalize(inputs.raw("order_lines")), inputs.clean_once(*LOOKUP_KEYS)
+    lines = normalize(inputs.raw("order_lines"))
+    lookups = inputs.clean_once(*LOOKUP_KEYS)
 
     def load(load_no: int, wanted: Column) -> None:
         # Copies of a line share its period, so only the wanted periods go through the shuffles.

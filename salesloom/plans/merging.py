@@ -19,7 +19,11 @@ from salesloom.workspace import output_folder, run_together, stage
 
 
 def merge_sales_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide table behind every report: cleaned sales left-joined to products, sellers and regions."""
+    """The wide table behind every report: cleaned sales left-joined to products, sellers and regions.
+
+    Each key is the one column that two neighbours share. Every sale appears at least once, and once for
+    each lookup row that it matches.
+    """
     inputs = Inputs(spark, data_dir)
     return inputs.merged(facts=inputs.clean("order_lines")).rows()
 
@@ -50,7 +54,8 @@ def merge_without_fan_out(spark: SparkSession, data_dir: str, out_dir: str | Non
     Each lookup keeps its most complete row per key, and null keys match nothing. The lookup rows
     that were passed over are saved under `passed_over`.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, out_dir)
 
     def unique(name: str, key: str) -> DataFrame:
         lookup = inputs.clean(name)
@@ -68,7 +73,8 @@ def consolidate_sales_channels(spark: SparkSession, data_dir: str, out_dir: str
     A shop or feed line whose order and product are in the order book is an overlap: it is counted
     as such and adds to no other figure. All lines are saved under one schema as `channel_lines`.
     """
-    inputs, pair = Inputs(spark, data_dir), ["order_id", "product_id"]
+    inputs = Inputs(spark, data_dir)
+    pair = ["order_id", "product_id"]
 
     def channel(name: str, lines: DataFrame) -> DataFrame:
         return lines.selectExpr(f"'{name}' AS channel", *pair, "quantity", "price", "day AS sale_date")

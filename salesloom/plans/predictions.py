@@ -35,7 +35,8 @@ def predict_product_category(spark: SparkSession, data_dir: str, out_dir: str |
     Saves `category_model`, with which `token_votes.predict` labels new products, and
     `category_accuracy`, the share of labelled rows that were predicted right.
     """
-    folder, shown = output_folder(spark, out_dir), ["product_id", "product_name", "category"]
+    folder = output_folder(spark, out_dir)
+    shown = ["product_id", "product_name", "category"]
     named = complete_rows(Inputs(spark, data_dir).tidy("products"), ["product_id", "product_name"])
     products = stage(named.select(*shown).distinct().withColumn("example", F.monotonically_increasing_id()))
     evidence = stage(name_evidence(products.withColumnRenamed("category", "label"), "product_name"))
@@ -53,7 +54,8 @@ def guess_column_roles(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Saves `role_model`, with which `token_votes.predict` labels the `column_evidence` of new files.
     """
-    uploads, example = Uploads.open(Inputs(spark, data_dir).uploads()), ["file_id", "place"]
+    uploads = Uploads.open(Inputs(spark, data_dir).uploads())
+    example = ["file_id", "place"]
     roles = " ".join(f"WHEN '{header}' THEN '{role}'" for header, role in HEADER_ROLES.items())
     columns = uploads.readable.selectExpr("set_id", "file_id", "posexplode(columns) AS (place, column_name)")
     columns = columns.withColumn("label", F.expr(f"CASE column_name {roles} ELSE '{OTHER_ROLE}' END"))
@@ -75,7 +77,8 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     typical price of the product in any year, then of its category, then of all products. Medians
     come from bounded summaries, so the best seller's prices are never held in one place.
     """
-    inputs, usable = Inputs(spark, data_dir), "price > 0 AND price < double('inf')"
+    inputs = Inputs(spark, data_dir)
+    usable = "price > 0 AND price < double('inf')"
     middles = f"percentile_approx(if({usable}, price, NULL), array(0.4999, 0.5001), 1000)"
     measures = [
         row_count("missing_lines", "price IS NULL"),
@@ -98,7 +101,10 @@ def estimate_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_category_sales(spark: SparkSession, data_dir: str, held_out: int = 3, ahead: int = 3) -> DataFrame:
-    """Each category's monthly number of sales, forecast for the latest months as a test and for those to come."""
+    """Each category's monthly number of sales, forecast for the latest months as a test and for those to come.
+
+    The last `held_out` months are not learned from, so their `actual` shows how good the forecast is.
+    """
     sold = Inputs(spark, data_dir).merged("products").totals(["category", "year", "month"], [row_count("events")])
     counts = stage(sold.selectExpr("category AS series", "year * 12 + month - 1 AS month_no", "events"))
     return forecast_counts(counts, held_out, ahead).selectExpr(

@@ -42,14 +42,21 @@ LOSS_CAUSES = {
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each source, how many cells cleaning changes and how many rows it drops."""
+    """For each source, how many cells cleaning changes and how many rows it drops.
+
+    `rows_read` is the sum of `blank_rows`, `repeated_rows` and `rows_kept`. A jump in any of them
+    between deliveries points to a change in the exporting system.
+    """
     inputs = Inputs(spark, data_dir)
     names = [*SALES_TABLES, "shop_exports"]
     return stack(audit_cleaning(inputs.raw(name)).select(F.lit(name).alias("table_name"), "*") for name in names)
 
 
 def profile_source_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and the commonest value of every column of the cleaned sales tables."""
+    """Nulls, distinct values and the commonest value of every column of the cleaned sales tables.
+
+    A column that `is_unique` is safe as a lookup's key; `top_count` shows how hot a key would be.
+    """
     inputs = Inputs(spark, data_dir)
     return profile_columns({name: inputs.clean(name) for name in SALES_TABLES})
 
@@ -59,7 +66,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Each quarantined line lists every check that it fails.
     """
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = output_folder(spark, out_dir)
     lines = inputs.clean("order_lines")
     listed = inputs.tidy("products").select("product_id").distinct().withColumn("listed", F.lit(True))
     failed = ", ".join(f"if({condition}, '{reason}', NULL)" for reason, condition in LINE_CHECKS.items())
@@ -71,12 +79,19 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def audit_merge_steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each join of the sales chain, the rows that had no key, found no match or were multiplied."""
+    """For each join of the sales chain, the rows that had no key, found no match or were multiplied.
+
+    Multiplied rows inflate the reports and unmatched ones drop out of them, both without any error.
+    `unused_lookup_rows` counts the lookup rows that nothing refers to.
+    """
     return audit_chain(Inputs(spark, data_dir).merged(), list(LOOKUP_KEYS))
 
 
 def conflicting_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lookup keys that still repeat after cleaning, where their rows disagree, and how many rows use them."""
+    """Lookup keys that still repeat after cleaning, where their rows disagree, and how many rows use them.
+
+    Each such key multiplies the rows that refer to it, so `referring_rows` says which to fix first.
+    """
     inputs = Inputs(spark, data_dir)
     tables = {name: inputs.clean(name) for name in SALES_TABLES}
 
@@ -90,7 +105,10 @@ def conflicting_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_missing_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales that lack a category or a seller, and so drop out of the seller reports, by cause and product."""
+    """The sales that lack a category or a seller, and so drop out of the seller reports, by cause and product.
+
+    The causes are those of `LOSS_CAUSES`, and `lost_sum` is the sum of the unit prices that go missing.
+    """
     inputs = Inputs(spark, data_dir)
     products = inputs.clean("products").selectExpr(
         "product_id", "seller_id", "true AS in_catalog", "category IS NOT NULL AS has_category"
@@ -134,15 +152,21 @@ def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_shop_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units and revenue per product, side by side, for the orders that both the book and the shop hold."""
-    inputs, pair = Inputs(spark, data_dir), ["order_id", "product_id"]
+    """Units and revenue per product, side by side, for the orders that both the book and the shop hold.
+
+    `status` names the first difference: `only_book`, `only_shop`, `units_differ` or `revenue_differs`;
+    otherwise it is `same`.
+    """
+    inputs = Inputs(spark, data_dir)
+    pair = ["order_id", "product_id"]
     shop = stage(complete_rows(inputs.shop_lines(), pair).select(*pair, "quantity", "price"))
     shared = match(inputs.clean("order_lines"), shop.select("order_id").distinct(), ["order_id"], "left_semi")
     book = stage(complete_rows(shared, pair))
     shop = match(shop, book.select("order_id").distinct(), ["order_id"], "left_semi")
 
     def side(name: str, lines: DataFrame) -> DataFrame:
-        units, revenue = f"coalesce(quantity, 0) AS {name}_units", f"coalesce(price * quantity, 0) AS {name}_revenue"
+        units = f"coalesce(quantity, 0) AS {name}_units"
+        revenue = f"coalesce(price * quantity, 0) AS {name}_revenue"
         return lines.selectExpr(*pair, units, revenue)
 
     compared = (
@@ -170,5 +194,6 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: float = 5, min_li
     lines = stage(complete_rows(Inputs(spark, data_dir).clean("order_lines"), ["product_id", "price"]))
     medians = exact_medians(lines.where("price > 0"), ["product_id"], "price").where(F.col("value_count") >= min_lines)
     usual = medians.selectExpr("product_id", "median AS median_price", "value_count AS priced_lines")
-    price, median = F.col("price"), F.col("median_price")
+    price = F.col("price")
+    median = F.col("median_price")
     return match(lines, usual, ["product_id"]).where((price > median * factor) | (price < median / factor))

@@ -47,7 +47,11 @@ def monthly_report(
 def sellers_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, output_format: str = CSV
 ) -> DataFrame:
-    """Summed unit prices, seller by category, with totals. Exported wide, and returned cell by cell."""
+    """Summed unit prices, seller by category, with totals. Exported wide, and returned cell by cell.
+
+    `row_no` and `col_no` give each cell's place in `Sellers_Report`, with `All` last on both axes. An
+    empty cell is 0, but a seller without any price has no total.
+    """
     cells = pin(Inputs(spark, data_dir).merged().totals(["seller_name", "category"], PRICE_STATS))
     pivot = Pivot.of(cells, "seller_name", "category")
     pivot = replace(pivot, wide=number_rows(pivot.wide))
@@ -84,7 +88,10 @@ def folded_sellers_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summed unit prices with a row per region, a column per calendar month, and totals."""
+    """Summed unit prices with a row per region, a column per calendar month, and totals.
+
+    Years are pooled. `is_total` marks the row over all regions, so a region may itself be called `All`.
+    """
     months = range(1, 13)
     cells = Inputs(spark, data_dir).merged("sellers").parts(["region_name", "month"], PRICE_STATS)
     return spread_cells(cells, "region_name", "month", [str(month) for month in months]).selectExpr(
@@ -117,7 +124,11 @@ def region_seller_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_region_workbooks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows: int = MAX_DATA_ROWS
 ) -> DataFrame:
-    """Give each region its own workbooks of sales by seller and product, and sum up what they hold."""
+    """Give each region its own workbooks of sales by seller and product, and sum up what they hold.
+
+    They go to a subfolder per region under `region_workbooks`, beside a manifest. A region gets as many
+    workbooks as it takes to keep every sheet within `max_rows`.
+    """
     folder = f"{output_folder(spark, out_dir)}/region_workbooks"
     sales = Inputs(spark, data_dir).merged("sellers").totals(["region_name", "seller_name", "product_id"], PRICE_STATS)
     write_workbooks(sales, folder, split_by="region_name", max_rows=max_rows)

@@ -17,7 +17,7 @@ from salesloom.functions.names import quoted, require_distinct, require_numeric,
 from salesloom.functions.values import as_number
 from salesloom.operators import reports
 from salesloom.operators.derive import MONTH, TOTAL, YEAR, date_value, with_month_year, with_total
-from salesloom.operators.filters import keep_rows
+from salesloom.operators.filters import complete_rows, keep_rows
 from salesloom.operators.joins import MergeChain
 from salesloom.operators.measures import STATS, row_count, stats
 from salesloom.operators.pivot import pivot_labels
@@ -60,7 +60,7 @@ class ReportJob:
     makes them show revenue, and `by_year` keeps the years apart.
 
     A price or date that cannot be read counts as null, and its row is copied to `rejects` under
-    `out_dir`. With `strict` the job fails instead. Amounts must be numeric columns unless
+    `out_dir`. With `strict` the job fails instead. Amounts must be numeric or empty columns unless
     `text_amounts` allows text.
     """
 
@@ -85,7 +85,8 @@ class ReportJob:
         """
         sources = [Source.of(source) for source in self.sources]
         self._check(spark, sources, only)
-        arguments, paths = repr(replace(self, sources=sources)), [source.path for source in sources]
+        arguments = repr(replace(self, sources=sources))
+        paths = [source.path for source in sources]
         outputs = Outputs(spark, self.out_dir, run_fingerprint(spark, arguments, paths) if resume else None)
 
         cleaned, tables = self._clean(outputs, sources)
@@ -125,7 +126,8 @@ class ReportJob:
         loads = [partial(source.load_clean, spark) for source in sources]
         if not self.save_cleaned:
             return {}, run_together(spark, loads)
-        names, formats = _copy_names(sources), [format_of(source.path) for source in sources]
+        names = _copy_names(sources)
+        formats = [format_of(source.path) for source in sources]
         copies = run_together(spark, [partial(outputs.write, *output) for output in zip(names, formats, loads)])
         return dict(zip(names, copies)), [copy.read(spark) for copy in copies]
 
@@ -142,15 +144,19 @@ class ReportJob:
 
     def _derive(self, chain: MergeChain) -> tuple[MergeChain, DataFrame]:
         """The chain with amounts and dates read and `Total`, `Month` and `Year` added, and its unreadable rows."""
-        roles, measured = self.columns, self._measured_columns()
+        roles = self.columns
+        measured = self._measured_columns()
         amounts = {roles.price, roles.quantity, roles.total}
         if any({*amounts, roles.date, TOTAL, MONTH, YEAR}.intersection(lookup.columns) for lookup in chain.lookups):
             # An amount or date comes from a lookup, so the sales cannot be aggregated before the joins.
             chain = MergeChain((chain.rows(),))
 
         facts = chain.facts
-        texts = [name for name in text_columns(facts) if name in amounts] if self.text_amounts else []
-        parsed = {name: as_number(quoted(name)) for name in texts}
+        parsed = {
+            name: as_number(quoted(name))
+            for name in text_columns(facts)
+            if name in amounts and (self.text_amounts or complete_rows(facts, [name]).isEmpty())
+        }
         if roles.date:
             parsed[roles.date] = date_value(facts, roles.date, self.date_format)
         checked = {quoted(name): value for name, value in parsed.items() if name in (*measured, roles.date)}

@@ -59,7 +59,8 @@ def csv_records(lines: Iterable[str]) -> Iterator[list[str]]:
             yield last_line
         last_line = None
 
-    reader, start = csv.reader(remembered()), 0
+    reader = csv.reader(remembered())
+    start = 0
     for fields in reader:
         if last_line is None:
             raise OpenQuote(start)
@@ -107,7 +108,8 @@ def sheet_table(cells: Iterable[tuple[int, int, str | None, str]]) -> Decoded:
         grid[row_no][column_no] = text, kind
     if not grid:
         return Decoded(BAD_WORKBOOK)
-    height, width = max(grid), max(map(max, grid.values()))
+    height = max(grid)
+    width = max(map(max, grid.values()))
 
     def row(number: int) -> tuple[Cells, str]:
         found = grid.get(number, {})

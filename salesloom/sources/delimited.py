@@ -13,10 +13,7 @@ from salesloom.errors import SourceError
 from salesloom.functions.amounts import printed
 from salesloom.functions.names import quoted, require_distinct, rewrite
 from salesloom.sources.headers import column_names
-from salesloom.workspace import estimated_bytes
 
-# A file of this size is worth splitting over several tasks.
-LARGE_FILE_BYTES = 128 << 20
 # An export may have line breaks in its fields and is then read one part per task, so parts are kept small.
 _ROWS_PER_PART = 1_000_000
 
@@ -35,10 +32,10 @@ def read_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> D
     Empty fields and those missing from a short row are null. A row with too many fields fails the
     job, and so does a file whose header differs from the others'.
 
-    Spark can split a file over many tasks only if no field spans lines. `multiline` says whether
-    any does; left out, that is found out when there are large files.
+    Spark can split a file over many tasks, and accept mixed line ends, only if no field spans lines.
+    `multiline` says whether any does. Left out, a parallel scan of the lines finds out.
     """
-    options = {**_DIALECT, "multiLine": _needs_whole_files(spark, path) if multiline is None else multiline}
+    options = {**_DIALECT, "multiLine": _has_field_across_lines(spark, path) if multiline is None else multiline}
     first_row = spark.read.options(**options).option("header", False).csv(path).first()
     if first_row is None:
         raise SourceError(f"{path} has no header")
@@ -58,11 +55,8 @@ def read_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> D
     return rows.where(_is_data_row(fields)).drop(_RAW_LINE).toDF(*names)
 
 
-def _needs_whole_files(spark: SparkSession, path: str) -> bool:
-    """Whether all files are small, or a parallel scan of their lines finds one that leaves a quote open."""
-    files = spark.read.load(path, "binaryFile")
-    if estimated_bytes(files) < LARGE_FILE_BYTES or files.where(f"length >= {LARGE_FILE_BYTES}").isEmpty():
-        return True
+def _has_field_across_lines(spark: SparkSession, path: str) -> bool:
+    """The first such field starts on a line that leaves its quote open."""
     return not spark.read.text(path).where(f"""contains(value, '"') AND value NOT RLIKE r'{_CLOSED_LINE}'""").isEmpty()
 
 
@@ -86,10 +80,10 @@ def write_csv(frame: DataFrame, path: str) -> None:
     storage.require_replaceable(frame.sparkSession, path)
     # A row of one empty field would be an empty line, which readers skip.
     nothing = '""' if len(frame.columns) == 1 else ""
-    by_place = _positional(frame.schema)
-    amounts = {field.name: printed(field.name) for field in by_place if isinstance(field.dataType, DoubleType)}
+    schema = _unambiguous(frame.schema)
+    amounts = {field.name: printed(quoted(field.name)) for field in schema if isinstance(field.dataType, DoubleType)}
     (
-        rewrite(frame.toDF(*by_place.names), amounts)
+        rewrite(frame.toDF(*schema.names), amounts)
         .toDF(*frame.columns)
         .write.mode("overwrite")
         .options(**_DIALECT, nullValue=nothing, emptyValue=nothing)
@@ -99,10 +93,12 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what `write_csv` wrote, by position and under the schema it had."""
-    return spark.read.options(**_DIALECT, multiLine=True).schema(_positional(schema)).csv(path).toDF(*schema.names)
+    """Read back what `write_csv` wrote, under the schema it had."""
+    return spark.read.options(**_DIALECT, multiLine=True).schema(_unambiguous(schema)).csv(path).toDF(*schema.names)
 
 
-def _positional(schema: StructType) -> StructType:
-    """A pivot's columns may differ only in case, which Spark cannot tell apart by name."""
+def _unambiguous(schema: StructType) -> StructType:
+    """The schema, under positional names if some differ only in case, as a pivot's may."""
+    if len({name.lower() for name in schema.names}) == len(schema):
+        return schema
     return StructType([StructField(f"c{place}", field.dataType) for place, field in enumerate(schema)])

@@ -38,7 +38,8 @@ class TableFile(NamedTuple):
 
 def _write_csv(target: IO[bytes], header: Sequence[str], rows: Iterable[xlsx.Row]) -> int:
     text = io.TextIOWrapper(target, encoding="utf-8", newline="")
-    writer, count = csv.writer(text), 0
+    writer = csv.writer(text)
+    count = 0
     writer.writerow(header)
     for count, (cells, _) in enumerate(rows, start=1):
         writer.writerow(cells)
@@ -56,7 +57,8 @@ def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
 def put_file(folder: str, file: TableFile, work_folder: str = storage.IN_PROGRESS) -> int:
     """Write one file under a qualified `folder`, all or nothing, and return its number of data rows."""
     system, root = _file_system(folder)
-    draft, final = posixpath.join(root, work_folder, f"_{uuid.uuid4().hex}"), posixpath.join(root, file.name)
+    draft = posixpath.join(root, work_folder, f"_{uuid.uuid4().hex}")
+    final = posixpath.join(root, file.name)
     for path in (draft, final):
         system.create_dir(posixpath.dirname(path))
     with system.open_output_stream(draft, buffer_size=1 << 16) as target:

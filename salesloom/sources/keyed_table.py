@@ -26,7 +26,10 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 20):
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, list(keys)
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.keys = list(keys)
         self.compact_after = compact_after
         self._empty = spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 

@@ -1,4 +1,18 @@
-"""The marketplace's raw tables: one Parquet file or folder each, named `<table>.parquet`."""
+"""The marketplace's raw tables: one Parquet file or folder each, named `<table>.parquet`.
+
+Any of them may hold nulls, missing marks, padded text, repeated rows and repeated keys.
+
+- `order_lines`: one product sold in one order. The price is per unit, a return has a negative
+  quantity, and the date is text in the form yyyy-MM-dd.
+- `products`, `sellers`, `sales_regions`: the catalog, the seller directory and each region's manager.
+- `shop_exports`: another channel's flat export, all text, with hand-typed names and M/d/yyyy dates.
+- `uploads`: source files as users hand them in. `file_no` is the place in the set's merge order, and
+  `merge_key` the column that the user chose for joining the file, if any.
+- `sale_feed`: live sale events, delivered at least once.
+- `order_corrections`, `product_updates`: later changes to the lines and to the catalog, each an
+  `upsert` or a `delete`.
+- `product_renames`: retired product ids and their successors.
+"""
 
 from __future__ import annotations
 

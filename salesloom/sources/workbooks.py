@@ -83,10 +83,12 @@ def write_workbooks(
         raise ReportError(f"a sheet holds at most {xlsx.MAX_COLUMNS} columns and {xlsx.MAX_DATA_ROWS} data rows")
     kinds = "".join(_cell_kind(field.dataType) for field in frame.schema)
     places = [f"c{place}" for place in range(len(header))]
-    frame, subfolder = frame.toDF(*places), "''"
+    frame = frame.toDF(*places)
+    subfolder = "''"
     if split_by is not None:
         key = places[header.index(split_by)]
-        frame, subfolder = frame.orderBy(key, *(p for p in places if p != key)), _folder_name(f"CAST({key} AS STRING)")
+        frame = frame.orderBy(key, *(p for p in places if p != key))
+        subfolder = _folder_name(f"CAST({key} AS STRING)")
 
     def lay_out(records: Iterator[tuple]) -> Iterator[TableFile]:
         partition = TaskContext.get().partitionId()

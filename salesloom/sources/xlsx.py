@@ -142,7 +142,8 @@ def first_sheet_cells(elements: Elements, keep_time: bool = False) -> Iterator[t
     date_styles = _date_styles(elements, parts.get("styles", "xl/styles.xml"))
 
     def value(cell: ElementTree.Element) -> tuple[str | None, str] | None:
-        namespace, stored_as = _namespace(cell), cell.get("t", "n")
+        namespace = _namespace(cell)
+        stored_as = cell.get("t", "n")
         stored = cell.findtext(namespace + "v")
         if not stored:
             inline = cell.find(namespace + "is")
@@ -159,7 +160,8 @@ def first_sheet_cells(elements: Elements, keep_time: bool = False) -> Iterator[t
 
     row_no = 0
     for row in elements(parts[sheets[0]], "row"):
-        row_no, column_no = int(row.get("r", row_no + 1)), 0
+        row_no = int(row.get("r", row_no + 1))
+        column_no = 0
         for cell in row:
             column_no = _column_number(cell.get("r", "")) or column_no + 1
             if not (0 < row_no <= MAX_DATA_ROWS + 1 and 0 < column_no <= MAX_COLUMNS):
@@ -239,7 +241,8 @@ def write_sheet(target: IO[bytes], header: Sequence[str], rows: Iterable[Row]) -
 
     start = bytearray(f'{_DECLARATION}<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
     start += row_xml(1, header, TEXT * len(header))
-    count, numbered = 0, enumerate(rows, start=1)
+    count = 0
+    numbered = enumerate(rows, start=1)
     for count, (cells, kinds) in numbered:
         start += row_xml(count + 1, cells, kinds)
         if len(start) > _PLAIN_ZIP_BYTES:

@@ -25,7 +25,8 @@ class CatalogChanges(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/catalog", f"{SCHEMAS['products']}, {history}", ["product_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        updates, count = complete_rows(tidy(stream), ["product_id"]), F.count("*").alias("update_count")
+        updates = complete_rows(tidy(stream), ["product_id"])
+        count = F.count("*").alias("update_count")
         states = latest_per_key(updates, ["product_id"], ["changed_at", "update_id"], count).selectExpr(
             "product_id",
             *(f"if({IS_DELETE}, NULL, {name}) AS {name}" for name in CATALOG_VALUES),

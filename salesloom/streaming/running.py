@@ -74,7 +74,8 @@ def replay(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3)
     the job is started, catches up from its saved progress and stops, as it would on a schedule. The
     slices stay in the job's `inbox`, so running a stopped backfill again finishes it.
     """
-    spark, inbox = job.spark, f"{job.folder}/inbox"
+    spark = job.spark
+    inbox = f"{job.folder}/inbox"
     if not storage.is_complete(spark, inbox):
         storage.require_replaceable(spark, inbox)
         sliced = table.withColumn("delivery", _slice_number(table, arrival, deliveries))

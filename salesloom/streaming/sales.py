@@ -142,7 +142,8 @@ class DailyRegionClose(StreamJob):
     def add_batch(self, news: DataFrame, batch_no: int) -> None:
         """Apply one batch: a new sale counts as late, and the news that it was on time moves it over."""
         moves = [row_count("on_time", "says_on_time"), total("late", "if(says_on_time, -1, 1)")]
-        days, changes = self._days(), self.settle(summarize(news, SALE_COLUMNS, moves), batch_no)
+        days = self._days()
+        changes = self.settle(summarize(news, SALE_COLUMNS, moves), batch_no)
         measures = [
             total("on_time_lines", "on_time"),
             total("on_time_revenue", "nullif(on_time, 0) * price * quantity"),
@@ -176,7 +177,8 @@ class OrderSessions(StreamJob):
         Sales in the same slot of one gap's length always share a session, so they are added up
         first. Even the largest order then has no more rows than the calendar has slots.
         """
-        table, gap = self._sessions(), self.gap_minutes
+        table = self._sessions()
+        gap = self.gap_minutes
         span = [Measure("started_at", "min(started_at)"), Measure("ended_at", "max(ended_at)")]
         measures = [*span, total("line_count", "line_count"), total("revenue", "revenue")]
         minute = "unix_date(CAST(sold_at AS DATE)) * 1440L + hour(sold_at) * 60 + minute(sold_at)"

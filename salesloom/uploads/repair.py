@@ -45,7 +45,8 @@ def _readable_text(data: bytes) -> tuple[str, list[str]]:
 def _salvage_csv(data: bytes) -> Salvaged:
     """A quote that never closes is closed at the end of its row's first line, and reading goes on."""
     text, repairs = _readable_text(data)
-    lines, start = io.StringIO(text, newline="").readlines(), 0
+    lines = io.StringIO(text, newline="").readlines()
+    start = 0
     while start < len(lines):
         try:
             yield from ((fields, repairs) for fields in decoding.csv_records(islice(lines, start, None)))
@@ -72,7 +73,8 @@ def _surviving_parts(data: bytes) -> dict[str, bytes]:
 
 def _salvage_workbook(data: bytes) -> Salvaged:
     """The complete rows that survive. Cells whose shared string was cut off are null."""
-    parts, cells = _surviving_parts(data), []
+    parts = _surviving_parts(data)
+    cells = []
 
     def elements(part: str, tag: str):
         with suppress(*xlsx.DAMAGE):
@@ -97,7 +99,9 @@ def _salvage(file: dict) -> Iterator[dict]:
         return
     rows = (_salvage_workbook if status == decoding.BAD_WORKBOOK else _salvage_csv)(file["file_bytes"])
     columns = column_names(next(rows, ([], []))[0])
-    known, width, row_no = {"file_id": file["file_id"], "status": status, "columns": columns}, len(columns), 0
+    known = {"file_id": file["file_id"], "status": status, "columns": columns}
+    width = len(columns)
+    row_no = 0
     for row_no, (fields, repairs) in enumerate(rows, start=1):
         extra = fields[width:]
         found = {"cells": decoding.padded(fields[:width], width), "extra_cells": extra}

@@ -81,7 +81,8 @@ class SetReports:
         parts = stage(summarize(sales, ["set_id", "seller", "category", "month", "flaw"], PRICE_STATS))
 
         flawed = parts.where("flaw IS NOT NULL").groupBy("set_id").agg(F.min("flaw").alias("reason"))
-        cells, sound = match(parts, flawed, ["set_id"], "left_anti"), ready.join(flawed, "set_id", "left_anti")
+        cells = match(parts, flawed, ["set_id"], "left_anti")
+        sound = ready.join(flawed, "set_id", "left_anti")
         return cls(
             reported=sound.selectExpr("set_id", "coalesce(date_place, month_place) IS NOT NULL AS dated"),
             monthly=roll_up(cells, ["set_id", "category", "month"]),

@@ -32,7 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave that setting out. It then gets a temporary folder that lasts
     as long as the process.
     """
-    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
         current = context.getCheckpointDir()
         if current is None or (configured and not storage.lies_within(spark, current, configured)):

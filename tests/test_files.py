@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from salesloom import Source, clean_file
 from salesloom.errors import SourceError
 from salesloom.plans import reporting, upload_runs
-from salesloom.sources import delimited, xlsx
+from salesloom.sources import xlsx
 from salesloom.sources.decoding import decode_file
 from salesloom.sources.delimited import read_csv
 from salesloom.sources.file_sink import TableFile, put_file, read_manifest
@@ -64,9 +64,39 @@ def test_the_csv_dialect(spark, tmp_path, multiline):
     assert_same_rows(frame, [('27"', 'say "hi", ok', "\\", None), *short])
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        BOM + "a,b\n1,2\n",
+        BOM + 'a,b\n"1\n",2\n',
+        BOM + '"a",b\r1,2\r3,4',
+        "\n  \na,b\n1,2\n",
+        "a,b\n1,2\r\n3,4\r5,6\n",
+        "a,b\r\n1,2\n3,4\r\n",
+        'a\n1\n \n""\n',
+        "#a,b\n#1,2\n#a,b\n",
+        'a,b\n "x", "y\n',
+    ],
+)
+def test_spark_and_the_upload_decoder_read_a_file_alike(spark, tmp_path, content):
+    frame = read_csv(spark, write_file(tmp_path, "a.csv", content))
+    decoded = decode_file("a.csv", content.encode())
+    assert frame.columns == decoded.columns
+    assert_same_rows(frame, [cells for cells, _ in decoded.rows])
+
+
+def test_where_spark_reads_a_file_differently(spark, tmp_path):
+    def read(name, content):
+        return rows(read_csv(spark, write_file(tmp_path, name, content)))
+
+    assert read("text_after_quote.csv", 'a,b\n"p" q,2\n') == [('"p" q', "2")]
+    assert read("lone_quoted_space.csv", 'a\n" "\n') == []
+    with pytest.raises(FAILURE):
+        read("tab_before_header.csv", "\t\na,b\n1,2\n")
+
+
 @pytest.mark.parametrize("field, is_split", [('27"', True), ('"a"",b"', True), ('"a\n7,b"', False), ('"""\n"', False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, field, is_split):
-    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 1000)
+def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, field, is_split):
     content = "n,text\n" + "".join(f"{number},{field}\n" for number in range(500))
     session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
     frame = read_csv(session, write_file(tmp_path, "a.csv", content))

@@ -106,6 +106,11 @@ def test_without_a_date_the_month_column_is_used_or_the_monthly_report_skipped(s
     assert list(undated.reports) == [SELLERS_REPORT, DETAILED_REPORT]
 
 
+def test_columns_without_any_value_can_be_amounts(spark, tmp_path):
+    run = flat_job(tmp_path, "SellerName,Category,Price,Quantity\nAna,Tea,,NA\n").run(spark, only=[DETAILED_REPORT])
+    assert exports(run)[DETAILED_REPORT][1:] == ["Ana,Tea,0.0,0,"]
+
+
 def test_a_named_total_is_kept(spark, tmp_path):
     job = flat_job(tmp_path, "SellerName,Category,Price,Quantity,Paid\nAna,Tea,2,3,5\n", measure="total")
     run = replace(job, columns=replace(job.columns, total="Paid")).run(spark, only=[DETAILED_REPORT])
@@ -218,6 +223,8 @@ def test_the_command_line(spark, job, small_tables, capsys):
 
     assert cli.main(["jobs"]) == 0
     assert "order_totals: One row per order" in capsys.readouterr().out
+    assert cli.main(["jobs", "order_totals"]) == 0
+    assert "Returns count negatively" in capsys.readouterr().out
     assert cli.main(["run", "order_totals", small_tables, "--out", job.out_dir]) == 0
     assert stored_rows(job.out_dir, "order_totals")
     assert cli.main(["run", "no_such_job", small_tables, "--out", job.out_dir]) == 2
