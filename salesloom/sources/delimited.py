@@ -19,6 +19,8 @@ _ROWS_PER_PART = 1_000_000
 
 # Left to itself, Spark's parser takes the character NUL for an escape of the escape, and drops it.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# Naming the line end keeps the reader from guessing it from a line break inside the header.
+_EXPORT_DIALECT = {**_DIALECT, "lineSep": "\n"}
 _RAW_LINE = "_raw_line"
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 _CLOSED_FIELD = rf'(?:{_QUOTED_FIELD}|(?!"))[^,]*+'
@@ -86,7 +88,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
         rewrite(frame.toDF(*schema.names), amounts)
         .toDF(*frame.columns)
         .write.mode("overwrite")
-        .options(**_DIALECT, nullValue=nothing, emptyValue=nothing)
+        .options(**_EXPORT_DIALECT, nullValue=nothing, emptyValue=nothing)
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxRecordsPerFile=_ROWS_PER_PART)
         .csv(path)
     )
@@ -94,7 +96,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` wrote, under the schema it had."""
-    return spark.read.options(**_DIALECT, multiLine=True).schema(_unambiguous(schema)).csv(path).toDF(*schema.names)
+    return spark.read.options(**_EXPORT_DIALECT, multiLine=True).csv(path, _unambiguous(schema)).toDF(*schema.names)
 
 
 def _unambiguous(schema: StructType) -> StructType:

@@ -7,7 +7,7 @@ PADDING = [" ", "\t", "\r\n", "\x1f", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGR
 GAPS = [None, None, "", " ", "NA", "null", "#N/A N/A", " N/A "]
 CATEGORIES = [
     "Ropa", "ropa", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "a.b", "x`y", 'say "hi", ok',
-    "row_no", "all", "c1", "\N{WRAPPED PRESENT}", "\N{FULLWIDTH TILDE}",
+    "row_no", "seller_name", "all", "c1", "a\rb", "\N{WRAPPED PRESENT}", "\N{FULLWIDTH TILDE}",
 ]
 NAMES = [
     "Ana Paz", "ANA PAZ", "Ána  Paz", "Ana Pas", "Bo", "B", "Iván Río", "Ivan Rio", "Zoe\nLuz",
