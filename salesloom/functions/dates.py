@@ -41,11 +41,24 @@ def _day_pattern(date_format: str) -> str:
 
 def as_day(text: str, date_format: str = ISO) -> str:
     """SQL: the date that `text` names in `date_format`, else null."""
+    if date_format == ISO:
+        return _iso_day(text)
     pattern = rf"r'\A{_day_pattern(date_format)}\z'"
-    iso = text if date_format == ISO else f"regexp_replace({text}, {pattern}, '{_template(date_format)}')"
+    iso = f"regexp_replace({text}, {pattern}, '{_template(date_format)}')"
     return f"if({text} RLIKE {pattern}, try_cast({iso} AS DATE), NULL)"
 
 
+def _iso_day(text: str) -> str:
+    """Spark's cast checks the digits and the calendar, but also takes shorter, longer and padded forms.
+
+    Ruling those out by their bytes is several times cheaper than by a pattern.
+    """
+    fifth, eighth, last = (f"substr(CAST({text} AS BINARY), {place}, 1)" for place in (5, 8, 10))
+    dashes = f"{fifth} = X'2D' AND {eighth} = X'2D'"
+    shaped = f"octet_length({text}) = 10 AND {dashes} AND {text} >= '0001' AND {last} >= X'30' AND {last} <= X'39'"
+    return f"if({shaped}, try_cast({text} AS DATE), NULL)"
+
+
 def as_moment(text: str, date_format: str) -> str:
     """SQL: the zone-less timestamp that `text` names in `date_format`, any Spark pattern, else null.
 

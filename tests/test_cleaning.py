@@ -48,6 +48,10 @@ def test_integers_and_numbers(spark, ansi):
 def test_only_real_days_in_the_exact_form_are_dates(spark):
     years, parts = ["0000", "0001", "1582", "1900", "2000", "23", "12023"], ["0", "2", "02", "10", "13", "29", "31"]
     cells = [*map("-".join, itertools.product(years, parts, parts)), "2023-01-05\n", "2023-01-05T00", "2023", None]
+    day = "2023-11-15"
+    for first, second in itertools.combinations(range(len(day)), 2):
+        for a, b in itertools.product("1-+ T\té", repeat=2):
+            cells.append(day[:first] + a + day[first + 1 : second] + b + day[second + 1 :])
     found = texts(spark, cells).selectExpr("cell", dates.as_day("cell"))
     assert_same_rows(found, [(cell, by_hand.day(cell)) for cell in cells])
 
