@@ -1,8 +1,4 @@
-"""Turning a table of whole files into a table of rows of text cells.
-
-This is the one step of the upload jobs that runs in Python. The files differ in format and columns,
-so no Spark reader fits them all. Once decoded, a file's rows are spread over the cluster like any others.
-"""
+"""One CSV file or workbook as a header and rows of text cells, for use inside tasks."""
 
 from __future__ import annotations
 
@@ -13,11 +9,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
-
 from salesloom.sources import xlsx
 from salesloom.sources.headers import column_names
 
@@ -26,7 +17,6 @@ UNSUPPORTED, BAD_WORKBOOK = "unsupported", "bad_workbook"
 BAD_ENCODING, OPEN_QUOTE, EMPTY, LONG_ROW = "bad_encoding", "open_quote", "empty", "long_row"
 
 _LARGEST_FIELD = 2**31 - 1
-_ROWS_PER_BATCH = 4096
 
 Cells = list[str | None]
 
@@ -37,7 +27,7 @@ class Decoded(NamedTuple):
     status: str
     columns: list[str] | None = None
     row_count: int | None = None
-    rows: Iterable[xlsx.Row] = ()
+    rows: Iterator[xlsx.Row] | None = None
 
 
 class OpenQuote(Exception):
@@ -140,53 +130,3 @@ def decode_file(name: str, data: bytes, keep_time: bool = False) -> Decoded:
     if name.lower().endswith(".xlsx"):
         return _decode_workbook(data, keep_time)
     return Decoded(UNSUPPORTED)
-
-
-def flat_map_files(files: DataFrame, expand, schema: StructType) -> DataFrame:
-    """Call `expand` on each file, as a dict, and gather the dicts it yields into small Arrow batches."""
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pending = []
-            for place in range(batch.num_rows):
-                for record in expand(batch.slice(place, 1).to_pylist()[0]):
-                    pending.append(record)
-                    if len(pending) == _ROWS_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-                        pending = []
-            if pending:
-                yield pa.RecordBatch.from_pylist(pending, arrow_schema)
-
-    return files.mapInArrow(run, schema)
-
-
-def decode_files(files: DataFrame, with_rows: bool = True, keep_time: bool = False) -> DataFrame:
-    """Decode a frame of `file_id`, `file_name`, `file_bytes` and any other columns.
-
-    Each file gives one record with `row_no` 0. It has the file's other columns, its `status`, and
-    either its `columns` and `row_count` or, if it is unusable, its `rejected_bytes`. With
-    `with_rows`, records numbered from 1 follow with the `cells` and `kinds` of each data row.
-    `keep_time` keeps the time of day in a workbook's dates.
-    """
-    texts = ArrayType(StringType())
-    added = {
-        "status": StringType(),
-        "columns": texts,
-        "row_count": LongType(),
-        "rejected_bytes": BinaryType(),
-        "row_no": LongType(),
-        "cells": texts,
-        "kinds": StringType(),
-    }
-    kept = {field.name: field.dataType for field in files.schema if field.name != "file_bytes"}
-
-    def expand(file: dict) -> Iterator[dict]:
-        data = file.pop("file_bytes")
-        status, columns, row_count, rows = decode_file(file["file_name"], data, keep_time)
-        verdict = {"status": status, "columns": columns, "row_count": row_count}
-        yield {**file, **verdict, "row_no": 0, "rejected_bytes": None if status == OK else data}
-        for row_no, (cells, kinds) in enumerate(rows if with_rows else (), start=1):
-            yield {"file_id": file["file_id"], "row_no": row_no, "cells": cells, "kinds": kinds}
-
-    return flat_map_files(files, expand, StructType([StructField(*field) for field in (kept | added).items()]))

@@ -71,13 +71,14 @@ def put_file(folder: str, file: TableFile, work_folder: str = storage.IN_PROGRES
 
 
 def write_files(frame: DataFrame, folder: str, lay_out: Callable[[Iterator[tuple]], Iterator[TableFile]]) -> int:
-    """Write the files that `lay_out` makes of each partition's rows, and return how many there are."""
+    """Write the files that `lay_out` makes of each partition's rows of text, and return how many there are."""
     spark = frame.sparkSession
     storage.require_replaceable(spark, folder)
     target = storage.qualified(spark, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns)))
+        columns = ([values.to_numpy(zero_copy_only=False) for values in batch.columns] for batch in batches)
+        rows = (row for batch in columns for row in zip(*batch))
         for file in lay_out(rows):
             yield pa.RecordBatch.from_pydict({"file": [file.name], "row_count": [put_file(target, file)]})
 

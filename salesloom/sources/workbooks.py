@@ -15,15 +15,14 @@ from salesloom import storage
 from salesloom.errors import ReportError, SourceError
 from salesloom.functions.names import require_distinct
 from salesloom.sources import xlsx
-from salesloom.sources.decoding import OK, decode_files
+from salesloom.sources.decoding import OK
 from salesloom.sources.file_sink import TableFile, put_file, write_files
-from salesloom.workspace import stage
+from salesloom.sources.file_tables import DecodedFiles, data_rows, decode_files
 
 
-def _decoded(spark: SparkSession, path: str) -> DataFrame:
+def _workbook_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.options(pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True).load(path, "binaryFile")
-    named = files.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content AS file_bytes")
-    return decode_files(named, keep_time=True)
+    return files.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content AS file_bytes")
 
 
 def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
@@ -31,8 +30,8 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
     Row 1 is the header, and must be the same in all of them.
     """
-    decoded = stage(_decoded(spark, path).select("file_name", "status", "columns", "row_no", "cells"))
-    layouts = decoded.where("row_no = 0").groupBy("status", "columns").agg(F.min("file_name")).take(2)
+    decoded = DecodedFiles.open(_workbook_files(spark, path), keep_time=True)
+    layouts = decoded.files.groupBy("status", "columns").agg(F.min("file_name")).take(2)
     for status, _, example in layouts:
         if status != OK:
             raise SourceError(f"{example} is not a readable workbook")
@@ -42,17 +41,17 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
         raise SourceError(f"{layouts[0][2]} and {layouts[1][2]} have different headers")
     names = layouts[0]["columns"]
     require_distinct(spark, names)
-    return decoded.where("row_no > 0").selectExpr(*(f"cells[{place}]" for place in range(len(names)))).toDF(*names)
+    return decoded.rows.selectExpr(*(f"cells[{place}]" for place in range(len(names)))).toDF(*names)
 
 
 def read_workbook_export(
     spark: SparkSession, path: str, schema: StructType, file_column: str | None = None
 ) -> DataFrame:
     """Read back what `write_workbooks` wrote. `file_column` adds a number that identifies the workbook."""
-    intact = f"if(status != '{OK}', raise_error(concat(file_name, ' is not a readable workbook')), row_no > 0)"
+    intact = f"if(status != '{OK}', raise_error(concat(file_name, ' is not a readable workbook')), block)"
     types = [field.dataType.simpleString() for field in schema]
     values = [f"CAST(nullif(cells[{place}], '') AS {kind})" for place, kind in enumerate(types)]
-    rows = _decoded(spark, path).where(intact)
+    rows = data_rows(decode_files(_workbook_files(spark, path), keep_time=True).withColumn("block", F.expr(intact)))
     if file_column:
         return rows.selectExpr(*values, "file_id").toDF(*schema.names, file_column)
     return rows.selectExpr(*values).toDF(*schema.names)

@@ -123,7 +123,7 @@ def merge_sets(headers: DataFrame, cleaned: DataFrame) -> DataFrame:
     return merged.select("set_id", "cells")
 
 
-def save_merged_sets(sets: DataFrame, merged: DataFrame, folder: str, rows_per_file: int = 500_000) -> None:
+def save_merged_sets(sets: DataFrame, merged: DataFrame, folder: str, rows_per_file: int = 50_000) -> None:
     """Write each set's merged rows as CSV parts in `set_<set_id>`, under its `merged_columns`.
 
     Joins can multiply rows, so a set gets as many parts, each written by its own task, as its

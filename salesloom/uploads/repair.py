@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from salesloom.sources import decoding, xlsx
+from salesloom.sources.file_tables import flat_map_files
 from salesloom.sources.headers import column_names
 
 SALVAGE_SCHEMA = (
@@ -118,4 +119,4 @@ def salvage_rows(uploads: DataFrame) -> DataFrame:
     appears once, with a null `row_no`.
     """
     files = uploads.select("file_id", "file_name", "file_bytes")
-    return decoding.flat_map_files(files, _salvage, StructType.fromDDL(SALVAGE_SCHEMA))
+    return flat_map_files(files, _salvage, StructType.fromDDL(SALVAGE_SCHEMA))

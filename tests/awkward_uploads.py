@@ -12,6 +12,7 @@ EQUAL_BY_VALUE = (
     b" +1e0,True,1,9007199254740992\n-0,,x,\n0.0,NA,x,\n"
 )
 CUT_OFF = workbook([["a"], [1]])[:300]
+LONG = FLAT + "".join(f"\nS{row % 3},C{row % 2},{row % 8700}.5,1" for row in range(9000)).encode()
 
 HAND_PICKED = [
     [("a/b/Sales.CSV", b'\xef\xbb\xbf\r\n \t\r a ,a,,"b\r\nb",a\r1\r,,\r" "\r""\r"x""y"z"w,27",\\,"p\n\n \nq"')],
@@ -41,6 +42,7 @@ HAND_PICKED = [
     [("twin.csv", b"n,when\nTrue,x\n12.50,2024-02-29\n1.25e1,2024-02-29\n")],
     [("sales.csv", b"Price,Quantity,ProductID,OrderID\n1.50,2,P1,O1\nx,y,NA,\n1.5, 2,P1 ,O1\n")] * 2,
     [("gaps.xlsx", workbook([[None, "b"], [], [None, None, None, 0]]))],
+    [("long.csv", LONG)],
 ]
 
 NAMES = "OrderID,ProductID,productid,Price,Quantity,Category,SellerName,Month,Region, Region".split(",")

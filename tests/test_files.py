@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from salesloom import Source, clean_file
 from salesloom.errors import SourceError
@@ -16,6 +17,7 @@ from salesloom.sources import xlsx
 from salesloom.sources.decoding import decode_file
 from salesloom.sources.delimited import read_csv
 from salesloom.sources.file_sink import TableFile, put_file, read_manifest
+from salesloom.sources.file_tables import DecodedFiles
 from salesloom.sources.formats import save
 from salesloom.sources.workbooks import read_workbooks, write_workbooks
 from tests.by_hand import File
@@ -188,6 +190,21 @@ def test_written_cells_keep_their_kind(spark, tmp_path):
     ]
 
 
+def test_a_damaged_export_is_not_read_back_in_part(spark, tmp_path):
+    saved = save(spark.range(20), f"{tmp_path}/export.xlsx", "xlsx")
+    next(Path(saved.path).glob("*.xlsx")).write_bytes(b"damaged on purpose")
+    with pytest.raises(FAILURE, match="not a readable workbook"):
+        rows(saved.read(spark))
+
+
+def test_a_large_file_is_spread_over_many_tasks(as_if_large):
+    content = "\n".join(map(str, range(50_001))).encode()
+    files = as_if_large.createDataFrame([(1, "a.csv", content)], "file_id long, file_name string, file_bytes binary")
+    in_place = DecodedFiles.open(files).rows.where("cells[0] = string(row_no)")
+    sizes = [size for _, size in rows(in_place.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
+    assert sum(sizes) == 50_000 and max(sizes) < 10_000
+
+
 def test_a_failed_attempt_leaves_no_workbook_and_a_retry_leaves_one(tmp_path):
     def failing():
         yield ["1"], "n"
