@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,15 @@ _MAX_PASSES = 100
 _SETTLED_SHARE = 0.005
 
 
-def cluster_mixes(mixes: DataFrame, segments: int) -> tuple[DataFrame, Centres]:
-    """Add `segment`, from 1, and the `distance` to the segment's mean to a staged frame with a `mix`.
+class Clustering(NamedTuple):
+    """The `members` with their `segment`, from 1, and their `distance` to its mean; and each segment's mean `mix`."""
+
+    members: DataFrame
+    means: DataFrame
+
+
+def cluster_mixes(mixes: DataFrame, segments: int) -> Clustering:
+    """Cluster a staged frame by its `mix`.
 
     All segments are used if there are as many different mixes. Each pass is one aggregate, which
     brings back only the means.
@@ -41,10 +49,15 @@ def cluster_mixes(mixes: DataFrame, segments: int) -> tuple[DataFrame, Centres]:
         assignment = _nearest(filled)["segment"]
         centres, moved = _means(mixes, assignment, earlier, segments)
 
-    own = F.try_element_at(_literal(centres, "map<string, map<string, double>>"), F.col("segment").cast("string"))
+    by_segment = _literal(centres, "map<string, map<string, double>>")
+    own = F.try_element_at(by_segment, F.col("segment").cast("string"))
     gaps = F.map_zip_with("mix", own, lambda _, share, mean: F.zeroifnull(share) - F.zeroifnull(mean))
     distance = F.sqrt(F.aggregate(F.map_values(gaps), F.lit(0.0), lambda squares, gap: squares + gap * gap))
-    return mixes.withColumn("segment", assignment).withColumn("distance", distance), centres
+    means = mixes.sparkSession.range(1, numPartitions=1).select(F.explode(by_segment))
+    return Clustering(
+        members=mixes.withColumn("segment", assignment).withColumn("distance", distance),
+        means=means.selectExpr("CAST(key AS INT) AS segment", "value AS mix"),
+    )
 
 
 def _literal(value, data_type: str) -> Column:

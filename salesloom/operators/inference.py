@@ -57,7 +57,7 @@ def infer_types(frame: DataFrame) -> DataFrame:
     return convert(frame, column_types(frame).raw)
 
 
-def judge_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def classify_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each group of text in `cell`: its `raw_type`, its `clean_type` once stripped, and its cells by kind.
 
     Each cell counts with its `weight`.
@@ -79,7 +79,7 @@ def type_profile(frame: DataFrame) -> DataFrame:
     cells = frame.select(F.posexplode(F.array(*map(column, names))).alias("place", "cell"), F.lit(1).alias("weight"))
     # A null of no weight in every column gives an empty table its rows too.
     seeds = frame.sparkSession.range(len(names), numPartitions=1).selectExpr("CAST(id AS INT) AS place", "0 AS weight")
-    judged = judge_cells(cells.unionByName(seeds, allowMissingColumns=True), ["place"])
+    judged = classify_cells(cells.unionByName(seeds, allowMissingColumns=True), ["place"])
     return judged.select(F.get(F.lit(names), "place").alias("column_name"), "*").drop("place")
 
 

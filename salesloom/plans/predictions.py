@@ -120,8 +120,7 @@ def segment_sellers(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.expr("map_from_entries(array_sort(collect_list(struct(category, line_count))))").alias("lines"),
     )
     mixes = sellers.selectExpr("seller_id", "line_count", "transform_values(lines, (_, n) -> n / line_count) AS mix")
-    segmented, centres = cluster_mixes(stage(mixes), segments)
-    shares = [(segment, category, share) for segment, mean in centres.items() for category, share in mean.items()]
-    means = spark.createDataFrame(shares, "segment int, category string, share double")
-    save(means, f"{output_folder(spark, out_dir)}/segment_mixes")
-    return segmented.drop("mix")
+    members, means = cluster_mixes(stage(mixes), segments)
+    shares = means.selectExpr("segment", "explode(mix) AS (category, share)")
+    save(shares, f"{output_folder(spark, out_dir)}/segment_mixes")
+    return members.drop("mix")

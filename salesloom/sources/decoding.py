@@ -65,7 +65,7 @@ def padded(fields: list[str], width: int) -> Cells:
 
 
 def _decode_csv(data: bytes) -> Decoded:
-    """Judge the file in one pass and stream its rows in another, so that they are never all in memory."""
+    """Check the file in one pass and stream its rows in another, so that they are never all in memory."""
 
     def records() -> Iterator[list[str]]:
         return csv_records(io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", newline=""))

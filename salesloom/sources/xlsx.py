@@ -122,9 +122,9 @@ def _date(serial: str, from_1904: bool, keep_time: bool) -> tuple[str, str]:
     return (str(moment) if keep_time and days % 1 else str(moment.date())), DATE
 
 
-def _column_number(reference: str) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
@@ -215,18 +215,18 @@ def _column_letters(number: int) -> str:
     return (_column_letters(rest) if rest else "") + chr(ord("A") + last)
 
 
-def _cell_xml(reference: str, text: str, kind: str) -> str:
+def _cell_xml(address: str, text: str, kind: str) -> str:
     """Values that a sheet has no number for, such as infinity or days before 1900, are written as text."""
     if kind == NUMBER and text.rstrip(".")[-1:].isdigit():
-        return f'<c r="{reference}"><v>{text}</v></c>'
+        return f'<c r="{address}"><v>{text}</v></c>'
     if kind == BOOLEAN:
-        return f'<c r="{reference}" t="b"><v>{int(text.lower() == "true")}</v></c>'
+        return f'<c r="{address}" t="b"><v>{int(text.lower() == "true")}</v></c>'
     if kind == DATE and text >= "1900-03-01":
         with suppress(ValueError):
             serial = (datetime.date.fromisoformat(text) - datetime.date(1899, 12, 30)).days
-            return f'<c r="{reference}" s="1"><v>{serial}</v></c>'
+            return f'<c r="{address}" s="1"><v>{serial}</v></c>'
     safe = _NEEDS_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(text))
-    return f'<c r="{reference}" t="inlineStr"><is><t xml:space="preserve">{safe}</t></is></c>'
+    return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{safe}</t></is></c>'
 
 
 def write_sheet(target: IO[bytes], header: Sequence[str], rows: Iterable[Row]) -> int:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.functions import text, values
-from salesloom.operators.inference import judge_cells
+from salesloom.operators.inference import classify_cells
 from salesloom.operators.joins import match, stack
 from salesloom.sources.file_sink import write_table_files
 
@@ -17,7 +17,7 @@ _LONGEST_NAME = 60
 def column_types(rows: DataFrame) -> DataFrame:
     """`raw_type` and `clean_type` (before and after stripping) for each `file_id` and column `place`."""
     cells = rows.select("file_id", F.posexplode("cells").alias("place", "cell"), F.lit(1).alias("weight"))
-    return judge_cells(cells, ["file_id", "place"])
+    return classify_cells(cells, ["file_id", "place"])
 
 
 def clean_rows(rows: DataFrame) -> DataFrame:
