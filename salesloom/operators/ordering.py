@@ -94,7 +94,10 @@ class OrderedGroups:
         summaries = self.ranged.groupBy(*keys).agg(per_range.alias(_CARRY))
         # Only one group can straddle a cut, so there are fewer carries than ranges.
         carries = F.broadcast(summaries.withColumn(_CARRY, carry).where(F.col(_CARRY).isNotNull()))
-        corrected = match(self.ranged.withColumn(name, inside), carries, keys, "left").withColumn(name, result)
+        # Hashing the ranges' numbers would give some tasks several ranges and others none.
+        tasks = int(self.ranged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        local = self.ranged.repartitionById(tasks, _RANGE).withColumn(name, inside)
+        corrected = match(local, carries, keys, "left").withColumn(name, result)
         return replace(self, ranged=corrected.drop(_CARRY))
 
 

@@ -104,9 +104,10 @@ def join_on_shared(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_on_chosen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A star join: the shop's lines with the catalog by product, and with the directory by the typed seller name."""
-    tables = map(Inputs(spark, data_dir).clean, ["shop_exports", "products", "sellers"])
-    return joins.chained_join(list(tables), ["product_id", "seller_name"], match_nulls=False)
+    """A star join: each catalog update with the seller it names and with the catalog's rows of its product."""
+    inputs = Inputs(spark, data_dir)
+    tables = [inputs.tidy("product_updates"), inputs.clean("sellers"), inputs.clean("products")]
+    return joins.chained_join(tables, ["seller_id", "product_id"], match_nulls=False)
 
 
 def select_roles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from salesloom import storage
+from salesloom.workspace import estimated_bytes
 
 # A sale may be sent again months later, so state never expires and must not live on the heap.
 _STATE_SETTINGS = {
@@ -19,9 +22,30 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# Every partition of the state is opened and saved in every batch, so a small backfill uses few.
+_BYTES_PER_STATE_PARTITION = 32 << 20
+
 _starting = threading.Lock()
 
 
+@contextmanager
+def _for_one_query(session: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be put back right after."""
+    with _starting:
+        earlier = {key: session.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                session.conf.set(key, value)
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    session.conf.unset(key)
+                else:
+                    session.conf.set(key, value)
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A stream job with its tables and its progress under `folder`."""
@@ -37,23 +61,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table after the batches that are complete."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
         """Start or restart the job. Without a `trigger` it handles what has arrived and stops.
 
-        State is kept in RocksDB unless the session chooses otherwise. A query copies the session's
-        settings when it starts, so they are put back right after.
+        State is kept in RocksDB unless the session chooses otherwise. The first start fixes the number
+        of `state_partitions`, by default at the session's shuffle partitions.
         """
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/progress")
-        settings = stream.sparkSession.conf
-        with _starting:
-            unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-            try:
-                for key in unset:
-                    settings.set(key, _STATE_SETTINGS[key])
-                return writer.trigger(**(trigger or {"availableNow": True})).start()
-            finally:
-                for key in unset:
-                    settings.unset(key)
+        session = stream.sparkSession
+        settings = {key: session.conf.get(key, default) for key, default in _STATE_SETTINGS.items()}
+        if state_partitions:
+            settings[_PARTITIONS] = str(state_partitions)
+        with _for_one_query(session, settings):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def settle(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """Write a batch under `batches` and read it back as an ordinary table.
@@ -82,9 +102,12 @@ def replay(job: StreamJob, table: DataFrame, arrival: str, deliveries: int = 3)
         sliced.write.mode("overwrite").partitionBy("delivery").parquet(inbox)
     # An empty table still makes one batch, so that the job's outputs exist.
     table.limit(0).write.mode("ignore").parquet(f"{inbox}/delivery=0")
+    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(table) // _BYTES_PER_STATE_PARTITION)
+    state_partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
     for count in range(1, deliveries + 1):
         delivered = ",".join(map(str, range(count)))
-        job.start(spark.readStream.schema(table.schema).parquet(f"{inbox}/delivery={{{delivered}}}")).awaitTermination()
+        stream = spark.readStream.schema(table.schema).parquet(f"{inbox}/delivery={{{delivered}}}")
+        job.start(stream, state_partitions).awaitTermination()
     return job.result()
 
 

@@ -27,14 +27,20 @@ SMALL_CLUSTER = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
 
 # A third of the 60,000 lines is 20,000. A task that reads this many rows of a shuffle must not stand out.
 MANY_ROWS = 12_000
 
-# Rows added to the smaller tables: copies of one event, and many changes to one line and to one product.
+# Rows added to the smaller tables, so that each has a hot key or a much repeated row too.
 MOMENT = "TIMESTAMP_NTZ '2023-01-01' + id * INTERVAL 1 MINUTE"
 HOT_ROWS = {
+    "products": "md5(string(id)), 'Tea ' || md5(string(id)), 'Tea', 'S00000001'",
+    "sellers": "md5(string(id)), 'Same Name', 'North'",
+    "shop_exports": "'O0000000001', 'P00000001', 'Tea', 'Same Nam', '1', string(id), '1', '1/1/2023', '', '', uuid()",
+    "product_renames": "md5(string(-id)), 'P00000001', DATE '2023-01-01'",
+    "uploads": "-id, 1L, int(id), md5(string(id)), string(NULL), binary('')",
     "sale_feed": "0L, TIMESTAMP_NTZ '2025-03-01', 'O1', 'P00000001', 1L, 9.5D, TIMESTAMP_NTZ '2025-03-01'",
     "order_corrections": f"-id, 'O0000000001', 'P00000001', 'upsert', id, 9.5D, '2023-05-01', {MOMENT}",
     "product_updates": f"-id, 'P00000001', 'upsert', md5(string(id)), 'Tea', 'S00000001', {MOMENT}",

@@ -12,7 +12,16 @@ from salesloom.streaming.catalog import CatalogChanges
 from salesloom.streaming.inbox import UploadInbox
 from salesloom.streaming.running import replay
 from salesloom.streaming.sales import CleanFeed, DailyRegionClose, LiveMonthlyReport, OrderSessions, SellerTotals
-from tests.support import arrow_rows, assert_same_rows, exported_lines, rows, run_ahead, run_sql, write_tables
+from tests.support import (
+    arrow_rows,
+    assert_same_rows,
+    exported_lines,
+    rows,
+    run_ahead,
+    run_sql,
+    session_with,
+    write_tables,
+)
 
 # Each job, the table that feeds it, and its lookups.
 STREAMS = {
@@ -71,6 +80,14 @@ def test_neither_arrival_order_nor_a_replayed_batch_changes_the_result(spark, aw
     assert_same_rows(outcomes[name].result(), expected)
 
 
+def test_a_small_backfill_keeps_little_state_and_leaves_the_settings_alone(spark, awkward_folder, tmp_path):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "2000"})
+    settings = session.conf.getAll
+    replay(CleanFeed(session, str(tmp_path)), Inputs(session, awkward_folder).raw("sale_feed"), "event_id", 1)
+    assert len(list(Path(tmp_path, "progress/state/0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.getAll == settings
+
+
 def test_a_backfill_can_be_run_again(spark, awkward_folder, tmp_path):
     job, updates = CatalogChanges(spark, str(tmp_path)), Inputs(spark, awkward_folder).raw("product_updates")
     first = rows(replay(job, updates, "update_id"))
