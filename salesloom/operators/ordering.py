@@ -36,11 +36,15 @@ def number_rows(ordered: DataFrame, name: str = "row_no") -> DataFrame:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Groups of rows in ascending order of some columns. Each method adds one column."""
+    """Groups of rows in ascending order of some columns.
 
-    ranged: DataFrame
+    Each method adds one column, computed from the `staged` ones. All of them share one shuffle.
+    """
+
+    staged: DataFrame
     groups: tuple[str, ...]
     order: tuple[str, ...]
+    extended: DataFrame | None = None
 
     @classmethod
     def of(cls, frame: DataFrame, groups: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -51,11 +55,11 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.ranged.drop(_RANGE)
+        return self._so_far().drop(_RANGE)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows, staged so that later steps do not repeat the earlier ones."""
-        return replace(self, ranged=stage(self.ranged.where(condition)))
+        return replace(self, staged=stage(self._so_far().where(condition)), extended=None)
 
     def rank(self, name: str) -> OrderedGroups:
         """One plus the number of the group's rows that sort before this one."""
@@ -74,6 +78,16 @@ class OrderedGroups:
         """A struct of `columns` from the row after, null on the group's last row."""
         return self._neighbour(name, F.struct(*columns), F.lead, F.min_by)
 
+    def _so_far(self) -> DataFrame:
+        return self.staged if self.extended is None else self.extended
+
+    def _range_per_task(self) -> DataFrame:
+        """Hashing the ranges' numbers would give some tasks several ranges and others none."""
+        if self.extended is not None:
+            return self.extended
+        tasks = int(self.staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.staged.repartitionById(tasks, _RANGE)
+
     def _inside(self) -> WindowSpec:
         return Window.partitionBy(_RANGE, *self.groups).orderBy(*self.order)
 
@@ -91,14 +105,11 @@ class OrderedGroups:
 
     def _corrected(self, name: str, inside: Column, per_range: Column, carry: Column, result: Column) -> OrderedGroups:
         keys = [_RANGE, *self.groups]
-        summaries = self.ranged.groupBy(*keys).agg(per_range.alias(_CARRY))
+        summaries = self.staged.groupBy(*keys).agg(per_range.alias(_CARRY))
         # Only one group can straddle a cut, so there are fewer carries than ranges.
         carries = F.broadcast(summaries.withColumn(_CARRY, carry).where(F.col(_CARRY).isNotNull()))
-        # Hashing the ranges' numbers would give some tasks several ranges and others none.
-        tasks = int(self.ranged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        local = self.ranged.repartitionById(tasks, _RANGE).withColumn(name, inside)
-        corrected = match(local, carries, keys, "left").withColumn(name, result)
-        return replace(self, ranged=corrected.drop(_CARRY))
+        corrected = match(self._range_per_task().withColumn(name, inside), carries, keys, "left")
+        return replace(self, extended=corrected.withColumn(name, result).drop(_CARRY))
 
 
 def exact_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
