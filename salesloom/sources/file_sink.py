@@ -13,6 +13,7 @@ import io
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 from typing import IO, NamedTuple
@@ -47,27 +48,32 @@ def _write_csv(target: IO[bytes], header: Sequence[str], rows: Iterable[xlsx.Row
     return count
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """How a task reaches a qualified `folder`: its PyArrow file system and its path there."""
     scheme, _, rest = folder.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + rest.lstrip("/")
     return fs.FileSystem.from_uri(f"s3:{rest}" if scheme in ("s3a", "s3n") else folder)
 
 
-def put_file(folder: str, file: TableFile, work_folder: str = storage.IN_PROGRESS) -> int:
-    """Write one file under a qualified `folder`, all or nothing, and return its number of data rows."""
-    system, root = _file_system(folder)
+@contextmanager
+def whole_file(folder: str, name: str, work_folder: str = storage.IN_PROGRESS) -> Iterator[IO[bytes]]:
+    """Write a file under a qualified `folder`. It gets its `name` only once it is complete."""
+    system, root = file_system(folder)
     draft = posixpath.join(root, work_folder, f"_{uuid.uuid4().hex}")
-    final = posixpath.join(root, file.name)
+    final = posixpath.join(root, name)
     for path in (draft, final):
         system.create_dir(posixpath.dirname(path))
-    with system.open_output_stream(draft, buffer_size=1 << 16) as target:
-        if file.name.lower().endswith(".xlsx"):
-            count = xlsx.write_sheet(target, file.header, file.rows)
-        else:
-            count = _write_csv(target, file.header, file.rows)
+    with system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as target:
+        yield target
     system.move(draft, final)
-    return count
+
+
+def put_file(folder: str, file: TableFile, work_folder: str = storage.IN_PROGRESS) -> int:
+    """Write one table under a qualified `folder`, all or nothing, and return its number of data rows."""
+    write = xlsx.write_sheet if file.name.lower().endswith(".xlsx") else _write_csv
+    with whole_file(folder, file.name, work_folder) as target:
+        return write(target, file.header, file.rows)
 
 
 def write_files(frame: DataFrame, folder: str, lay_out: Callable[[Iterator[tuple]], Iterator[TableFile]]) -> int:
