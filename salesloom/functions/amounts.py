@@ -19,7 +19,7 @@ def settled(amount: str) -> str:
 
     The last bits of a sum depend on how the rows were partitioned. A sum within that noise of
     whole cents becomes exactly those cents, so reruns export identical figures. Any other amount
-    keeps all its digits.
+    keeps all its digits, and none moves by more than a tenth of a cent.
     """
     nearest = f"rint({amount} * 1e2) / 1e2 + 0e0"
-    return f"if(abs({amount} - ({nearest})) <= 1e-9 + 1e-11 * abs({amount}), {nearest}, {amount})"
+    return f"if(abs({amount} - ({nearest})) <= least(1e-9 + 1e-11 * abs({amount}), 1e-3), {nearest}, {amount})"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,7 @@ Centres = dict[int, dict[str, float]]
 # The centres travel with each task, so the number of keys must be bounded.
 MAX_KEYS = 100_000
 
-_MAX_PASSES = 100
+# The segments have settled once a pass moves no more than this share of the mixes.
 _SETTLED_SHARE = 0.005
 
 
@@ -31,20 +32,22 @@ class Clustering(NamedTuple):
     means: DataFrame
 
 
-def cluster_mixes(mixes: DataFrame, segments: int) -> Clustering:
+def cluster_mixes(mixes: DataFrame, segments: int, max_passes: int = 300) -> Clustering:
     """Cluster a staged frame by its `mix`.
 
     All segments are used if there are as many different mixes. Each pass is one aggregate, which
-    brings back only the means.
+    brings back only the means. Segments that have not settled after `max_passes` are refused.
     """
     largest = F.expr("array_max(transform(map_entries(mix), e -> struct(e.value, e.key))).key")
     leaders = mixes.groupBy(largest.alias("key")).count().orderBy(F.desc("count"), "key").take(segments - 1)
     assignment = (F.array_position(F.lit([row.key for row in leaders]).cast("array<string>"), largest) + 1).cast("int")
     centres, moved = _means(mixes, assignment, F.lit(0), segments)
-    for _ in range(_MAX_PASSES):
+    for passes in count():
         filled = _fill_empty_segments(mixes, centres, segments)
         if moved <= _SETTLED_SHARE and len(filled) == len(centres):
             break
+        if passes == max_passes:
+            raise ReportError(f"the segments have not settled after {max_passes} passes")
         earlier = assignment
         assignment = _nearest(filled)["segment"]
         centres, moved = _means(mixes, assignment, earlier, segments)

@@ -12,24 +12,24 @@ _TREND_CREDIBILITY = 3000
 _WAVE_CREDIBILITY = 20
 _MONTH_CREDIBILITY = 1000
 
-# Older months say little about the present trend.
-_MEMORY_MONTHS = 48
+# Every month is learned from. Beyond the recent ones, a month's weight halves with each further year.
+_RECENT_MONTHS = 36
 
 
 def forecast_counts(counts: DataFrame, held_out: int, ahead: int) -> DataFrame:
     """`actual` and `forecast` of each `series` for the last `held_out` months and `ahead` more.
 
     `counts` has `series`, `month_no` (twelve times the year, plus the month from 0) and `events`.
-    Only the months before the held-out ones are learned from. A thin series borrows the growth of
-    all series together and a smooth yearly wave; a thick one follows its own growth and its own
-    months. Every window holds one series' calendar months.
+    All months before the held-out ones are learned from, old ones with less weight. A thin series
+    borrows the growth of all series together and a smooth yearly wave; a thick one follows its own
+    growth and its own months. Every window holds one series' calendar months.
     """
     latest = counts.agg(F.max("month_no")).scalar()
     series = counts.groupBy("series").agg(
         F.min("month_no").alias("first"),
         F.map_from_entries(F.collect_list(F.struct("month_no", "events"))).alias("by_month"),
     )
-    calendar = f"sequence(greatest(first, cutoff + 1 - {_MEMORY_MONTHS}), cutoff + {held_out + ahead})"
+    calendar = f"sequence(first, cutoff + {held_out + ahead})"
     months = (
         series.withColumn("cutoff", latest - held_out)
         .where("first <= cutoff")
@@ -41,6 +41,7 @@ def forecast_counts(counts: DataFrame, held_out: int, ahead: int) -> DataFrame:
             f"if(month_no <= cutoff + {held_out}, coalesce(try_element_at(by_month, month_no), 0), NULL) AS actual",
             "if(month_no <= cutoff, coalesce(try_element_at(by_month, month_no), 0), NULL) AS known",
             "day(last_day(make_date(CAST(month_no DIV 12 AS INT), month_no % 12 + 1, 1))) AS days",
+            f"if(month_no <= cutoff, pow(0.5, greatest(cutoff - month_no - {_RECENT_MONTHS}, 0) / 12), 0) AS weight",
         )
     )
     forecasts = _with_season(_with_trend(months))
@@ -51,12 +52,17 @@ def _with_trend(months: DataFrame) -> DataFrame:
     """Add `exposure`: the month's days, scaled by linear growth measured from year to year."""
     series = Window.partitionBy("series")
     known = F.col("known")
-    gain = (known - F.lag(known, 12).over(series.orderBy("month_no"))) / 12
-    months = stage(months.withColumns({"gain": gain, "base": F.when(gain.isNotNull(), F.avg(known).over(series))}))
+    weight = F.col("weight")
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(series) / F.sum(weight).over(series)
+
+    gain = weight * (known - F.lag(known, 12).over(series.orderBy("month_no"))) / 12
+    months = stage(months.withColumns({"gain": gain, "base": F.when(gain.isNotNull(), weight * mean(known))}))
     common = months.agg(F.coalesce(F.try_divide(F.sum("gain"), F.sum("base")), F.lit(0.0))).scalar()
     own_gain, own_base = (F.coalesce(F.sum(name).over(series), F.lit(0.0)) for name in ("gain", "base"))
     growth = (own_gain + F.col("common") * _TREND_CREDIBILITY) / (own_base + _TREND_CREDIBILITY)
-    from_middle = F.col("month_no") - F.avg(F.when(known.isNotNull(), F.col("month_no"))).over(series)
+    from_middle = F.col("month_no") - mean(F.col("month_no"))
     exposure = F.col("days") * F.greatest(1 + growth * from_middle, F.lit(0.05))
     return months.withColumn("common", common).withColumn("exposure", exposure)
 
@@ -68,8 +74,8 @@ def _with_season(months: DataFrame) -> DataFrame:
     learned = F.col("known").isNotNull()
     months = months.repartition("series").withColumns(
         {
-            "month_events": F.coalesce(F.sum("known").over(same_month), F.lit(0)),
-            "month_exposure": F.sum(F.when(learned, F.col("exposure")).otherwise(0)).over(same_month),
+            "month_events": F.coalesce(F.sum(F.expr("weight * known")).over(same_month), F.lit(0)),
+            "month_exposure": F.sum(F.expr("weight * exposure")).over(same_month),
             "share": F.when(learned, 1 / F.greatest(F.count("known").over(same_month), F.lit(1))),
             "angle": F.col("month") * F.pi() / 6,
         }
