@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from salesloom import storage
 from salesloom.sources import xlsx
 
-MANIFEST_SCHEMA = "file string, row_count bigint"
-
 
 class TableFile(NamedTuple):
     """A file to write. Its ending picks the format."""
@@ -89,7 +87,7 @@ def write_files(frame: DataFrame, folder: str, lay_out: Callable[[Iterator[tuple
             yield pa.RecordBatch.from_pydict({"file": [file.name], "row_count": [put_file(target, file)]})
 
     written = Observation()
-    manifest = frame.mapInArrow(run, MANIFEST_SCHEMA).observe(written, F.count("*").alias("files"))
+    manifest = frame.mapInArrow(run, storage.MANIFEST_SCHEMA).observe(written, F.count("*").alias("files"))
     manifest.write.mode("overwrite").json(folder)
     return written.get["files"]
 
@@ -112,5 +110,5 @@ def write_table_files(rows: DataFrame, folder: str, order: Sequence[Column | str
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` and `row_count` of every file that was written to `folder`."""
-    listed = spark.read.schema(MANIFEST_SCHEMA).option("pathGlobFilter", "part-*.json").json(folder)
+    listed = storage.manifest(spark, folder)
     return listed.select(F.concat(F.lit(f"{folder}/"), "file").alias("path"), "row_count")

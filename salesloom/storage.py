@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesloom.errors import SourceError
 
 SUCCESS = "_SUCCESS"
 IN_PROGRESS = "_temporary"
+RECEIPT = "_RECEIPT"
+
+MANIFEST_SCHEMA = "file string, row_count bigint"
+
+# The names of Spark's parts, of workbook parts and of marker files, and of their checksum files.
+_UUID = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+_PART = rf"part-[0-9]{{5,}}-{_UUID}[-.]c[0-9]{{3,}}(?:\.\w+)+|part-[0-9]{{6}}-[0-9]{{4}}\.xlsx"
+_OWN_FILE = f"(?:{_PART}|{SUCCESS}|{IN_PROGRESS}|{RECEIPT})"
+_OWN_NAME = rf"(?:{_OWN_FILE}|\.{_OWN_FILE}\.crc)"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -45,13 +57,27 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS}")
 
 
+def manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file` and `row_count` of each file that tasks wrote into `folder` by themselves."""
+    return spark.read.schema(MANIFEST_SCHEMA).option("pathGlobFilter", "part-*.json").json(folder)
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to write over anything but an earlier Spark output, finished or not."""
-    if not exists(spark, path) or is_complete(spark, path):
-        return
-    foreign = [name for name in children(spark, path) if not name.startswith(("part-", "_", "."))]
-    if foreign and not exists(spark, f"{path}/{IN_PROGRESS}"):
-        raise SourceError(f"{path} exists and is not an earlier output; choose another path")
+    """Refuse to write over a path that holds anything but Spark's parts and markers and the files of its manifest."""
+    names = children(spark, path)
+    foreign = [name for name in names if not re.fullmatch(_OWN_NAME, name)]
+    if 0 < len(foreign) < len(names) and not any(name.startswith(("_", ".")) for name in foreign):
+        foreign = [row.file for row in _unlisted_files(spark, path).take(1)]
+    if foreign:
+        raise SourceError(f"{path} is not an earlier output, as it holds {foreign[0]}; choose another path")
+
+
+def _unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """An output may hold millions of files, so they are compared with the manifest by a join."""
+    depth = qualified(spark, folder).rstrip("/").count("/") + 1
+    relative = F.regexp_replace("path", f"^(?:[^/]*/){{{depth}}}", "")
+    files = spark.read.option("recursiveFileLookup", True).load(folder, "binaryFile").select(relative.alias("file"))
+    return files.where(~F.col("file").rlike(f"(?:^|/){_OWN_NAME}$")).join(manifest(spark, folder), "file", "left_anti")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

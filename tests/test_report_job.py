@@ -1,5 +1,6 @@
 """The whole job from files to files, on a small made-up shop whose reports were worked out by hand."""
 
+import uuid
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
@@ -169,7 +170,7 @@ def test_resuming(spark, job):
     job.run(spark, only=[MONTHLY_REPORT], resume=True)
     finished = file_states(job.out_dir)
     # A made-up remnant of a run that was stopped after Spark's commit and before the receipt.
-    write_file(job.out_dir, "Sellers_Report.csv/part-00000.csv", "SellerName,Drinks\nInés,9")
+    write_file(job.out_dir, f"Sellers_Report.csv/part-00000-{uuid.uuid4()}-c000.csv", "SellerName,Drinks\nInés,9")
     write_file(job.out_dir, "Sellers_Report.csv/_SUCCESS", "")
 
     second = job.run(spark, resume=True)
