@@ -12,8 +12,12 @@ COMMON_FORMATS = (
     "yyyy-M-d", "yyyy/M/d", "yyyy.M.d", "yyyyMMdd",
     MONTH_FIRST, "M-d-yyyy", "M.d.yyyy", "M/d/yy", "MMM d, yyyy", "MMMM d, yyyy",
     "d/M/yyyy", "d-M-yyyy", "d.M.yyyy", "d/M/yy", "d MMM yyyy", "d MMMM yyyy", "d-MMM-yyyy",
+    "M/d/yyyy h:mm a", "d/M/yyyy h:mm a", "M/d/yyyy h:mm:ss a", "d-MMM-yy", "yyyy-MM",
 )
 
+# The forms in which the marketplace's own systems write dates, in order of preference.
+SYSTEM_FORMATS = (ISO, MONTH_FIRST, "d/M/yyyy", "M/d/yyyy h:mm a", "dd-MMM-yy", "yyyyMMdd", "yyyy-MM")
+
 UNDATED = "undated"
 
 _FIELDS = {
@@ -24,6 +28,15 @@ _FIELDS = {
     "d": "([0-9]{1,2})",
 }
 _FIELD = "|".join(_FIELDS)
+_MONTH_NAMES = "jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec"
+_ALL_FIELDS = _FIELDS | {
+    "yy": "([0-9]{2})",
+    "MMM": f"({_MONTH_NAMES})",
+    "h": "(0?[1-9]|1[0-2])",
+    "mm": "([0-5][0-9])",
+    "ss": "([0-5][0-9])",
+    "a": "([ap])m",
+}
 _TIME = r"[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,9})?)?"
 _ZONE = "Z| ?[+-][0-9]{2}:?[0-9]{2}"
 
@@ -66,6 +79,8 @@ def as_moment(text: str, date_format: str) -> str:
     stays on the day on which it was made.
     """
     if not is_numeric_day_format(date_format):
+        if by_fields := _from_fields(text, date_format):
+            return by_fields
         literal = date_format.replace("\\", "\\\\").replace("'", "\\'")
         return f"CAST(try_to_timestamp({text}, '{literal}') AS TIMESTAMP_NTZ)"
     pattern = rf"r'\A{_day_pattern(date_format)}(?:({_TIME})(?:{_ZONE})?)?\z'"
@@ -73,6 +88,34 @@ def as_moment(text: str, date_format: str) -> str:
     return f"if({text} RLIKE {pattern}, try_cast({iso} AS TIMESTAMP_NTZ), NULL)"
 
 
+def as_written(text: str, date_format: str) -> str:
+    """SQL: the date or zone-less timestamp of a `text` that is in `date_format` with nothing after it, else null."""
+    return as_day(text, date_format) if is_numeric_day_format(date_format) else as_moment(text, date_format)
+
+
+def _from_fields(text: str, date_format: str) -> str | None:
+    """SQL for a format made only of `_ALL_FIELDS` and separators, else None.
+
+    Spark's own parser would put `yy` in 2000 to 2099 instead of 1970 to 2069, and shift a time of day
+    that the session's zone skips. Without a day, the month's first is meant.
+    """
+    pieces = [run.group() for run in re.finditer(r"(.)\1*", date_format)]
+    fields = [piece for piece in pieces if piece.strip("-/.,: ")]
+    if not set(fields) <= set(_ALL_FIELDS) or not {"y", "M"} <= {field[0] for field in fields}:
+        return None
+    pattern = rf"r'(?i)\A{''.join(_ALL_FIELDS.get(piece) or re.escape(piece) for piece in pieces)}\z'"
+    found = {field: f"regexp_extract({text}, {pattern}, {place})" for place, field in enumerate(fields, start=1)}
+
+    def number(*names: str, default: int = 0) -> str:
+        return next((f"int({found[name]})" for name in names if name in found), str(default))
+
+    year = f"1970 + ({number('yy')} + 30) % 100" if "yy" in found else number("yyyy")
+    month = f"int(instr('{_MONTH_NAMES}', lower({found['MMM']})) DIV 4 + 1)" if "MMM" in found else number("MM", "M")
+    hour = f"{number('h')} % 12 + if({found['a']} IN ('p', 'P'), 12, 0)" if "a" in found else number("h")
+    parts = ", ".join((year, month, number("dd", "d", default=1), hour, number("mm"), number("ss")))
+    return f"if({text} RLIKE {pattern}, try_make_timestamp_ntz({parts}), NULL)"
+
+
 def _template(date_format: str) -> str:
     order = [field[0] for field in re.findall(_FIELD, date_format)]
     return "-".join(f"${order.index(field) + 1}" for field in "yMd")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DatetimeType, StringType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, IntegralType, StringType
 
 from salesloom.errors import ColumnError
 from salesloom.functions import dates
-from salesloom.functions.names import quoted, require_columns, require_distinct, require_numeric, rewrite
+from salesloom.functions.names import column, quoted, require_columns, require_distinct, require_numeric, rewrite
 
 TOTAL, MONTH, YEAR = "Total", "Month", "Year"
 
@@ -25,32 +26,43 @@ def with_total(frame: DataFrame, price: str, quantity: str, name: str = TOTAL) -
     return _with_columns(frame, {name: f"{quoted(price)} * {quoted(quantity)}"})
 
 
-def detect_date_format(frame: DataFrame, name: str) -> str:
-    """The common format that reads the most cells of a text column; month first wins a tie."""
-    # Without their times of day the cells shrink to about a row per day, on which every format can be tried.
-    spellings = frame.selectExpr(f"regexp_replace({quoted(name)}, ':.*', ':00') AS text").groupBy("text").count()
-    readable = spellings.selectExpr(
-        *(f"coalesce(sum(if({dates.as_moment('text', form)} IS NULL, 0, count)), 0)" for form in dates.COMMON_FORMATS)
-    ).first()
-    return dates.COMMON_FORMATS[readable.index(max(readable))]
+def detect_date_formats(
+    frame: DataFrame, names: Sequence[str], formats: Sequence[str] | None = None
+) -> dict[str, str | None]:
+    """For each named column that has values: the format that reads most of its cells, or None if none reads any.
+
+    The first of `formats` wins a tie, and each must fit a whole cell. Left out, the common formats are
+    tried, month first, and a time of day may follow the date. All columns are judged in one scan.
+    """
+    read, formats = (dates.as_written, formats) if formats else (dates.as_moment, dates.COMMON_FORMATS)
+    cells = frame.select(F.posexplode(F.array(*(column(name).cast("string") for name in names))).alias("place", "text"))
+    # Without their minutes and seconds the cells shrink to about a row per hour, on which every format can be tried.
+    on_the_hour = r"regexp_replace(regexp_replace(text, ':[0-5][0-9]', ':00'), r'(?<=:00:00)\.[0-9]{1,9}', '')"
+    spellings = rewrite(cells.dropna(), {"text": f"if(contains(text, ':'), {on_the_hour}, text)"})
+    readable = [F.expr(f"sum(if({read('text', form)} IS NULL, 0, count)) AS n{n}") for n, form in enumerate(formats)]
+    counted = spellings.groupBy("place", "text").count().groupBy("place").agg(*readable).collect()
+    return {names[place]: formats[counts.index(max(counts))] if any(counts) else None for place, *counts in counted}
 
 
-def date_value(frame: DataFrame, name: str, date_format: str | None) -> str:
-    """SQL that reads a column as dates, null where a cell is unreadable.
+def date_value(frame: DataFrame, name: str, date_format: str | Sequence[str] | None) -> str:
+    """SQL that reads a column of dates, text or whole numbers as dates, null where a cell is unreadable.
 
-    `date_format` is a Spark datetime pattern. Without one the format is detected, which costs a
-    scan of the column, and a time of day may follow the date.
+    `date_format` is a Spark datetime pattern. Given several or none, `detect_date_formats` chooses, which
+    costs a scan of the column; a column that has values of which no format reads any is then refused.
     """
     require_columns(frame.columns, [name])
     data_type = frame.schema[name].dataType
-    cell = quoted(name)
     if isinstance(data_type, DatetimeType):
-        return cell
-    if not isinstance(data_type, StringType):
+        return quoted(name)
+    if not isinstance(data_type, (StringType, IntegralType)):
         raise ColumnError(f"column {name!r} must hold dates or text, but is {data_type.simpleString()}")
-    if date_format and dates.is_numeric_day_format(date_format):
-        return dates.as_day(cell, date_format)
-    return dates.as_moment(cell, date_format or detect_date_format(frame, name))
+    cell = f"string({quoted(name)})"
+    if date_format and isinstance(date_format, str):
+        return dates.as_written(cell, date_format)
+    detected = detect_date_formats(frame, [name], date_format).get(name, dates.ISO)
+    if detected is None:
+        raise ColumnError(f"column {name!r} must hold dates or text that spells them; no known date format reads it")
+    return dates.as_written(cell, detected) if date_format else dates.as_moment(cell, detected)
 
 
 def parse_dates(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -22,6 +22,9 @@ from salesloom.functions.names import column, quoted, require_columns, rewrite,
 
 BAD_COLUMNS = "bad_columns"
 
+# How many digits a double and a decimal hold exactly.
+_DOUBLE_DIGITS, _DECIMAL_DIGITS = 15, 38
+
 _CONVERSIONS = {"integer": values.as_integer, "float": values.as_number, "boolean": values.as_boolean}
 _COUNTED_KINDS = {
     "missing_cells": values.MISSING,
@@ -40,16 +43,42 @@ class ColumnTypes(NamedTuple):
 
 
 def column_types(frame: DataFrame) -> ColumnTypes:
-    """The types of the text columns, judged from all their cells in one scan."""
+    """The types of the text columns, judged from all their cells in one scan.
+
+    Numbers with more whole digits than a double can tell apart, such as long ids, make their column a
+    `decimal(38, scale)`, or `digits` where even that is too short: text with one spelling per value.
+    """
     if not text_columns(frame):
         return ColumnTypes({}, {})
-    judged = type_profile(frame).select("column_name", "raw_type", "clean_type").collect()
-    return ColumnTypes({name: raw for name, raw, _ in judged}, {name: stripped for name, _, stripped in judged})
+    whole = f"if(octet_length(bare) > {_DOUBLE_DIGITS}, length(regexp_extract(bare, '^[+-]?0*([0-9]*)', 1)), 0)"
+    has_exponent = "contains(bare, 'e') OR contains(bare, 'E')"
+    fraction = f"if({has_exponent}, {_DECIMAL_DIGITS}, length(bare) - instr(bare || '.', '.'))"
+    digits = [F.expr(f"max({whole}) AS whole"), F.expr(f"max(if(clean_kind = {values.FLOAT}, {fraction}, 0)) AS scale")]
+    judged = type_profile(frame, *digits).collect()
+
+    def exact(kind: str, found: Row) -> str:
+        if kind != "float" or found.whole <= _DOUBLE_DIGITS:
+            return kind
+        fits = found.whole + found.scale <= _DECIMAL_DIGITS
+        return f"decimal({_DECIMAL_DIGITS}, {found.scale})" if fits else "digits"
+
+    return ColumnTypes(
+        {found.column_name: exact(found.raw_type, found) for found in judged},
+        {found.column_name: exact(found.clean_type, found) for found in judged},
+    )
+
+
+def _converted(cell: str, kind: str) -> str:
+    if kind.startswith("decimal"):
+        return f"if({values.is_number(cell)}, try_cast({cell} AS {kind}), NULL)"
+    if kind == "digits":
+        return f"if({values.is_number(cell)}, {values.canonical_number(text.stripped(cell))}, NULL)"
+    return _CONVERSIONS.get(kind, text.unmarked)(cell)
 
 
 def convert(frame: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert text columns to the named types. Missing marks become null in all of them."""
-    return rewrite(frame, {name: _CONVERSIONS.get(kind, text.unmarked)(quoted(name)) for name, kind in types.items()})
+    return rewrite(frame, {name: _converted(quoted(name), kind) for name, kind in types.items()})
 
 
 def infer_types(frame: DataFrame) -> DataFrame:
@@ -57,10 +86,10 @@ def infer_types(frame: DataFrame) -> DataFrame:
     return convert(frame, column_types(frame).raw)
 
 
-def classify_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def classify_cells(cells: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """For each group of text in `cell`: its `raw_type`, its `clean_type` once stripped, and its cells by kind.
 
-    Each cell counts with its `weight`.
+    Each cell counts with its `weight`. `more` aggregates may read the stripped cell `bare` and its `clean_kind`.
     """
     bare = rewrite(cells, {"bare": text.stripped("cell")})
     judged = rewrite(bare, {"clean_kind": values.cell_kind("bare")})
@@ -69,17 +98,18 @@ def classify_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.bit_or(F.expr(raw_kind)).alias("raw_type"),
         F.bit_or("clean_kind").alias("clean_type"),
         *(F.expr(f"sum(if(clean_kind = {kind}, weight, 0))").alias(name) for name, kind in _COUNTED_KINDS.items()),
+        *more,
     )
     return rewrite(kinds, {name: values.column_type(name) for name in ("raw_type", "clean_type")})
 
 
-def type_profile(frame: DataFrame) -> DataFrame:
+def type_profile(frame: DataFrame, *more: Column) -> DataFrame:
     """One row per text column: its type before and after stripping, and its stripped cells by kind."""
     names = text_columns(frame)
     cells = frame.select(F.posexplode(F.array(*map(column, names))).alias("place", "cell"), F.lit(1).alias("weight"))
     # A null of no weight in every column gives an empty table its rows too.
     seeds = frame.sparkSession.range(len(names), numPartitions=1).selectExpr("CAST(id AS INT) AS place", "0 AS weight")
-    judged = classify_cells(cells.unionByName(seeds, allowMissingColumns=True), ["place"])
+    judged = classify_cells(cells.unionByName(seeds, allowMissingColumns=True), ["place"], *more)
     return judged.select(F.get(F.lit(names), "place").alias("column_name"), "*").drop("place")
 
 

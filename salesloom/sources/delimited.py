@@ -5,13 +5,15 @@ That dialect doubles quotes, lets a quoted field span lines and gives backslashe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from salesloom import storage
 from salesloom.errors import SourceError
 from salesloom.functions.amounts import printed
 from salesloom.functions.names import quoted, require_distinct, rewrite
+from salesloom.functions.text import stripped
 from salesloom.sources.headers import column_names
 
 # An export may have line breaks in its fields and is then read one part per task, so parts are kept small.
@@ -32,34 +34,59 @@ def read_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> D
     """Read a CSV file, folder or glob with every column as text.
 
     Empty fields and those missing from a short row are null. A row with too many fields fails the
-    job, and so does a file whose header differs from the others'.
+    job. A file that is not UTF-8, or whose header differs from the others', is refused by name.
 
     Spark can split a file over many tasks, and accept mixed line ends, only if no field spans lines.
-    `multiline` says whether any does. Left out, a parallel scan of the lines finds out.
+    `multiline` says whether any does. Left out, the scan that checks the files finds out.
     """
-    options = {**_DIALECT, "multiLine": _has_field_across_lines(spark, path) if multiline is None else multiline}
+    not_utf8, spans_lines, first_lines_differ = _scan_lines(spark, path)
+    if not_utf8:
+        raise SourceError(f"{not_utf8} is not UTF-8 text; save it in that encoding")
+    options = {**_DIALECT, "multiLine": bool(spans_lines) if multiline is None else multiline}
     first_row = spark.read.options(**options).option("header", False).csv(path).first()
     if first_row is None:
         raise SourceError(f"{path} has no header")
-    header = list(first_row)
-    names = column_names(header)
+    if first_lines_differ or any(set(cell or "") & set("\r\n") for cell in first_row):
+        _require_one_header(spark, path, options, len(first_row))
+    names = column_names(first_row)
     require_distinct(spark, names)
 
-    # Spark compares each file's header with the schema, which can hold neither empty nor repeated names.
-    comparable = None not in header and len(set(header)) == len(header)
-    fields = header if comparable else names
-    rows = (
-        spark.read.options(**options, enforceSchema=not comparable)
-        .options(columnNameOfCorruptRecord=_RAW_LINE, columnPruning=False)
-        .schema(StructType([StructField(name, StringType()) for name in [*fields, _RAW_LINE]]))
-        .csv(path)
-    )
-    return rows.where(_is_data_row(fields)).drop(_RAW_LINE).toDF(*names)
+    rows = spark.read.options(**options, columnNameOfCorruptRecord=_RAW_LINE, columnPruning=False)
+    return rows.csv(path, _all_text([*names, _RAW_LINE])).where(_is_data_row(names)).drop(_RAW_LINE)
+
+
+def _all_text(names: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
-def _has_field_across_lines(spark: SparkSession, path: str) -> bool:
-    """The first such field starts on a line that leaves its quote open."""
-    return not spark.read.text(path).where(f"""contains(value, '"') AND value NOT RLIKE r'{_CLOSED_LINE}'""").isEmpty()
+def _scan_lines(spark: SparkSession, path: str) -> Row:
+    """From one parallel scan: a file that is not UTF-8, whether a field spans lines and whether first lines differ.
+
+    The first field that spans lines starts on a line that leaves its quote open.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "if(_metadata.file_block_start = 0 AND trim(value) != '', monotonically_increasing_id(), NULL) AS place",
+    )
+    files = lines.groupBy("file").agg(
+        F.expr("bool_and(is_valid_utf8(value)) AS is_utf8"),
+        F.expr(f"""bool_or(contains(value, '"') AND value NOT RLIKE r'{_CLOSED_LINE}') AS spans_lines"""),
+        F.expr("min_by(xxhash64(value), place) AS first_line"),
+    )
+    differ = "min(first_line) < max(first_line)"
+    return files.selectExpr("min(if(is_utf8, NULL, file))", "bool_or(spans_lines)", differ).first()
+
+
+def _require_one_header(spark: SparkSession, path: str, options: dict, width: int) -> None:
+    """Compare the files' headers as parsed, since quotes and padding may differ. A spare column shows longer ones."""
+    places = [f"c{place}" for place in range(width + 1)]
+    rows = spark.read.options(**options).option("header", False).csv(path, _all_text(places))
+    header = F.array(*(F.expr(f"coalesce({stripped(place)}, '')") for place in places))
+    starts = rows.where("_metadata.file_block_start = 0").groupBy(F.col("_metadata.file_path").alias("file"))
+    layouts = starts.agg(F.first(header).alias("header")).groupBy("header").agg(F.min("file")).take(2)
+    if len(layouts) > 1:
+        raise SourceError(f"{layouts[0][1]} and {layouts[1][1]} have different headers")
 
 
 def _is_data_row(fields: list[str]) -> str:

@@ -3,6 +3,7 @@
 import datetime
 import itertools
 import sys
+from decimal import Decimal
 
 import pytest
 from hypothesis import given, settings
@@ -99,7 +100,8 @@ def test_types_are_the_narrowest_that_fit_every_cell(spark):
 def test_inferred_types_of_the_shop_export(spark, awkward_folder):
     readers = {"integer": int, "float": float, "boolean": lambda cell: cell.lower() == "true", "text": str}
     columns = [list(map(by_hand.tidied, column)) for column in zip(*stored_rows(awkward_folder, "shop_exports"))]
-    typed = [[cell and readers[by_hand.type_of(column)](cell) for cell in column] for column in columns]
+    exact = [Decimal if "9" * 20 in column else readers[by_hand.type_of(column)] for column in columns]
+    typed = [[cell and read(cell) for cell in column] for read, column in zip(exact, columns)]
     assert_same_rows(steps.infer_types(spark, awkward_folder), zip(*typed))
 
 

@@ -92,6 +92,7 @@ def test_where_spark_reads_a_file_differently(spark, tmp_path):
         return rows(read_csv(spark, write_file(tmp_path, name, content)))
 
     assert read("text_after_quote.csv", 'a,b\n"p" q,2\n') == [('"p" q', "2")]
+    assert read("line_end_in_field.csv", 'a,b\r\n"p\r\nq",2\r\n') == [("p\nq", "2")]
     assert read("lone_quoted_space.csv", 'a\n" "\n') == []
     with pytest.raises(FAILURE):
         read("tab_before_header.csv", "\t\na,b\n1,2\n")
@@ -116,8 +117,8 @@ def test_the_files_of_a_folder_must_share_their_header(spark, tmp_path):
     for name, header in (("1", ["a", "b"]), ("2", ["b", "a"])):
         write_file(tmp_path, f"all.csv/{name}.csv", ",".join(header) + "\n1,2\n")
         write_file(tmp_path, f"all.xlsx/{name}.xlsx", workbook([header, [1, 2]]))
-    with pytest.raises(FAILURE):
-        rows(read_csv(spark, f"{tmp_path}/all.csv"))
+    with pytest.raises(SourceError, match="different headers"):
+        read_csv(spark, f"{tmp_path}/all.csv")
     with pytest.raises(SourceError, match="different headers"):
         read_workbooks(spark, f"{tmp_path}/all.xlsx")
 
