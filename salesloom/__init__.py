@@ -9,7 +9,7 @@ from salesloom.operators.joins import MergeChain, chained_join, left_join
 from salesloom.operators.reports import ReportColumns
 from salesloom.report_job import ReportJob, ReportRun
 from salesloom.session import build_session
-from salesloom.sources.formats import Source, clean_file, export_report, load_tables
+from salesloom.sources.formats import Source, clean_file, clean_files, export_report, load_tables
 
 # The few helpers that run inside tasks travel with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,6 +24,7 @@ __all__ = [
     "chained_join",
     "clean",
     "clean_file",
+    "clean_files",
     "export_report",
     "left_join",
     "load_tables",

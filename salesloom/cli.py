@@ -7,19 +7,24 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from salesloom.errors import SalesloomError
 from salesloom.operators.joins import shared_columns
 from salesloom.operators.reports import ReportColumns
 from salesloom.plans.directory import all_jobs
 from salesloom.report_job import MEASURES, ReportJob
-from salesloom.session import build_session
-from salesloom.sources.formats import CSV, REPORT_FORMATS, Source, clean_file, load_tables, save
+from salesloom.session import build_session, case_sensitive_twin
+from salesloom.sources.formats import CSV, REPORT_FORMATS, Source, clean_files, load_tables, save
 
 AUTOMATIC_KEY = "-"
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    spark = build_session(args.master)
+    return case_sensitive_twin(spark) if args.case_sensitive else spark
+
+
 def _sources(args: argparse.Namespace) -> list[Source]:
     multiline = False if args.single_line else None
     return [Source(path, blank_as_null=args.blank_as_null, multiline=multiline) for path in args.sources]
@@ -39,19 +44,20 @@ def _report(args: argparse.Namespace) -> None:
         strict=args.strict,
         match_nulls=not args.no_null_matches,
     )
-    run = job.run(build_session(args.master), resume=args.resume)
+    run = job.run(_session(args), resume=args.resume)
     for saved in run.reports.values():
         print(saved.path)
+    if rejected := run.rejected_rows:
+        print(f"salesloom: rows with an unreadable price or date: {rejected}, in {run.rejects.path}", file=sys.stderr)
 
 
 def _clean(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
-    for source in _sources(args):
-        print(clean_file(spark, source, args.out).path)
+    for saved in clean_files(_session(args), _sources(args), args.out):
+        print(saved.path)
 
 
 def _columns(args: argparse.Namespace) -> None:
-    tables = load_tables(build_session(args.master), _sources(args))
+    tables = load_tables(_session(args), _sources(args))
     for place, (path, table) in enumerate(zip(args.sources, tables)):
         print(f"{path}: " + ", ".join(f"{name} ({kind})" for name, kind in table.dtypes))
         if place:
@@ -87,7 +93,8 @@ def _parser() -> argparse.ArgumentParser:
     reading = argparse.ArgumentParser(add_help=False)
     reading.add_argument("sources", nargs="+", help=".csv, .xlsx or .parquet files, folders or globs, the sales first")
     reading.add_argument("--blank-as-null", action="store_true", help="treat a cell of spaces as null from the start")
-    reading.add_argument("--single-line", action="store_true", help="no CSV field spans lines; saves checking for that")
+    reading.add_argument("--single-line", action="store_true", help="read each line of a CSV file as one row")
+    reading.add_argument("--case-sensitive", action="store_true", help="allow column names that differ only in case")
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--out", required=True, help="folder for the outputs")
 

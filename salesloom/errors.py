@@ -19,3 +19,7 @@ class MergeError(SalesloomError):
 
 class ReportError(SalesloomError):
     """The data cannot be laid out as the requested report."""
+
+
+class TooWideError(ReportError):
+    """A pivot would have more columns than the session allows."""

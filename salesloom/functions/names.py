@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from salesloom.errors import ColumnError
+from salesloom.session import is_case_sensitive
 
 
 def quoted(name: str) -> str:
@@ -70,5 +71,5 @@ def require_distinct(spark: SparkSession, names: Iterable[str]) -> None:
         raise ColumnError(f"column names clash: {repeated}")
     spellings = Counter(name.lower() for name in names)
     alike = [name for name in names if spellings[name.lower()] > 1]
-    if alike and spark.conf.get("spark.sql.caseSensitive").lower() != "true":
+    if alike and not is_case_sensitive(spark):
         raise ColumnError(f"columns {alike} differ only in case; rename one or set spark.sql.caseSensitive")

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DatetimeType, NumericType
 
 from salesloom.errors import MergeError
-from salesloom.functions.names import column, quoted, require_columns, require_distinct
+from salesloom.functions.names import column, quoted, require_columns, require_distinct, rewrite
 from salesloom.operators.filters import complete_rows
-from salesloom.operators.measures import Measure, combine, finish, summarize
+from salesloom.operators.measures import Measure, combine, finish, row_count, summarize
 from salesloom.workspace import estimated_bytes
 
 LEFT_SUFFIX, RIGHT_SUFFIX = "_x", "_y"
@@ -25,6 +25,8 @@ LEFT_SUFFIX, RIGHT_SUFFIX = "_x", "_y"
 # From this size on, a lookup is expected to be joined by a shuffle.
 LARGE_LOOKUP_BYTES = 32 << 20
 
+_ROWS = "_rows"
+
 
 def _renamed(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
     wanted = [names.get(name, name) for name in frame.columns]
@@ -151,7 +153,7 @@ class MergeChain:
             suffixed = [key + suffix for suffix in (LEFT_SUFFIX, RIGHT_SUFFIX) if key + suffix in self.columns]
             hint = f"an earlier join renamed it to {suffixed}" if suffixed else f"they have {self.columns}"
             raise MergeError(f"the tables before {name} have no key column {key!r}; {hint}")
-        holder = next(table for table in self.tables if key in table.columns)
+        holder = self.tables[self.holder(key)]
         left, right = (_key_family(table.schema[key].dataType) for table in (holder, lookup))
         if left != right:
             raise MergeError(f"key {key!r} is {right} in {name} but {left} in the tables before it")
@@ -177,23 +179,35 @@ class MergeChain:
             frame = match(frame, lookup, [key], "left", self.match_nulls)
         return frame
 
-    def parts(self, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    def holder(self, name: str) -> int:
+        """The place in the chain of the table that a merged column comes from."""
+        return next(place for place, table in enumerate(self.tables) if name in table.columns)
+
+    def parts(self, by: Sequence[str], measures: Sequence[Measure], measured: int = 0) -> DataFrame:
         """The merged table aggregated by any of its columns, null groups included, without building it.
 
-        The measures read the facts only. They are aggregated before the first join and merged again
-        after each one, down to the columns still needed. So a hot key reaches a join as a few rows,
-        and a repeated or null lookup key multiplies subtotals instead of sales.
+        The measures read only the table at place `measured`, by default the facts, and skip the rows that
+        found no match in it. That table is aggregated before its join, and the parts are merged again after
+        each join, down to the columns still needed. So a hot key reaches a join as a few rows, on whichever
+        side it is, and a repeated or null lookup key multiplies subtotals instead of sales.
         """
         require_columns(self.columns, by)
 
         def needed(frame: DataFrame, done: int) -> list[str]:
             return [name for name in dict.fromkeys([*by, *self.keys[done:]]) if name in frame.columns]
 
-        parts = summarize(self.facts, needed(self.facts, 0), measures)
+        # Until the measured table has joined, a part only counts the merged rows that it stands for.
+        carried = [row_count(_ROWS)] if measured else measures
+        parts = summarize(self.facts, needed(self.facts, 0), carried)
         for done, (lookup, key) in enumerate(zip(self.lookups, self.keys)):
-            narrow = lookup.selectExpr(*map(quoted, needed(lookup, done)))
-            joined = match(parts, narrow, [key], "left", self.match_nulls)
-            parts = combine(joined, needed(joined, done + 1), measures)
+            if done + 1 == measured:
+                subtotals, carried = summarize(lookup, needed(lookup, done), measures), measures
+                repeated = {m.name: f"{quoted(m.name)} * {_ROWS}" for m in measures if m.merged_by == "sum"}
+                joined = rewrite(match(parts, subtotals, [key], "left", self.match_nulls), repeated)
+            else:
+                narrow = lookup.selectExpr(*map(quoted, needed(lookup, done)))
+                joined = match(parts, narrow, [key], "left", self.match_nulls)
+            parts = combine(joined, needed(joined, done + 1), carried)
         return parts
 
     def totals(self, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:

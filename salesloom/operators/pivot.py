@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.errors import ReportError
+from salesloom.errors import ReportError, TooWideError
 from salesloom.functions.names import column
 from salesloom.operators.filters import complete_rows
 from salesloom.operators.joins import match, stack
@@ -37,7 +37,7 @@ def pivot_labels(cells: DataFrame, row: str, across: str, margins: bool = True)
         .collect()
     )
     if len(found) > most:
-        raise ReportError(f"{across!r} has more than {most} values; the detailed report lists the same sums by row")
+        raise TooWideError(f"{across!r} has more than {most} values; the detailed report lists the same sums by row")
     labels = [value for value, _ in found]
     if margins and (ALL in labels or any(clash for _, clash in found)):
         raise ReportError(f"{across if ALL in labels else row!r} has a value named {ALL!r}, the label of the totals")

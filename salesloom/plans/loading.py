@@ -2,24 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesloom.functions.dates import ISO, MONTH_FIRST
+from salesloom.functions.dates import ISO, MONTH_FIRST, SYSTEM_FORMATS, as_written, period
+from salesloom.functions.names import rewrite
 from salesloom.operators.cleaning import clean, strip_text
-from salesloom.operators.derive import parse_dates, with_month_year, with_total
+from salesloom.operators.derive import detect_date_formats, parse_dates, with_month_year, with_total
 from salesloom.operators.inference import BAD_COLUMNS, apply_schema, convert, flag_bad_cells, type_profile
+from salesloom.operators.joins import stack
 from salesloom.plans.inputs import Inputs
 from salesloom.sources.formats import CSV, save, save_tables
 from salesloom.sources.tables import table_path
-from salesloom.workspace import output_folder, pin, stage
+from salesloom.workspace import output_folder, pin, run_together, stage
 
 SHOP_SCHEMA = (
     "order_id string, product_id string, category string, seller_name string, quantity bigint, price double, "
     "amount_paid double, sale_date date, gift boolean, postal_code string, note string"
 )
 
+DATE_COLUMNS = {
+    "till_exports": ("sold_at", "shipped_on", "paid_on", "booked_on", "billing_month"),
+    "shop_exports": ("sale_date",),
+    "order_lines": ("sale_date",),
+}
+
 
 def clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The sales without marks, padding, blank rows and repeats, saved as `clean_order_lines`.
@@ -73,3 +83,37 @@ def write_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
     """Export the shop's raw table, awkward text and all, as CSV, and return what the files hold."""
     export = Inputs(spark, data_dir).raw("shop_exports")
     return save(export, f"{output_folder(spark, out_dir)}/shop_exports.csv", CSV).read(spark)
+
+
+def detect_date_forms(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How each date column of the three sales tables is written, and how many of its cells fall in each month.
+
+    A column is read in the one of the systems' forms that fits most of its cells. Null cells count under
+    the period `missing`, and those that the form cannot read under `unreadable`. Each tidied table is saved
+    as `dated_<table>` with these columns parsed, times of day kept and unreadable cells named in `bad_columns`.
+    """
+    folder = output_folder(spark, out_dir)
+
+    def dated_cells(table: str, names: tuple[str, ...]) -> DataFrame:
+        texts = Inputs(spark, data_dir).tidy(table)
+        forms = {name: form for name, form in detect_date_formats(texts, names, SYSTEM_FORMATS).items() if form}
+        parsed = rewrite(texts, {f"_{name}": as_written(name, forms.get(name, ISO)) for name in names})
+        unread = ", ".join(f"if({name} IS NOT NULL AND _{name} IS NULL, '{name}', NULL)" for name in names)
+        dated = rewrite(parsed, {BAD_COLUMNS: f"array_compact(array({unread}))"} | {name: f"_{name}" for name in names})
+        saved = save(dated.select(*texts.columns, BAD_COLUMNS), f"{folder}/dated_{table}").read(spark)
+
+        def cell(name: str) -> Column:
+            absent = f"if(array_contains({BAD_COLUMNS}, '{name}'), 'unreadable', 'missing')"
+            return F.struct(
+                F.lit(name).alias("column_name"),
+                F.expr(f"if({name} IS NULL, {absent}, {period(name)})").alias("period"),
+                F.lit(forms.get(name)).cast("string").alias("date_form"),
+                F.col(name).cast("date").alias("day"),
+            )
+
+        return saved.select(F.lit(table).alias("table_name"), F.inline(F.array(*map(cell, names))))
+
+    cells = stack(run_together(spark, [partial(dated_cells, *entry) for entry in DATE_COLUMNS.items()]))
+    return cells.groupBy("table_name", "column_name", "period", "date_form").agg(
+        F.count("*").alias("row_count"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )

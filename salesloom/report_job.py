@@ -2,31 +2,38 @@
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesloom import storage
-from salesloom.errors import ColumnError, ReportError, SourceError
+from salesloom.errors import ColumnError, ReportError, TooWideError
 from salesloom.functions.names import quoted, require_distinct, require_numeric, rewrite, text_columns
 from salesloom.functions.values import as_number
 from salesloom.operators import reports
+from salesloom.operators.cleaning import strip_headers
 from salesloom.operators.derive import MONTH, TOTAL, YEAR, date_value, with_month_year, with_total
 from salesloom.operators.filters import complete_rows, keep_rows
 from salesloom.operators.joins import MergeChain
 from salesloom.operators.measures import STATS, row_count, stats
 from salesloom.operators.pivot import pivot_labels
 from salesloom.operators.reports import DETAILED_REPORT, MONTHLY_REPORT, REPORTS, SELLERS_REPORT, ReportColumns
-from salesloom.sources.formats import CSV, Saved, Source, format_of, require_report_format
+from salesloom.session import case_sensitive_twin, is_case_sensitive
+from salesloom.sources.formats import (
+    CSV,
+    PARQUET,
+    Saved,
+    Source,
+    copy_names,
+    format_of,
+    require_report_format,
+    require_room,
+)
 from salesloom.sources.receipts import Outputs, run_fingerprint
-from salesloom.workspace import run_together, stage_counting
-
-logger = logging.getLogger(__name__)
+from salesloom.workspace import run_together, stage, stage_counting
 
 REJECTS = "rejects"
 MEASURES = ("price", "total")
@@ -48,13 +55,28 @@ class ReportRun:
     merged: DataFrame
     reused: frozenset[str]
 
+    @property
+    def rejected_rows(self) -> int:
+        """How many rows have an unreadable price or date, counted from `rejects`."""
+        return self.rejects.read(self.merged.sparkSession).count()
+
+
+class _Sales(NamedTuple):
+    """The `chain` ready for reporting, its columns that flag unreadable cells, its rows, and the raw flagged ones."""
+
+    chain: MergeChain
+    flags: list[str]
+    merged: DataFrame
+    unreadable: DataFrame
+
 
 @dataclass(frozen=True)
 class ReportJob:
     """What to report on, and how.
 
-    `sources` are in merge order, the sales first. `keys` has one entry per join; None, for an entry
-    or for the list, takes the one column that two consecutive sources share.
+    `sources` are in merge order, and any of them may hold any role. `keys` has one entry per join; None,
+    for an entry or for the list, takes the one column that two consecutive sources share. Column names
+    that differ only in case are refused unless the session or the job is `case_sensitive`.
 
     The reports add up unit prices and pool the same month of different years. `measure="total"`
     makes them show revenue, and `by_year` keeps the years apart.
@@ -76,13 +98,18 @@ class ReportJob:
     strict: bool = False
     match_nulls: bool = True
     save_cleaned: bool = True
+    case_sensitive: bool = False
 
     def run(self, spark: SparkSession, only: Sequence[str] = REPORTS, resume: bool = False) -> ReportRun:
         """Write the cleaned sources and the reports named in `only`, replacing earlier ones.
 
         With `resume`, each output gets a receipt once it is complete, and outputs that have one from
         a run with the same arguments and input files are left as they are.
+
+        A mistyped key or role is refused before anything is written. If the sellers report is too
+        wide, the other reports are written before it is refused.
         """
+        spark = case_sensitive_twin(spark) if self.case_sensitive else spark
         sources = [Source.of(source) for source in self.sources]
         self._check(spark, sources, only)
         arguments = repr(replace(self, sources=sources))
@@ -90,14 +117,15 @@ class ReportJob:
         outputs = Outputs(spark, self.out_dir, run_fingerprint(spark, arguments, paths) if resume else None)
 
         cleaned, tables = self._clean(outputs, sources)
-        chain = MergeChain.of(tables, self.keys, [source.name for source in sources], self.match_nulls)
+        chain = self._chain(tables, sources)
         roles = self.columns.bind(chain.columns)
         periods = self._periods(roles)
-        sales, unreadable = self._derive(_without_namesakes(chain, roles))
+        sales = self._derive(chain if is_case_sensitive(spark) else _without_namesakes(chain, roles))
         wanted = [name for name in REPORTS if name in only and (periods or name != MONTHLY_REPORT)]
-        *exported, rejects = self._export(outputs, sales, unreadable, periods, wanted)
-        merged = sales.rows().drop(_UNREADABLE)
-        return ReportRun(cleaned, dict(zip(wanted, exported)), rejects, merged, frozenset(outputs.reused))
+        export = partial(self._export, outputs, sales, periods, wanted)
+        (*exported, rejects), *copies = run_together(spark, [export, *cleaned.values()])
+        saved = dict(zip(cleaned, copies)), dict(zip(wanted, exported))
+        return ReportRun(*saved, rejects, sales.merged, frozenset(outputs.reused))
 
     def _check(self, spark: SparkSession, sources: list[Source], only: Sequence[str]) -> None:
         require_report_format(self.output_format)
@@ -109,27 +137,42 @@ class ReportJob:
             raise ColumnError("keeping years apart needs a date column")
         require_distinct(spark, [*{self.columns.seller, self.columns.category}, *STATS])
 
-        folder = storage.qualified(spark, self.out_dir)
-        names = [*_copy_names(sources), *map(self._file_name, only), REJECTS]
-        replaced = tuple(f"{folder}/{name}/" for name in names)
-        for source in sources:
-            source.check(spark)
-            if f"{storage.qualified(spark, source.path)}/".startswith(replaced):
-                raise SourceError(f"{source.path} would be replaced by an output; choose another folder")
+        copies = copy_names(sources) if self.save_cleaned else []
+        require_room(spark, sources, self.out_dir, [*copies, *map(self._file_name, only), REJECTS])
 
     def _file_name(self, report: str) -> str:
         return f"{report}.{self.output_format}"
 
-    def _clean(self, outputs: Outputs, sources: list[Source]) -> tuple[dict[str, Saved], list[DataFrame]]:
-        """The saved copies by name, and the cleaned tables, read from those copies if there are any."""
+    def _chain(self, tables: Sequence[DataFrame], sources: Sequence[Source]) -> MergeChain:
+        return MergeChain.of(tables, self.keys, [source.name for source in sources], self.match_nulls)
+
+    def _clean(self, outputs: Outputs, sources: list[Source]) -> tuple[dict[str, Callable[[], Saved]], list[DataFrame]]:
+        """What saves each cleaned copy, by name, and the cleaned tables. Keys and roles are checked first.
+
+        Text and workbooks are parsed and cleaned once, into Parquet, which feeds copy, reports and rejects.
+        """
         spark = outputs.spark
-        loads = [partial(source.load_clean, spark) for source in sources]
-        if not self.save_cleaned:
-            return {}, run_together(spark, loads)
-        names = _copy_names(sources)
-        formats = [format_of(source.path) for source in sources]
-        copies = run_together(spark, [partial(outputs.write, *output) for output in zip(names, formats, loads)])
-        return dict(zip(names, copies)), [copy.read(spark) for copy in copies]
+        files = list(zip(copy_names(sources), (format_of(source.path) for source in sources)))
+        finished = [outputs.finished(*file) if self.save_cleaned else None for file in files]
+        stored = run_together(spark, [partial((copy or each).read, spark) for copy, each in zip(finished, sources)])
+        headers = [rewrite(table, dict.fromkeys(table.columns, "''")) for table in map(strip_headers, stored)]
+        self.columns.bind(self._chain(headers, sources).columns)
+
+        def table(source: Source, rows: DataFrame, file: tuple[str, str], copy: Saved | None) -> DataFrame:
+            if copy:
+                return rows
+            if file[1] != PARQUET:
+                return stage(source.cleaned(rows))
+            if not self.save_cleaned:
+                return source.cleaned(rows)
+            return outputs.write(*file, partial(source.cleaned, rows)).read(spark)
+
+        def save_copy(file: tuple[str, str], rows: DataFrame) -> Saved:
+            return outputs.write(*file, lambda: rows)
+
+        tables = run_together(spark, [partial(table, *each) for each in zip(sources, stored, files, finished)])
+        copies = {file[0]: partial(save_copy, file, rows) for file, rows in zip(files, tables) if self.save_cleaned}
+        return copies, tables
 
     def _periods(self, roles: Sequence[str]) -> list[str]:
         if self.columns.date is None:
@@ -142,62 +185,91 @@ class ReportJob:
             return [roles.price]
         return [roles.total] if roles.total else [roles.price, roles.quantity]
 
-    def _derive(self, chain: MergeChain) -> tuple[MergeChain, DataFrame]:
-        """The chain with amounts and dates read and `Total`, `Month` and `Year` added, and its unreadable rows."""
+    def _derive(self, chain: MergeChain) -> _Sales:
+        """Read the amounts and the date, and add `Total`, `Month` and `Year`, each in the source it comes from."""
         roles = self.columns
         measured = self._measured_columns()
-        amounts = {roles.price, roles.quantity, roles.total}
-        if any({*amounts, roles.date, TOTAL, MONTH, YEAR}.intersection(lookup.columns) for lookup in chain.lookups):
-            # An amount or date comes from a lookup, so the sales cannot be aggregated before the joins.
+        derived = [*([] if roles.total else [TOTAL]), *([MONTH, YEAR] if roles.date else [])]
+        read = {roles.price, roles.quantity, roles.total, roles.date}
+        if len(set(map(chain.holder, measured))) > 1 or {*read, *derived} & {*chain.keys} or read & {*derived}:
+            # The measure needs two sources, or a column that others rely on would change, so the rows are merged first.
             chain = MergeChain((chain.rows(),))
 
-        facts = chain.facts
+        tables, flags = [], {}
+        for place, table in enumerate(chain.tables):
+            parsed = self._parsed(table)
+            checked = {quoted(name): value for name, value in parsed.items() if name in (*measured, roles.date)}
+            if checked:
+                flags[place] = " OR ".join(f"{raw} IS NOT NULL AND {value} IS NULL" for raw, value in checked.items())
+                parsed[f"{_UNREADABLE}{place}"] = flags[place]
+            tables.append(self._extended(rewrite(table, parsed), derived))
+        sales = replace(chain, tables=tuple(tables))
+        for name in measured:
+            require_numeric(tables[chain.holder(name)], [name])
+
+        flag_names = [f"{_UNREADABLE}{place}" for place in flags]
+        merged = sales.rows().drop(*flag_names)
+        if TOTAL in derived and TOTAL not in merged.columns:
+            merged = with_total(merged, roles.price, roles.quantity)
+        raw = chain.rows() if set(flags) - {0} else chain.facts
+        return _Sales(sales, flag_names, merged, keep_rows(raw, " OR ".join(flags.values()) or "false"))
+
+    def _parsed(self, table: DataFrame) -> dict[str, str]:
+        """SQL that reads those amounts and that date which `table` holds."""
+        roles = self.columns
+        amounts = [name for name in text_columns(table) if name in (roles.price, roles.quantity, roles.total)]
         parsed = {
             name: as_number(quoted(name))
-            for name in text_columns(facts)
-            if name in amounts and (self.text_amounts or complete_rows(facts, [name]).isEmpty())
+            for name in amounts
+            if self.text_amounts or complete_rows(table, [name]).isEmpty()
         }
-        if roles.date:
-            parsed[roles.date] = date_value(facts, roles.date, self.date_format)
-        checked = {quoted(name): value for name, value in parsed.items() if name in (*measured, roles.date)}
-        unreadable = " OR ".join(f"{raw} IS NOT NULL AND {value} IS NULL" for raw, value in checked.items()) or "false"
-
-        sales = rewrite(facts, {**parsed, _UNREADABLE: unreadable})
-        require_numeric(sales, measured)
-        if roles.total is None:
-            sales = with_total(sales, roles.price, roles.quantity)
-        if roles.date:
-            sales = with_month_year(sales, roles.date)
-        return chain.with_facts(sales), keep_rows(facts, unreadable)
-
-    def _export(
-        self, outputs: Outputs, sales: MergeChain, unreadable: DataFrame, periods: list[str], wanted: list[str]
-    ) -> list[Saved]:
+        if roles.date in table.columns:
+            parsed[roles.date] = date_value(table, roles.date, self.date_format)
+        return parsed
+
+    def _extended(self, table: DataFrame, derived: Sequence[str]) -> DataFrame:
+        """`table` with the `derived` columns that it can give, and without its own of the other derived names."""
+        roles, others = self.columns, set(derived)
+        if TOTAL in derived and {roles.price, roles.quantity} <= set(table.columns):
+            table, others = with_total(table, roles.price, roles.quantity), others - {TOTAL}
+        if roles.date in table.columns:
+            table, others = with_month_year(table, roles.date), others - {MONTH, YEAR}
+        return table.drop(*others)
+
+    def _export(self, outputs: Outputs, sales: _Sales, periods: list[str], wanted: list[str]) -> list[Saved]:
         """Write the `wanted` reports, and last the rejects. The sales are aggregated once for all of them."""
-        files = [*((self._file_name(name), self.output_format) for name in wanted), (REJECTS, CSV)]
-        finished = [outputs.finished(*file) for file in files]
+        files = {name: (self._file_name(name), self.output_format) for name in wanted} | {REJECTS: (REJECTS, CSV)}
+        finished = [outputs.finished(*file) for file in files.values()]
         if all(finished):
             return finished
 
         seller, category = self.columns.seller, self.columns.category
         value = self.columns.price if self.measure == "price" else self.columns.total or TOTAL
-        parts = sales.parts([seller, category, *periods], [*stats(quoted(value)), row_count(_UNREADABLE, _UNREADABLE)])
-        cells, spoiled = stage_counting(parts, F.col(_UNREADABLE) > 0)
+        by = [seller, category, *periods, *sales.flags]
+        parts = sales.chain.parts(by, stats(quoted(value)), measured=sales.chain.holder(value))
+        cells, spoiled = stage_counting(parts, F.expr(" OR ".join(sales.flags) or "false"))
         if spoiled and self.strict:
-            rejects = outputs.write(REJECTS, CSV, lambda: unreadable)
+            rejects = outputs.write(REJECTS, CSV, lambda: sales.unreadable)
             raise ReportError(f"some prices or dates are unreadable; their rows are in {rejects.path}")
-        if spoiled:
-            logger.info("rows with unreadable prices or dates are copied to %s/%s", self.out_dir, REJECTS)
 
-        categories = pivot_labels(cells, seller, category) if SELLERS_REPORT in wanted else None
         builders = {
             MONTHLY_REPORT: partial(reports.monthly_report, cells, category, periods),
-            SELLERS_REPORT: partial(reports.sellers_report, cells, seller, category, categories),
             DETAILED_REPORT: partial(reports.detailed_sellers_report, cells, seller, category),
-            REJECTS: lambda: unreadable if spoiled else unreadable.limit(0),
+            REJECTS: lambda: sales.unreadable if spoiled else sales.unreadable.limit(0),
         }
-        writes = [partial(outputs.write, *file, builders[name]) for name, file in zip([*wanted, REJECTS], files)]
-        return run_together(outputs.spark, writes)
+
+        def write() -> list[Saved]:
+            writes = [partial(outputs.write, *files[name], builders[name]) for name in files if name in builders]
+            return run_together(outputs.spark, writes)
+
+        if SELLERS_REPORT in wanted:
+            try:
+                categories = pivot_labels(cells, seller, category)
+            except TooWideError:
+                write()
+                raise
+            builders[SELLERS_REPORT] = partial(reports.sellers_report, cells, seller, category, categories)
+        return write()
 
 
 def _without_namesakes(chain: MergeChain, roles: Sequence[str]) -> MergeChain:
@@ -205,12 +277,3 @@ def _without_namesakes(chain: MergeChain, roles: Sequence[str]) -> MergeChain:
     derived = {TOTAL, MONTH, YEAR}
     namesakes = {name for name in chain.columns if name.title() in derived} - {*derived, *roles, *chain.keys}
     return replace(chain, tables=tuple(table.drop(*namesakes) for table in chain.tables)) if namesakes else chain
-
-
-def _copy_names(sources: Sequence[Source]) -> list[str]:
-    """`clean_<name>` for each source; sources of the same name also get their place in the chain."""
-    uses = Counter(source.name.lower() for source in sources)
-    return [
-        f"clean_{source.name}" if uses[source.name.lower()] == 1 else f"clean_{place}_{source.name}"
-        for place, source in enumerate(sources, start=1)
-    ]

@@ -32,3 +32,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_case_sensitive(spark: SparkSession) -> bool:
+    """Whether the session tells apart column names that differ only in case."""
+    return spark.conf.get("spark.sql.caseSensitive").lower() == "true"
+
+
+def case_sensitive_twin(spark: SparkSession) -> SparkSession:
+    """A session with the SQL settings of `spark` that tells such names apart. `spark` itself is not changed."""
+    twin = spark.newSession()
+    for key, value in {**spark.conf.getAll, "spark.sql.caseSensitive": "true"}.items():
+        if twin.conf.isModifiable(key):
+            twin.conf.set(key, value)
+    return twin

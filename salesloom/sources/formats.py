@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -63,40 +64,64 @@ class Source:
         if not storage.exists(spark, self.path):
             raise SourceError(f"no such file or folder: {self.path}")
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The source as it is stored: all text, unless it is Parquet."""
+        self.check(spark)
+        kind = format_of(self.path)
+        if kind == PARQUET:
+            return spark.read.load(self.path, PARQUET, self.schema)
+        return read_csv(spark, self.path, self.multiline) if kind == CSV else read_workbooks(spark, self.path)
+
     def load(self, spark: SparkSession) -> DataFrame:
         """The source as a typed table, not yet cleaned."""
-        stored = self._read(spark)
-        if self._is_untyped:
-            return infer_types(stored)
-        if format_of(self.path) == PARQUET:
-            return stored
-        return enforce_schema(stored, StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema)
+        return self._typed(self.read(spark))
 
     def load_clean(self, spark: SparkSession) -> DataFrame:
-        """The source cleaned.
+        """The source typed and cleaned."""
+        return self.cleaned(self.read(spark))
+
+    def cleaned(self, stored: DataFrame) -> DataFrame:
+        """What `read` returned, typed and cleaned.
 
         Inferred types apply before repeats are dropped, so `1.0` repeats `1.00`. A column that only
         stripping reveals as numbers or booleans is converted afterwards.
         """
         if not self.clean:
-            return null_missing(strip_headers(self.load(spark)))
+            return null_missing(strip_headers(self._typed(stored)))
         if not self._is_untyped:
-            return clean(self.load(spark), self.blank_as_null)
-        texts = self._read(spark)
-        types = column_types(texts)
+            return clean(self._typed(stored), self.blank_as_null)
+        types = column_types(stored)
         revealed = {name: kind for name, kind in types.stripped.items() if kind != types.raw[name]}
-        return convert(clean(convert(texts, types.raw), self.blank_as_null), revealed)
+        return convert(clean(convert(stored, types.raw), self.blank_as_null), revealed)
 
     @property
     def _is_untyped(self) -> bool:
         return self.schema is None and format_of(self.path) != PARQUET
 
-    def _read(self, spark: SparkSession) -> DataFrame:
-        self.check(spark)
-        kind = format_of(self.path)
-        if kind == PARQUET:
-            return spark.read.load(self.path, PARQUET, self.schema)
-        return read_csv(spark, self.path, self.multiline) if kind == CSV else read_workbooks(spark, self.path)
+    def _typed(self, stored: DataFrame) -> DataFrame:
+        if self._is_untyped:
+            return infer_types(stored)
+        if format_of(self.path) == PARQUET:
+            return stored
+        return enforce_schema(stored, StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema)
+
+
+def copy_names(sources: Sequence[Source]) -> list[str]:
+    """`clean_<name>` for each source; sources of the same name also get their place in the list."""
+    uses = Counter(source.name.lower() for source in sources)
+    numbered = [f"clean_{place}_{source.name}" for place, source in enumerate(sources, start=1)]
+    names = [f"clean_{each.name}" if uses[each.name.lower()] == 1 else name for each, name in zip(sources, numbered)]
+    return names if len({name.lower() for name in names}) == len(names) else numbered
+
+
+def require_room(spark: SparkSession, sources: Sequence[Source], out_dir: str, outputs: Sequence[str]) -> None:
+    """Refuse a missing source, and any of the named `outputs` that would replace a source or a foreign file."""
+    for source in sources:
+        source.check(spark)
+        if any(storage.lies_within(spark, source.path, f"{out_dir}/{name}") for name in outputs):
+            raise SourceError(f"{source.path} would be replaced by an output; choose another folder")
+    for name in outputs:
+        storage.require_replaceable(spark, f"{out_dir}/{name}")
 
 
 def load_tables(spark: SparkSession, sources: Sequence[Source | str]) -> list[DataFrame]:
@@ -144,10 +169,21 @@ def save_tables(folder: str, **tables: DataFrame) -> dict[str, Saved]:
     return dict(zip(tables, run_together(next(iter(tables.values())).sparkSession, writes)))
 
 
+def clean_files(spark: SparkSession, sources: Sequence[Source | str], out_dir: str) -> list[Saved]:
+    """Clean each source and save it in its own format under `out_dir`, named by `copy_names`."""
+    sources = [Source.of(source) for source in sources]
+    names = copy_names(sources)
+    require_room(spark, sources, out_dir, names)
+
+    def copy(source: Source, name: str) -> Saved:
+        return save(source.load_clean(spark), f"{out_dir}/{name}", format_of(source.path))
+
+    return run_together(spark, [partial(copy, *each) for each in zip(sources, names)])
+
+
 def clean_file(spark: SparkSession, source: Source | str, out_dir: str) -> Saved:
     """Clean one source and save it in its own format as `clean_<name>` under `out_dir`."""
-    source = Source.of(source)
-    return save(source.load_clean(spark), f"{out_dir}/clean_{source.name}", format_of(source.path))
+    return clean_files(spark, [source], out_dir)[0]
 
 
 def require_report_format(output_format: str) -> None:

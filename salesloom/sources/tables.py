@@ -12,6 +12,9 @@ Any of them may hold nulls, missing marks, padded text, repeated rows and repeat
 - `order_corrections`, `product_updates`: later changes to the lines and to the catalog, each an
   `upsert` or a `delete`.
 - `product_renames`: retired product ids and their successors.
+- `price_list`: the catalog's list prices, per unit.
+- `till_exports`: the counter tills' sales, all text, with a serial of 20 digits and five dates, each written
+  by another system.
 """
 
 from __future__ import annotations
@@ -41,6 +44,11 @@ SCHEMAS = {
         "seller_id string, changed_at timestamp_ntz"
     ),
     "product_renames": "old_product_id string, new_product_id string, renamed_on date",
+    "price_list": "product_id string, list_price double",
+    "till_exports": (
+        "line_ref string, product_id string, quantity string, price string, member string, sold_at string, "
+        "shipped_on string, paid_on string, booked_on string, billing_month string"
+    ),
 }
 
 # What identifies a sale in the live feed, however often it was sent.

@@ -83,6 +83,15 @@ def awkward_tables(seed):
     def rename():
         return dirty(f"P{chance.randrange(30)}"), some("P", 36), rarely([None], moment().date())
 
+    def till_line():
+        sold = moment() + datetime.timedelta(chance.randrange(60))
+        forms = ["%m/%d/%Y %I:%M %p", "%d-%b-%y", "%d/%m/%Y", "%Y%m%d", "%Y-%m"]
+        dates = [dirty(rarely([*BAD_DATES, "1/5/2024 0:45 PM", "31-FEB-24"], f"{sold:{form}}")) for form in forms]
+        product_id, serial = some("P", 30), 94001112062138512345 + chance.randrange(9)
+        first = (str(serial), product_id, "2", rarely(["NA", None], "12.5"), "True", *dates)
+        twin = (str(serial + chance.randrange(2)), product_id, "2.0", "12.50", "TRUE", *dates)
+        return [first, twin]
+
     def arrival():
         return datetime.datetime(2022, 11, 29, 6) + datetime.timedelta(hours=12 * chance.randrange(10))
 
@@ -100,4 +109,6 @@ def awkward_tables(seed):
         "order_corrections": [(number, *line()[:2], change(), *line()[2:], moment()) for number in range(60)],
         "product_updates": [(n, some("P", 40), change(), *chance.choice(states), moment()) for n in range(120)],
         "product_renames": repeated([rename() for _ in range(25)]),
+        "price_list": repeated([(dirty(f"P{number % 27}"), price()) for number in range(35)]),
+        "till_exports": [line for _ in range(120) for line in till_line()] + [(None,) * 10],
     }
