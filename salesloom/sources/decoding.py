@@ -20,14 +20,25 @@ _LARGEST_FIELD = 2**31 - 1
 
 Cells = list[str | None]
 
+# The text and kind of each cell that a sheet stores, by row and column from 1.
+Sheet = dict[int, dict[int, tuple[str | None, str]]]
+
 
 class Decoded(NamedTuple):
-    """One file: its status and, if that is `ok`, its table."""
+    """One file: its status and, if that is `ok`, its table. A workbook also has the `sheet` behind its rows."""
 
     status: str
     columns: list[str] | None = None
     row_count: int | None = None
     rows: Iterator[xlsx.Row] | None = None
+    sheet: Sheet | None = None
+
+    def numbered_rows(self, with_absent: bool) -> Iterator[tuple[int, Cells, str | None]]:
+        """(row number from 1, cells, kinds). A sheet's rows without any cell are built only on request."""
+        if with_absent or self.sheet is None:
+            return ((number, *row) for number, row in enumerate(self.rows, start=1))
+        width = len(self.columns)
+        return ((number - 1, *_sheet_row(self.sheet, number, width)) for number in sorted(self.sheet) if number > 1)
 
 
 class OpenQuote(Exception):
@@ -91,22 +102,23 @@ def _decode_csv(data: bytes) -> Decoded:
     return Decoded(LONG_ROW) if widest > len(header) else Decoded(OK, column_names(header), row_count, rows())
 
 
+def _sheet_row(sheet: Sheet, number: int, width: int) -> tuple[Cells, str]:
+    texts, kinds = [None] * width, [" "] * width
+    for column_no, (text, kind) in sheet.get(number, {}).items():
+        texts[column_no - 1], kinds[column_no - 1] = text, kind
+    return texts, "".join(kinds)
+
+
 def sheet_table(cells: Iterable[tuple[int, int, str | None, str]]) -> Decoded:
     """A sheet's cells as a table, up to its last used row and column."""
-    grid: dict[int, dict[int, tuple[str | None, str]]] = defaultdict(dict)
+    sheet: Sheet = defaultdict(dict)
     for row_no, column_no, text, kind in cells:
-        grid[row_no][column_no] = text, kind
-    if not grid:
+        sheet[row_no][column_no] = text, kind
+    if not sheet:
         return Decoded(BAD_WORKBOOK)
-    height = max(grid)
-    width = max(map(max, grid.values()))
-
-    def row(number: int) -> tuple[Cells, str]:
-        found = grid.get(number, {})
-        texts, kinds = zip(*(found.get(place, (None, " ")) for place in range(1, width + 1)))
-        return list(texts), "".join(kinds)
-
-    return Decoded(OK, column_names(row(1)[0]), height - 1, map(row, range(2, height + 1)))
+    height, width = max(sheet), max(map(max, sheet.values()))
+    rows = (_sheet_row(sheet, number, width) for number in range(2, height + 1))
+    return Decoded(OK, column_names(_sheet_row(sheet, 1, width)[0]), height - 1, rows, sheet)
 
 
 def _decode_workbook(data: bytes, keep_time: bool) -> Decoded:

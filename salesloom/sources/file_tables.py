@@ -22,11 +22,14 @@ from salesloom.workspace import stage
 
 _RECORDS_PER_BATCH = 256
 _ROWS_PER_BLOCK = 128
+_CELLS_PER_BLOCK = 1024
 # A file's rows beyond this many are dealt out over the cluster, so that small files cost no shuffle.
 _ROWS_IN_PLACE = 8192
 
 _DECODED = """status string, columns array<string>, row_count bigint, rejected_bytes binary,
-    row_no bigint, block array<struct<cells: array<string>, kinds: string>>"""
+    row_no bigint, block array<struct<row_no: bigint, cells: array<string>, kinds: string>>"""
+_CELLS = """file_id bigint,
+    block array<struct<row_no: bigint, col_no: int, column_name: string, text: string, kind: string>>"""
 
 
 def flat_map_files(files: DataFrame, expand: Callable[[dict], Iterator[dict]], schema: StructType) -> DataFrame:
@@ -42,23 +45,26 @@ def flat_map_files(files: DataFrame, expand: Callable[[dict], Iterator[dict]], s
     return files.mapInArrow(run, schema)
 
 
-def decode_files(files: DataFrame, with_rows: bool = True, keep_time: bool = False) -> DataFrame:
+def decode_files(files: DataFrame, with_rows: bool = True, as_table: bool = False) -> DataFrame:
     """Decode a frame of `file_id`, `file_name`, `file_bytes` and any other columns.
 
     Each file gives one record with `row_no` 0. It has the file's other columns, its `status`, and
     either its `columns` and `row_count` or, if it is unusable, its `rejected_bytes`. With `with_rows`,
-    records follow that each hold a `block` of data rows, for `data_rows` to unpack. `keep_time` keeps
-    the time of day in a workbook's dates.
+    records follow that each hold a `block` of data rows, for `data_rows` to unpack.
+
+    The rows that a sheet does not store are counted but not built, and its dates are days. With
+    `as_table`, those rows are given as nulls and dates keep their time of day.
     """
 
     def expand(file: dict) -> Iterator[dict]:
         data = file.pop("file_bytes")
-        status, columns, row_count, rows = decode_file(file["file_name"], data, keep_time)
-        verdict = {"status": status, "columns": columns, "row_count": row_count}
-        yield {**file, **verdict, "row_no": 0, "rejected_bytes": None if status == OK else data}
-        if with_rows and status == OK:
-            for row_no in range(1, row_count + 1, _ROWS_PER_BLOCK):
-                yield {"file_id": file["file_id"], "row_no": row_no, "block": list(islice(rows, _ROWS_PER_BLOCK))}
+        decoded = decode_file(file["file_name"], data, keep_time=as_table)
+        verdict = {"status": decoded.status, "columns": decoded.columns, "row_count": decoded.row_count}
+        yield {**file, **verdict, "row_no": 0, "rejected_bytes": None if decoded.status == OK else data}
+        if with_rows and decoded.status == OK:
+            rows = decoded.numbered_rows(with_absent=as_table)
+            while block := list(islice(rows, _ROWS_PER_BLOCK)):
+                yield {"file_id": file["file_id"], "row_no": block[0][0], "block": block}
 
     kept = files.drop("file_bytes").schema.toNullable()
     return flat_map_files(files, expand, StructType([*kept, *StructType.fromDDL(_DECODED)]))
@@ -66,8 +72,23 @@ def decode_files(files: DataFrame, with_rows: bool = True, keep_time: bool = Fal
 
 def data_rows(decoded: DataFrame) -> DataFrame:
     """The rows of decoded files: `file_id`, `row_no` from 1, `cells`, and a workbook's `kinds` of cell."""
-    unpacked = decoded.selectExpr("file_id", "row_no", "posexplode(block) AS (place, content)")
-    return unpacked.selectExpr("file_id", "row_no + place AS row_no", "content.*")
+    return decoded.selectExpr("file_id", "inline(block)")
+
+
+def stored_cells(workbooks: DataFrame) -> DataFrame:
+    """`file_id`, `row_no`, `col_no`, `column_name`, `text` and `kind` of each cell below a readable sheet's header.
+
+    The work follows the cells that a sheet stores, however far apart they lie.
+    """
+
+    def expand(file: dict) -> Iterator[dict]:
+        decoded = decode_file(file["file_name"], file["file_bytes"])
+        below_header = ((number - 1, row) for number, row in (decoded.sheet or {}).items() if number > 1)
+        cells = ((n, at, decoded.columns[at - 1], *cell) for n, row in below_header for at, cell in row.items())
+        while block := list(islice(cells, _CELLS_PER_BLOCK)):
+            yield {"file_id": file["file_id"], "block": block}
+
+    return data_rows(flat_map_files(workbooks, expand, StructType.fromDDL(_CELLS)))
 
 
 @dataclass(frozen=True)
@@ -77,10 +98,10 @@ class DecodedFiles:
     decoded: DataFrame
 
     @classmethod
-    def open(cls, files: DataFrame, with_rows: bool = True, keep_time: bool = False) -> Self:
+    def open(cls, files: DataFrame, with_rows: bool = True, as_table: bool = False) -> Self:
         """Decode files onto shared storage. Jobs that need only headers skip the rows."""
         part = f"CASE WHEN row_no = 0 THEN 'file' WHEN row_no <= {_ROWS_IN_PLACE} THEN 'rows' ELSE 'overflow' END"
-        return cls(stage(decode_files(files, with_rows, keep_time).withColumn("part", F.expr(part)), ["part"]))
+        return cls(stage(decode_files(files, with_rows, as_table).withColumn("part", F.expr(part)), ["part"]))
 
     @property
     def verdicts(self) -> DataFrame:

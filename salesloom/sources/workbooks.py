@@ -30,7 +30,7 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
 
     Row 1 is the header, and must be the same in all of them.
     """
-    decoded = DecodedFiles.open(_workbook_files(spark, path), keep_time=True)
+    decoded = DecodedFiles.open(_workbook_files(spark, path), as_table=True)
     layouts = decoded.files.groupBy("status", "columns").agg(F.min("file_name")).take(2)
     for status, _, example in layouts:
         if status != OK:
@@ -51,7 +51,7 @@ def read_workbook_export(
     intact = f"if(status != '{OK}', raise_error(concat(file_name, ' is not a readable workbook')), block)"
     types = [field.dataType.simpleString() for field in schema]
     values = [f"CAST(nullif(cells[{place}], '') AS {kind})" for place, kind in enumerate(types)]
-    rows = data_rows(decode_files(_workbook_files(spark, path), keep_time=True).withColumn("block", F.expr(intact)))
+    rows = data_rows(decode_files(_workbook_files(spark, path), as_table=True).withColumn("block", F.expr(intact)))
     if file_column:
         return rows.selectExpr(*values, "file_id").toDF(*schema.names, file_column)
     return rows.selectExpr(*values).toDF(*schema.names)

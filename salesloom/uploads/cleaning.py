@@ -62,17 +62,22 @@ def cleaning_counts(files: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 
 def with_clean_names(files: DataFrame) -> DataFrame:
-    """Add `clean_name`: `clean_` and the file's name without its folders."""
-    return files.withColumn("clean_name", F.concat(F.lit("clean_"), F.substring_index("file_name", "/", -1)))
+    """Add `clean_name`, which is `clean_` and the file's name without its folders, and the `file` it is saved as.
+
+    That is `<file_id>/<clean_name>` as far as file systems allow: control characters, colons and backslashes
+    become `_`, and of a name beyond 255 bytes the end is kept.
+    """
+    portable = r"regexp_replace(clean_name, r'[\x00-\x1f\\:]', '_')"
+    fitting = f"if(octet_length(clean_name) > 255, concat('clean_', right({portable}, {_LONGEST_NAME})), {portable})"
+    named = files.withColumn("clean_name", F.concat(F.lit("clean_"), F.substring_index("file_name", "/", -1)))
+    return named.withColumn("file", F.expr(f"file_id || '/' || {fitting}"))
 
 
 def save_clean_copies(files: DataFrame, cleaned: DataFrame, folder: str) -> None:
-    """Write each file's cleaned rows, in its own format and row order, to `<file_id>/<clean_name>`.
+    """Write each file's cleaned rows, in its own format and row order, where `with_clean_names` says.
 
     A workbook's numbers, booleans and dates keep their kind.
     """
-    portable = r"regexp_replace(clean_name, r'[\x00-\x1f\\:]', '_')"
-    fitting = f"if(octet_length(clean_name) > 255, concat('clean_', right({portable}, {_LONGEST_NAME})), {portable})"
-    named = with_clean_names(files).selectExpr("file_id", f"file_id || '/' || {fitting} AS file", "columns AS header")
+    named = with_clean_names(files).selectExpr("file_id", "file", "columns AS header")
     rows = stack([named, match(cleaned, named.drop("header"), ["file_id"])])
     write_table_files(rows, folder, order=["row_no"])

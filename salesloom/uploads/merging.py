@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesloom.functions.names import rewrite
 from salesloom.operators.joins import LEFT_SUFFIX, RIGHT_SUFFIX, match, stack
 from salesloom.operators.ordering import OrderedGroups
 from salesloom.sources.file_sink import write_table_files
 from salesloom.uploads.opening import FILE_ORDER, IS_READABLE
-from salesloom.workspace import stage
+from salesloom.workspace import run_together, stage
 
 MERGED, NOT_MERGED, UNREADABLE_FILE = "merged", "not_merged", "unreadable_file"
 
@@ -84,43 +88,67 @@ def merged_headers(files: DataFrame) -> DataFrame:
     )
 
 
-def merge_sets(headers: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """The merged rows (`set_id`, `cells`) of the sets that merge, given their staged `merged_headers`.
+def join_steps(headers: DataFrame) -> DataFrame:
+    """One row per file of each set that merges, with the set's other columns.
 
-    One join serves every set that has the same number of joins left, so shorter sets enter later and
-    all finish together. The join key is the set and the key's text, which spreads a large set.
+    `key_place` is the place of the file's key among its own columns, from 1. `before` and `through` count the
+    merged columns before and with this file, and `joins_left` the set's joins from this file's on.
     """
-    mergeable = headers.where(f"merge_status = '{MERGED}'")
-    roles = mergeable.selectExpr("set_id", "key_places", "files", "posexplode(files) AS (place, file)").selectExpr(
-        "set_id",
+    mergeable = headers.where(f"merge_status = '{MERGED}'").selectExpr(
+        "*", "transform(files, f -> size(f.columns) - 1) AS widths", "posexplode(files) AS (place, file)"
+    )
+    steps = mergeable.drop("files", "columns").selectExpr(
+        "*",
         "file.file_id",
         "place = 0 AS is_first",
-        "size(files) - greatest(place, 1) AS joins_left",
-        "CAST(array_position(file.columns, file.chosen_key) AS INT) AS key_place",
-        "if(place = 0, key_places, NULL) AS key_places",
-        "if(place = 0, transform(files, f -> size(f.columns) - 1), NULL) AS widths",
+        "size(widths) - greatest(place, 1) AS joins_left",
+        f"int(ceil(log2(ceil(size(widths) / {_JOINS_PER_STAGE})))) AS length_class",
+        "if(place = 0, NULL, int(array_position(file.columns, file.chosen_key))) AS key_place",
+        "aggregate(slice(widths, 1, place + 1), 1, (total, width) -> total + width) AS through",
     )
-    placed = match(cleaned.select("file_id", "cells"), roles, ["file_id"])
-    rows = stage(placed, partition_by=["is_first", "joins_left"])
-    most_joins = mergeable.agg(F.max(F.size("key_places"))).first()[0] or 0
-
-    def entering(joins_left: int) -> DataFrame:
-        return rows.where(f"is_first AND joins_left = {joins_left}").select("set_id", "cells", "key_places", "widths")
-
-    merged = entering(most_joins)
-    for joins_left in range(most_joins, 0, -1):
-        lookups = rows.where(f"NOT is_first AND joins_left = {joins_left}").selectExpr(
-            "set_id",
-            "element_at(cells, key_place) AS key",
-            "filter(cells, (c, place) -> place + 1 != key_place) AS found",
-        )
-        keyed = merged.withColumn("key", F.expr(f"element_at(cells, element_at(key_places, -{joins_left}))"))
-        unmatched = f"array_repeat(CAST(NULL AS STRING), element_at(widths, -{joins_left}))"
-        joined = match(keyed, lookups, ["set_id", "key"], "left").selectExpr(
-            "set_id", f"concat(cells, coalesce(found, {unmatched})) AS cells", "key_places", "widths"
-        )
-        merged = stack([stage(joined) if joins_left % _JOINS_PER_STAGE == 0 else joined, entering(joins_left - 1)])
-    return merged.select("set_id", "cells")
+    return steps.withColumn("before", F.expr("if(is_first, 0, through - widths[place])")).drop("file", "place")
+
+
+def join_files(placed: DataFrame, carried: Sequence[str] = (), combine: Callable | None = None) -> DataFrame:
+    """Left-join the rows of each set's files, which have `cells`, the `carried` columns and those of `join_steps`.
+
+    One join serves every set that has the same number of joins left, and its key is the set and the key's
+    text, which spreads a large set. Sets of very different length run side by side, so short ones do not
+    wait for a long one. `combine` takes a join's result, with the lookup's carried columns in the struct
+    `found`, and the number of joins still to come, and returns the rows to go on with.
+    """
+    kept = ["set_id", "cells", "key_places", "widths", *carried]
+    placed = rewrite(placed, {name: f"if(is_first, {name}, NULL)" for name in ("key_places", "widths")})
+    order = ["length_class", "is_first", "joins_left"]
+    staged = stage(placed.select(*kept, "key_place", *order), partition_by=order)
+
+    def merge(length_class: int, most_joins: int) -> DataFrame:
+        rows = staged.where(F.col("length_class") == length_class)
+
+        def entering(joins_left: int) -> DataFrame:
+            return rows.where(f"is_first AND joins_left = {joins_left}").select(*kept)
+
+        merged = entering(most_joins)
+        for joins_left in range(most_joins, 0, -1):
+            others = F.expr("filter(cells, (c, place) -> place + 1 != key_place)").alias("cells")
+            lookups = rows.where(f"NOT is_first AND joins_left = {joins_left}").select(
+                "set_id", F.expr("element_at(cells, key_place) AS key"), F.struct(others, *carried).alias("found")
+            )
+            keyed = merged.withColumn("key", F.expr(f"element_at(cells, element_at(key_places, -{joins_left}))"))
+            unmatched = f"array_repeat(CAST(NULL AS STRING), element_at(widths, -{joins_left}))"
+            joined = match(keyed, lookups, ["set_id", "key"], "left")
+            joined = rewrite(joined, {"cells": f"concat(cells, coalesce(found.cells, {unmatched}))"})
+            joined = (combine(joined, joins_left - 1) if combine else joined).select(*kept)
+            merged = stack([stage(joined) if joins_left % _JOINS_PER_STAGE == 0 else joined, entering(joins_left - 1)])
+        return stage(merged.drop("key_places", "widths"))
+
+    classes = staged.where("is_first").groupBy("length_class").agg(F.max("joins_left")).collect() or [(0, 0)]
+    return stack(run_together(placed.sparkSession, [partial(merge, *each) for each in classes]))
+
+
+def merge_sets(headers: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """The staged merged rows (`set_id`, `cells`) of the sets that merge, given their staged `merged_headers`."""
+    return join_files(match(cleaned.select("file_id", "cells"), join_steps(headers), ["file_id"]))
 
 
 def save_merged_sets(sets: DataFrame, merged: DataFrame, folder: str, rows_per_file: int = 50_000) -> None:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import printed
 from salesloom.functions.dates import as_day
+from salesloom.functions.names import rewrite
 from salesloom.functions.values import as_integer, as_number, is_number
 from salesloom.operators.joins import LEFT_SUFFIX, match, stack
-from salesloom.operators.measures import PRICE_STATS, STATS, roll_up, summarize
+from salesloom.operators.measures import PRICE_STATS, STATS, combine, roll_up, row_count, summarize
 from salesloom.operators.pivot import ALL, pivot_grids
 from salesloom.operators.reports import DETAILED_REPORT, MONTHLY_REPORT, SELLERS_REPORT
 from salesloom.sources.file_sink import write_table_files
-from salesloom.uploads.merging import MERGED, merge_sets
+from salesloom.uploads.merging import MERGED, join_files, join_steps
 from salesloom.workspace import stage
 
 READY, MISSING_ROLE = "ok", "missing_role"
@@ -32,6 +33,10 @@ _FLAWS = {
     "bad_date": f"date IS NOT NULL AND {as_day('date')} IS NULL",
 }
 
+# What a part of a merged set is known by, and what it adds up.
+_LABELS = ("seller", "category", "month", "flaw")
+_FIGURES = (row_count("rows"), *PRICE_STATS)
+
 
 def bind_roles(headers: DataFrame) -> DataFrame:
     """Add each role's place in the merged columns, the `missing_roles` and the set's `status`.
@@ -51,6 +56,47 @@ def bind_roles(headers: DataFrame) -> DataFrame:
     return placed.withColumn("missing_roles", F.expr(missing)).withColumn("status", F.expr(status))
 
 
+def _file_parts(sets: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Each file's rows aggregated by the keys and roles that it holds. `rows` counts what a part stands for."""
+
+    def own_place(merged_place: str) -> str:
+        """SQL: where a merged column stands in this file, whose key the join drops; null if it is another file's."""
+        place = f"({merged_place} - before)"
+        return f"if({merged_place} BETWEEN before + 1 AND through, {place} + if({place} >= key_place, 1, 0), NULL)"
+
+    steps = rewrite(
+        join_steps(sets),
+        {f"own_{role}": own_place(f"{role}_place") for role in _ROLES}
+        | {"own_keys": f"array_compact(array_append(transform(key_places, p -> {own_place('p')}), key_place))"},
+    )
+    places = steps.select("file_id", "date_place", "own_keys", *(f"own_{role}" for role in _ROLES))
+    texts = match(cleaned.select("file_id", "cells"), places, ["file_id"]).selectExpr(
+        "*", *(f"element_at(cells, own_{role}) AS {role}" for role in _ROLES)
+    )
+    flaw = "CASE " + " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _FLAWS.items()) + " END"
+    values = {
+        "cells": "transform(cells, (c, place) -> if(array_contains(own_keys, place + 1), c, NULL))",
+        "flaw": flaw,
+        "price": as_number("price"),
+        "month": f"if(date_place IS NULL, {as_integer('month')}, month({as_day('date')}))",
+    }
+    parts = summarize(rewrite(texts, values), ["file_id", "cells", *_LABELS], _FIGURES)
+    return match(parts, steps, ["file_id"])
+
+
+def _joined_parts(joined: DataFrame, joins_left: int) -> DataFrame:
+    """Combine two sides' parts, of which only one holds any role, and forget the keys that are used up."""
+    matches = "coalesce(found.rows, 1)"
+    coming = f"slice(key_places, size(key_places) - {joins_left} + 1, {joins_left})"
+    values = {name: f"coalesce({name}, found.{name})" for name in (*_LABELS, "max")} | {
+        "cells": f"transform(cells, (c, place) -> if(array_contains({coming}, place + 1), c, NULL))",
+        "rows": f"rows * {matches}",
+        "sum": f"coalesce(sum * {matches}, found.sum * rows)",
+        "count": f"count * {matches} + coalesce(found.count, 0) * rows",
+    }
+    return combine(rewrite(joined, values), ["set_id", "cells", "key_places", "widths", *_LABELS], _FIGURES)
+
+
 @dataclass(frozen=True)
 class SetReports:
     """The reports of the sets that can be reported, and the `failures` of the others with their `reason`."""
@@ -63,32 +109,36 @@ class SetReports:
 
     @classmethod
     def build(cls, sets: DataFrame, cleaned: DataFrame) -> SetReports:
-        """Merge and aggregate `sets`, the staged result of `bind_roles`, from their files' cleaned rows."""
+        """The reports of `sets`, the staged result of `bind_roles`, from their files' cleaned rows.
+
+        Every file is aggregated before it is joined, so no merged row is built and a repeated key
+        multiplies subtotals.
+        """
         ready = sets.where(f"status = '{READY}'")
-        places = ready.select("set_id", *(f"{role}_place" for role in _ROLES))
-        texts = match(merge_sets(ready, cleaned), places, ["set_id"]).selectExpr(
-            "set_id", "date_place", *(f"element_at(cells, {role}_place) AS {role}" for role in _ROLES)
-        )
-        flaw = "CASE " + " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _FLAWS.items()) + " END"
-        sales = texts.selectExpr(
-            "set_id",
-            "seller",
-            "category",
-            f"{flaw} AS flaw",
-            f"{as_number('price')} AS price",
-            f"if(date_place IS NULL, {as_integer('month')}, month({as_day('date')})) AS month",
-        )
-        parts = stage(summarize(sales, ["set_id", "seller", "category", "month", "flaw"], PRICE_STATS))
+        carried = [*_LABELS, *(figure.name for figure in _FIGURES)]
+        parts = join_files(_file_parts(ready, cleaned), carried, _joined_parts)
 
         flawed = parts.where("flaw IS NOT NULL").groupBy("set_id").agg(F.min("flaw").alias("reason"))
-        cells = match(parts, flawed, ["set_id"], "left_anti")
         sound = ready.join(flawed, "set_id", "left_anti")
+        return cls.of_cells(
+            sound.selectExpr("set_id", "coalesce(date_place, month_place) IS NOT NULL AS dated", "true AS pivoted"),
+            match(parts, flawed, ["set_id"], "left_anti"),
+            stack([sets.where(f"status != '{READY}'").selectExpr("set_id", "status AS reason"), flawed]),
+        )
+
+    @classmethod
+    def of_cells(cls, reported: DataFrame, cells: DataFrame, failures: DataFrame) -> SetReports:
+        """From figures by `set_id`, `seller`, `category` and `month`.
+
+        `reported` says of each set whether it is `dated` and `pivoted`: has a monthly and a wide report.
+        """
+        pivoted = match(cells, reported.where("pivoted").select("set_id"), ["set_id"], "left_semi")
         return cls(
-            reported=sound.selectExpr("set_id", "coalesce(date_place, month_place) IS NOT NULL AS dated"),
+            reported=reported,
             monthly=roll_up(cells, ["set_id", "category", "month"]),
-            sellers=stage(pivot_grids(cells, ["set_id"], "seller", "category")),
+            sellers=stage(pivot_grids(pivoted, ["set_id"], "seller", "category")),
             detailed=roll_up(cells, ["set_id", "seller", "category"]),
-            failures=stack([sets.where(f"status != '{READY}'").selectExpr("set_id", "status AS reason"), flawed]),
+            failures=failures,
         )
 
     def figures(self) -> DataFrame:
@@ -116,7 +166,7 @@ class SetReports:
             texts = [printed(name) if name in ("sum", "max") else f"CAST({name} AS STRING)" for name in (*keys, *STATS)]
             return f"array({', '.join(texts)}) AS cells"
 
-        totals = self.reported.join(self.sellers.where("row_key IS NULL"), "set_id", "left")
+        totals = self.reported.where("pivoted").join(self.sellers.where("row_key IS NULL"), "set_id", "left")
         grid_header = f"array_prepend(coalesce(labels, array('{ALL}')), 'SellerName') AS header"
         grid_cells = f"array_prepend(transform(sums, s -> {printed('s')}), coalesce(row_key, '{ALL}')) AS cells"
         rising, falling = "round(sum, 2) AS amount", "-round(sum, 2) AS amount"

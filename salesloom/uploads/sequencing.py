@@ -4,19 +4,17 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.operators.joins import match
 from salesloom.operators.ordering import OrderedGroups
-from salesloom.uploads.opening import FILE_ORDER
+from salesloom.uploads.opening import FILE_ORDER, walk_sets
 
-_PLACEMENTS = """array<struct<
-    layout: array<string>,
-    joins_file_id: bigint,
-    join_columns: array<string>,
-    waits_for: array<struct<file_no: int, file_id: bigint>>>>"""
+_PLACEMENT = """layout array<string>, joins_file_id bigint, join_columns array<string>,
+    waits_for array<struct<file_no: int, file_id: bigint>>"""
 
 
 def merge_order(files: DataFrame) -> DataFrame:
@@ -28,13 +26,8 @@ def merge_order(files: DataFrame) -> DataFrame:
     many, are then sorted: by the later files that their layout had to wait for, then by their own place.
     """
     files = files.select("set_id", F.struct(*FILE_ORDER).alias("own"), F.array_sort("columns").alias("layout"))
-    placements = (
-        files.groupBy("set_id", "layout")
-        .agg(F.min("own").alias("first"))
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list(F.struct("first", "layout"))).alias("layouts"))
-        .select("set_id", F.inline(F.udf(_place_layouts, _PLACEMENTS, useArrow=True)("layouts")))
-    )
+    layouts = files.groupBy("set_id", "layout").agg(F.min("own").alias("first")).select("set_id", "layout", "first.*")
+    placements = walk_sets(layouts, FILE_ORDER, _place_layouts, _PLACEMENT)
     placed = match(files, placements, ["set_id", "layout"], "left").withColumns(
         {"stranded": F.isnull("waits_for"), "turn": F.expr("array_append(filter(waits_for, w -> w > own), own)")}
     )
@@ -48,20 +41,21 @@ def merge_order(files: DataFrame) -> DataFrame:
     )
 
 
-def _place_layouts(layouts: list[Row]) -> list[tuple]:
+def _place_layouts(layouts: list[dict]) -> Iterator[dict]:
     """Walk one set's layouts, given earliest first. Those that are never reached are left out."""
     holders = defaultdict(list)
-    for number, (_, names) in enumerate(layouts):
-        for name in names:
+    for number, each in enumerate(layouts):
+        for name in each["layout"]:
             holders[name].append(number)
 
-    placements, partners, reachable, waits_for = [], {0: layouts[0]}, [0], []
+    partners, reachable, waits_for = {0: layouts[0]}, [0], []
     while reachable:
         number = heapq.heappop(reachable)
-        (first, names), partner = layouts[number], partners[number]
+        own, partner = layouts[number], partners[number]
+        first, names = (own["file_no"], own["file_id"]), own["layout"]
         waits_for = [*(later for later in waits_for if later > first), first]
-        placements.append((names, partner.first.file_id, sorted({*names} & {*partner.layout}), waits_for))
+        shared = sorted({*names} & {*partner["layout"]})
+        yield {"layout": names, "joins_file_id": partner["file_id"], "join_columns": shared, "waits_for": waits_for}
         for other in {other for name in names for other in holders.pop(name, ()) if other not in partners}:
-            partners[other] = layouts[number]
+            partners[other] = own
             heapq.heappush(reachable, other)
-    return placements

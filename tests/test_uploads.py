@@ -200,3 +200,45 @@ def test_inbox_stream(case, tmp_path):
     stored = case.spark.read.parquet(f"{tmp_path}/cleaned_rows").select("file_id", "cells")
     assert_same_rows(stored, [(file.file_id, row) for file in case.readable for row in file.cleaned])
     assert case.spark.read.parquet(f"{tmp_path}/quarantine").count() == len(case.files) - len(case.readable)
+
+
+def rescued_by_hand(files):
+    """A set's merged rows as dicts by loose name, and the order of its files, or None."""
+
+    def loose(name):
+        return name and "".join(name.lower().replace("_", "").split())
+
+    def records(file):
+        return [dict(reversed(list(zip(map(loose, file.columns), row)))) for row in file.cleaned]
+
+    def key_of(file):
+        shared = names & set(map(loose, file.columns))
+        return loose(file.merge_key) if loose(file.merge_key) in shared else min(shared) if len(shared) == 1 else None
+
+    names, merged, order = set(map(loose, files[0].columns)), records(files[0]), [files[0].file_id]
+    while file := next((each for each in files if each.file_id not in order and key_of(each) is not None), None):
+        key, partners = key_of(file), defaultdict(list)
+        for row in records(file):
+            partners[row[key]].append(row)
+        unmatched = [dict.fromkeys(map(loose, file.columns))]
+        merged = [partner | row for row in merged for partner in partners.get(row[key], unmatched)]
+        names, order = names | set(unmatched[0]), [*order, file.file_id]
+    return (merged, order) if len(order) == len(files) and names >= {"sellername", "category", "price"} else None
+
+
+def test_rescued_sets(case, tmp_path):
+    readable = {set_id: files for set_id, files in case.sets.items() if all(file.readable for file in files)}
+    tried = {set_id: rescued_by_hand(files) for set_id, files in readable.items() if by_hand.merge(files) is None}
+    rescued = {set_id: outcome for set_id, outcome in tried.items() if outcome}
+    expected = []
+    for set_id, (merged, order) in rescued.items():
+        sales = [(row["sellername"], row["category"], None, by_hand.number(row["price"])) for row in merged]
+        expected += [(set_id, *row[1:], order) for row in by_hand.three_reports(sales) if row[0] == "detailed"]
+    assert_same_rows(upload_runs.rescue_unmerged_sets(case.spark, case.folder, str(tmp_path)), expected)
+
+    failed, joins = (rows(case.spark.read.parquet(f"{tmp_path}/{name}")) for name in ("failed_sets", "joins"))
+    assert {row[0] for row in failed} == tried.keys() - rescued.keys()
+    assert len(joins) == sum(len(order) - 1 for _, order in rescued.values()) and not any(None in row for row in joins)
+    for set_id, (merged, _) in rescued.items():
+        assert sum(len(written(part).rows) for part in tmp_path.glob(f"merged/set_{set_id}/*.csv")) == len(merged)
+        assert (tmp_path / f"reports/set_{set_id}/Detailed_Sellers_Report.csv").exists()
