@@ -67,7 +67,8 @@ def _without_accents(text: str) -> str:
 
 
 def _fold(texts: pd.Series) -> pd.Series:
-    plain = texts.map(_without_accents, na_action="ignore").astype("string")
+    distinct = {text: text if text.isascii() else _without_accents(text) for text in set(texts.dropna())}
+    plain = texts.map(distinct.get).astype("string")
     return plain.str.lower().str.replace(f"[{WHITE_SPACE}]+", " ", regex=True)
 
 

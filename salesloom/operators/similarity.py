@@ -5,54 +5,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.operators.joins import stack
+from salesloom.operators.joins import match, stack
+from salesloom.workspace import stage, stage_counted
 
 # Up to this length a text is indexed by its deletions, whose number grows fast with the length.
 _SHORT = 32
 
+# A piece that more targets than this have is too common to meet on.
+_COMMON = 16
+
 
 def near_matches(probes: DataFrame, targets: DataFrame, max_distance: int) -> DataFrame:
     """Every `probe` and `target` within `max_distance` edits of each other, with their `distance`.
 
-    Both inputs hold distinct, non-null texts. Each text is expanded into signatures such that any
-    two close texts share one, and only texts that do are compared.
+    Both inputs hold distinct, non-null texts. Only the `candidate_pairs` are compared.
     """
-    asked = _signatures(probes, "probe", _SHORT + max_distance, _SHORT - max_distance, _probe_pieces, max_distance)
-    offered = _signatures(targets, "target", _SHORT, _SHORT, _target_pieces, max_distance)
-    # Signatures multiply the rows, so the inputs' sizes must not talk Spark into a broadcast.
-    return (
-        asked.join(offered.hint("merge"), "signature")
-        .select("probe", "target", F.levenshtein("probe", "target", max_distance).alias("distance"))
-        .where("distance >= 0")
-        .distinct()
-    )
+    pairs = candidate_pairs(probes, targets, max_distance)
+    distance = F.levenshtein("probe", "target", max_distance).alias("distance")
+    return pairs.select("probe", "target", distance).where("distance >= 0").distinct()
 
 
-def _signatures(texts: DataFrame, name: str, longest_short: int, long_above: int, pieces, edits: int) -> DataFrame:
-    """Two texts within k edits become equal after at most k deletions from each."""
-    variants = texts.where(F.length(name) <= longest_short).selectExpr(name, f"{name} AS rest", "1 AS start")
-    for _ in range(edits):
-        # Deleting from left to right yields each choice once; a place past the end deletes nothing.
-        variants = variants.selectExpr(name, "rest", "explode(sequence(start, length(rest) + 1)) AS place").selectExpr(
-            name, "concat(substr(rest, 1, place - 1), substr(rest, place + 1)) AS rest", "place AS start"
-        )
-    long = texts.where(F.length(name) > long_above).selectExpr(name, f"explode({pieces(name, edits)}) AS signature")
-    return stack([variants.select(name, F.xxhash64("rest").alias("signature")), long])
+def candidate_pairs(probes: DataFrame, targets: DataFrame, edits: int) -> DataFrame:
+    """Each `probe` and `target` that share a signature, which any two within k `edits` do.
+
+    Short texts become equal after at most k deletions from each. Of a long text cut into k + 1 pieces, k edits
+    leave one intact. If that piece is common, as the start of many company names is, it is cut out of both
+    texts instead. What is left is still within k edits, and is treated in the same way.
+    """
+    if not 0 <= edits <= _SHORT:
+        raise ValueError(f"the edit distance must be between 0 and {_SHORT}")
+    probes, targets = probes.selectExpr("probe", "probe AS rest"), targets.selectExpr("target", "target AS rest")
+    asked, offered = [], []
+    while True:
+        probe_pieces = _pieces(probes.where(F.length("rest") > _SHORT - edits), edits, leeway=edits)
+        target_pieces = _pieces(targets.where(F.length("rest") > _SHORT), edits, leeway=0)
+        common, count = stage_counted(target_pieces.groupBy("signature").count().where(F.col("count") > _COMMON))
+        asked += [_deletions(probes.where(F.length("rest") <= _SHORT + edits), edits), probe_pieces]
+        offered.append(_deletions(targets.where(F.length("rest") <= _SHORT), edits))
+        offered.append(match(target_pieces, common, ["signature"], "left_anti") if count else target_pieces)
+        if not count:
+            break
+        probes, targets = _cut_out(probe_pieces, common, "probe"), _cut_out(target_pieces, common, "target")
+    # Signatures multiply the rows, so the inputs' sizes must not talk Spark into a broadcast.
+    indexed = stack(each.select("target", "signature") for each in offered).hint("merge")
+    return stack(each.select("probe", "signature") for each in asked).join(indexed, "signature")
 
 
-def _piece(text: str, length: str, shift: str, edits: int) -> str:
-    """SQL: the signature of piece `p` of a target of `length`, looked for `shift` places further on in `text`."""
-    start, end = (f"CAST(({place}) * ({length}) DIV {edits + 1} AS INT)" for place in ("p", "p + 1"))
-    return f"xxhash64({length}, p, substr({text}, {start} + 1 + {shift}, {end} - {start}))"
+def _deletions(texts: DataFrame, edits: int) -> DataFrame:
+    """Deleting from left to right, and only the first of equal neighbours, yields few variants twice."""
+    variants = texts.withColumn("start", F.lit(1))
+    for _ in range(edits):
+        # A place past the end deletes nothing.
+        places = variants.selectExpr("*", "explode(sequence(start, length(rest) + 1)) AS place")
+        shorter = F.expr("concat(substr(rest, 1, place - 1), substr(rest, place + 1))")
+        firsts = places.where("place = start OR substr(rest, place, 1) != substr(rest, place - 1, 1)")
+        variants = firsts.withColumns({"rest": shorter, "start": F.col("place")}).drop("place")
+    return variants.withColumn("signature", F.xxhash64("rest"))
 
 
-def _target_pieces(text: str, edits: int) -> str:
-    """Of a text cut into k + 1 pieces, k edits leave at least one intact."""
-    return f"transform(sequence(0, {edits}), p -> {_piece(text, f'length({text})', '0', edits)})"
+def _pieces(texts: DataFrame, edits: int, leeway: int) -> DataFrame:
+    """Where the pieces of a target could lie in `rest`, if its length and their places differ by up to `leeway`."""
+    start, end = (f"int(({piece}) * length DIV {edits + 1})" for piece in ("piece", "piece + 1"))
+    placed = (
+        texts.selectExpr("*", f"explode(sequence(length(rest) - {leeway}, length(rest) + {leeway})) AS length")
+        .selectExpr("*", f"explode(sequence(0, {edits})) AS piece")
+        .selectExpr("*", f"{end} - {start} AS size", f"explode(sequence({start} - {leeway}, {start} + {leeway})) AS at")
+        .where("at >= 0 AND at + size <= length(rest)")
+    )
+    return placed.withColumn("signature", F.expr("xxhash64(length, piece, substr(rest, at + 1, size))"))
 
 
-def _probe_pieces(text: str, edits: int) -> str:
-    """The intact piece has moved by at most k places, in a text whose length differs by at most k."""
-    around = f"sequence({-edits}, {edits})"
-    moved = f"transform({around}, s -> {_piece(text, f'length({text}) + d', 's', edits)})"
-    return f"flatten(flatten(transform({around}, d -> transform(sequence(0, {edits}), p -> {moved}))))"
+def _cut_out(pieces: DataFrame, common: DataFrame, name: str) -> DataFrame:
+    rest = "concat(substr(rest, 1, at), substr(rest, at + size + 1)) AS rest"
+    return stage(match(pieces, common, ["signature"], "left_semi").selectExpr(name, rest).distinct())
