@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesloom.functions.dates import UNDATED, as_day, period
 from salesloom.functions.names import all_present
 from salesloom.operators.changes import IS_DELETE, dated_versions, latest_per_key
 from salesloom.operators.cleaning import deduplicate, normalize, tidy
@@ -16,7 +17,7 @@ from salesloom.sources.formats import save
 from salesloom.sources.keyed_table import KeyedTable
 from salesloom.sources.period_store import PeriodStore
 from salesloom.sources.tables import CATALOG_VALUES, SCHEMAS
-from salesloom.workspace import output_folder, run_together, stage
+from salesloom.workspace import lookup, output_folder, run_together, stage, stage_counted
 
 LINE_KEY = ("order_id", "product_id")
 MONTH_KEY = ("category", "year", "month")
@@ -123,16 +124,23 @@ def restate_monthly_report(spark: SparkSession, data_dir: str, out_dir: str | No
     """Update the stored `monthly_report` for the corrections, and show each figure before and after.
 
     A removed maximum cannot be subtracted, so the groups that corrections touch are computed again.
-    Only those groups are written.
+    Only those groups are written. Once the report is stored, only the lines of the touched months are
+    cleaned, joined and added up.
     """
     inputs = Inputs(spark, data_dir)
     schema = "category string, year int, month int, sum double, count bigint, max double"
     report = KeyedTable(spark, f"{output_folder(spark, out_dir)}/monthly_report", schema, MONTH_KEY)
 
-    winners = _winning_corrections(inputs.tidy("order_corrections"))
-    replaced = winners.select(*LINE_KEY, F.lit("removed").alias("fate"))
-    lines = match(inputs.clean("order_lines"), replaced, LINE_KEY, "left").fillna("kept", "fate")
-    added = winners.where(f"NOT ({IS_DELETE})").withColumn("fate", F.lit("added")).select(*lines.columns)
+    winners, corrected = stage_counted(_winning_corrections(inputs.tidy("order_corrections")))
+    replaced = lookup(winners.select(*LINE_KEY, F.lit("removed").alias("fate")), corrected)
+    lines = normalize(inputs.raw("order_lines"))
+    added = winners.where(f"NOT ({IS_DELETE})").select(*lines.columns, F.lit("added").alias("fate"))
+    if report.next_version() > 0:
+        month = F.expr(period(as_day("sale_date")))
+        changed = stack([match(lines, replaced, LINE_KEY, "left_semi"), added])
+        months = {name for (name,) in changed.select(month).distinct().collect()} - {UNDATED}
+        lines = keep_rows(lines, month.isin(sorted(months)))
+    lines = match(deduplicate(lines), replaced, LINE_KEY, "left").fillna("kept", "fate")
     chain = inputs.merged("products", facts=with_calendar(stack([lines, added])))
     parts = stage(chain.parts([*MONTH_KEY, "fate"], PRICE_STATS))
 

@@ -23,12 +23,26 @@ class UploadInbox(StreamJob):
 
     `cleaned_rows`, `quarantine` and `files` get a folder per batch, which a replay of that batch
     replaces. A set is `ready` if none of its files is rejected and each shares a column with the one
-    before it.
+    before it. Its row also names the batches that brought its files, so a new batch reads only the
+    folders of the sets that it touches.
     """
 
     def _sets(self) -> KeyedTable:
         counts = "file_count bigint, rejected_files bigint, rows_read bigint, rows_kept bigint"
-        return KeyedTable(self.spark, f"{self.folder}/sets", f"set_id bigint, {counts}, ready boolean", ["set_id"])
+        schema = f"set_id bigint, {counts}, ready boolean, batches array<bigint>"
+        return KeyedTable(self.spark, f"{self.folder}/sets", schema, ["set_id"])
+
+    def _files_so_far(self, new_files: DataFrame, batch_no: int) -> DataFrame:
+        """All files of the sets that have `new_files`, each with its `batch_no`."""
+        touched = new_files.select("set_id").distinct()
+        # Ids mostly rise with time, so their range lets Parquet skip most of the stored sets.
+        in_range = F.col("set_id").between(*touched.agg(F.min("set_id"), F.max("set_id")).first())
+        earlier = self._sets().read(before=batch_no).where(in_range).join(touched, "set_id", "left_semi")
+        batches = [batch_no, *(number for (number,) in earlier.select(F.explode("batches")).distinct().collect())]
+        reader = self.spark.read.schema(f"{new_files.schema.toDDL()}, batch_no bigint")
+        folders = [f"{self.folder}/files/batch_no={number}" for number in batches]
+        known = reader.option("basePath", f"{self.folder}/files").parquet(*folders)
+        return match(known, touched, ["set_id"], "left_semi")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self.add_batch)
@@ -44,18 +58,16 @@ class UploadInbox(StreamJob):
         cleaned, _ = run_together(self.spark, [partial(store, *table) for table in tables.items()])
         new_files = store("files", cleaning_counts(uploads.files, cleaned))
 
-        all_files = self.spark.read.schema(new_files.schema).parquet(f"{self.folder}/files")
-        known = all_files.where(F.col("batch_no") <= batch_no)
-        touched = match(known, new_files.select("set_id").distinct(), ["set_id"], "left_semi")
         linked = "previous_file_id IS NULL OR coalesce(array_size(shared_columns), 0) > 0"
-        status = link_files(touched).groupBy("set_id").agg(
+        status = link_files(self._files_so_far(new_files, batch_no)).groupBy("set_id").agg(
             F.count("*").alias("file_count"),
             F.expr(f"count_if(NOT ({IS_READABLE}))").alias("rejected_files"),
             F.sum("rows_read").alias("rows_read"),
             F.sum("rows_kept").alias("rows_kept"),
             F.expr(f"bool_and({IS_READABLE} AND ({linked}))").alias("ready"),
+            F.collect_set("batch_no").alias("batches"),
         )
         self._sets().upsert(batch_no, status)
 
     def result(self) -> DataFrame:
-        return self._sets().read()
+        return self._sets().read().drop("batches")

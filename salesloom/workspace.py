@@ -23,6 +23,9 @@ T = TypeVar("T")
 # Compressed bytes that are worth a task of their own where the work per byte is heavy.
 _BYTES_PER_TASK = 128 << 10
 
+# The most rows of a few short values each that are broadcast, some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
 _choosing_folder = threading.Lock()
 
 
@@ -84,6 +87,16 @@ def stage_counting(frame: DataFrame, condition: Column) -> tuple[DataFrame, int]
     return staged, counted.get["rows"]
 
 
+def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Stage `frame` and, in the same pass, count all its rows."""
+    return stage_counting(frame, F.lit(True))
+
+
+def lookup(narrow: DataFrame, at_most: int) -> DataFrame:
+    """One side of a join with `at_most` narrow rows: broadcast if they are few, else shuffled like the other side."""
+    return F.broadcast(narrow) if at_most <= BROADCAST_ROWS else narrow
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's own guess at the size of `frame`, from the sizes of its files. No job runs."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
