@@ -16,10 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.frames import lookup, stage_counted
 from salesloom.operators.joins import match
 from salesloom.operators.ordering import OrderedGroups
-from salesloom.workspace import stage
+from salesloom.workspace import lookup, stage, stage_counted
 
 # The order in which roles speak within one turn number.
 _SPEAKERS = ["system", "user", "assistant"]

@@ -22,9 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.frames import lookup, stage_counted
 from salesloom.operators.joins import match, stack
-from salesloom.workspace import stage
+from salesloom.workspace import lookup, stage, stage_counted
 
 _PIVOT_SAMPLE = 32
 

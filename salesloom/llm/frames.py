@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from salesloom.operators.joins import match
-from salesloom.workspace import stage_counting
-
-# The most rows of a few numbers each that are broadcast, some tens of megabytes.
-BROADCAST_ROWS = 500_000
 
 # What tells rows apart even where an id is null or used twice.
 ROW_KEY = ("doc_id", "text_hash")
@@ -21,16 +17,6 @@ ROW_KEY = ("doc_id", "text_hash")
 _SAMPLES_PER_RANGE = 64
 
 
-def stage_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """`frame` as a table on shared storage, and its number of rows."""
-    return stage_counting(frame, F.lit(True))
-
-
-def lookup(narrow: DataFrame, at_most: int) -> DataFrame:
-    """One side of a join with `at_most` narrow rows: broadcast if they are few, else shuffled like the other side."""
-    return F.broadcast(narrow) if at_most <= BROADCAST_ROWS else narrow
-
-
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings as a table. Unlike `createDataFrame`, reading it starts no Python worker."""
     record = StructType.fromDDL(schema)

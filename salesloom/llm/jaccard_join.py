@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm import crowds, tiles
-from salesloom.llm.frames import boxed, keyed_texts, lookup, stage_counted, unboxed
+from salesloom.llm.frames import boxed, keyed_texts, unboxed
 from salesloom.llm.hashing import mix, permutations, shingle_sets, trials_needed
 from salesloom.llm.ragged import Ragged, offsets_of, text_chunks
 from salesloom.operators.graphs import connected_components
 from salesloom.operators.joins import match
-from salesloom.workspace import stage
+from salesloom.workspace import lookup, stage, stage_counted
 
 
 class Banding(NamedTuple):

@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.frames import boxed, lookup, stage_counted, unboxed, uniform
+from salesloom.llm.frames import boxed, unboxed, uniform
 from salesloom.operators.joins import match
 from salesloom.operators.ordering import OrderedGroups
-from salesloom.workspace import stage
+from salesloom.workspace import lookup, stage, stage_counted
 
 
 def word_count(text: Column | str = "text") -> Column:

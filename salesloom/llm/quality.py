@@ -17,11 +17,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.frames import ROW_KEY, keyed_texts, lookup, stage_counted, uniform, without
+from salesloom.llm.frames import ROW_KEY, keyed_texts, uniform, without
 from salesloom.llm.hashing import mix, words_and_marks
 from salesloom.llm.ragged import Ragged, text_chunks
 from salesloom.operators.ordering import OrderedGroups
-from salesloom.workspace import stage
+from salesloom.workspace import lookup, stage, stage_counted
 
 # Texts fall into folds by their hash, and each is scored by the counts of the other folds. So no model has
 # seen the text that it scores, nor a copy of it, and labelled documents fare like all others.

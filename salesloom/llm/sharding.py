@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.names import column
-from salesloom.llm.frames import boxed, literal_table, lookup, unboxed
-from salesloom.workspace import stage
+from salesloom.llm.frames import boxed, literal_table, unboxed
+from salesloom.workspace import lookup, stage
 
 
 class Run(NamedTuple):

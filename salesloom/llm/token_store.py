@@ -33,11 +33,11 @@ from pyspark.sql import functions as F
 
 from salesloom import storage
 from salesloom.errors import SourceError
-from salesloom.llm.frames import cut_points, keyed_texts, literal_table, lookup, part_count, uniform
+from salesloom.llm.frames import cut_points, keyed_texts, literal_table, part_count, uniform
 from salesloom.llm.ragged import Ragged, runs, text_chunks
 from salesloom.llm.tokenizing import Encoder
 from salesloom.sources.file_sink import file_system, whole_file
-from salesloom.workspace import stage
+from salesloom.workspace import lookup, stage
 
 # The magic number of a zstandard frame that decoders skip.
 _SKIPPABLE_FRAME = 0x184D2A50

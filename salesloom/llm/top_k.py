@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesloom.llm.ball_tree import HIGHEST, LOWEST, BallTree, Leaders
-from salesloom.llm.frames import literal_table, part_count, stage_counted
+from salesloom.llm.frames import literal_table, part_count
 from salesloom.llm.ragged import Ragged, ranges
-from salesloom.workspace import stage
+from salesloom.workspace import stage, stage_counted
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.errors import ColumnError
-from salesloom.llm.frames import ascii_lower, boxed, cut_points, part_count, stage_counted, unboxed
+from salesloom.llm.frames import ascii_lower, boxed, cut_points, part_count, unboxed
 from salesloom.llm.ragged import record_batches
-from salesloom.workspace import stage
+from salesloom.workspace import stage, stage_counted
 
 VERDICTS = ("allow", "block")
 
