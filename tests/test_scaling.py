@@ -39,6 +39,8 @@ HOT_ROWS = {
     "products": "md5(string(id)), 'Tea ' || md5(string(id)), 'Tea', 'S00000001'",
     "sellers": "md5(string(id)), 'Same Name', 'North'",
     "shop_exports": "'O0000000001', 'P00000001', 'Tea', 'Same Nam', '1', string(id), '1', '1/1/2023', '', '', uuid()",
+    "price_list": "'P00000001', double(id)",
+    "till_exports": "string(id), 'P00000001', '1', '9.5', 'true', '1/5/2024 3:45 PM', '', '', '20240105', uuid()",
     "product_renames": "md5(string(-id)), 'P00000001', DATE '2023-01-01'",
     "uploads": "-id, 1L, int(id), md5(string(id)), string(NULL), binary('')",
     "sale_feed": "0L, TIMESTAMP_NTZ '2025-03-01', 'O1', 'P00000001', 1L, 9.5D, TIMESTAMP_NTZ '2025-03-01'",
