@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from salesloom.operators.joins import match
+from salesloom.workspace import lookup, stage_counted
 
 # What tells rows apart even where an id is null or used twice.
 ROW_KEY = ("doc_id", "text_hash")
