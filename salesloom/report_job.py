@@ -18,7 +18,7 @@ from salesloom.operators.cleaning import strip_headers
 from salesloom.operators.derive import MONTH, TOTAL, YEAR, date_value, with_month_year, with_total
 from salesloom.operators.filters import complete_rows, keep_rows
 from salesloom.operators.joins import MergeChain
-from salesloom.operators.measures import STATS, row_count, stats
+from salesloom.operators.measures import STATS, stats
 from salesloom.operators.pivot import pivot_labels
 from salesloom.operators.reports import DETAILED_REPORT, MONTHLY_REPORT, REPORTS, SELLERS_REPORT, ReportColumns
 from salesloom.session import case_sensitive_twin, is_case_sensitive
