@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.frames import ROW_KEY, keyed_texts, without
+from salesloom.llm.frames import ROW_KEY, in_small_batches, keyed_texts, without
 from salesloom.llm.hashing import permutations, shingle_sets, trials_needed
 from salesloom.llm.key_filter import build_filter, passing
 from salesloom.llm.ragged import Ragged, offsets_of, ranges, text_chunks
@@ -115,7 +115,7 @@ def _probe(
     batches: Iterator[pa.RecordBatch], width: int, partitions: Mapping[int, int], known: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """The documents with MinHashes that an item may have too, with those and the shingles that an item may have."""
-    for chunk in text_chunks(batches, 1 << 21):
+    for chunk in text_chunks(batches, 1 << 20):
         sets = shingle_sets(chunk["text"], width)
         hits = [np.empty((0, 2), np.int64)]
         for rows, minhashes in _segment_minhashes(sets, partitions):
@@ -135,6 +135,7 @@ def _probe(
         )
 
 
+@in_small_batches
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,

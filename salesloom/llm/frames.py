@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,28 @@ ROW_KEY = ("doc_id", "text_hash")
 
 _SAMPLES_PER_RANGE = 64
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def in_small_batches(operator: Callable) -> Callable:
+    """While `operator` runs its jobs, texts reach Python in small Arrow batches, unless the session sets a size.
+
+    A batch is held several times outside the executor's heap, which with Spark's 64 MB adds up to hundreds.
+    """
+
+    @wraps(operator)
+    def limited(docs: DataFrame, *arguments, **settings):
+        conf = docs.sparkSession.conf
+        if conf.get(_BATCH_SETTING, None) is not None:
+            return operator(docs, *arguments, **settings)
+        conf.set(_BATCH_SETTING, _BATCH_BYTES)
+        try:
+            return operator(docs, *arguments, **settings)
+        finally:
+            conf.unset(_BATCH_SETTING)
+
+    return limited
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows of settings as a table. Unlike `createDataFrame`, reading it starts no Python worker."""

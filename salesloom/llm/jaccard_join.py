@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesloom.llm import crowds, tiles
-from salesloom.llm.frames import boxed, keyed_texts, unboxed
+from salesloom.llm.frames import boxed, in_small_batches, keyed_texts, unboxed
 from salesloom.llm.hashing import mix, permutations, shingle_sets, trials_needed
 from salesloom.llm.ragged import Ragged, offsets_of, text_chunks
 from salesloom.operators.graphs import connected_components
@@ -94,6 +94,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     return sets.dropDuplicates(["node"])
 
 
+@in_small_batches
 def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.8,

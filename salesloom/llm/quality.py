@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesloom.llm.frames import ROW_KEY, keyed_texts, uniform, without
+from salesloom.llm.frames import ROW_KEY, in_small_batches, keyed_texts, uniform, without
 from salesloom.llm.hashing import mix, words_and_marks
 from salesloom.llm.ragged import Ragged, text_chunks
 from salesloom.operators.ordering import OrderedGroups
@@ -93,6 +93,7 @@ def _votes(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.expr("bigint(sign(sum(if(quality > 0, 1, -1))))").alias("vote"))
 
 
+@in_small_batches
 def resample_by_quality(
     docs: DataFrame, labels: DataFrame, k: int | None = None, seed: int = 0, buckets: int = 1 << 14
 ) -> DataFrame:

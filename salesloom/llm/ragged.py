@@ -61,8 +61,9 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> Ragged:
         """The given rows, in the given order."""
-        sizes = self.sizes[rows]
-        return Ragged(self.values[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
+        starts = self.offsets[rows]
+        sizes = self.offsets[rows + 1] - starts
+        return Ragged(self.values[ranges(starts, sizes)], offsets_of(sizes))
 
     def where(self, kept: np.ndarray) -> Ragged:
         """Every row, with only the values at which `kept` is true."""
@@ -102,6 +103,9 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = 1 << 19) -
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[run] for run in runs(sizes, chunk_bytes))
+        # Python workers outlive their tasks, and would keep their peak memory from the executor for good.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def record_batches(rows: Iterable[tuple], schema: pa.Schema, batch_rows: int = 10_000) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from salesloom import storage
 from salesloom.errors import SourceError
-from salesloom.llm.frames import cut_points, keyed_texts, literal_table, part_count, uniform
+from salesloom.llm.frames import cut_points, in_small_batches, keyed_texts, literal_table, part_count, uniform
 from salesloom.llm.ragged import Ragged, runs, text_chunks
 from salesloom.llm.tokenizing import Encoder
 from salesloom.sources.file_sink import file_system, whole_file
@@ -78,7 +78,7 @@ def _compress(
         level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     )
     encoder = None
-    for chunk in text_chunks(batches, 1 << 21):
+    for chunk in text_chunks(batches):
         encoder = encoder or Encoder(definition)
         arrays = _serialize(encoder, chunk["text"], end_id, id_bytes)
         files = np.searchsorted(first_ids, chunk["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
@@ -199,6 +199,7 @@ def _write_index(entries: DataFrame, folder: str) -> int:
     return before[-1]
 
 
+@in_small_batches
 def write_token_store(
     docs: DataFrame,
     folder: str,

@@ -6,12 +6,13 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from salesloom.llm.ragged import Ragged, offsets_of
 
-# A task remembers the ids of at most this many words.
-_REMEMBERED_WORDS = 1 << 19
+# A task stops remembering new words once those it knows take this much room.
+_REMEMBERED_BYTES = 8 << 20
 
 _WORDS_PER_CALL = 1024
 
@@ -81,18 +82,25 @@ class Encoder:
         cuts[text.offsets] = True
         cuts = np.flatnonzero(cuts)
 
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, _strings(text.values, cuts)]).dictionary_encode()
-        new = self._encode_words(coded.dictionary[known:])
-        values = np.concatenate((self._word_ids.values, new.values))
-        table = Ragged(values, np.concatenate((self._word_ids.offsets[:-1], len(self._word_ids.values) + new.offsets)))
-
-        self._words = coded.dictionary[:_REMEMBERED_WORDS]
-        offsets = table.offsets[: len(self._words) + 1]
-        self._word_ids = Ragged(values[: offsets[-1]], offsets)
-        ids = table.take(coded.indices.to_numpy()[known:])
+        coded = _strings(text.values, cuts).dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, text.offsets)])
 
+    def _ids_of(self, words: pa.Array) -> Ragged:
+        """The ids of distinct `words`. Only they are put in a hash table, as the remembered ones are many more."""
+        found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        unseen = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(unseen))
+
+        old, new = self._word_ids, self._encode_words(unseen)
+        values = np.concatenate((old.values, new.values))
+        table = Ragged(values, np.concatenate((old.offsets[:-1], len(old.values) + new.offsets)))
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, unseen]), table
+        return table.take(places)
+
     def _word_starts(self, text: Ragged) -> np.ndarray:
         """For each byte and the end: whether a token starts there, whatever stands before it."""
         starts = np.zeros(len(text.values) + 1, bool)
