@@ -91,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("sources", nargs="+", help=".csv, .xlsx or .parquet files, folders or globs, the sales first")
+    reading.add_argument("sources", nargs="+", help=".csv, .xlsx or .parquet files, folders or globs, in merge order")
     reading.add_argument("--blank-as-null", action="store_true", help="treat a cell of spaces as null from the start")
     reading.add_argument("--single-line", action="store_true", help="read each line of a CSV file as one row")
     reading.add_argument("--case-sensitive", action="store_true", help="allow column names that differ only in case")
