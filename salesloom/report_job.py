@@ -17,7 +17,7 @@ from salesloom.operators import reports
 from salesloom.operators.cleaning import strip_headers
 from salesloom.operators.derive import MONTH, TOTAL, YEAR, date_value, with_month_year, with_total
 from salesloom.operators.filters import complete_rows, keep_rows
-from salesloom.operators.joins import MergeChain
+from salesloom.operators.joins import MergeChain, stack
 from salesloom.operators.measures import STATS, stats
 from salesloom.operators.pivot import pivot_labels
 from salesloom.operators.reports import DETAILED_REPORT, MONTHLY_REPORT, REPORTS, SELLERS_REPORT, ReportColumns
@@ -81,8 +81,8 @@ class ReportJob:
     The reports add up unit prices and pool the same month of different years. `measure="total"`
     makes them show revenue, and `by_year` keeps the years apart.
 
-    A price or date that cannot be read counts as null, and its row is copied to `rejects` under
-    `out_dir`. With `strict` the job fails instead. Amounts must be numeric or empty columns unless
+    A price or date that cannot be read counts as null, and its source's row is copied to `rejects`
+    under `out_dir`. With `strict` the job fails instead. Amounts must be numeric or empty columns unless
     `text_amounts` allows text.
     """
 
@@ -211,8 +211,8 @@ class ReportJob:
         merged = sales.rows().drop(*flag_names)
         if TOTAL in derived and TOTAL not in merged.columns:
             merged = with_total(merged, roles.price, roles.quantity)
-        raw = chain.rows() if set(flags) - {0} else chain.facts
-        return _Sales(sales, flag_names, merged, keep_rows(raw, " OR ".join(flags.values()) or "false"))
+        unreadable = stack(keep_rows(chain.tables[place], flag) for place, flag in (flags or {0: "false"}).items())
+        return _Sales(sales, flag_names, merged, unreadable)
 
     def _parsed(self, table: DataFrame) -> dict[str, str]:
         """SQL that reads those amounts and that date which `table` holds."""
