@@ -8,7 +8,7 @@ On stored columns use `where`, which reaches the scan.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,6 @@ def keep_rows(frame: DataFrame, condition: Column | str) -> DataFrame:
     return frame.withColumn(_KEPT, F.explode(F.when(passes, F.expr("array(0)")))).drop(_KEPT)
 
 
-def complete_rows(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+def complete_rows(frame: DataFrame, names: Collection[str]) -> DataFrame:
     """The rows in which none of the named columns is null."""
-    return keep_rows(frame, all_present(names))
+    return keep_rows(frame, all_present(names)) if names else frame

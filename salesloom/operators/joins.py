@@ -6,7 +6,7 @@ In a shuffled join, adaptive execution splits the partitions of hot keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -25,6 +25,9 @@ LEFT_SUFFIX, RIGHT_SUFFIX = "_x", "_y"
 # From this size on, a lookup is expected to be joined by a shuffle.
 LARGE_LOOKUP_BYTES = 32 << 20
 
+# How many merged rows a row of `MergeChain.counted_rows` stands for.
+MERGED_ROWS = "_merged_rows"
+
 _ROWS = "_rows"
 
 
@@ -165,11 +168,34 @@ class MergeChain:
         and all hang on one key of the facts, only that key's distinct values go through the chain,
         and the facts are joined once, to the outcome.
         """
-        own_keys = [key for key in dict.fromkeys(self.keys) if key in self.facts.columns]
+        return self._attach(self.facts, self._look_up, "left")
+
+    def counted_rows(self, required: Sequence[str]) -> DataFrame:
+        """The merged rows in which no `required` column is null, for figures that cannot be added up in parts.
+
+        Of the lookups' columns only the keys and the required ones are kept. Lookup rows that agree in those
+        join as one and are counted in `MERGED_ROWS`, so a key that a lookup repeats often does not multiply
+        the facts. Every table loses its incomplete rows before it is joined.
+        """
+        require_columns(self.columns, required)
+        owned = [[name for name in required if self.holder(name) == place] for place in range(len(self.tables))]
+
+        def look_up(frame: DataFrame) -> DataFrame:
+            frame = rewrite(frame, {MERGED_ROWS: "1L"})
+            for done, (lookup, key, own) in enumerate(zip(self.lookups, self.keys, owned[1:])):
+                needed = [name for name in lookup.columns if name in (*own, *self.keys[done:])]
+                counted = summarize(complete_rows(lookup, own), needed, [row_count(_ROWS)])
+                joined = match(frame, counted, [key], "inner" if own else "left", self.match_nulls)
+                frame = rewrite(joined, {MERGED_ROWS: f"{MERGED_ROWS} * coalesce({_ROWS}, 1)"}).drop(_ROWS)
+            return frame
+
+        return self._attach(complete_rows(self.facts, owned[0]), look_up, "inner")
+
+    def _attach(self, facts: DataFrame, look_up: Callable[[DataFrame], DataFrame], how: str) -> DataFrame:
+        own_keys = [key for key in dict.fromkeys(self.keys) if key in facts.columns]
         if len(own_keys) != 1 or not self._has_several_large_lookups():
-            return self._look_up(self.facts)
-        details = self._look_up(self.facts.select(column(own_keys[0])).distinct())
-        return match(self.facts, details, own_keys, "left")
+            return look_up(facts)
+        return match(facts, look_up(facts.select(column(own_keys[0])).distinct()), own_keys, how)
 
     def _has_several_large_lookups(self) -> bool:
         return len(self.lookups) > 1 and sum(estimated_bytes(each) >= LARGE_LOOKUP_BYTES for each in self.lookups) > 1

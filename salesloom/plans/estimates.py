@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.operators.cleaning import deduplicate, normalize
-from salesloom.operators.filters import complete_rows, keep_rows
+from salesloom.operators.filters import keep_rows
+from salesloom.operators.joins import MERGED_ROWS
 from salesloom.operators.measures import LINE_COUNT, row_count, total
 from salesloom.operators.pivot import ALL
 from salesloom.operators.profiling import estimate_overlaps
@@ -26,9 +27,9 @@ def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Each cell is sketched once. The margins merge those sketches, so they count a shared order once
     without another pass over the sales.
     """
-    sales = complete_rows(Inputs(spark, data_dir).merged("products").rows(), ["category", "day"])
+    sales = Inputs(spark, data_dir).merged("products").counted_rows(["category", "day"])
     cells = sales.groupBy("category", "period").agg(
-        F.count("*").alias("line_count"),
+        F.sum(MERGED_ROWS).alias("line_count"),
         F.hll_sketch_agg("order_id", _SKETCH_BITS).alias("orders"),
         F.hll_sketch_agg("product_id", _SKETCH_BITS).alias("products"),
     )
@@ -46,8 +47,10 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are steadier than the reports' maximum, which one mistyped price decides.
     """
-    sales = complete_rows(Inputs(spark, data_dir).merged("products").rows(), ["category", "year", "price"])
-    summaries = sales.groupBy("category", "year").agg(
+    sales = Inputs(spark, data_dir).merged("products").counted_rows(["category", "year", "price"])
+    # The summaries take no weights, so a price is repeated on its way into them, after the last shuffle of rows.
+    repeated = sales.withColumn("copy", F.explode(F.sequence(F.lit(1), MERGED_ROWS)))
+    summaries = repeated.groupBy("category", "year").agg(
         F.count("*").alias("price_count"),
         F.percentile_approx("price", list(_QUANTILES.values()), _QUANTILE_ACCURACY).alias("found"),
     )

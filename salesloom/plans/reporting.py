@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.amounts import cents
 from salesloom.functions.text import folded
 from salesloom.operators import reports
-from salesloom.operators.filters import complete_rows
+from salesloom.operators.joins import MERGED_ROWS
 from salesloom.operators.measures import LINE_COUNT, PRICE_STATS, STATS, Measure, finish, merging, row_count, summarize
 from salesloom.operators.ordering import number_rows
 from salesloom.operators.pivot import ALL, Pivot, spread_cells
@@ -109,13 +109,13 @@ def region_seller_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     and order, which spreads even the grand total over all tasks.
     """
     keys = ["manager", "region_name", "seller_name"]
-    sales = complete_rows(Inputs(spark, data_dir).merged().rows(), keys)
+    sales = Inputs(spark, data_dir).merged().counted_rows(keys)
     levels = sales.rollup(*keys).agg(
         (len(keys) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count("*").alias("line_count"),
+        F.sum(MERGED_ROWS).alias("line_count"),
         F.count_distinct("order_id").alias("order_count"),
-        F.expr("coalesce(sum(quantity), 0)").alias("units"),
-        F.expr(cents("sum(price * quantity)")).alias("revenue"),
+        F.expr(f"coalesce(sum(quantity * {MERGED_ROWS}), 0)").alias("units"),
+        F.expr(cents(f"sum(price * quantity * {MERGED_ROWS})")).alias("revenue"),
     )
     labels = [f"coalesce({key}, '{ALL}') AS {key}" for key in keys]
     return levels.selectExpr("depth", *labels, "line_count", "order_count", "units", "revenue")

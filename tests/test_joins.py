@@ -1,7 +1,7 @@
 """Merge chains against nested loops, and what they refuse."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -56,6 +56,24 @@ def test_aggregating_before_the_joins_equals_aggregating_after(random_chain):
     assert_same_rows(MergeChain.of(frames).totals(["label"], stats("amount")), expected)
 
 
+@pytest.mark.parametrize("large_from", [0, 2**70], ids=["large lookups", "small lookups"])
+@pytest.mark.parametrize("required", [["label"], ["amount", "k2"], ["k.1"]], ids=" and ".join)
+def test_counted_rows_stand_for_the_complete_merged_rows(random_chain, monkeypatch, required, large_from):
+    frames, merged = random_chain
+    monkeypatch.setattr(joins, "LARGE_LOOKUP_BYTES", large_from)
+    chain = MergeChain.of(frames)
+    narrowed = Counter(tuple(row[chain.columns.index(name)] for name in required) for row in merged)
+    found = chain.counted_rows(required).groupBy(*(f"`{name}`" for name in required)).sum(joins.MERGED_ROWS)
+    assert_same_rows(found, [(*values, count) for values, count in narrowed.items() if None not in values])
+
+
+def test_a_key_that_is_hot_on_both_sides_does_not_multiply_counted_rows(as_if_large):
+    sales = as_if_large.range(50_000).selectExpr("id AS sale", "1 AS k")
+    catalog = as_if_large.range(50_000).selectExpr("1 AS k", "id AS version", "if(id < 10, NULL, 'toys') AS category")
+    counted = MergeChain.of([sales, catalog]).counted_rows(["category"])
+    assert_same_rows(counted.groupBy("category", joins.MERGED_ROWS).count(), [("toys", 49_990, 50_000)])
+
+
 def test_a_single_table_is_returned_as_it_is(spark):
     assert_same_rows(chained_join([table(spark, "a int", (1,), (1,))]), [(1,), (1,)])
 
