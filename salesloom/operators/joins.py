@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, DatetimeType, NumericType
 from salesloom.errors import MergeError
 from salesloom.functions.names import column, quoted, require_columns, require_distinct, rewrite
 from salesloom.operators.filters import complete_rows
-from salesloom.operators.measures import Measure, combine, finish, row_count, summarize
+from salesloom.operators.measures import Measure, combine, finish, row_count, stats, summarize
 from salesloom.workspace import estimated_bytes
 
 LEFT_SUFFIX, RIGHT_SUFFIX = "_x", "_y"
@@ -28,7 +28,7 @@ LARGE_LOOKUP_BYTES = 32 << 20
 # How many merged rows a row of `MergeChain.counted_rows` stands for.
 MERGED_ROWS = "_merged_rows"
 
-_ROWS = "_rows"
+_ROWS, _FACTOR, _LEAST = "_rows", "_factor", "_least"
 
 
 def _renamed(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -236,6 +236,27 @@ class MergeChain:
             parts = combine(joined, needed(joined, done + 1), carried)
         return parts
 
+    def product_parts(self, by: Sequence[str], first: str, second: str) -> DataFrame:
+        """`parts` with the sum, count and maximum of `first` times `second`, which may come from different tables.
+
+        The larger table's column is aggregated for each value of the other, which then scales the subtotals.
+        A negative factor turns the least value into the highest product.
+        """
+        require_columns(self.columns, [first, second])
+        factor, amount = sorted((first, second), key=lambda name: estimated_bytes(self.tables[self.holder(name)]))
+        tables = list(self.tables)
+        tables[self.holder(factor)] = rewrite(tables[self.holder(factor)], {_FACTOR: quoted(factor)})
+
+        figures = stats(quoted(amount))
+        measures = [*figures, Measure(_LEAST, f"min({quoted(amount)})", "min")]
+        parts = replace(self, tables=tuple(tables)).parts([*by, _FACTOR], measures, self.holder(amount))
+        scaled = {
+            "sum": f"sum * {_FACTOR}",
+            "count": f"if({_FACTOR} IS NULL, 0, count)",
+            "max": f"greatest(max * {_FACTOR}, {_LEAST} * {_FACTOR})",
+        }
+        return combine(rewrite(parts, scaled), list(dict.fromkeys(by)), figures)
+
     def totals(self, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
         """A finished report over the merged table. Rows that lack one of its keys are left out."""
         return finish(complete_rows(self.parts(by, measures), by), measures)

@@ -191,8 +191,8 @@ class ReportJob:
         measured = self._measured_columns()
         derived = [*([] if roles.total else [TOTAL]), *([MONTH, YEAR] if roles.date else [])]
         read = {roles.price, roles.quantity, roles.total, roles.date}
-        if len(set(map(chain.holder, measured))) > 1 or {*read, *derived} & {*chain.keys} or read & {*derived}:
-            # The measure needs two sources, or a column that others rely on would change, so the rows are merged first.
+        if {*read, *derived} & {*chain.keys} or read & {*derived}:
+            # A column that a join or another role relies on would change, so the rows are merged first.
             chain = MergeChain((chain.rows(),))
 
         tables, flags = [], {}
@@ -236,6 +236,14 @@ class ReportJob:
             table, others = with_month_year(table, roles.date), others - {MONTH, YEAR}
         return table.drop(*others)
 
+    def _parts(self, chain: MergeChain, by: Sequence[str]) -> DataFrame:
+        """The measure's figures for each group. No source has a `Total` if price and quantity come from two."""
+        roles = self.columns
+        value = roles.price if self.measure == "price" else roles.total or TOTAL
+        if value not in chain.columns:
+            return chain.product_parts(by, roles.price, roles.quantity)
+        return chain.parts(by, stats(quoted(value)), measured=chain.holder(value))
+
     def _export(self, outputs: Outputs, sales: _Sales, periods: list[str], wanted: list[str]) -> list[Saved]:
         """Write the `wanted` reports, and last the rejects. The sales are aggregated once for all of them."""
         files = {name: (self._file_name(name), self.output_format) for name in wanted} | {REJECTS: (REJECTS, CSV)}
@@ -244,9 +252,7 @@ class ReportJob:
             return finished
 
         seller, category = self.columns.seller, self.columns.category
-        value = self.columns.price if self.measure == "price" else self.columns.total or TOTAL
-        by = [seller, category, *periods, *sales.flags]
-        parts = sales.chain.parts(by, stats(quoted(value)), measured=sales.chain.holder(value))
+        parts = self._parts(sales.chain, [seller, category, *periods, *sales.flags])
         cells, spoiled = stage_counting(parts, F.expr(" OR ".join(sales.flags) or "false"))
         if spoiled and self.strict:
             rejects = outputs.write(REJECTS, CSV, lambda: sales.unreadable)

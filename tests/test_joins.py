@@ -74,6 +74,26 @@ def test_a_key_that_is_hot_on_both_sides_does_not_multiply_counted_rows(as_if_la
     assert_same_rows(counted.groupBy("category", joins.MERGED_ROWS).count(), [("toys", 49_990, 50_000)])
 
 
+@pytest.mark.parametrize("factors", [("amount", "price"), ("price", "amount")], ids=" times ".join)
+def test_a_product_of_two_tables_equals_that_of_the_merged_rows(random_chain, monkeypatch, factors):
+    (sales, first, second), merged = random_chain
+    monkeypatch.setattr(joins, "estimated_bytes", lambda table: 0)
+    products = defaultdict(list)
+    for amount, key, _, label in merged:
+        products[key] += [] if None in (amount, label) else [amount * (label - 5)]
+    chain = MergeChain.of([sales, first, second.selectExpr("k2", "label - 5 AS price")])
+    found = chain.product_parts(["k.1"], *factors).selectExpr("`k.1`", "nvl(sum, 0)", "nvl(count, 0)", "max")
+    assert any(max(each, default=0) < 0 for each in products.values())
+    assert_same_rows(found, [(key, sum(each), len(each), max(each, default=None)) for key, each in products.items()])
+
+
+def test_a_product_over_a_key_that_is_hot_on_both_sides_builds_no_merged_rows(as_if_large):
+    sales = as_if_large.range(200_000).selectExpr("1 AS k", "1 + id % 2 AS quantity")
+    prices = as_if_large.range(100_000).selectExpr("1 AS k", "10 * (id % 2) AS price")
+    found = MergeChain.of([sales, prices]).product_parts(["k"], "price", "quantity")
+    assert_same_rows(found, [(1, 300_000 * 500_000, 200_000 * 100_000, 20)])
+
+
 def test_a_single_table_is_returned_as_it_is(spark):
     assert_same_rows(chained_join([table(spark, "a int", (1,), (1,))]), [(1,), (1,)])
 
