@@ -9,6 +9,9 @@ MinHashes as that chance needs for the target recall.
 A document beyond the largest partition is cut into equal segments that fit. The bound holds however
 the item is scattered over the segments, so a document costs time in proportion to its length and none
 is shortened. Candidates are verified on the exact number of shingles that item and whole document share.
+
+Documents that hold the same benchmark shingles are one *case*, which is searched and verified once. So a
+leaked page meets the items once, however often it was copied.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from salesloom.llm.hashing import permutations, shingle_sets, trials_needed
 from salesloom.llm.key_filter import build_filter, passing
 from salesloom.llm.ragged import Ragged, offsets_of, ranges, text_chunks
 from salesloom.operators.joins import match
-from salesloom.workspace import stage
+from salesloom.workspace import lookup, stage, stage_counted
 
 _PARTITIONS = 8
 
@@ -135,6 +138,23 @@ def _probe(
         )
 
 
+def _cases(suspects: DataFrame) -> DataFrame:
+    """Each case with its `held` shingles and the `minhashes` of one of its documents, the same in every run."""
+    first = F.min_by(F.struct("minhashes", "held"), "text_hash").alias("first")
+    return suspects.groupBy("case_id").agg(first).select("case_id", "first.*")
+
+
+def _leaks(cases: DataFrame, items: DataFrame, item_keys: DataFrame) -> DataFrame:
+    """The cases and items that agree in a MinHash and share enough shingles."""
+    collisions = cases.select("case_id", F.explode("minhashes").alias("key")).join(item_keys, "key")
+    candidates = match(collisions.drop("key").distinct(), cases.drop("minhashes"), ["case_id"])
+    compared = match(candidates, items, ["item_id", "item_hash"])
+    verified = compared.withColumn("shared_shingles", F.size(F.array_intersect("shingles", "held")).cast("long"))
+    return verified.where("shared_shingles >= needed").selectExpr(
+        "case_id", "item_id", "shared_shingles", "shared_shingles / size(shingles) AS containment"
+    )
+
+
 @in_small_batches
 def find_contamination(
     docs: DataFrame,
@@ -148,7 +168,7 @@ def find_contamination(
 
     Returns `doc_id`, `text_hash`, `item_id`, `shared_shingles` and `containment`. No pair is false, and
     each true one is found with probability at least `recall`. The corpus is read once and its texts are
-    not shuffled. The only broadcast is a Bloom filter of at most `filter_bytes`, which does not change the
+    not shuffled. Every task gets a Bloom filter of at most `filter_bytes`, which does not change the
     result; give it about 300 bytes per item to keep the shuffle small.
 
     Words are compared without case and punctuation. An item of fewer than `width` words is found only in
@@ -174,15 +194,9 @@ def find_contamination(
         partial(_probe, width=width, partitions=partitions, known=known),
         "doc_id long, text_hash long, minhashes array<long>, held array<long>",
     )
-    suspects = stage(probed.dropDuplicates(list(ROW_KEY)))
-
-    collisions = suspects.select(*ROW_KEY, F.explode("minhashes").alias("key")).join(item_keys, "key")
-    candidates = match(collisions.drop("key").distinct(), suspects.drop("minhashes"), ROW_KEY)
-    compared = match(candidates, items, ["item_id", "item_hash"])
-    verified = compared.withColumn("shared_shingles", F.size(F.array_intersect("shingles", "held")).cast("long"))
-    return verified.where("shared_shingles >= needed").selectExpr(
-        *ROW_KEY, "item_id", "shared_shingles", "shared_shingles / size(shingles) AS containment"
-    )
+    suspects = stage(probed.withColumn("case_id", F.unhex(F.md5(F.to_json("held")))))
+    leaks = lookup(*stage_counted(_leaks(stage(_cases(suspects)), items, item_keys)))
+    return match(suspects.select(*ROW_KEY, "case_id").distinct(), leaks, ["case_id"]).drop("case_id")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:

@@ -49,6 +49,16 @@ def test_planted_items_match_brute_force(as_if_large, shortest, filter_bytes):
     assert_same_rows(found.drop("text_hash"), brute_force(enumerate(texts), enumerate(items)))
 
 
+def test_every_copy_and_every_quotation_of_a_leak_is_reported(as_if_large):
+    items = [prose("much quoted", 30), prose("quoted once", 30)]
+    texts = [items[0] + prose("page", 40)] * 400 + [prose(number, 25) + items[0] for number in range(400)]
+    texts += [items[0][:24] + prose(number, 25) for number in range(400)] + [items[0] + items[1]]
+    expected = brute_force(enumerate(texts), enumerate(items))
+    assert len(expected) == 802
+    found = find_contamination(documents(as_if_large, texts), benchmark(as_if_large, items))
+    assert_same_rows(found.drop("text_hash"), expected)
+
+
 def test_only_contaminated_rows_go_even_under_a_shared_or_null_id(spark):
     item = " ".join(prose(1, 20))
     clean = [(1, "clean", 0), (1, "clean", 0), (None, "clean too", 1), (3, None, None)]
