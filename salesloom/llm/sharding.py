@@ -6,7 +6,7 @@ Bounded Loads" (2018).
 
 All keys of the *arc* between two nodes walk the same way, so the walk needs only the number of keys per
 arc. That table is as large as the ring, whatever the data. The rows themselves are shuffled once, by
-ring position, to number them.
+ring position, to number them. The rows of a hot key are salted into *lanes*, which are numbered apart.
 """
 
 from __future__ import annotations
@@ -88,34 +88,56 @@ class Ring:
 
 
 def _positions(rows: DataFrame, ring: Ring) -> DataFrame:
-    """Each occupied `position` with its `arc`, its number of `keys` and the number of the arc's keys `before` it."""
+    """Each occupied `position` and `lane` with its `arc`, its number of `keys` and the arc's keys `before` it."""
     size = 1 << ring.bits
     ends = [position for position, _ in ring.nodes()]
     neighbours = enumerate(pairwise([ends[-1] - size, *ends]))
     spans = [(arc, after + 1, last) for arc, (after, last) in neighbours if after < last]
     arcs = literal_table(rows.sparkSession, spans, "arc int, first long, last long")
     arcs = arcs.selectExpr("arc", "explode(sequence(first, last)) AS step").withColumn("position", F.pmod("step", size))
-    counted = rows.groupBy("position").agg(F.count("*").alias("keys")).join(lookup(arcs, size), "position")
-    before = F.sum("keys").over(Window.partitionBy("arc").orderBy("step")) - F.col("keys")
-    return counted.select("position", "arc", "keys", before.alias("before"))
+    counted = rows.groupBy("position", "lane").agg(F.count("*").alias("keys")).join(lookup(arcs, size), "position")
+    before = F.sum("keys").over(Window.partitionBy("arc").orderBy("step", "lane")) - F.col("keys")
+    return counted.select("position", "lane", "arc", "keys", before.alias("before"))
 
 
-def assign_shards(frame: DataFrame, ring: Ring, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+def _in_lanes(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Deal the rows of each `hot` position into its `lanes`, by the hash of their `content`."""
+    lane = F.coalesce(F.pmod("content", "lanes"), F.lit(0))
+    return rows.join(hot, "position", "left").withColumn("lane", lane).drop("lanes")
+
+
+def assign_shards(
+    frame: DataFrame, ring: Ring, keys: Sequence[str] = ("doc_id",), lane_rows: int = 100_000
+) -> DataFrame:
     """Every row with its `shard`, its `slot` there, gapless from 0, and the `hops` it went past full shards.
 
-    The result depends only on the keys, not on their order or partitioning. With one more shard or a few
-    more rows, most keys stay where they are. Null is a key like any other. The `keys` should tell rows
-    apart: rows that share them get neighbouring places, in no fixed order among themselves. Input columns
-    named like the new ones are replaced. `frame` is read twice, so it must not change in between.
+    The result does not depend on the rows' order or partitioning, so retries agree. With one more shard or a
+    few more rows, most keys stay where they are. Null is a key like any other. Rows that share their `keys`
+    get neighbouring places, ordered by a hash of all their columns. Input columns named like the new ones
+    are replaced. `frame` is read more than once, so it must not change in between.
+
+    A position with more than `lane_rows` rows and over twice its share is hot, and many tasks number its
+    rows. Only rows that are equal in every column then stay in one task.
     """
     key = F.struct(*map(column, keys))
-    rows = boxed(frame, key=key, position=F.shiftrightunsigned(F.xxhash64(key), 64 - ring.bits))
+    rows = boxed(frame, key=key, position=F.shiftrightunsigned(F.xxhash64(key), 64 - ring.bits), lane=F.lit(0))
+    rows = rows.withColumn("content", F.xxhash64(F.to_json("row")))
     positions = stage(_positions(rows, ring))
-    walked = list(ring.walk(dict(positions.groupBy("arc").sum("keys").collect())))
+    keys_per_arc = dict(positions.groupBy("arc").sum("keys").collect())
+    walked = list(ring.walk(keys_per_arc))
     runs = literal_table(frame.sparkSession, walked, _RUN)
 
-    numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("position").orderBy("key")))
-    placed = numbered.join(lookup(positions.drop("keys"), 1 << ring.bits), "position")
+    # A lane takes at least twice an even share, so there are fewer than two lanes for each position of the ring.
+    size = 1 << ring.bits
+    lane_rows = max(lane_rows, 2 * sum(keys_per_arc.values()) // size + 1)
+    hot = positions.select("position", F.ceil(F.col("keys") / lane_rows).alias("lanes")).where("lanes > 1")
+    if not hot.isEmpty():
+        rows = _in_lanes(rows, lookup(hot, size))
+        positions = stage(_positions(rows, ring))
+
+    in_lane = Window.partitionBy("position", "lane").orderBy("key", "content")
+    numbered = rows.withColumn("number", F.row_number().over(in_lane))
+    placed = numbered.join(lookup(positions.drop("keys"), 2 * size), ["position", "lane"])
     placed = placed.withColumn("place", F.expr("before + number - 1"))
     seated = placed.join(lookup(runs, len(walked)), "arc").where("first <= place AND place < end")
     return unboxed(seated.withColumn("slot", F.expr("first_slot + place - first")), "shard", "slot", "hops")

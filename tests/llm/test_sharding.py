@@ -75,3 +75,17 @@ def test_fewer_rows_than_shards(spark, count):
     seats = rows(assign_shards(numbered(spark, count), Ring(16)).select("shard", "slot"))
     assert len(seats) == count
     assert_even_and_gapless(seats, 16)
+
+
+def test_a_hot_key_is_numbered_by_many_tasks(as_if_large):
+    docs = as_if_large.range(6_000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "id AS page", "map(1, id) AS lane")
+    whole = assign_shards(docs, Ring(8)).collect()
+    split, again = (
+        assign_shards(layout, Ring(8), lane_rows=50).selectExpr("*", "spark_partition_id() AS task").collect()
+        for layout in (docs, docs.repartition(5, "page"))
+    )
+    assert {(row.shard, row.slot) for row in split} == {(shard, slot) for shard in range(8) for slot in range(750)}
+    assert Counter((row.doc_id, row.shard) for row in split) == Counter((row.doc_id, row.shard) for row in whole)
+    assert {(row.page, row.shard, row.slot) for row in split} == {(row.page, row.shard, row.slot) for row in again}
+    assert all(row.lane == {1: row.page} for row in split)
+    assert max(Counter(row.task for row in split if row.doc_id is None).values()) < 700
