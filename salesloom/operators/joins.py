@@ -28,7 +28,7 @@ LARGE_LOOKUP_BYTES = 32 << 20
 # How many merged rows a row of `MergeChain.counted_rows` stands for.
 MERGED_ROWS = "_merged_rows"
 
-_ROWS, _FACTOR, _LEAST = "_rows", "_factor", "_least"
+_ROWS, _FACTOR, _LEAST, _TIMES = "_rows", "_factor", "_least", "_times"
 
 
 def _renamed(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -230,6 +230,10 @@ class MergeChain:
                 subtotals, carried = summarize(lookup, needed(lookup, done), measures), measures
                 repeated = {m.name: f"{quoted(m.name)} * {_ROWS}" for m in measures if m.merged_by == "sum"}
                 joined = rewrite(match(parts, subtotals, [key], "left", self.match_nulls), repeated)
+            elif _FACTOR in lookup.columns:
+                counted = summarize(lookup, needed(lookup, done), [row_count(_TIMES)])
+                repeated = {m.name: f"{quoted(m.name)} * nvl({_TIMES}, 1)" for m in carried if m.merged_by == "sum"}
+                joined = rewrite(match(parts, counted, [key], "left", self.match_nulls), repeated)
             else:
                 narrow = lookup.selectExpr(*map(quoted, needed(lookup, done)))
                 joined = match(parts, narrow, [key], "left", self.match_nulls)
