@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql.types import DataType, DatetimeType, NumericType
 from salesloom.errors import MergeError
 from salesloom.functions.names import column, quoted, require_columns, require_distinct, rewrite
 from salesloom.operators.filters import complete_rows
-from salesloom.operators.measures import Measure, combine, finish, row_count, stats, summarize
+from salesloom.operators.measures import Measure, combine, finish, merging, row_count, stats, summarize
 from salesloom.workspace import estimated_bytes
 
 LEFT_SUFFIX, RIGHT_SUFFIX = "_x", "_y"
@@ -28,7 +29,7 @@ LARGE_LOOKUP_BYTES = 32 << 20
 # How many merged rows a row of `MergeChain.counted_rows` stands for.
 MERGED_ROWS = "_merged_rows"
 
-_ROWS, _FACTOR, _LEAST, _TIMES = "_rows", "_factor", "_least", "_times"
+_ROWS = "_rows"
 
 
 def _renamed(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -75,6 +76,11 @@ def _sole_shared_column(left: DataFrame, right: DataFrame, pair: str) -> str:
     return candidates[0]
 
 
+def _factor_figures(prefix: str, name: str) -> list[Measure]:
+    merged_by = {"sum": "sum", "count": "sum", "min": "min", "max": "max"}
+    return [Measure(f"{prefix}_{figure}", f"{figure}({quoted(name)})", how) for figure, how in merged_by.items()]
+
+
 @dataclass(frozen=True)
 class MergeChain:
     """A fact table and the lookups that are left-joined to it, one key each.
@@ -230,10 +236,6 @@ class MergeChain:
                 subtotals, carried = summarize(lookup, needed(lookup, done), measures), measures
                 repeated = {m.name: f"{quoted(m.name)} * {_ROWS}" for m in measures if m.merged_by == "sum"}
                 joined = rewrite(match(parts, subtotals, [key], "left", self.match_nulls), repeated)
-            elif _FACTOR in lookup.columns:
-                counted = summarize(lookup, needed(lookup, done), [row_count(_TIMES)])
-                repeated = {m.name: f"{quoted(m.name)} * nvl({_TIMES}, 1)" for m in carried if m.merged_by == "sum"}
-                joined = rewrite(match(parts, counted, [key], "left", self.match_nulls), repeated)
             else:
                 narrow = lookup.selectExpr(*map(quoted, needed(lookup, done)))
                 joined = match(parts, narrow, [key], "left", self.match_nulls)
@@ -243,23 +245,31 @@ class MergeChain:
     def product_parts(self, by: Sequence[str], first: str, second: str) -> DataFrame:
         """`parts` with the sum, count and maximum of `first` times `second`, which may come from different tables.
 
-        The larger table's column is aggregated for each value of the other, which then scales the subtotals.
-        A negative factor turns the least value into the highest product.
+        Each column is aggregated in its own table, and the subtotals are multiplied where they meet. Every value
+        of one part pairs with every value of the other, so sums and counts multiply, and the highest product is
+        that of two extremes. A key that is hot on both sides thus reaches the join as a few rows.
         """
-        require_columns(self.columns, [first, second])
-        factor, amount = sorted((first, second), key=lambda name: estimated_bytes(self.tables[self.holder(name)]))
-        tables = list(self.tables)
-        tables[self.holder(factor)] = rewrite(tables[self.holder(factor)], {_FACTOR: quoted(factor)})
-
-        figures = stats(quoted(amount))
-        measures = [*figures, Measure(_LEAST, f"min({quoted(amount)})", "min")]
-        parts = replace(self, tables=tuple(tables)).parts([*by, _FACTOR], measures, self.holder(amount))
-        scaled = {
-            "sum": f"sum * {_FACTOR}",
-            "count": f"if({_FACTOR} IS NULL, 0, count)",
-            "max": f"greatest(max * {_FACTOR}, {_LEAST} * {_FACTOR})",
+        require_columns(self.columns, [*by, first, second])
+        early, late = sorted((first, second), key=self.holder)
+        figures, place = stats(f"{quoted(early)} * {quoted(late)}"), self.holder(late)
+        if self.holder(early) == place:
+            return self.parts(by, figures, place)
+
+        def needed(columns: Sequence[str]) -> list[str]:
+            return [name for name in dict.fromkeys([*by, *self.keys[place - 1 :]]) if name in columns]
+
+        head, table = replace(self, tables=self.tables[:place], keys=self.keys[: place - 1]), self.tables[place]
+        left = head.parts(needed(head.columns), _factor_figures("_left", early), self.holder(early))
+        right = summarize(table, needed(table.columns), _factor_figures("_right", late))
+        extremes = ", ".join(f"_left_{a} * _right_{b}" for a, b in product(("min", "max"), repeat=2))
+        multiplied = {
+            "sum": "_left_sum * _right_sum",
+            "count": "coalesce(_left_count * _right_count, 0)",
+            "max": f"greatest({extremes})",
         }
-        return combine(rewrite(parts, scaled), list(dict.fromkeys(by)), figures)
+        met = rewrite(match(left, right, [self.keys[place - 1]], "left", self.match_nulls), multiplied)
+        tail = replace(self, tables=(met, *self.tables[place + 1 :]), keys=self.keys[place:])
+        return tail.parts(by, merging(figures))
 
     def totals(self, by: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
         """A finished report over the merged table. Rows that lack one of its keys are left out."""

@@ -94,6 +94,16 @@ def test_a_product_over_a_key_that_is_hot_on_both_sides_builds_no_merged_rows(as
     assert_same_rows(found, [(1, 300_000 * 500_000, 200_000 * 100_000, 20)])
 
 
+def test_a_product_of_two_lookups_pairs_no_values_even_if_all_differ(as_if_large):
+    count = 50_000
+    quantities = as_if_large.range(count).selectExpr("1 AS k", "2 - id AS quantity")
+    prices = as_if_large.range(count).selectExpr("1 AS k", "3 - id AS price")
+    chain = MergeChain.of([table(as_if_large, "k int", (1,), (1,), (2,)), quantities, prices])
+    total = 2 * sum(2 - n for n in range(count)) * sum(3 - n for n in range(count))
+    expected = [(1, total, 2 * count**2, (count - 3) * (count - 4)), (2, None, 0, None)]
+    assert_same_rows(chain.product_parts(["k"], "price", "quantity"), expected)
+
+
 def test_a_single_table_is_returned_as_it_is(spark):
     assert_same_rows(chained_join([table(spark, "a int", (1,), (1,))]), [(1,), (1,)])
 
