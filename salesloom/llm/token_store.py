@@ -47,6 +47,9 @@ _SHORT_TEXT_BYTES = 4096
 
 _IDS_PER_READ = 1 << 20
 
+# Where a null id stands among the files' first ids.
+_NO_ID = -(1 << 63)
+
 
 def _file_name(number: int) -> str:
     return f"frames/{number:05d}.bin"
@@ -70,6 +73,23 @@ def _train(samples: list[bytes], size: int) -> bytes:
         return bytes(8) + b"".join(samples)[:size]
 
 
+def _first_ids(texts: DataFrame, rows: int, docs_per_file: int) -> np.ndarray:
+    """The id with which each file but the first begins. An id with more rows than a file holds begins several."""
+    ids = texts.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"))
+    hot = dict(ids.groupBy("doc_id").count().where(F.col("count") > docs_per_file).collect())
+    others = rows - sum(hot.values())
+    cuts = cut_points(ids, "doc_id", others, part_count(texts.sparkSession, others, 1_000, docs_per_file))
+    repeated = [doc_id for doc_id, count in hot.items() for _ in range(0, count, docs_per_file)]
+    return np.sort(np.array(cuts + repeated, np.int64))
+
+
+def _files_of(chunk: pa.RecordBatch, first_ids: np.ndarray) -> np.ndarray:
+    """Each row's file. Where several begin with its id, the hash of its text chooses among them."""
+    ids = chunk["doc_id"].fill_null(_NO_ID).to_numpy()
+    before, last = (np.searchsorted(first_ids, ids, side) for side in ("left", "right"))
+    return (last - chunk["text_hash"].to_numpy() % np.maximum(last - before, 1)).astype(np.int32)
+
+
 def _compress(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, id_bytes: int, level: int
 ) -> Iterator[pa.RecordBatch]:
@@ -81,12 +101,11 @@ def _compress(
     for chunk in text_chunks(batches):
         encoder = encoder or Encoder(definition)
         arrays = _serialize(encoder, chunk["text"], end_id, id_bytes)
-        files = np.searchsorted(first_ids, chunk["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy(), "right")
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": pa.array([len(array) // id_bytes for array in arrays], pa.int64()),
-                "file": files.astype(np.int32),
+                "file": _files_of(chunk, first_ids),
                 "frame": pa.array(map(compressor.compress, arrays), pa.binary()),
             }
         )
@@ -216,7 +235,8 @@ def write_token_store(
     most `sample_docs` texts. Only the compressed frames are shuffled, once.
 
     A null text is empty and so holds only the end id. Every row is stored, also a repeated one; null ids
-    come first, and rows with the same id in the order of their frames' bytes. Other columns are ignored.
+    come first, and rows with the same id in an order that their texts decide. If those are more than
+    `docs_per_file`, they are dealt over several files by their texts. Other columns are ignored.
     """
     spark = docs.sparkSession
     if storage.children(spark, folder):
@@ -226,13 +246,13 @@ def write_token_store(
     encoder = Encoder(definition)
     id_bytes = 2 if max(encoder.highest_id, end_id) < 1 << 16 else 4
 
-    texts = keyed_texts(docs).select("doc_id", "text")
+    texts = keyed_texts(docs)
     rows = texts.count()
     dictionary = _train(_serialize(encoder, _short_texts(texts, rows, sample_docs), end_id, id_bytes), dictionary_bytes)
     with whole_file(folder, "dictionary", work_folder="frames") as target:
         target.write(dictionary)
 
-    first_ids = np.array(cut_points(texts, "doc_id", rows, part_count(spark, rows, 1_000, docs_per_file)), np.int64)
+    first_ids = _first_ids(texts, rows, docs_per_file)
     shared = spark.sparkContext.broadcast((definition, dictionary, first_ids))
     frames = texts.mapInArrow(
         partial(_compress, shared=shared, end_id=end_id, id_bytes=id_bytes, level=level),
