@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesloom.llm.chat import format_conversations
 from salesloom.llm.decontamination import find_contamination
-from salesloom.llm.frames import literal_table
+from salesloom.llm.frames import ROW_KEY, literal_table
 from salesloom.llm.jaccard_join import jaccard_join
 from salesloom.llm.licenses import scan_licenses
 from salesloom.llm.mixing import cyclic_weights, mix, repetition_rates, source_sizes, word_count
@@ -147,11 +147,16 @@ def mixing_rates(sizes: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the mix takes from each document, repeats counted, beside its source's size and target."""
-    docs = stage(read_corpus_table(spark, data_dir, "documents").select("doc_id", "source", word_count().alias("size")))
+    """How many words the mix takes from each row, repeats counted, beside its source's size and target.
+
+    Every row of the table gives one, also a repeated row or one without an id.
+    """
+    measured = {"row_id": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text"), "size": word_count()}
+    docs = read_corpus_table(spark, data_dir, "documents").withColumns(measured)
+    docs = stage(docs.select("doc_id", "source", *measured))
     rates = mixing_rates(source_sizes(docs, F.col("size")))
-    every = docs.withColumn("taken", F.lit(0)).union(mix(docs, rates).withColumn("taken", F.col("size")))
-    taken = every.groupBy("doc_id", "source", "size").agg(F.sum("taken").alias("taken"))
+    every = docs.withColumn("taken", F.lit(0)).union(mix(docs, rates, keys=ROW_KEY).withColumn("taken", F.col("size")))
+    taken = every.groupBy("row_id", "doc_id", "source", "size").agg(F.sum("taken").alias("taken"))
     return match(taken, rates, ["source"]).select("doc_id", "size", "source_size", "target", "taken", "source", "rate")
 
 

@@ -64,15 +64,25 @@ def repetition_rates(sources: DataFrame, budget: float = 1.0, max_rate: float =
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
-def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, copy_column: str | None = None) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    rates: DataFrame,
+    seed: int = 0,
+    copy_column: str | None = None,
+    keys: Sequence[Column | str] | None = None,
+) -> DataFrame:
     """Each row floor(rate) times, and once more with a probability equal to the rate's fraction.
 
-    The draw is a hash of `seed` and `doc_id`, so reruns and retries agree, and rows with the same or no
-    id draw alike. Rows of a source that `rates` lacks are left out. All columns stay as they are; if
+    The draw is a hash of `seed` and the `keys`, so reruns and retries agree. By default those are `doc_id`
+    and, if there is one, `text`: repeated rows draw alike, but a null or shared id ties no texts together.
+
+    Rows of a source that `rates` lacks are left out. All columns stay as they are; if
     `copy_column` is given, it numbers a row's copies from 0. The rows are shuffled only if the sources are
     too many to broadcast, and then a hot source is split by adaptive execution.
     """
-    rows = boxed(docs, source=F.col("source"), draw=uniform("mix", seed, "doc_id"))
+    if keys is None:
+        keys = ["doc_id", F.xxhash64("text")] if "text" in docs.columns else ["doc_id"]
+    rows = boxed(docs, source=F.col("source"), draw=uniform("mix", seed, *keys))
     rated = match(rows, lookup(*stage_counted(rates.select("source", "rate"))), ["source"])
     copies = F.expr("int(floor(rate)) + int(draw < rate - floor(rate))")
     repeated = rated.select("row", F.posexplode(F.array_repeat(F.lit(0), copies)).alias("copy", "nothing"))

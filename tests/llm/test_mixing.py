@@ -67,3 +67,16 @@ def test_odd_rows_keep_their_columns(spark):
     rates = mixing_rates(source_sizes(docs))
     assert_same_rows(rates, [("Z", 0, 0.0, 0.0), ("é", 4, 12.0, 3.0), (None, 96, 88.0, 88 / 96)])
     assert_same_rows(mix(docs, rates).where("source IS NOT NULL"), given[:3] * 3)
+
+
+def test_rows_that_are_repeated_or_share_an_id_are_each_mixed_and_reported(spark, tmp_path):
+    given = [(1, "same three words", "a")] * 100
+    given += [(None, f"text {n}", "b") for n in range(2_000)] + [(7, f"text {n}", "c") for n in range(2_000)]
+    docs = spark.createDataFrame(given, "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found, taken = source_mix(spark, str(tmp_path)).collect(), Counter()
+    for row in found:
+        taken[row.source] += row.taken
+    assert len(found) == len(given) and all(row.taken <= 3 * row.size for row in found)
+    assert taken == pytest.approx({row.source: row.target for row in found}, rel=0.06)
+    assert_same_rows(source_sizes(mix(docs, mixing_rates(source_sizes(docs)))), taken.items())
