@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesloom.functions.amounts import cents
 from salesloom.functions.text import folded
 from salesloom.operators import reports
+from salesloom.operators.grouping import aggregate_dealt
 from salesloom.operators.joins import MERGED_ROWS
 from salesloom.operators.measures import LINE_COUNT, PRICE_STATS, STATS, Measure, finish, merging, row_count, summarize
 from salesloom.operators.ordering import number_rows
@@ -18,7 +20,7 @@ from salesloom.plans.inputs import Inputs
 from salesloom.sources.formats import CSV, export_report
 from salesloom.sources.workbooks import read_workbook_export, write_workbooks
 from salesloom.sources.xlsx import MAX_DATA_ROWS
-from salesloom.workspace import output_folder, pin, run_together
+from salesloom.workspace import output_folder, pin, run_together, stage
 
 _SUMMED_STATS = merging(PRICE_STATS)
 
@@ -105,20 +107,40 @@ def region_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_seller_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, distinct orders, units and revenue by manager, region and seller, with all subtotals.
 
-    Distinct orders do not add up, so this joins the lines themselves. They are shuffled by group
-    and order, which spreads even the grand total over all tasks.
+    Distinct orders do not add up, so this joins the lines themselves and deals them out by order.
+    In every group an order is counted under just one of its sellers, and those counts do add up.
     """
+    inputs = Inputs(spark, data_dir)
     keys = ["manager", "region_name", "seller_name"]
-    sales = Inputs(spark, data_dir).merged().counted_rows(keys)
-    levels = sales.rollup(*keys).agg(
-        (len(keys) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.sum(MERGED_ROWS).alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.expr(f"coalesce(sum(quantity * {MERGED_ROWS}), 0)").alias("units"),
-        F.expr(cents(f"sum(price * quantity * {MERGED_ROWS})")).alias("revenue"),
+    amounts = {"line_count": "1", "units": "quantity", "revenue": "price * quantity"}
+    merged = replace(inputs.merged(), fact_keys=inputs.tidy("order_lines"))
+    weighted = [f"{amount} * {MERGED_ROWS} AS {name}" for name, amount in amounts.items()]
+    sales = stage(merged.counted_rows(keys).selectExpr("order_id", *keys, *weighted))
+
+    path = ["order_id", *keys]
+    counts = [f"orders_{depth}" for depth in range(len(path))]
+    # Lines without an order count as none, so they need not meet in one task.
+    in_order = Window.partitionBy("order_id", F.expr("if(order_id IS NULL, seller_name, NULL)")).orderBy(*keys)
+    changes = [F.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), depth) for depth, name in enumerate(path)]
+
+    def sums(names: Iterable[str]) -> list[Column]:
+        return [F.sum(name).alias(name) for name in names]
+
+    def per_order(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*path).agg(*sums(amounts)).withColumn("new_from", F.coalesce(*changes))
+
+    firsts = [F.expr(f"count(if(new_from <= {depth}, order_id, NULL)) AS {name}") for depth, name in enumerate(counts)]
+    sellers = aggregate_dealt(sales, ["order_id"], per_order).groupBy(*keys).agg(*sums(amounts), *firsts)
+    level = (len(keys) - F.bit_count(F.grouping_id())).alias("depth")
+    levels = sellers.rollup(*keys).agg(level, *sums([*amounts, *counts]))
+    return levels.selectExpr(
+        "depth",
+        *(f"coalesce({key}, '{ALL}') AS {key}" for key in keys),
+        "line_count",
+        f"array({', '.join(counts)})[depth] AS order_count",
+        "coalesce(units, 0) AS units",
+        f"{cents('revenue')} AS revenue",
     )
-    labels = [f"coalesce({key}, '{ALL}') AS {key}" for key in keys]
-    return levels.selectExpr("depth", *labels, "line_count", "order_count", "units", "revenue")
 
 
 def export_region_workbooks(
