@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from salesloom.functions.amounts import cents
 from salesloom.functions.dates import UNDATED, as_day
 from salesloom.functions.names import rewrite
-from salesloom.operators.cleaning import audit_cleaning, count_copies
+from salesloom.operators.cleaning import audit_cleaning, count_copies, deduplicate, normalize
 from salesloom.operators.filters import complete_rows
-from salesloom.operators.joins import MergeChain, match, stack
+from salesloom.operators.joins import MergeChain, likely_matches, match, stack
 from salesloom.operators.lookups import audit_chain, repeated_keys
 from salesloom.operators.measures import LINE_COUNT, row_count, summarize, total
 from salesloom.operators.ordering import exact_medians
 from salesloom.operators.profiling import profile_columns
 from salesloom.plans.inputs import LOOKUP_KEYS, SALES_TABLES, Inputs, with_calendar
 from salesloom.sources.formats import save_tables
-from salesloom.workspace import output_folder, stage
+from salesloom.workspace import output_folder, stage, stage_counted
 
 # Why a cleaned order line is unfit for reporting, in the order in which reasons are listed.
 LINE_CHECKS = {
@@ -159,8 +159,10 @@ def reconcile_shop_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     pair = ["order_id", "product_id"]
-    shop = stage(complete_rows(inputs.shop_lines(), pair).select(*pair, "quantity", "price"))
-    shared = match(inputs.clean("order_lines"), shop.select("order_id").distinct(), ["order_id"], "left_semi")
+    shop, shop_rows = stage_counted(complete_rows(inputs.shop_lines(), pair).select(*pair, "quantity", "price"))
+    # Few of the book's orders are in the shop, so the others go before any line is shuffled.
+    likely = stage(likely_matches(normalize(inputs.raw("order_lines")), shop, "order_id", shop_rows))
+    shared = match(deduplicate(likely), shop.select("order_id").distinct(), ["order_id"], "left_semi")
     book = stage(complete_rows(shared, pair))
     shop = match(shop, book.select("order_id").distinct(), ["order_id"], "left_semi")
 

@@ -86,3 +86,7 @@ def checked(run, name, folder):
 
 def test_the_rollup_holds_few_orders_in_a_task(run, sales):
     assert checked(run, "region_seller_rollup", sales).task_bytes < TASK_BYTES
+
+
+def test_lines_of_orders_that_the_shop_lacks_are_not_shuffled(run, sales):
+    assert checked(run, "reconcile_shop_export", sales).shuffled_rows < LINES / 10
