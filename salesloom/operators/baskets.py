@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesloom.operators.grouping import deal, group_dealt
 from salesloom.operators.joins import match, stack
 from salesloom.workspace import stage
 
@@ -14,16 +15,18 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = 2
 
     `memberships` has distinct, non-null pairs of `basket` and `item`, and is read several times.
 
-    This is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each item sets aside its
-    `min_baskets - 1` largest baskets. Two items that share `min_baskets` baskets must then share
-    one that neither set aside, so only those are paired up, and the largest baskets never are. The
-    baskets set aside are afterwards looked up for the candidates alone.
+    A basket of at most `block_size` items is paired up directly. The larger ones go through prefix
+    filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): each item sets aside the `min_baskets - 1`
+    largest of them. Two items that share `min_baskets` baskets must then share one that neither
+    set aside, so only those are paired up, and the largest baskets never are. The baskets set
+    aside are afterwards looked up for the candidates alone.
     """
-    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    sized = match(memberships, sizes, ["basket"])
+    sizes = stage(group_dealt(memberships, ["basket"], F.count("*").alias("size")).where(F.col("size") > block_size))
+    small = match(memberships, sizes, ["basket"], "left_anti")
+    sized = stage(match(memberships, sizes, ["basket"]))
     spare = min_baskets - 1
     if spare < 1:
-        return _count_pairs(sized, block_size)
+        return _count_pairs(small, sized, block_size)
 
     # With a filter on the rank, Spark keeps only each task's best rows before it shuffles.
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), F.desc("basket"))
@@ -33,10 +36,12 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = 2
     kept = match(sized, set_aside.drop("aside"), ["item"]).where(rank < F.col("cut"))
 
     # The item with the lower cut set aside every shared basket that was not counted yet.
-    candidates = _count_pairs(kept, block_size)
+    # An item without a cut is in no large basket, so the counts of its pairs are final.
+    candidates = _count_pairs(small, kept, block_size)
     for side in "ab":
         own = set_aside.selectExpr(f"item AS item_{side}", f"aside AS aside_{side}", f"cut AS cut_{side}")
-        candidates = match(candidates, own, [f"item_{side}"])
+        candidates = match(candidates, own, [f"item_{side}"], "left")
+        candidates = candidates.where(f"baskets >= {min_baskets} OR cut_{side} IS NOT NULL")
     candidates = candidates.selectExpr(
         "item_a",
         "item_b",
@@ -45,7 +50,7 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = 2
         "if(cut_a <= cut_b, item_b, item_a) AS item",
     )
     in_use = set_aside.select(F.explode("aside").alias("basket"))
-    held = memberships.join(in_use, "basket", "left_semi").withColumn("held", F.lit(1))
+    held = sized.drop("size").join(in_use, "basket", "left_semi").withColumn("held", F.lit(1))
     for place in range(spare):
         probed = match(candidates.withColumn("basket", F.get("aside", place)), held, ["basket", "item"], "left")
         candidates = probed.withColumn("baskets", F.expr("baskets + coalesce(held, 0)")).drop("held")
@@ -53,9 +58,10 @@ def frequent_pairs(memberships: DataFrame, min_baskets: int, block_size: int = 2
     return candidates.select("item_a", "item_b", "baskets")
 
 
-def _count_pairs(memberships: DataFrame, block_size: int) -> DataFrame:
-    """Count shared baskets. A large basket is cut into blocks, and its pairs of blocks are dealt out."""
-    members = stage(memberships.select("basket", "item"))
+def _count_pairs(small: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
+    """Count shared baskets. A `large` basket is cut into blocks, and its pairs of blocks are dealt out."""
+    whole = deal(small, ["basket"]).groupBy("basket").agg(F.collect_list("item").alias("items"))
+    members = stage(large.select("basket", "item"))
     counts = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
     blocks = (
         match(members, counts, ["basket"], "left")
@@ -67,6 +73,7 @@ def _count_pairs(memberships: DataFrame, block_size: int) -> DataFrame:
     visitors = meetings.selectExpr("basket", "other AS block", "block AS other", "items AS partners")
     facing = stack(
         [
+            whole.where("size(items) > 1").selectExpr("items", "items AS partners"),
             blocks.where("blocks = 1 AND size(items) > 1").selectExpr("items", "items AS partners"),
             meetings.join(visitors.hint("merge"), ["basket", "block", "other"]).select("items", "partners"),
         ]

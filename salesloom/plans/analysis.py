@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.amounts import cents
 from salesloom.functions.names import rewrite
 from salesloom.operators.baskets import frequent_pairs
+from salesloom.operators.cleaning import drop_duplicate_rows
 from salesloom.operators.filters import complete_rows, keep_rows
 from salesloom.operators.joins import match
 from salesloom.operators.measures import LINE_COUNT, REVENUE, UNITS, Measure, row_count, summarize
@@ -171,11 +172,11 @@ def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int
     A lift of 1 means that the two meet as often as unrelated products would. Orders of any size count.
     """
     lines = Inputs(spark, data_dir).tidy("order_lines").selectExpr("order_id AS basket", "product_id AS item")
-    held = stage(complete_rows(lines, lines.columns).distinct())
+    held = stage(drop_duplicate_rows(complete_rows(lines, lines.columns)))
     orders_of = held.groupBy("item").count()
     pairs = frequent_pairs(held, min_orders).toDF("product_a", "product_b", "orders_both")
     for side in "ab":
         pairs = match(pairs, orders_of.toDF(f"product_{side}", f"orders_{side}"), [f"product_{side}"])
-    all_orders = held.agg(F.count_distinct("basket").cast("double")).scalar()
+    all_orders = drop_duplicate_rows(held.select("basket")).agg(F.count("*").cast("double")).scalar()
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
     return pairs.withColumn("lift", F.col("orders_both") * all_orders / by_chance)
