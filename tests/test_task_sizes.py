@@ -96,3 +96,7 @@ def test_small_orders_are_paired_without_ranking_them(run, tmp_path):
     lines = [(f"O{n // 3}", f"P{n % 30}", 1, 1.0, None) for n in range(6_000)]
     outcome = checked(run, "products_bought_together", write_tables(tmp_path, order_lines=lines))
     assert outcome.shuffled_rows < 6 * len(lines)
+
+
+def test_corrections_are_merged_into_sales_stored_by_small_tasks(run, sales):
+    assert checked(run, "apply_order_corrections", sales).task_bytes < TASK_BYTES
