@@ -100,3 +100,10 @@ def test_small_orders_are_paired_without_ranking_them(run, tmp_path):
 
 def test_corrections_are_merged_into_sales_stored_by_small_tasks(run, sales):
     assert checked(run, "apply_order_corrections", sales).task_bytes < TASK_BYTES
+
+
+def test_cleaning_gathers_neither_a_file_nor_the_copies_of_a_line_in_one_task(run, tmp_path):
+    lines = [(f"O{n:010d}", "P1", 1, 1.0, "2024-01-01") for n in range(LINES)]
+    outcome = checked(run, "clean_order_lines", write_tables(tmp_path, order_lines=lines + lines[:1] * LINES))
+    assert outcome.task_bytes < TASK_BYTES
+    assert outcome.task_rows < LINES / 4
