@@ -107,3 +107,7 @@ def test_cleaning_gathers_neither_a_file_nor_the_copies_of_a_line_in_one_task(ru
     outcome = checked(run, "clean_order_lines", write_tables(tmp_path, order_lines=lines + lines[:1] * LINES))
     assert outcome.task_bytes < TASK_BYTES
     assert outcome.task_rows < LINES / 4
+
+
+def test_totals_are_derived_in_small_tasks(run, sales):
+    assert checked(run, "derive_total_month_year", sales).task_bytes < TASK_BYTES
