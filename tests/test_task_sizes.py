@@ -111,3 +111,9 @@ def test_cleaning_gathers_neither_a_file_nor_the_copies_of_a_line_in_one_task(ru
 
 def test_totals_are_derived_in_small_tasks(run, sales):
     assert checked(run, "derive_total_month_year", sales).task_bytes < TASK_BYTES
+
+
+def test_prices_are_estimated_in_small_tasks(run, sales):
+    outcome = run("estimate_missing_prices", sales)
+    assert sum(row[2] for row in outcome.rows) == LINES / 50
+    assert outcome.task_bytes < TASK_BYTES
