@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesloom.functions.amounts import cents
 from salesloom.functions.dates import period
 from salesloom.operators.filters import complete_rows
+from salesloom.operators.grouping import group_dealt
 from salesloom.operators.joins import chained_join, match, stack
 from salesloom.operators.lookups import best_row_per_key
 from salesloom.plans.inputs import LOOKUP_KEYS, Inputs
@@ -80,11 +81,11 @@ def consolidate_sales_channels(spark: SparkSession, data_dir: str, out_dir: str
         return lines.selectExpr(f"'{name}' AS channel", *pair, "quantity", "price", "day AS sale_date")
 
     feed = distinct_sales(inputs.raw("sale_feed")).withColumn("day", F.to_date("sold_at"))
-    others = stack([channel("shop", inputs.shop_lines()), channel("feed", feed)])
+    others = stage(stack([channel("shop", inputs.shop_lines()), channel("feed", feed)]))
     # One aggregate finds the pairs that both sides hold, so the book itself enters no join.
     booked = inputs.tidy("order_lines").selectExpr(*pair, "true AS in_book")
     sides = complete_rows(stack([booked, others.selectExpr(*pair, "false AS in_book")]), pair)
-    overlaps = sides.groupBy(*pair).agg(F.expr("min(in_book) != max(in_book) AS is_overlap")).where("is_overlap")
+    overlaps = group_dealt(sides, pair, F.expr("min(in_book) != max(in_book) AS is_overlap")).where("is_overlap")
     combined = stack([channel("orders", inputs.lines()), match(others, overlaps, pair, "left")])
     saved = save(combined.fillna(False, "is_overlap"), f"{output_folder(spark, out_dir)}/channel_lines")
     return (

@@ -117,3 +117,7 @@ def test_prices_are_estimated_in_small_tasks(run, sales):
     outcome = run("estimate_missing_prices", sales)
     assert sum(row[2] for row in outcome.rows) == LINES / 50
     assert outcome.task_bytes < TASK_BYTES
+
+
+def test_overlaps_of_channels_are_found_in_small_tasks(run, sales):
+    assert checked(run, "consolidate_sales_channels", sales).task_bytes < TASK_BYTES
