@@ -121,3 +121,7 @@ def test_prices_are_estimated_in_small_tasks(run, sales):
 
 def test_overlaps_of_channels_are_found_in_small_tasks(run, sales):
     assert checked(run, "consolidate_sales_channels", sales).task_bytes < TASK_BYTES
+
+
+def test_the_audit_counts_repeats_in_small_tasks(run, sales):
+    assert checked(run, "cleaning_audit", sales).task_bytes < TASK_BYTES
