@@ -65,7 +65,8 @@ def merge_without_fan_out(spark: SparkSession, data_dir: str, out_dir: str | Non
         return chosen
 
     lookups = run_together(spark, [partial(unique, *entry) for entry in LOOKUP_KEYS.items()])
-    return chained_join([inputs.clean("order_lines"), *lookups], match_nulls=False)
+    tables = [inputs.clean("order_lines"), *lookups]
+    return chained_join(tables, match_nulls=False, fact_keys=inputs.tidy("order_lines"))
 
 
 def consolidate_sales_channels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

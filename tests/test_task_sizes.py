@@ -125,3 +125,9 @@ def test_overlaps_of_channels_are_found_in_small_tasks(run, sales):
 
 def test_the_audit_counts_repeats_in_small_tasks(run, sales):
     assert checked(run, "cleaning_audit", sales).task_bytes < TASK_BYTES
+
+
+def test_a_best_seller_meets_its_lookups_in_many_tasks(run, sales):
+    outcome = checked(run, "merge_without_fan_out", sales)
+    assert outcome.task_bytes < TASK_BYTES
+    assert outcome.task_rows < LINES / 4
