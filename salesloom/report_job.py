Reuse the added-up cells in resume_sales_reports

Symptom: A resumed run scanned, joined and added up all cleaned sales again to write the two remaining reports.
Evidence: On the large input both halves of the job ran the same nine stages over 5,816,306 sales and staged the same 699,136 cells.
Fix: With resume, the staged cells get a receipt under the job's fingerprint. The second half reads them, and adds up afresh only if inputs or arguments changed or a staged file is gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1197 -> 840 s, shuffle 6.31 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.81 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5075 -> 4032 s, shuffle 44.43 -> 28.85 GB, spill 0.00 -> 0.00 GB, read 20.76 -> 17.65 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1081 -> 897 s, shuffle 5.59 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.67 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -33,7 +33,7 @@ from salesloom.sources.formats import (
     require_room,
 )
 from salesloom.sources.receipts import Outputs, run_fingerprint
-from salesloom.workspace import run_together, stage, stage_apart, stage_counting
+from salesloom.workspace import run_together, stage, stage_apart
 
 REJECTS = "rejects"
 MEASURES = ("price", "total")
@@ -115,7 +115,8 @@ class ReportJob:
         """Write the cleaned sources and the reports named in `only`, replacing earlier ones.
 
         With `resume`, each output gets a receipt once it is complete, and outputs that have one from
-        a run with the same arguments and input files are left as they are.
+        a run with the same arguments and input files are left as they are. The remaining reports are
+        made from the cells that this earlier run added up, if they are still on shared storage.
 
         A mistyped key or role is refused before anything is written. If the sellers report is too
         wide, the other reports are written before it is refused.
@@ -287,7 +288,7 @@ class ReportJob:
 
         seller, category = self.columns.seller, self.columns.category
         parts = self._parts(sales.chain, [seller, category, *periods, *sales.flags])
-        cells, spoiled = stage_counting(parts, F.expr(" OR ".join(sales.flags) or "false"))
+        cells, spoiled = outputs.staged("cells", parts, F.expr(" OR ".join(sales.flags) or "false"))
         if spoiled and self.strict:
             rejects = outputs.write(REJECTS, CSV, lambda: sales.unreadable)
             raise ReportError(f"some prices or dates are unreadable; their rows are in {rejects.path}")

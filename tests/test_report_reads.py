@@ -2,15 +2,17 @@
 
 import uuid
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
 from salesloom import ReportJob, Source, workspace
+from salesloom.errors import ReportError
 from salesloom.functions.dates import ISO
-from salesloom.operators.reports import MONTHLY_REPORT
+from salesloom.operators.reports import DETAILED_REPORT, MONTHLY_REPORT
 from salesloom.session import with_settings
 from tests.support import exported_lines, rows, session_with, write_file
-from tests.test_report_job import ROLES
+from tests.test_report_job import ROLES, exports
 from tests.test_task_sizes import TaskLog
 
 LINES = 6_000
@@ -89,3 +91,44 @@ def test_added_settings_keep_the_callers_own_and_leave_its_session_alone(spark):
     moved = with_settings(session.range(2), {"spark.sql.shuffle.partitions": "3"})
     assert moved.sparkSession.conf.getAll == {**before, "spark.sql.shuffle.partitions": "3"}
     assert (rows(moved), session.conf.getAll) == ([(0,), (1,)], before)
+
+
+def test_a_resumed_run_does_not_add_up_the_sales_again(spark, tmp_path):
+    job = dated_job(tmp_path, [f"{n},Ana,Tea,2,1,2026-01-05" for n in range(LINES)])
+    job.run(spark, only=[MONTHLY_REPORT], resume=True)
+    assert rows_read(spark, lambda: job.run(spark, resume=True)) < LINES / 10
+    assert exported_lines(f"{job.out_dir}/{DETAILED_REPORT}.csv")[1:] == [f"Ana,Tea,{2.0 * LINES},{LINES},2.0"]
+
+
+@pytest.mark.parametrize(
+    "lines", [[], [",,Tea,1,1,2026-01-05", "1,Ana,,2,1,", ",,,,,", "1,Zoe,Tea,,1,NA", *["1,Ana,Tea,4,1,someday"] * 2]]
+)
+def test_a_resumed_run_equals_an_uninterrupted_one_on_odd_rows(spark, tmp_path, lines):
+    job = dated_job(tmp_path, lines)
+    job.run(spark, only=[], resume=True)
+    assert exports(job.run(spark, resume=True)) == exports(replace(job, out_dir=f"{tmp_path}/whole").run(spark))
+
+
+@pytest.mark.parametrize("expired", ["part-*", "*"])
+def test_cells_that_have_expired_are_added_up_again(spark, tmp_path, expired):
+    job, shared = dated_job(tmp_path, ["1,Ana,Tea,2,1,2026-01-05"]), Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.glob(f"*/stage-*/{expired}"))
+    job.run(spark, only=[], resume=True)
+    staged = [path for path in set(shared.glob(f"*/stage-*/{expired}")) - earlier if path.is_file()]
+    assert staged
+    for path in staged:
+        path.unlink()
+    assert exports(job.run(spark, only=[DETAILED_REPORT], resume=True))[DETAILED_REPORT][1:] == ["Ana,Tea,2.0,1,2.0"]
+
+
+def test_cells_of_other_inputs_are_not_reused(spark, tmp_path):
+    dated_job(tmp_path, ["1,Ana,Tea,2,1,2026-01-05"]).run(spark, only=[], resume=True)
+    run = dated_job(tmp_path, ["1,Ana,Tea,30,1,2026-01-05"]).run(spark, only=[DETAILED_REPORT], resume=True)
+    assert exports(run)[DETAILED_REPORT][1:] == ["Ana,Tea,30.0,1,30.0"]
+
+
+def test_a_strict_run_fails_again_when_resumed(spark, tmp_path):
+    job = replace(dated_job(tmp_path, ["1,Ana,Tea,2,1,someday"]), strict=True)
+    for _ in range(2):
+        with pytest.raises(ReportError, match="unreadable"):
+            job.run(spark, resume=True)
