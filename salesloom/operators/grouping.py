Spread best sellers over the join in monthly_sales_store

Symptom: On large tables the load spilled, because one task sorted all lines of the best seller for the product join and again for the seller join.
Evidence: On the large input, which is too small to spill, the largest tasks of these joins held 168 and 269 MB. More partitions cannot shrink them below one product's lines.
Fix: Only the distinct products sold go through the chain of lookups, once for both loads. The lines are joined once to the outcome, with the keys of best sellers salted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1381 -> 1330 s, shuffle 7.42 -> 7.88 GB, spill 0.09 -> 0.00 GB, read 2.05 -> 2.30 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 915 -> 470 MB; at 6 GB of input CPU 6627 -> 6287 s, shuffle 56.32 -> 50.85 GB, spill 0.59 -> 0.00 GB, read 12.31 -> 13.59 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 1040 -> 839 MB; with hot keys, at 1 GB of input CPU 1263 -> 1251 s, shuffle 6.99 -> 7.39 GB, spill 0.12 -> 0.00 GB, read 1.99 -> 2.23 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 915 -> 503 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.names import column
 from salesloom.operators.filters import keep_rows
-from salesloom.workspace import scanned_bytes
+from salesloom.workspace import scanned_bytes, stage
 
 # Tables stored in fewer bytes than this fit any one task, and are left to Spark.
 LARGE_TABLE_BYTES = 32 << 20
@@ -28,6 +28,8 @@ HOT_KEY_ROWS = 500_000
 _DRAWS_PER_HOT_KEY = 50
 _MOST_HOT_KEYS = 1000
 
+_ROWS = "_rows"
+
 
 def is_large(frame: DataFrame) -> bool:
     """Whether `frame` reads too much for its grouping to be left to Spark."""
@@ -54,6 +56,13 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
     return [digest for digest, _ in counts.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS).collect()]
 
 
+def staged_keys(frame: DataFrame, key: str) -> tuple[DataFrame, list[int]]:
+    """From one scan: the distinct values of `key`, null included, and the hottest of them as `hot_keys` gives them."""
+    counts = stage(frame.groupBy(column(key)).agg(F.count("*").alias(_ROWS)))
+    hottest = counts.where(F.col(_ROWS) >= HOT_KEY_ROWS).orderBy(F.desc(_ROWS)).limit(_MOST_HOT_KEYS)
+    return counts.drop(_ROWS), [digest for (digest,) in hottest.select(F.xxhash64(column(key))).collect()]
+
+
 def aggregate_dealt(frame: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """`aggregate(frame)`, for an aggregate that never combines rows which differ in `keys`.
 

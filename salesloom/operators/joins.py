@@ -84,6 +84,11 @@ def _salted(left: DataFrame, right: DataFrame, key: str, hot: Sequence[int]) ->
     return left.withColumn(_SALT, drawn), right.withColumn(_SALT, every)
 
 
+def salted_join(left: DataFrame, right: DataFrame, key: str, hot: Sequence[int]) -> DataFrame:
+    """Left-join with null equal to null. The rows of keys whose `xxhash64` is in `hot` are spread over all tasks."""
+    return match(*_salted(left, right, key, hot), [key, _SALT], "left").drop(_SALT)
+
+
 def shared_columns(left: DataFrame, right: DataFrame) -> list[str]:
     """The names both tables have, compared exactly, in the left table's order."""
     return [name for name in left.columns if name in right.columns]

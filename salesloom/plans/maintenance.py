@@ -10,7 +10,8 @@ from salesloom.functions.names import all_present
 from salesloom.operators.changes import IS_DELETE, dated_versions, latest_per_key
 from salesloom.operators.cleaning import deduplicate, normalize, tidy
 from salesloom.operators.filters import complete_rows, keep_rows
-from salesloom.operators.joins import chained_join, match, stack
+from salesloom.operators.grouping import staged_keys
+from salesloom.operators.joins import chained_join, match, salted_join, stack
 from salesloom.operators.measures import PRICE_STATS, STATS, Measure, combine, finish, roll_up, summarize, total
 from salesloom.plans.inputs import LOOKUP_KEYS, Inputs, with_calendar
 from salesloom.sources.formats import save
@@ -171,10 +172,15 @@ def monthly_sales_store(spark: SparkSession, data_dir: str, out_dir: str | None
     lines = normalize(inputs.raw("order_lines"))
     lookups = inputs.clean_once(*LOOKUP_KEYS)
 
+    # Each join would sort all lines of a best seller in one task. So only the products sold go through the
+    # chain, and the lines are joined once, with best sellers spread out.
+    sold, best_sellers = staged_keys(inputs.tidy("order_lines"), "product_id")
+    catalog = stage(chained_join([sold, *lookups]))
+
     def load(load_no: int, wanted: Column) -> None:
         # Copies of a line share its period, so only the wanted periods go through the shuffles.
         chosen = keep_rows(with_calendar(lines), wanted).select(*lines.columns, "period")
-        store.load(chained_join([deduplicate(chosen), *lookups]), load_no)
+        store.load(salted_join(deduplicate(chosen), catalog, "product_id", best_sellers), load_no)
 
     load(1, ~F.col("period").isin(latest[:1]))
     load(2, F.col("period").isin(latest))

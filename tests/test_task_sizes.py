@@ -9,7 +9,10 @@ from types import SimpleNamespace
 import pytest
 
 from salesloom.operators import grouping
+from salesloom.operators.joins import chained_join
+from salesloom.plans.inputs import SALES_TABLES, Inputs
 from salesloom.plans.sql import statement
+from salesloom.sources.period_store import PeriodStore
 from tests.support import arrow_rows, assert_same_rows, run_sql, session_with, write_tables
 from tests.test_scaling import JOBS, EventLog
 
@@ -68,10 +71,12 @@ def run(request, spark, monkeypatch):
             spark.sparkContext.clearJobTags()
         log.wait_for(f"after {tag}")
         tasks = [task for stage in log.stages[tag] for task in log.tasks[stage]]
+        between_shuffles = [task for task in tasks if task["Shuffle Write Metrics"]["Shuffle Records Written"]]
         return SimpleNamespace(
             rows=arrow_rows(found),
             task_bytes=max(task["Peak Execution Memory"] for task in tasks),
             task_rows=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+            joined_rows=max(task["Shuffle Read Metrics"]["Total Records Read"] for task in between_shuffles),
             shuffled_rows=sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         )
 
@@ -131,3 +136,30 @@ def test_a_best_seller_meets_its_lookups_in_many_tasks(run, sales):
     outcome = checked(run, "merge_without_fan_out", sales)
     assert outcome.task_bytes < TASK_BYTES
     assert outcome.task_rows < LINES / 4
+
+
+def test_the_monthly_load_joins_each_line_once_and_spreads_a_best_seller(run, sales):
+    outcome = checked(run, "monthly_sales_store", sales)
+    assert outcome.joined_rows < LINES / 4
+    # The merged rows move to their folders. A line moves twice, to lose its repeats and to be joined.
+    merged_rows = sum(row[2] for row in outcome.rows)
+    assert outcome.shuffled_rows - merged_rows < 3 * LINES
+
+
+@pytest.mark.parametrize("hot_rows", [1, 10**6], ids=["all keys hot", "no key hot"])
+def test_the_store_holds_exactly_the_merged_sales(as_if_large, tmp_path, monkeypatch, hot_rows):
+    monkeypatch.setattr(grouping, "HOT_KEY_ROWS", hot_rows)
+    ids, days = ["P1", " P1", "P2", "unlisted", None, " ", "NA "], ["2024-01-31", "2024-02-01", "2024-03-01", "x", None]
+    folder = write_tables(
+        tmp_path,
+        order_lines=[*(("O1", product, 1, 2.5, day) for product in ids for day in days), (None,) * 5] * 2,
+        products=[("P1", "Tea", "Drinks", "S1"), ("P1", "Tea", "Gifts", "S9"), ("P2", "Mug", None, None)]
+        + [(None, "Pot", "Kitchen", "S1"), ("P3", "Rake", "Garden", "S1")],
+        sellers=[("S1", "Ana", "North"), ("S1", "Ann", None), (None, "Omar", "North")],
+        sales_regions=[("North", "Zoe"), ("North", "Inés"), (None, "Kim")],
+    )
+    JOBS["monthly_sales_store"](as_if_large, folder, f"{tmp_path}/out")
+    stored = PeriodStore(as_if_large, f"{tmp_path}/out/sales_store").read().drop("period", "load_no")
+    merged = chained_join([Inputs(as_if_large, folder).clean(name) for name in SALES_TABLES])
+    assert stored.dtypes == merged.dtypes
+    assert_same_rows(stored, merged.collect())
